@@ -1,0 +1,40 @@
+"""Small helpers for putting DataFrames together."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, columns matched by name. A column that a frame lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def as_rows(label: str, entries: Mapping[str, Mapping[str, Column]]) -> Column:
+    """A generator that turns each input row into one row per entry: its name as ``label``, and its columns."""
+    records = [
+        F.struct(F.lit(name).alias(label), *[value.alias(column) for column, value in columns.items()])
+        for name, columns in entries.items()
+    ]
+    return F.inline(F.array(*records))
+
+
+def count_by(rows: DataFrame, *keys: Column | str, name: str = "n_rows") -> DataFrame:
+    """Each distinct combination of ``keys`` with its number of rows."""
+    return rows.groupBy(*keys).agg(F.count("*").alias(name))
+
+
+def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Have aggregates taken while ``rows`` is written, which saves reading the result again."""
+    observation = Observation()
+    return rows.observe(observation, *[value.alias(name) for name, value in metrics.items()]), observation
