@@ -20,6 +20,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of all frames, behind a column ``label`` that names the frame they came from."""
+    return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
 def as_rows(label: str, entries: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator that turns each input row into one row per entry: its name as ``label``, and its columns."""
     records = [

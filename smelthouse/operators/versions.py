@@ -12,6 +12,11 @@ from smelthouse.operators.skew import salt
 from smelthouse.storage.sizes import measured
 
 
+def newest_first(day: str) -> Column:
+    """A value that is smallest for the latest day and largest for a null one."""
+    return F.coalesce(-F.unix_date(day), F.lit(2**31 - 1))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """One row per key: the one with the latest ``day``. Rows with a null key are dropped.
 
@@ -20,7 +25,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     who needs only the keys pays only for a ``distinct``.
     """
     values = [name for name in rows.columns if name not in keys]
-    precedence = F.struct(F.isnull(day).alias("_undated"), (-F.unix_date(day)).alias("_age"), *values)
+    precedence = F.struct(newest_first(day).alias("_age"), *values)
     winners = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.min(precedence).alias("_winner"))
     return winners.select(*[name if name in keys else f"_winner.{name}" for name in rows.columns])
 

@@ -1,38 +1,42 @@
 """What each query returns, stated a second time in plain single-machine SQL (DuckDB's dialect).
 
 The statements lie in the ``sql`` folder beside each query's code, and the tests hold the Spark results
-against them. A statement may use other statements as tables; it names them on ``-- uses:`` lines.
+against them. They build on each other in two ways. A ``-- uses: a b`` line makes the statements ``a`` and
+``b`` available as tables. ``${a}`` stands for the whole of ``a``, so that it reads whichever source tables
+the surrounding statement has redefined.
 """
 
 from __future__ import annotations
 
 from functools import cache
 from pathlib import Path
+from string import Template
 
 _USES = "-- uses:"
 
 
 def plain_sql(name: str) -> str:
     """One self-contained statement over the source tables."""
-    steps = ",\n".join(f"{used} AS (\n{_text(used)})" for used in _prerequisites(name))
-    return f"WITH {steps}\nSELECT * FROM (\n{_text(name)})" if steps else _text(name)
+    steps = ",\n".join(f"{used} AS (\n{_body(used)})" for used in _prerequisites(name))
+    return f"WITH {steps}\nSELECT * FROM (\n{_body(name)})" if steps else _body(name)
 
 
 def statement_names() -> list[str]:
-    return sorted(_files())
+    return sorted(_statements())
 
 
 @cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+def _statements() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _text(name: str) -> str:
-    return _files()[name].read_text(encoding="utf-8")
+def _body(name: str) -> str:
+    template = Template(_statements()[name])
+    return template.substitute({inner: plain_sql(inner) for inner in template.get_identifiers()})
 
 
 def _prerequisites(name: str) -> list[str]:
     """Everything that a statement uses, directly or not, each after its own prerequisites."""
-    declared = [line.removeprefix(_USES) for line in _text(name).splitlines() if line.startswith(_USES)]
+    declared = [line.removeprefix(_USES) for line in _statements()[name].splitlines() if line.startswith(_USES)]
     direct = " ".join(declared).split()
     return list(dict.fromkeys(step for used in direct for step in (*_prerequisites(used), used)))

@@ -1,7 +1,7 @@
+-- uses: decoded_demographics
 SELECT
-    regexp_replace(cid, '^[Nn][Aa][Ss]', '') AS cid,
+    customer_number AS cid,
     if(bdate <= DATE '2025-01-01', bdate, NULL) AS bdate,
-    coalesce(MAP {'F': 'Female', 'FEMALE': 'Female', 'M': 'Male', 'MALE': 'Male'}[upper(trim(gen, ' '))], 'n/a')
-        AS gen,
+    gender AS gen,
     TIMESTAMP '2025-01-01' AS dwh_create_date
-FROM erp_cust_az12
+FROM decoded_demographics

@@ -1,9 +1,3 @@
-SELECT
-    translate(cid, '-', '') AS cid,
-    coalesce(
-        MAP {'DE': 'Germany', 'US': 'United States', 'USA': 'United States'}[upper(trim(cntry, ' '))],
-        nullif(trim(cntry, ' '), ''),
-        'n/a'
-    ) AS cntry,
-    TIMESTAMP '2025-01-01' AS dwh_create_date
-FROM erp_loc_a101
+-- uses: decoded_locations
+SELECT customer_number AS cid, country AS cntry, TIMESTAMP '2025-01-01' AS dwh_create_date
+FROM decoded_locations

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     DataType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 BIGINT = LongType()
+DOUBLE = DoubleType()
 DATE = DateType()
 TIMESTAMP = TimestampNTZType()
 

@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smelthouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, table_schema
+from smelthouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP
 
 MAX_TEXT_LENGTH = 50
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
-REJECTS_SCHEMA = table_schema(source_file=TEXT, line_text=TEXT, reason=TEXT)
 
 _INTEGER = "-?[0-9]+"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from smelthouse.operators.frames import stack
 from smelthouse.schemas import BRONZE, FEEDS
@@ -20,6 +21,11 @@ from smelthouse.sources.csv_feeds import data_lines, parse_lines
 from smelthouse.storage.locations import Location
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader for landing files. By default Spark would ignore one that is a week older than the newest."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 @dataclass(frozen=True)
 class FeedFiles:
     """How many source files a feed has, and a number that changes when any of them does."""
@@ -43,8 +49,7 @@ class Delivery:
     def watch(self, feed: str, files_per_batch: int) -> DataFrame:
         """The same as :meth:`read`, as a stream of the files that land in the feed's folder."""
         (self.folder / feed).make_folder()
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        text = reader.text((self.folder / feed).path)
+        text = file_stream(self.spark, files_per_batch).text((self.folder / feed).path)
         return parse_lines(data_lines(text, self._source_file()), BRONZE[feed])
 
     def inventory(self) -> dict[str, FeedFiles]:

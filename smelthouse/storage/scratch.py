@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smelthouse.operators.frames import observed
 from smelthouse.storage.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -29,6 +31,12 @@ def pin(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def pin_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Pin ``rows`` and count on the way those that meet ``condition``, or all."""
+    counted, seen = observed(rows, n=F.count("*") if condition is None else F.count_if(condition))
+    return pin(counted), seen.get["n"]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -14,11 +14,13 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from smelthouse.operators.frames import empty_table
 from smelthouse.storage.locations import Location
+from smelthouse.storage.scratch import scratch_folder
+from smelthouse.storage.splits import Split
 
 WHOLE = "whole"
 
@@ -31,18 +33,6 @@ class StoredTable:
     parts: Mapping[str, str]
 
 
-@dataclass(frozen=True)
-class Split:
-    """How rows are divided into parts. ``part`` must never be null and must have few, plain values."""
-
-    label: str
-    part: Column
-
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        """The names of the parts that ``rows`` fall into."""
-        return {name for (name,) in rows.select(self.part.cast("string")).distinct().collect()}
-
-
 class Store:
     """A folder of tables with one history of published snapshots. It takes one writer at a time."""
 
@@ -51,6 +41,11 @@ class Store:
         self.spark = root.spark
         self._manifests = root / "_manifests"
 
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> Store:
+        """An empty store that lasts until the application ends."""
+        return cls(scratch_folder(spark, "store"))
+
     def current(self) -> Snapshot:
         """What is published now. Tables read from one snapshot always belong together."""
         newest = self._manifests.last_name("*.json")
@@ -71,6 +66,12 @@ class Store:
         base = self.current()
         return Draft(self, base.version + 1, base.tables, base.properties)
 
+    def replace(self, table: str, rows: DataFrame, split: Split | None = None, **properties: Any) -> Snapshot:
+        """Replace one table and publish it."""
+        draft = self.begin()
+        draft.replace(table, rows, split)
+        return draft.publish(**properties)
+
     def new_folder(self, table: str) -> Location:
         """A fresh folder for rows of ``table``, unseen until a published snapshot names it."""
         return (self.root / table).fresh("load")
@@ -86,7 +87,8 @@ class Store:
             if (table, load) not in used
         ]
 
-    def _commit(self, snapshot: Snapshot) -> None:
+    def commit(self, snapshot: Snapshot) -> None:
+        """Create the manifest that makes ``snapshot`` the current one."""
         tables = {
             name: {"schema": table.schema.jsonValue(), "parts": table.parts}
             for name, table in snapshot.tables.items()
@@ -124,6 +126,10 @@ class Draft(Snapshot):
         """Make ``table`` an empty table, whatever it held."""
         self.tables[table] = StoredTable(schema, {})
 
+    def ensure(self, table: str, schema: StructType) -> None:
+        """Define ``table`` unless it exists."""
+        self.tables.setdefault(table, StoredTable(schema, {}))
+
     def attach(self, table: str, folders: Mapping[str, Location], dropping: Collection[str] = ()) -> None:
         """Make written folders parts of ``table``, in place of equally named parts and those dropped."""
         stored, prefix = self.tables[table], (self.store.root / "").path
@@ -156,7 +162,7 @@ class Draft(Snapshot):
     def publish(self, **properties: Any) -> Snapshot:
         """Show all changes at once. Raises ``FileExistsError`` if another writer published meanwhile."""
         published = Snapshot(self.store, self.version, dict(self.tables), self.properties | properties)
-        self.store._commit(published)
+        self.store.commit(published)
         return published
 
     def _conformed(self, table: str, rows: DataFrame) -> DataFrame:
