@@ -35,7 +35,8 @@ def extend_key_map(store: Store, raw_records: DataFrame) -> None:
     draft = store.begin()
     last_key = draft.properties["last_key"]
     delivered = raw_records.select(F.col("cst_id").alias("customer_id")).dropna().distinct()
-    newcomers = number_rows(delivered.join(draft.read(KEY_MAP), "customer_id", "left_anti"), "n", ["customer_id"])
+    unknown = delivered.join(draft.read(KEY_MAP), "customer_id", "left").where(F.isnull("customer_key"))
+    newcomers = number_rows(unknown.select("customer_id"), "n", ["customer_id"])
     keys, added = observed(
         newcomers.select("customer_id", (F.col("n") + last_key).alias("customer_key")), n=F.count("*")
     )

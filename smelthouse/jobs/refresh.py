@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from smelthouse.jobs.bronze import MAX_REJECTS_PER_FILE, load_bronze
@@ -12,17 +13,20 @@ from smelthouse.jobs.warehouse import Warehouse
 from smelthouse.sources.deliveries import Delivery
 from smelthouse.storage.locations import Location
 
+LAYERS = ("bronze", "silver", "gold")
+
 
 def refresh(
     source: str,
     warehouse: Warehouse,
     run_time: datetime,
     *,
+    layers: Collection[str] = LAYERS,
     max_rejects: int | None = MAX_REJECTS_PER_FILE,
     strict_dates: bool = False,
     stop_after: StopCondition | None = None,
 ) -> None:
-    """Replace bronze, silver and gold with the delivery in the folder ``source``.
+    """Replace bronze, silver and gold, or only some ``layers``, with the delivery in the folder ``source``.
 
     Each layer runs only if the one before it succeeded, and becomes visible only when it is complete. After
     a failure, a stop or a crash, call this again: tables that were finished and whose inputs have not changed
@@ -33,6 +37,9 @@ def refresh(
         RunStopped: ``stop_after(layer, table)`` returned true.
     """
     with start_run(warehouse, run_time, stop_after) as run:
-        load_bronze(run, Delivery(Location(warehouse.spark, source)), max_rejects=max_rejects)
-        load_silver(run, strict_dates=strict_dates)
-        publish_gold(run)
+        if "bronze" in layers:
+            load_bronze(run, Delivery(Location(warehouse.spark, source)), max_rejects=max_rejects)
+        if "silver" in layers:
+            load_silver(run, strict_dates=strict_dates)
+        if "gold" in layers:
+            publish_gold(run)

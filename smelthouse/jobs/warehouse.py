@@ -57,9 +57,8 @@ class Warehouse:
     def setup(self, reset: bool = False) -> None:
         """Create the three layers and whichever bronze and silver tables are missing, empty.
 
-        This is safe to repeat, and gives a new session the SQL names of an existing warehouse. ``reset``
-        first drops every table of this warehouse. Even then no file is removed; see
-        :meth:`Store.superseded_folders`.
+        This is safe to repeat. ``reset`` first drops every table of this warehouse's layers. Even then no file
+        is removed; see :meth:`Store.superseded_folders`.
         """
         for layer, required in ((self.bronze, BRONZE), (self.silver, SILVER), (self.gold, {})):
             draft = layer.begin()
@@ -75,6 +74,11 @@ class Warehouse:
             else:
                 layer.namespace.show(draft, layer.declared)
 
+    def register(self) -> None:
+        """Give the session the SQL names of what is published; needed where the catalog is not persistent."""
+        for layer in (self.bronze, self.silver, self.gold):
+            layer.namespace.show(layer.current(), layer.declared)
+
     def store(self, name: str) -> Store:
         """A further store in the warehouse's folder, for findings, exports and the like."""
         return Store(self.root / name)

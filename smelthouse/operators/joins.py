@@ -21,6 +21,7 @@ from smelthouse.storage.sizes import fits_broadcast
 _KEY = "_join_key"
 _ROW_SALT = "_row_salt"
 _TABLE_SALT = "_table_salt"
+_CELL = "_cell"
 _MATCHED = "_matched"
 
 
@@ -94,13 +95,13 @@ def _join(rows: DataFrame, lookup: Lookup, how: str, sample_from: DataFrame) ->
 
     hot_in_rows = hot_keys(sample_from, lookup.key)
     hot_in_table = [] if lookup.unique else hot_keys(right, F.col(_KEY))
-    left = _repeated(_salted(left, _ROW_SALT, hot_in_rows), _TABLE_SALT, hot_in_table)
-    right = _repeated(_salted(right, _TABLE_SALT, hot_in_table), _ROW_SALT, hot_in_rows)
-    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [_KEY, _ROW_SALT, _TABLE_SALT], how)
+    left = _in_cells(_repeated(_salted(left, _ROW_SALT, hot_in_rows), _TABLE_SALT, hot_in_table))
+    right = _in_cells(_repeated(_salted(right, _TABLE_SALT, hot_in_table), _ROW_SALT, hot_in_rows))
+    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [_KEY, _CELL], how)
     if how == "left" and hot_in_table:
         # These keys are in the table, so a repeat that finds no partner has only met an unused salt.
         joined = joined.where(F.col(_MATCHED) | F.isnull(_KEY) | ~F.col(_KEY).isin(hot_in_table))
-    return joined.drop(_KEY, _ROW_SALT, _TABLE_SALT, _MATCHED)
+    return joined.drop(_KEY, _CELL, _MATCHED)
 
 
 def _salted(side: DataFrame, name: str, hot: list[Any]) -> DataFrame:
@@ -113,3 +114,9 @@ def _repeated(side: DataFrame, name: str, hot: list[Any]) -> DataFrame:
         return side.withColumn(name, F.lit(0))
     last_salt = F.when(F.col(_KEY).isin(hot), salt_count(side.sparkSession) - 1).otherwise(0)
     return side.withColumn(name, F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def _in_cells(side: DataFrame) -> DataFrame:
+    """Combine both salts. The key's hash is added so that the optimizer cannot fold a side's cell to a constant."""
+    salts = F.col(_ROW_SALT).cast("bigint") * salt_count(side.sparkSession) + F.col(_TABLE_SALT)
+    return side.withColumn(_CELL, salts + F.hash(_KEY)).drop(_ROW_SALT, _TABLE_SALT)

@@ -29,7 +29,8 @@ def dated_lines(layers: Layers, until: date) -> DataFrame:
 def of_known_customers(per_customer: DataFrame, layers: Layers) -> DataFrame:
     """The rows of an aggregate whose ``customer_id`` the CRM knows."""
     known = layers.silver.customers.select(F.col("cst_id").alias("customer_id"))
-    return per_customer.join(known, "customer_id", "left_semi")
+    # Not a semi join: the optimizer would move that below the aggregate, where a hot customer is still hot.
+    return per_customer.join(known, "customer_id")
 
 
 def summary(layers: Layers) -> DataFrame:

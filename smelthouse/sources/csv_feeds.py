@@ -7,13 +7,13 @@ each line is validated and typed by column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from smelthouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP
 
@@ -35,6 +35,16 @@ _SPELLINGS = {
     TIMESTAMP: f"{_DATE}(?: {_TIME})?",
 }
 
+# Values that need no further look. Nearly all lines consist of these, and cost a single match.
+_SAFE_DATE = "[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+_SAFE_SPELLINGS = {
+    TEXT: f"[^,]{{1,{MAX_TEXT_LENGTH}}}",
+    INT: "-?[0-9]{1,9}",
+    BIGINT: "-?[0-9]{1,18}",
+    DATE: _SAFE_DATE,
+    TIMESTAMP: f"{_SAFE_DATE}(?: {_TIME})?",
+}
+
 
 def data_lines(text: DataFrame, source_file: Column) -> DataFrame:
     """``source_file`` and ``line_text`` of every line that is neither a file's first nor empty.
@@ -89,16 +99,22 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _reason(schema: StructType, fields: dict[str, Column]) -> Column:
-    pattern = ",".join(f"(?:{_SPELLINGS[field.dataType]})?" for field in schema)
-    bad_value, too_long = ~F.col("line_text").rlike(rf"\A{pattern}\z"), F.lit(False)
+def _reason(schema: StructType, fields: Mapping[str, Column]) -> Column:
+    bad_value, too_long = ~_is_spelled(schema, _SPELLINGS), F.lit(False)
     for field in schema:
         if field.dataType == TEXT:
             too_long |= F.length(field.name) > MAX_TEXT_LENGTH
         else:
             bad_value |= F.isnull(field.name) & (fields[field.name] != "")
     return (
-        F.when(F.size("_fields") != len(schema), "field_count")
+        F.when(_is_spelled(schema, _SAFE_SPELLINGS), None)
+        .when(F.size("_fields") != len(schema), "field_count")
         .when(bad_value, "bad_value")
         .when(too_long, "too_long")
     )
+
+
+def _is_spelled(schema: StructType, spellings: Mapping[DataType, str]) -> Column:
+    """Whether every field of the line is empty or written as ``spellings`` says for its type."""
+    pattern = ",".join(f"(?:{spellings[field.dataType]})?" for field in schema)
+    return F.col("line_text").rlike(rf"\A{pattern}\z")

@@ -72,4 +72,5 @@ class Delivery:
     def _source_file(self) -> Column:
         """The step of a file's path that follows the feed's folder."""
         steps = (self.folder / "feed" / "file").path.count("/") + 1
-        return F.substring_index(F.substring_index("_metadata.file_path", "/", steps), "/", -1)
+        encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", steps), "/", -1)
+        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -25,6 +25,10 @@ from smelthouse.storage.splits import Split
 WHOLE = "whole"
 
 
+class NotPublished(LookupError):
+    """A table was asked for that the snapshot does not have."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table's schema, and the folder of each part relative to the store."""
@@ -109,7 +113,7 @@ class Snapshot:
     def folders(self, table: str) -> dict[str, Location]:
         """The folder of each part."""
         if table not in self.tables:
-            raise LookupError(f"no table {table} has been published in {self.store.root.path}")
+            raise NotPublished(f"no table {table} has been published in {self.store.root.path}")
         return {part: self.store.root / folder for part, folder in self.tables[table].parts.items()}
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
