@@ -10,7 +10,7 @@ from smelthouse.estimates import sketches
 from smelthouse.identity import duplicates, match_model
 from smelthouse.models import product_lines, recommendations, segments
 from smelthouse.plans.layers import Layers
-from smelthouse.quality import checks, order_lines, reconciliation, scorecards
+from smelthouse.quality import checks, order_lines, reconciliation, scorecards, star
 from smelthouse.quality.profile import profile_columns
 from smelthouse.reports import customers, fulfilment, products, revenue
 
@@ -20,6 +20,8 @@ ANALYSES: dict[str, Callable[[Layers], DataFrame]] = {
     "check_code_mappings": checks.code_mappings,
     "check_gender_sources": checks.gender_sources,
     "check_references_null_aware": checks.references_null_aware,
+    "check_star_integrity": star.integrity,
+    "double_counted_sales": star.double_counted_sales,
     "quality_report_silver": scorecards.recheck_silver,
     "layer_reconciliation": reconciliation.monthly_totals,
     "sales_repair_impact": reconciliation.repair_impact,

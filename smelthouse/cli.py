@@ -17,9 +17,14 @@ from smelthouse.jobs.gold import data_catalog
 from smelthouse.jobs.refresh import LAYERS, refresh
 from smelthouse.jobs.runs import LoadFailed
 from smelthouse.jobs.warehouse import Warehouse
+from smelthouse.quality import deliveries
 from smelthouse.quality.scorecards import run_checks
 from smelthouse.reports import mart
 from smelthouse.session import build_session
+from smelthouse.sources.deliveries import Delivery
+from smelthouse.sources.tables import Tables
+from smelthouse.storage.locations import Location
+from smelthouse.storage.scratch import pin
 from smelthouse.storage.snapshots import NotPublished
 
 Command = Callable[[Warehouse, argparse.Namespace], int | None]
@@ -53,6 +58,16 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     )
 
 
+def _preview(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Compare a delivery with the raw layer, without loading it."""
+    current = Tables(warehouse.bronze.current().read)
+    delivered = Delivery(Location(warehouse.spark, options.source)).tables()
+    _show(deliveries.refresh_impact(current, delivered), options)
+    drifted = pin(deliveries.drift(current, delivered).where("drifted"))
+    _show(drifted, options)
+    return 0 if drifted.isEmpty() else 1
+
+
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Run all pass-or-fail checks and keep their findings."""
     findings = warehouse.store("findings")
@@ -122,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="the layers to load; all by default")
     load.add_argument("--max-rejects", type=int, default=MAX_REJECTS_PER_FILE, help="rejected lines allowed per file")
     load.add_argument("--strict-dates", action="store_true", help="fail on an impossible sales date")
+    add("preview", _preview).add_argument("source", help="the delivery's folder")
     add("check", _check)
     add("analyse", _analyse).add_argument("name", choices=ANALYSES, metavar="name", help="one of: %(choices)s")
     add("export", _export)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,10 +15,33 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+_CANCEL_INTERVAL_SECONDS = 0.1
 
 
 def map_jobs(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``job`` on every item from a thread pool. The jobs keep the caller's job group and tags."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    """Call ``job`` on every item at once. The first error, in the order of the items, is raised."""
+    with started_jobs(spark, job, items) as running:
         return [future.result() for future in running]
+
+
+@contextmanager
+def started_jobs(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> Iterator[list[Future[Result]]]:
+    """Start ``job`` on every item, in the caller's job group. Leaving the block cancels what still runs."""
+    tag = f"smelthouse-{uuid.uuid4().hex}"
+
+    def tagged(item: Item) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return job(item)
+
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
+        try:
+            yield running
+        finally:
+            unfinished = [future for future in running if not future.cancel() and not future.done()]
+            # Once is not enough: a thread that is still planning has no job to cancel yet.
+            while unfinished:
+                spark.sparkContext.cancelJobsWithTag(tag)
+                unfinished = wait(unfinished, _CANCEL_INTERVAL_SECONDS).not_done

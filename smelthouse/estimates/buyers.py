@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.estimates.sketches import distinct_sketch
-from smelthouse.operators.frames import as_rows
+from smelthouse.frames import as_rows
 
 DAILY_BUYERS = "daily_buyers"
 

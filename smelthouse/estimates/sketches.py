@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.frames import as_rows, stack_labelled
 from smelthouse.functions.money import total
 from smelthouse.functions.text import match_key
-from smelthouse.operators.frames import as_rows, stack_labelled
 from smelthouse.plans.layers import Layers
 
 # HyperLogLog with 2^14 registers: at most 16 kB a sketch, and a standard error of 0.8%.

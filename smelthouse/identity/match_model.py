@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smelthouse.frames import count_by
 from smelthouse.identity.duplicates import comparable_customers, link_groups
 from smelthouse.operators.components import spanning_links
-from smelthouse.operators.frames import count_by
 from smelthouse.operators.joins import Lookup, enrich
 from smelthouse.plans.layers import Layers
 from smelthouse.storage.scratch import pin, pin_counting
@@ -96,15 +96,17 @@ def _candidates(customers: DataFrame) -> DataFrame:
     A block is a rule-based link group, or the ids that share two identifying fields. The latter come with and
     without the supporting fields, so that a crowded block is also looked at in finer parts.
     """
-    blocks = [
-        F.concat(F.lit(f"block {number}"), *[F.concat(F.lit("|"), F.col(field).cast("string")) for field in both + rest])
-        for number, (both, rest) in enumerate(
-            itertools.product(itertools.combinations(IDENTIFYING_FIELDS, 2), [(), SUPPORTING_FIELDS])
-        )
-    ]
-    members = customers.select("customer_id", F.explode(F.array(*blocks)).alias("group")).dropna()
-    hashed = members.unionByName(link_groups(customers)).withColumn("group", F.xxhash64("group"))
-    return spanning_links(pin(hashed), "group", "customer_id").withColumnsRenamed({"low": "id_a", "high": "id_b"})
+
+    def block(*fields: str) -> Column:
+        complete = F.least(*map(F.isnotnull, fields))
+        return F.when(complete, F.xxhash64(F.lit(" ".join(fields)), *fields))
+
+    twos = list(itertools.combinations(IDENTIFYING_FIELDS, 2))
+    blocks = [block(*two) for two in twos] + [block(*two, *SUPPORTING_FIELDS) for two in twos]
+    by_fields = customers.select("customer_id", F.explode(F.array(*blocks)).alias("group")).dropna()
+    by_rules = link_groups(customers).withColumn("group", F.xxhash64("group"))
+    links = spanning_links(pin(by_fields.unionByName(by_rules)), "group", "customer_id")
+    return links.withColumnsRenamed({"low": "id_a", "high": "id_b"})
 
 
 def _random_pairs(records: DataFrame, n_ids: int) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.operators.frames import observed
+from smelthouse.frames import observed
 from smelthouse.operators.joins import Lookup, enrich
 from smelthouse.operators.numbering import number_rows
 from smelthouse.plans.gold import FACT_COLUMNS, build_fact
@@ -37,11 +37,10 @@ def extend_key_map(store: Store, raw_records: DataFrame) -> None:
     delivered = raw_records.select(F.col("cst_id").alias("customer_id")).dropna().distinct()
     unknown = delivered.join(draft.read(KEY_MAP), "customer_id", "left").where(F.isnull("customer_key"))
     newcomers = number_rows(unknown.select("customer_id"), "n", ["customer_id"])
-    keys, added = observed(
-        newcomers.select("customer_id", (F.col("n") + last_key).alias("customer_key")), n=F.count("*")
-    )
+    keys = newcomers.select("customer_id", (F.col("n") + last_key).alias("customer_key"))
+    keys, added = observed(keys, last_key=F.max("customer_key"))
     draft.append(KEY_MAP, keys, f"after-{last_key}")
-    draft.publish(last_key=last_key + added.get["n"], last_old_key=last_key)
+    draft.publish(last_key=added.get["last_key"] or last_key, last_old_key=last_key)
 
 
 def read_key_map(store: Store) -> DataFrame:

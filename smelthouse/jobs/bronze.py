@@ -7,8 +7,8 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
+from smelthouse.frames import count_by, observed
 from smelthouse.jobs.runs import LoadFailed, Run, TableLoad, fingerprint, write_counting
-from smelthouse.operators.frames import count_by, observed
 from smelthouse.schemas import FEEDS, TEXT, table_schema
 from smelthouse.sources.csv_feeds import ACCEPTED, REJECTED
 from smelthouse.sources.deliveries import Delivery

@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.frames import as_rows, stack
 from smelthouse.jobs.runs import Run, TableLoad, fingerprint, write_counting
 from smelthouse.jobs.warehouse import Layer
-from smelthouse.operators.frames import as_rows, stack
 from smelthouse.plans.gold import DIMENSIONS, Dimension, build_fact
 from smelthouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from smelthouse.sources.tables import Tables
@@ -35,7 +35,7 @@ def publish_gold(run: Run) -> None:
         return write_counting(fact, folder)
 
     loads = [TableLoad(dimension.table, inputs, partial(write_dimension, dimension)) for dimension in DIMENSIONS]
-    run.load_layer(run.warehouse.gold, [*loads, TableLoad(FACT_SALES, inputs, write_fact)])
+    run.load_layer(run.warehouse.gold, loads, [TableLoad(FACT_SALES, inputs, write_fact)])
 
 
 def data_catalog(layer: Layer) -> DataFrame:

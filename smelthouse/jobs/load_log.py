@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from smelthouse.operators.frames import empty_table
+from smelthouse.frames import empty_table
 from smelthouse.schemas import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, table_schema
 from smelthouse.storage.locations import Location
 

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smelthouse.frames import empty_table, stack
 from smelthouse.functions.dates import time_literal
 from smelthouse.functions.money import total
 from smelthouse.jobs import bronze, gold, silver
 from smelthouse.jobs.refresh import refresh
 from smelthouse.jobs.runs import LoadFailed, RunStopped, start_run
 from smelthouse.jobs.warehouse import Layer, Warehouse
-from smelthouse.operators.frames import empty_table, stack
 from smelthouse.plans.gold import FACT_COLUMNS
 from smelthouse.plans.layers import QUERY_TIME
 from smelthouse.schemas import BRONZE, CUSTOMERS, FACT_SALES, FEEDS, GOLD, LOAD_TIME, PRODUCTS, SALES

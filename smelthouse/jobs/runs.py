@@ -1,4 +1,4 @@
-"""One attempt at loading: table after table, logged, published by whole layers, and resumable."""
+"""One attempt at loading: logged table by table, published by whole layers, and resumable."""
 
 from __future__ import annotations
 
@@ -14,9 +14,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.concurrency import started_jobs
+from smelthouse.frames import observed
 from smelthouse.jobs.load_log import FAILED, LOADED, RESUMED, SKIPPED, STOPPED, Entry
 from smelthouse.jobs.warehouse import Layer, Warehouse
-from smelthouse.operators.frames import observed
 from smelthouse.storage.locations import Location
 from smelthouse.storage.snapshots import WHOLE, Draft
 
@@ -55,7 +56,7 @@ class TableLoad:
         table: The table's name in its layer.
         inputs: A :func:`fingerprint` of everything that decides its rows, or None if that is not known.
         write: Writes the rows into a fresh folder and returns counts for the log. Through the draft it
-            can read the tables loaded before it.
+            can read the tables of earlier stages.
     """
 
     table: str
@@ -89,56 +90,70 @@ class Run:
         self._steps = itertools.count(1)
         self._resumable = _resumable_tables(warehouse.log.entries(self.attempt - 1))
 
-    def load_layer(self, layer: Layer, loads: Sequence[TableLoad]) -> None:
-        """Load the tables in order and publish them together. The first error skips the rest."""
+    def load_layer(self, layer: Layer, *stages: Sequence[TableLoad]) -> None:
+        """Load a layer's tables and publish them together.
+
+        The tables of a stage do not depend on each other and are written side by side, but they count in
+        order: the first to fail ends the load, and all after it are cancelled and logged as skipped. A run
+        that may have to stop takes one table at a time.
+        """
+        pending = {
+            load.table: {"layer": layer.name, "table_name": load.table, "load_order": order}
+            for order, load in enumerate(itertools.chain(*stages), 1)
+        }
+        if self._stop_after:
+            stages = tuple([load] for load in itertools.chain(*stages))
         with self.logged(layer=layer.name):
             layer.namespace.claim()
             draft = layer.begin()
-            for order, load in enumerate(loads, 1):
-                try:
-                    self._load_table(layer, draft, order, load)
-                except Exception as error:
-                    for later, skipped in enumerate(loads[order:], order + 1):
-                        self._record(layer=layer.name, table_name=skipped.table, load_order=later, status=SKIPPED)
-                    raise LoadFailed.describing(error) from error
-                if self._stop_after and self._stop_after(layer.name, load.table):
-                    raise RunStopped(f"stopped after {layer.name}.{load.table}")
+            try:
+                for stage in stages:
+                    self._load_stage(layer, draft, stage, pending)
+            except LoadFailed:
+                for entry in pending.values():
+                    self._record(entry | {"status": SKIPPED})
+                raise
             draft.publish(run_time=self.run_time.isoformat())
 
     @contextmanager
-    def logged(self, **subject: str | int) -> Iterator[Entry]:
-        """Time a block and log its outcome, along with whatever the block adds to the entry."""
-        entry: Entry = {"status": LOADED}
-        started = _now()
+    def logged(self, **subject: str) -> Iterator[None]:
+        """Log the duration and the outcome of a block."""
+        entry: Entry = dict(subject)
         try:
-            yield entry
-        except (RunStopped, KeyboardInterrupt, SystemExit):
-            entry["status"] = STOPPED
-            raise
-        except Exception as error:
-            cause = LoadFailed.describing(error)
-            entry.update(status=FAILED, error_message=str(cause), error_code=cause.code, sql_state=cause.sql_state)
-            raise
+            with _timed(entry):
+                yield
         finally:
-            ended = _now()
-            entry.update(subject, started_at=started.isoformat(), ended_at=ended.isoformat())
-            self._record(**entry | {"seconds": (ended - started).total_seconds()})
-
-    def _load_table(self, layer: Layer, draft: Draft, order: int, load: TableLoad) -> None:
-        with self.logged(layer=layer.name, table_name=load.table, load_order=order) as entry:
-            earlier = self._resumable.get((layer.name, load.table, load.inputs))
-            if earlier and (folder := Location(layer.spark, earlier["folder"])).exists():
-                entry.update(earlier, status=RESUMED)
+            self._record(entry)
+
+    def _load_stage(self, layer: Layer, draft: Draft, stage: Sequence[TableLoad], pending: dict[str, Entry]) -> None:
+        """Load independent tables, taking each off ``pending`` once its outcome is logged."""
+        entries = {load.table: dict(pending[load.table]) for load in stage}
+        with started_jobs(layer.spark, lambda load: self._write(load, draft, entries[load.table]), stage) as running:
+            for load, written in zip(stage, running, strict=True):
+                error = written.exception()
+                self._record(pending.pop(load.table) | entries[load.table])
+                if isinstance(error, Exception):
+                    raise LoadFailed.describing(error) from error
+                draft.define(load.table, layer.declared[load.table])
+                load.attach(draft, written.result())
+                if self._stop_after and self._stop_after(layer.name, load.table):
+                    raise RunStopped(f"stopped after {layer.name}.{load.table}")
+
+    def _write(self, load: TableLoad, draft: Draft, entry: Entry) -> Location:
+        """Write a table unless the previous attempt already has, noting in ``entry`` how it went."""
+        with _timed(entry):
+            earlier = self._resumable.get((entry["layer"], load.table, load.inputs))
+            if earlier and (folder := Location(draft.store.spark, earlier["folder"])).exists():
+                entry.update(earlier, status=RESUMED, load_order=entry["load_order"])
             else:
-                folder = layer.new_folder(load.table)
+                folder = draft.store.new_folder(load.table)
                 entry.update(load.write(draft, folder), inputs=load.inputs, folder=folder.path)
-            draft.define(load.table, layer.declared[load.table])
-            load.attach(draft, folder)
+        return folder
 
-    def _record(self, **entry: object) -> None:
-        entry.update(attempt=self.attempt, step=next(self._steps), run_time=self.run_time.isoformat())
-        self.warehouse.log.record(entry)
-        subject = ".".join(str(entry[key]) for key in ("layer", "table_name") if key in entry) or "run"
+    def _record(self, entry: Entry) -> None:
+        identity = {"attempt": self.attempt, "step": next(self._steps), "run_time": self.run_time.isoformat()}
+        self.warehouse.log.record(entry | identity)
+        subject = ".".join(entry[key] for key in ("layer", "table_name") if key in entry) or "run"
         logger.info("attempt %d: %s %s, %.1f s", self.attempt, subject, entry["status"], entry.get("seconds", 0))
 
 
@@ -155,6 +170,26 @@ def start_run(warehouse: Warehouse, run_time: datetime, stop_after: StopConditio
         yield run
 
 
+@contextmanager
+def _timed(entry: Entry) -> Iterator[None]:
+    """Note in ``entry`` when a block ran and how it ended."""
+    started = _now()
+    entry["status"] = LOADED
+    try:
+        yield
+    except (RunStopped, KeyboardInterrupt, SystemExit):
+        entry["status"] = STOPPED
+        raise
+    except Exception as error:
+        cause = LoadFailed.describing(error)
+        entry.update(status=FAILED, error_message=str(cause), error_code=cause.code, sql_state=cause.sql_state)
+        raise
+    finally:
+        ended = _now()
+        seconds = (ended - started).total_seconds()
+        entry.update(started_at=started.isoformat(), ended_at=ended.isoformat(), seconds=seconds)
+
+
 def _resumable_tables(entries: Sequence[Entry]) -> dict[tuple[str, str, str | None], Entry]:
     finished = any("layer" not in entry and entry["status"] == LOADED for entry in entries)
     written = [entry for entry in entries if entry.get("inputs") and entry["status"] in (LOADED, RESUMED)]

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smelthouse.frames import count_by
 from smelthouse.functions.dates import day_literal, within
 from smelthouse.functions.money import total
 from smelthouse.functions.text import report_label
-from smelthouse.operators.frames import count_by
 from smelthouse.plans.layers import Layers
 from smelthouse.storage.scratch import pin
 
@@ -26,6 +26,9 @@ LEVEL_DAYS = 56
 YEAR_DAYS = 364
 # The number of lines, on each side of a ratio, at which a pattern is believed halfway.
 PRIOR_LINES = 200
+# A bulk order or a file sent many times is no pattern: a day teaches no more than twice a busy day would.
+BUSY_DAY_QUANTILE = 0.95
+SPIKE_FACTOR = 2
 
 
 def demand_forecast(layers: Layers, first_day: date, cutoff: date) -> DataFrame:
@@ -36,10 +39,16 @@ def demand_forecast(layers: Layers, first_day: date, cutoff: date) -> DataFrame:
     first_forecast, last_forecast = cutoff + timedelta(days=1), cutoff + timedelta(days=HORIZON_DAYS)
     sales = layers.star.sales("order_date", "category").where(within(F.col("order_date"), first_day, last_forecast))
     daily = pin(count_by(sales, report_label("category").alias("category"), "order_date", name="lines"))
-    training = daily.withColumn("days_ago", F.datediff(day_literal(cutoff), "order_date")).where("days_ago >= 0")
+    busy_day = F.percentile_approx("lines", BUSY_DAY_QUANTILE).over(Window.partitionBy("category"))
+    training = (
+        daily.withColumn("days_ago", F.datediff(day_literal(cutoff), "order_date"))
+        .where("days_ago >= 0")
+        .withColumn("usual_lines", F.least("lines", busy_day * SPIKE_FACTOR))
+    )
 
     levels = training.groupBy("category").agg(
-        _recent_mean(BASELINE_DAYS).alias("baseline_lines"), _recent_mean(LEVEL_DAYS).alias("level")
+        _recent_mean("lines", BASELINE_DAYS).alias("baseline_lines"),
+        _recent_mean("usual_lines", LEVEL_DAYS).alias("level"),
     )
     horizon = F.explode(F.sequence(day_literal(first_forecast), day_literal(last_forecast)))
     actual = daily.toDF("category", "forecast_date", "actual_lines")
@@ -53,11 +62,11 @@ def demand_forecast(layers: Layers, first_day: date, cutoff: date) -> DataFrame:
 
 
 def _lines_where(condition: Column) -> Column:
-    return total(F.when(condition, F.col("lines")))
+    return total(F.when(condition, F.col("usual_lines")))
 
 
-def _recent_mean(days: int) -> Column:
-    return _lines_where(F.col("days_ago") < days) / days
+def _recent_mean(lines: str, days: int) -> Column:
+    return total(F.when(F.col("days_ago") < days, F.col(lines))) / days
 
 
 def _factors_by_weekday(training: DataFrame) -> list[float]:

@@ -13,12 +13,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.frames import count_by, stack
+from smelthouse.functions.dates import day_literal
 from smelthouse.functions.text import UNKNOWN, match_key
-from smelthouse.operators.frames import count_by, stack
 from smelthouse.operators.joins import Lookup, enrich, matching
 from smelthouse.operators.numbering import number_rows
 from smelthouse.operators.sampling import top_per_group
-from smelthouse.operators.skew import shuffle_partitions
+from smelthouse.operators.skew import spread
 from smelthouse.plans.layers import Layers
 from smelthouse.reports.customers import dated_lines, of_known_customers
 from smelthouse.storage.scratch import pin
@@ -53,9 +54,10 @@ def recommend(layers: Layers, cutoff: date, offers: int = OFFERS) -> DataFrame:
 def _purchases(layers: Layers, cutoff: date) -> DataFrame:
     """Who bought which known product, once each, with the product's ``shelf``."""
     shelf = F.concat_ws(" ", F.substring_index(match_key("cat_id"), "_", 1), "prd_line").alias("shelf")
-    shelves = layers.silver.products.groupBy(match_key("prd_key").alias("product_number")).agg(
-        F.max(F.struct(F.col("prd_line") != UNKNOWN, "prd_start_dt", shelf))["shelf"].alias("shelf")
-    )
+    start = F.col("prd_start_dt")
+    preference = F.struct(start <= day_literal(cutoff), F.col("prd_line") != UNKNOWN, start, shelf)
+    versions = layers.silver.products.groupBy(match_key("prd_key").alias("product_number"))
+    shelves = versions.agg(F.max(preference)["shelf"].alias("shelf"))
     lines = dated_lines(layers, cutoff).select("customer_id", match_key("sls_prd_key").alias("product_number"))
     return pin(matching(lines.dropna(), Lookup.by("product_number", measured(shelves))).distinct())
 
@@ -99,10 +101,9 @@ def _places_to_consider(customers: DataFrame, rankings: DataFrame, offers: int)
         enrich(customers, Lookup.by("taste", measured(tastes)))
         .select("customer_id", "taste_weight", F.inline(stretches))
         .withColumn("first", F.explode(F.sequence("first", "last", F.lit(PLACES_PER_ROW))))
-        .repartition(shuffle_partitions(customers.sparkSession), "customer_id", "first")
     )
     places = F.sequence("first", F.least("last", F.col("first") + PLACES_PER_ROW - 1))
-    return pieces.select("customer_id", "taste_weight", F.explode(places).alias("place"))
+    return spread(pieces, "customer_id", "first").withColumn("place", F.explode(places)).drop("first", "last")
 
 
 def _stretch(first: Column, last: Column) -> Column:

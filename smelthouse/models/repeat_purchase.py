@@ -10,9 +10,10 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smelthouse.frames import count_by
 from smelthouse.functions.dates import day_literal, within
 from smelthouse.plans.layers import Layers
 from smelthouse.reports.customers import dated_lines, of_known_customers
@@ -25,35 +26,55 @@ DAY = timedelta(days=1)
 RECENT_SPANS = (91, 365)
 REGULARISATION = 0.001
 
+BUSY_DAY_QUANTILE = 0.95
+MASS_DAY_FACTOR = 10
+
 
 def repeat_purchase_scores(layers: Layers, cutoff: date, horizon_end: date) -> DataFrame:
     """A ``score`` for every customer who had ordered by ``cutoff``, and whether they ``bought_again`` in time."""
     if not cutoff < horizon_end <= cutoff + YEAR:
         raise ValueError("the horizon must end after the cutoff, and at most a year after it")
+    telling = ~F.unix_date("sls_order_dt").isin(_mass_days(layers, cutoff))
     order_days = dated_lines(layers, horizon_end).select("customer_id", "sls_order_dt").distinct()
     per_customer = order_days.groupBy("customer_id").agg(
-        _situation(cutoff, horizon_end).alias("now"), _situation(cutoff - YEAR, horizon_end - YEAR).alias("then")
+        _situation(cutoff, horizon_end, telling).alias("now"),
+        _situation(cutoff - YEAR, horizon_end - YEAR, telling).alias("then"),
     )
     customers = pin(of_known_customers(per_customer.where(F.isnotnull("now.recency_days")), layers))
     examples = customers.where(F.isnotnull("then.recency_days")).select(
-        array_to_vector(F.col("then.features")).alias("features"), F.col("then.bought_again").cast("int").alias("label")
+        array_to_vector(F.col("then.features")).alias("features"), "then.label"
     )
     score = _learned_chance(examples, F.col("now.features"))
     return customers.select("customer_id", "now.recency_days", "now.bought_again", score.alias("score"))
 
 
-def _situation(cutoff: date, horizon_end: date) -> Column:
-    """An aggregate over a customer's order days: what was known at ``cutoff``, and what happened next."""
+def _mass_days(layers: Layers, cutoff: date) -> list[int]:
+    """The days, counted from 1970, with too many lines to be real, such as a date that a migration filled in."""
+    days = count_by(dated_lines(layers, cutoff), F.unix_date("sls_order_dt").alias("day"))
+    busy_day = F.percentile_approx("n_rows", BUSY_DAY_QUANTILE).over(Window.partitionBy())
+    crowded = days.withColumn("limit", busy_day * MASS_DAY_FACTOR).where(F.col("n_rows") > F.col("limit"))
+    return [row.day for row in crowded.collect()]
+
+
+def _situation(cutoff: date, horizon_end: date, telling: Column) -> Column:
+    """An aggregate over a customer's order days: what was known at ``cutoff``, and what happened next.
+
+    The model's ``features`` and ``label`` rest on the ``telling`` days, and the reported figures on all.
+    """
     day = F.col("sls_order_dt")
+    in_horizon = within(day, cutoff + DAY, horizon_end)
     days_ago = F.when(day <= day_literal(cutoff), F.datediff(day_literal(cutoff + DAY), day))
-    recency, tenure, frequency = F.log1p(F.min(days_ago)), F.log1p(F.max(days_ago)), F.log1p(F.count(days_ago))
-    recent = [F.log1p(F.count_if(days_ago <= span)) for span in RECENT_SPANS]
+    age = F.when(telling, days_ago)
+    recency, tenure = (F.log1p(F.coalesce(extreme(age), extreme(days_ago))) for extreme in (F.min, F.max))
+    frequency = F.log1p(F.count(age))
+    recent = [F.log1p(F.count_if(age <= span)) for span in RECENT_SPANS]
     # A long silence says more about a frequent buyer than about a rare one, hence the products.
     features = F.array(recency, tenure, frequency, *recent, recency * recency, recency * frequency)
     return F.struct(
         F.min(days_ago).alias("recency_days"),
+        F.bool_or(in_horizon).alias("bought_again"),
         features.alias("features"),
-        F.bool_or(within(day, cutoff + DAY, horizon_end)).alias("bought_again"),
+        F.bool_or(in_horizon & telling).cast("int").alias("label"),
     )
 
 
@@ -62,5 +83,7 @@ def _learned_chance(examples: DataFrame, features: Column) -> Column:
     if n_returned in (0, n_examples):
         return F.lit((n_returned + 1) / (n_examples + 2))
     model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(examples)
-    terms = (features[position] * float(weight) for position, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # The last digits depend on the order in which tasks finish; without them, scores repeat exactly.
+    intercept, *weights = (round(float(weight), 6) for weight in (model.intercept, *model.coefficients))
+    terms = (features[position] * weight for position, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.concurrency import map_jobs
+from smelthouse.frames import observed
 from smelthouse.functions.dates import day_literal
 from smelthouse.functions.money import total
-from smelthouse.operators.frames import observed
 from smelthouse.plans.layers import Layers
 from smelthouse.reports.customers import dated_lines, of_known_customers
 from smelthouse.storage.scratch import pin

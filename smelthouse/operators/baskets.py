@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.operators.frames import count_by
+from smelthouse.frames import count_by
 from smelthouse.operators.joins import Lookup, enrich, matching
 from smelthouse.operators.pairs import CHUNK_SIZE, pairs_within, pairs_within_small_groups
 from smelthouse.operators.sampling import top_per_group

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from smelthouse.frames import as_rows, count_by, stack
 from smelthouse.functions.faults import any_of
 from smelthouse.functions.text import is_padded, match_key, padded_side
-from smelthouse.operators.frames import as_rows, count_by, stack
 
 
 def key_counts(rows: DataFrame, key: str) -> DataFrame:

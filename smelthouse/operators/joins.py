@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.operators.skew import hot_keys, salt, salt_count
+from smelthouse.operators.skew import Keys, hot_keys, salt, salt_count
 from smelthouse.storage.sizes import fits_broadcast
 
 _KEY = "_join_key"
@@ -58,21 +57,17 @@ class Lookup:
 
 def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join every lookup. Unmatched rows stay, with nulls; a repeated table key multiplies its rows."""
-    enriched = rows
-    for lookup in lookups:
-        enriched = _join(enriched, lookup, "left", sample_from=rows)
-    return enriched
+    return _join_all(rows, lookups, "left")
 
 
 def matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """Inner-join a lookup."""
-    return _join(rows, lookup, "inner", sample_from=rows)
+    return _join_all(rows, [lookup], "inner")
 
 
 def missing_from(rows: DataFrame, parent: DataFrame, key: Column, parent_key: Column) -> DataFrame:
     """The rows whose non-null key equals no parent key. Null or repeated parent keys change nothing."""
-    keyed = rows.where(key.isNotNull())
-    return _join(keyed, Lookup.presence(parent, key, parent_key, "found"), "left_anti", sample_from=keyed)
+    return _join_all(rows.where(key.isNotNull()), [Lookup.presence(parent, key, parent_key, "found")], "left_anti")
 
 
 def not_in(rows: DataFrame, parent: DataFrame, key: Column, parent_key: Column) -> DataFrame:
@@ -86,15 +81,23 @@ def not_in(rows: DataFrame, parent: DataFrame, key: Column, parent_key: Column)
     return rows.where(F.lit(False)) if null_parents else missing_from(rows, parent, key, parent_key)
 
 
-def _join(rows: DataFrame, lookup: Lookup, how: str, sample_from: DataFrame) -> DataFrame:
-    """Join one lookup. Hot keys are sought in ``sample_from``, so that earlier joins do not run twice."""
-    left = rows.withColumn(_KEY, lookup.key)
-    right = lookup.table.select(lookup.table_key.alias(_KEY), *lookup.columns)
-    if fits_broadcast(right):
-        return left.join(right, _KEY, how).drop(_KEY)
-
-    hot_in_rows = hot_keys(sample_from, lookup.key)
-    hot_in_table = [] if lookup.unique else hot_keys(right, F.col(_KEY))
+def _join_all(rows: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame:
+    joined, sampled_key, hot_in_rows = rows, None, []
+    for lookup in lookups:
+        left = joined.withColumn(_KEY, lookup.key)
+        right = lookup.table.select(lookup.table_key.alias(_KEY), *lookup.columns)
+        if fits_broadcast(right):
+            joined = left.join(right, _KEY, how).drop(_KEY)
+            continue
+        # Hot keys are sought in the original rows, so that the sample does not run the earlier joins.
+        if lookup.key is not sampled_key:
+            sampled_key, hot_in_rows = lookup.key, hot_keys(rows, lookup.key)
+        hot_in_table = [] if lookup.unique else hot_keys(right, F.col(_KEY))
+        joined = _salted_join(left, right, how, hot_in_rows, hot_in_table)
+    return joined
+
+
+def _salted_join(left: DataFrame, right: DataFrame, how: str, hot_in_rows: Keys, hot_in_table: Keys) -> DataFrame:
     left = _in_cells(_repeated(_salted(left, _ROW_SALT, hot_in_rows), _TABLE_SALT, hot_in_table))
     right = _in_cells(_repeated(_salted(right, _TABLE_SALT, hot_in_table), _ROW_SALT, hot_in_rows))
     joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [_KEY, _CELL], how)
@@ -104,12 +107,12 @@ def _join(rows: DataFrame, lookup: Lookup, how: str, sample_from: DataFrame) ->
     return joined.drop(_KEY, _CELL, _MATCHED)
 
 
-def _salted(side: DataFrame, name: str, hot: list[Any]) -> DataFrame:
+def _salted(side: DataFrame, name: str, hot: Keys) -> DataFrame:
     spread = F.isnull(_KEY) | F.col(_KEY).isin(hot)
     return side.withColumn(name, F.when(spread, salt(side.sparkSession)).otherwise(0))
 
 
-def _repeated(side: DataFrame, name: str, hot: list[Any]) -> DataFrame:
+def _repeated(side: DataFrame, name: str, hot: Keys) -> DataFrame:
     if not hot:
         return side.withColumn(name, F.lit(0))
     last_salt = F.when(F.col(_KEY).isin(hot), salt_count(side.sparkSession) - 1).otherwise(0)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.operators.frames import count_by
+from smelthouse.frames import count_by
 from smelthouse.operators.joins import Lookup, enrich
-from smelthouse.operators.skew import shuffle_partitions
+from smelthouse.operators.skew import spread
 from smelthouse.storage.scratch import pin, pin_counting
 
 CHUNK_SIZE = 256
@@ -29,10 +29,9 @@ def pairs_within(members: DataFrame, group: str, member: str, chunk_size: int =
         .groupBy(group, F.pmod(F.xxhash64(member), n_chunks).alias("chunk"))
         .agg(F.collect_list(member).alias("members"))
     )
-    earlier_chunks = F.explode(F.sequence(F.lit(0), F.col("chunk") - 1)).alias("chunk")
-    later = chunks.where(F.col("chunk") > 0).select(group, earlier_chunks, F.col("members").alias("partners"))
-    # A fixed number of partitions keeps Spark from merging these few rows, which stand for much work.
-    meetings = later.repartition(shuffle_partitions(members.sparkSession), group, "chunk").join(chunks, [group, "chunk"])
+    later = chunks.where(F.col("chunk") > 0).toDF(group, "later_chunk", "partners")
+    meetings = later.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("later_chunk") - 1)))
+    meetings = spread(meetings.join(chunks, [group, "chunk"]), group, "chunk", "later_chunk")
     between = meetings.select(group, "partners", F.explode("members").alias("member"))
     return _inside(chunks, group).unionByName(_with_each_partner(between, group))
 

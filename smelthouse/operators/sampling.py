@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smelthouse.operators.frames import count_by
+from smelthouse.frames import count_by
 
 _RANDOM_BITS = 52
 

@@ -12,11 +12,18 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.01
 
+Keys = list[Any]
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use every shuffle partition for rows that are about to multiply, which Spark would merge for being few."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def salt_count(spark: SparkSession) -> int:
     """Into how many pieces a hot group is cut: enough to give every shuffle partition one."""
     return max(MIN_SALTS, shuffle_partitions(spark))
@@ -31,7 +38,7 @@ def salt(spark: SparkSession) -> Column:
     return F.spark_partition_id() % salt_count(spark)
 
 
-def hot_keys(rows: DataFrame, key: Column) -> list[Any]:
+def hot_keys(rows: DataFrame, key: Column) -> Keys:
     """The heaviest non-null keys, judged from a sample.
 
     The answer only steers how work is spread. A key that is missed or wrongly named costs time, never rows.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.operators.joins import Lookup, matching
-from smelthouse.operators.skew import shuffle_partitions
+from smelthouse.operators.skew import spread
 from smelthouse.storage.scratch import pin
 
 _SEGMENTS = 3
@@ -28,13 +28,12 @@ def one_edit_groups(rows: DataFrame, block: str, text: str) -> DataFrame:
     spelling = F.xxhash64(text)
     contested = outlined.groupBy("_outline").agg((F.min(spelling) < F.max(spelling)).alias("_contested"))
     suspects = matching(outlined, Lookup.by("_outline", pin(contested.where("_contested"))))
-    # A fixed number of partitions keeps Spark from merging these rows just before they multiply.
-    suspects = suspects.select(*rows.columns).repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
 
     place, covered = F.col("_place"), F.col("_covered")
     around_wildcard = F.concat(F.left(text, place), F.substr(text, place + covered + 1))
     near = (
-        suspects.distinct()
+        spread(suspects.select(*rows.columns), *rows.columns)
+        .distinct()
         .withColumn("_covered", F.explode(F.lit([0, 1])))
         .withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(text))))
         .where(place + covered <= F.length(text))

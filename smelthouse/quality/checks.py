@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.frames import count_by, stack, stack_labelled
 from smelthouse.functions.dates import int_to_date
 from smelthouse.functions.faults import negative_or_null, out_of_order
 from smelthouse.functions.money import total
 from smelthouse.functions.text import match_key
 from smelthouse.operators import checks
-from smelthouse.operators.frames import count_by, stack, stack_labelled
 from smelthouse.operators.joins import Lookup, matching
 from smelthouse.plans.gold import integrate_customers, integrate_products
 from smelthouse.plans.layers import Layers

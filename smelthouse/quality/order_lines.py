@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.frames import count_by
 from smelthouse.functions.dates import int_to_date
 from smelthouse.functions.faults import any_of
 from smelthouse.functions.text import match_key
-from smelthouse.operators.frames import count_by
 from smelthouse.operators.joins import Lookup, enrich, matching
 from smelthouse.operators.percentiles import cumulative_histogram, percentile
 from smelthouse.operators.sampling import stratified_sample

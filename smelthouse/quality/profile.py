@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from smelthouse.frames import count_by, stack
 from smelthouse.functions.money import total
-from smelthouse.operators.frames import count_by, stack
 from smelthouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP
 
 # Values of all columns share one table. Each lies in the slot for its type, and so keeps its own order.

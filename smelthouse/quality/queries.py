@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse.plans.layers import read_layers
-from smelthouse.quality import checks, order_lines, reconciliation, scorecards
+from smelthouse.quality import checks, deliveries, order_lines, reconciliation, scorecards, star
 from smelthouse.quality.profile import profile_columns
+from smelthouse.sources.archive import archived_tables, read_archive
 from smelthouse.sources.tables import read_raw_tables
 from smelthouse.storage.snapshots import Store
 
@@ -166,3 +167,23 @@ def sales_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable draw of twenty repaired and twenty untouched raw order lines per month."""
     return order_lines.audit_sample(read_layers(spark, data_dir))
+
+
+def check_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each dimension's keys run 1..N and every key in the fact exists."""
+    return star.integrity(read_layers(spark, data_dir))
+
+
+def double_counted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and revenue that each repeated customer id or product number adds to the fact."""
+    return star.double_counted_sales(read_layers(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates of nulls, padding and broken sales rules in the archived delivery against those in the extracts."""
+    return deliveries.drift(read_raw_tables(spark, data_dir), archived_tables(read_archive(spark, data_dir)))
+
+
+def refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows that a full refresh from the archived delivery would keep, remove and add, per table."""
+    return deliveries.refresh_impact(read_raw_tables(spark, data_dir), archived_tables(read_archive(spark, data_dir)))

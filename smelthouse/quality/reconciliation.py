@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.frames import stack
 from smelthouse.functions.dates import int_to_date
 from smelthouse.functions.faults import broken_measures
 from smelthouse.functions.money import total
 from smelthouse.functions.text import match_key
 from smelthouse.operators.checks import key_presence
-from smelthouse.operators.frames import stack
 from smelthouse.operators.joins import Lookup, matching
 from smelthouse.operators.versions import mark_first
 from smelthouse.plans.layers import Layers

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.concurrency import map_jobs
+from smelthouse.frames import as_rows, observed, stack
 from smelthouse.functions.faults import any_of, negative_or_null, out_of_order
 from smelthouse.functions.money import total
 from smelthouse.functions.text import is_padded
 from smelthouse.operators.checks import count_violations, key_counts
-from smelthouse.operators.frames import as_rows, observed, stack
 from smelthouse.plans.layers import Layers
 from smelthouse.quality import checks, rules
 from smelthouse.storage.snapshots import Store

@@ -7,10 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smelthouse.frames import count_by
 from smelthouse.functions.dates import day_literal, month_number, within
-from smelthouse.functions.money import total
 from smelthouse.functions.text import match_key
-from smelthouse.operators.frames import count_by
 from smelthouse.operators.numbering import running_totals
 from smelthouse.plans.layers import Layers
 from smelthouse.quality.rules import EARLIEST_SALE

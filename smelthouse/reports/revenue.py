@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smelthouse.frames import stack
 from smelthouse.functions.dates import month_number
 from smelthouse.functions.money import total
 from smelthouse.functions.text import match_key, report_label
-from smelthouse.operators.frames import stack
 from smelthouse.plans.layers import Layers
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smelthouse.schemas import BIGINT, BRONZE, FEEDS, TEXT, table_schema
-from smelthouse.sources.csv_feeds import ACCEPTED, parse_lines
+from smelthouse.sources.csv_feeds import accepted_rows, parse_lines
 from smelthouse.sources.deliveries import Delivery
+from smelthouse.sources.tables import Tables
 from smelthouse.storage.locations import Location
-from smelthouse.storage.scratch import pin
 from smelthouse.storage.sizes import measured
 from smelthouse.storage.snapshots import partition_folders
 
@@ -32,10 +32,14 @@ def archived_data_lines(archive: DataFrame) -> DataFrame:
 
 
 def archived_rows(archive: DataFrame, feed: str) -> DataFrame:
-    """The accepted lines of one feed as typed rows, parsed once and without unpacking any file."""
+    """The accepted lines of one feed as typed rows, without unpacking any file."""
     lines = archived_data_lines(archive.where(F.col("feed") == feed)).select("line_text")
-    parsed = pin(parse_lines(lines, BRONZE[feed]))
-    return parsed.where(F.col("outcome") == ACCEPTED).select(*BRONZE[feed].names)
+    return accepted_rows(parse_lines(lines, BRONZE[feed]), BRONZE[feed])
+
+
+def archived_tables(archive: DataFrame) -> Tables:
+    """The accepted lines of all six feeds as typed tables."""
+    return Tables.opened_together(archive.sparkSession, lambda feed: archived_rows(archive, feed))
 
 
 def unpack(archive: DataFrame, folder: Location, lines_per_part: int = LINES_PER_PART) -> Delivery:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from smelthouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP
+from smelthouse.storage.scratch import pin
 
 MAX_TEXT_LENGTH = 50
 
@@ -99,6 +100,11 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def accepted_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
+    """The typed rows among parsed lines. The lines are pinned first, so that no later step parses them again."""
+    return pin(parsed).where(F.col("outcome") == ACCEPTED).select(*schema.names)
+
+
 def _reason(schema: StructType, fields: Mapping[str, Column]) -> Column:
     bad_value, too_long = ~_is_spelled(schema, _SPELLINGS), F.lit(False)
     for field in schema:

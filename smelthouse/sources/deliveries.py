@@ -5,6 +5,10 @@
 
 Every entry of a feed's folder is one source file. An entry may itself be a folder of parts, each with its
 own header, which is how a distributed export writes one large file.
+
+A feed that comes as a single file may lie in its source system's folder instead, in any letter case:
+
+    <delivery>/source_<system>/<table>.csv      for the feed <system>_<table>
 """
 
 from __future__ import annotations
@@ -15,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from smelthouse.operators.frames import stack
+from smelthouse.frames import stack
 from smelthouse.schemas import BRONZE, FEEDS
-from smelthouse.sources.csv_feeds import data_lines, parse_lines
+from smelthouse.sources.csv_feeds import accepted_rows, data_lines, parse_lines
+from smelthouse.sources.tables import Tables
 from smelthouse.storage.locations import Location
 
 
@@ -43,9 +48,13 @@ class Delivery:
 
     def read(self, feed: str) -> DataFrame:
         """The feed's lines, parsed as :func:`parse_lines` describes, each with its ``source_file``."""
-        text = self.spark.read.text((self.folder / feed).path, recursiveFileLookup=True)
+        text = self.spark.read.text(self._location(feed).path, recursiveFileLookup=True)
         return parse_lines(data_lines(text, self._source_file()), BRONZE[feed])
 
+    def tables(self) -> Tables:
+        """The accepted lines of all six feeds as typed tables, without loading them anywhere."""
+        return Tables.opened_together(self.spark, lambda feed: accepted_rows(self.read(feed), BRONZE[feed]))
+
     def watch(self, feed: str, files_per_batch: int) -> DataFrame:
         """The same as :meth:`read`, as a stream of the files that land in the feed's folder."""
         (self.folder / feed).make_folder()
@@ -56,19 +65,26 @@ class Delivery:
         """The feeds that have a file with any content. Only names, sizes and times are read."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         listings = [
-            reader.load((self.folder / feed).path).select(
+            reader.load(location.path).select(
                 F.lit(feed).alias("feed"),
                 self._source_file().alias("source_file"),
                 F.xxhash64("path", "length", "modificationTime").alias("stamp"),
             )
             for feed in FEEDS
-            if (self.folder / feed).exists()
+            if (location := self._location(feed)).exists()
         ]
         if not listings:
             return {}
         per_feed = stack(listings).groupBy("feed").agg(F.count_distinct("source_file"), F.bit_xor("stamp"))
         return {feed: FeedFiles(count, fingerprint) for feed, count, fingerprint in per_feed.collect()}
 
+    def _location(self, feed: str) -> Location:
+        """The feed's own folder, or failing that its single file in the source system's folder."""
+        system, name = feed.split("_", 1)
+        shared = self.folder / f"source_{system}"
+        single = [file for file in shared.names("*") if file.lower() == f"{name}.csv"]
+        return shared / single[0] if single and not (self.folder / feed).exists() else self.folder / feed
+
     def _source_file(self) -> Column:
         """The step of a file's path that follows the feed's folder."""
         steps = (self.folder / "feed" / "file").path.count("/") + 1

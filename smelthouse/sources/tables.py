@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse import schemas
+from smelthouse.concurrency import map_jobs
 from smelthouse.storage.locations import Location
 
 
@@ -17,6 +18,12 @@ class Tables(Mapping[str, DataFrame]):
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
         self._open = cache(open_table)
 
+    @classmethod
+    def opened_together(cls, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> Tables:
+        """Open all six now and side by side, for tables that take a job to open."""
+        opened = dict(zip(schemas.FEEDS, map_jobs(spark, open_table, schemas.FEEDS), strict=True))
+        return cls(lambda feed: opened[feed])
+
     def __getitem__(self, feed: str) -> DataFrame:
         return self._open(feed)
 

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smelthouse.operators.frames import observed
+from smelthouse.frames import observed
 from smelthouse.storage.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"

@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from smelthouse.operators.frames import empty_table
+from smelthouse.frames import empty_table
 from smelthouse.storage.locations import Location
 from smelthouse.storage.scratch import scratch_folder
 from smelthouse.storage.splits import Split

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from smelthouse.operators.frames import empty_table
+from smelthouse.frames import empty_table
 from smelthouse.plans.silver import newest_customer_records, tidy_customers
 from smelthouse.storage.snapshots import Draft, Store
 from smelthouse.storage.splits import by_hash

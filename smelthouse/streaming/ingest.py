@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from smelthouse.operators.frames import stack_labelled
+from smelthouse.frames import stack_labelled
 from smelthouse.schemas import BRONZE, FEEDS, TEXT, table_schema
 from smelthouse.sources.csv_feeds import ACCEPTED, REJECTED
 from smelthouse.sources.deliveries import Delivery

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from smelthouse.operators.frames import empty_table
+from smelthouse.frames import empty_table
 from smelthouse.storage.locations import Location
 from smelthouse.storage.snapshots import Draft, Store
 

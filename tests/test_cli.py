@@ -39,6 +39,7 @@ def test_a_day_in_the_life_of_a_warehouse(tmp_path, capsys):
     assert "no file in" in run("refresh", str(tmp_path / "nothing"), status=1)
 
     run("refresh", write_delivery(tmp_path / "delivery"), "--run-time", "2025-01-06")
+    assert "rows_kept" in run("preview", str(tmp_path / "delivery"))
     assert "460" in run("sql", "SELECT sum(sales_amount) FROM cli_gold.fact_sales")
     assert "false" not in run("check")
     assert "SHELTER" in run("analyse", "category_sales_rollup")

@@ -8,7 +8,7 @@ from smelthouse.schemas import BIGINT, DATE, INT, LOCATIONS, TEXT, TIMESTAMP, ta
 from smelthouse.sources.archive import ARCHIVE_SCHEMA, file_number, unpack
 from smelthouse.sources.csv_feeds import parse_lines
 from smelthouse.sources.deliveries import Delivery
-from tests.datasets import write_csv
+from tests.datasets import CLEAN_FEEDS, csv_line, write_csv
 from tests.support import bag, plan, settings
 
 LAYOUT = table_schema(small=INT, large=BIGINT, text=TEXT, day=DATE, moment=TIMESTAMP)
@@ -109,3 +109,15 @@ def test_a_long_archived_file_is_unpacked_in_parts_and_read_as_one(spark, tmp_pa
     assert delivery.inventory()[LOCATIONS].count == 1
     read_back = delivery.read(LOCATIONS).select(file_number("source_file"), "cid")
     assert bag(read_back) == bag((7, f"KD-{number}") for number in range(10, 45))
+
+
+def test_a_feed_may_be_one_file_in_the_folder_of_its_source_system(tmp_path, folder):
+    for feed, rows in CLEAN_FEEDS.items():
+        system, table = feed.split("_", 1)
+        write_csv(tmp_path / f"source_{system}" / f"{table.upper()}.csv", map(csv_line, rows))
+
+    delivery = Delivery(folder)
+    assert {feed: files.count for feed, files in delivery.inventory().items()} == dict.fromkeys(CLEAN_FEEDS, 1)
+    assert {feed: bag(rows) for feed, rows in delivery.tables().items()} == {
+        feed: bag(rows) for feed, rows in CLEAN_FEEDS.items()
+    }

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.identity.queries import customer_match_model
@@ -23,9 +24,12 @@ from tests.support import bag, database
 KNOWN_SALES = "(FROM silver_sales SEMI JOIN crm_cust_info ON cst_id = sls_cust_id WHERE sls_order_dt >= '2000-01-01')"
 
 
+def with_sales(layers: Layers, lines: DataFrame) -> Layers:
+    return Layers.derive(Tables(lambda feed: lines if feed == SALES else layers.bronze[feed]), layers.run_time)
+
+
 def without_sales_after(layers: Layers, last_day: int) -> Layers:
-    earlier = layers.bronze.sales.where(F.col("sls_order_dt") <= last_day)
-    return Layers.derive(Tables(lambda feed: earlier if feed == SALES else layers.bronze[feed]), layers.run_time)
+    return with_sales(layers, layers.bronze.sales.where(F.col("sls_order_dt") <= last_day))
 
 
 def area_under_curve(score: pd.Series, outcome: pd.Series) -> float:
@@ -111,10 +115,24 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_the_answers(spark, me
     assert bag(blind.drop("actual_lines")) == bag(forecast.drop("actual_lines"))
 
 
+def test_a_date_on_a_third_of_all_lines_misleads_neither_scores_nor_forecast(spark, medium_dir):
+    layers = read_layers(spark, medium_dir)
+    filled_in = F.expr("if(hash(sls_ord_num, sls_prd_key) % 3 = 0, 20230415, sls_order_dt)")
+    layers = with_sales(layers, layers.bronze.sales.withColumn("sls_order_dt", filled_in))
+
+    scores = repeat_purchase_scores(layers, queries.LAST_YEAR_END, queries.LAST_DAY).toPandas()
+    assert ((scores.score - scores.bought_again) ** 2).mean() < scores.bought_again.var()
+
+    days = demand_forecast(layers, queries.FIRST_DAY, date(2024, 6, 2)).toPandas()
+    errors = days[["forecast_lines", "baseline_lines"]].sub(days.actual_lines, axis=0).pow(2).sum()
+    assert errors.forecast_lines < errors.baseline_lines
+
+
 def test_suggested_product_lines_beat_the_commonest_line(spark, medium_dir):
     suggestions = queries.product_line_imputation(spark, medium_dir)
-    products = database(medium_dir, "dim_products").sql("SELECT product_key, product_number, product_line FROM dim_products")
-    assert bag(suggestions.drop("suggested_line", "confidence")) == bag(products.fetchall())
+    products = database(medium_dir, "dim_products").table("dim_products")
+    unchanged = ("product_key", "product_number", "product_line")
+    assert bag(suggestions.select(*unchanged)) == bag(products.select(*unchanged).fetchall())
 
     found = suggestions.toPandas()
     labelled = found[found.product_line != "n/a"]
@@ -177,8 +195,8 @@ def test_the_match_model_finds_planted_duplicates_and_few_others(spark, tmp_path
         for _ in range(2_000)
     ]
     for person in people[:150]:
-        slips = [{}, {"last": person["last"][1:]}, {"first": person["first"] + "x"}, {"last": "Newname"}, {"country": ""}]
-        people.append(person | draw.choice(slips))
+        typing_errors = [{"last": person["last"][1:]}, {"first": person["first"] + "x"}]
+        people.append(person | draw.choice([{}, *typing_errors, {"last": "Newname"}, {"country": ""}]))
     numbered = list(enumerate(people))
     tables = {
         CUSTOMERS: [(n, f"KD{n}", p["first"], p["last"], "S", p["gender"], None) for n, p in numbered],

@@ -51,11 +51,11 @@ def test_column_cardinalities(spark, data_dir):
     tables = database(data_dir)
     found = {row[:2]: row[2:] for row in estimates.approx_column_cardinality(spark, data_dir).collect()}
     assert all(distinct <= values for values, distinct in found.values())
-    assert found == {
-        (table, field.name): (values, close_enough(distinct))
-        for table, field in COLUMNS
-        for values, distinct in tables.table(table).aggregate(f"count({field.name}), count(DISTINCT {field.name})").fetchall()
-    }
+    assert len(found) == len(COLUMNS)
+    for table, field in COLUMNS:
+        exact = tables.sql(f"SELECT count({field.name}), count(DISTINCT {field.name}) FROM {table}")
+        ((values, distinct),) = exact.fetchall()
+        assert found[table, field.name] == (values, close_enough(distinct))
 
 
 def test_distinct_buyers(spark, data_dir):

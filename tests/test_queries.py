@@ -61,7 +61,7 @@ def on_empty_tables(request, spark, empty_dir):
         if name in STATED:
             assert_matches_sql(result, empty_dir, name)
         else:
-            counts = [column for column in result.columns if column.startswith(("n_", "rows_"))]
+            counts = [column for column in result.columns if column.startswith(("n_", "rows_", "drifted"))]
             assert all(row[column] == 0 for row in result.collect() for column in counts)
 
     return run_side_by_side(request, examine)
