@@ -22,7 +22,7 @@ from smelthouse.identity.duplicates import comparable_customers, link_groups
 from smelthouse.operators.components import spanning_links
 from smelthouse.operators.joins import Lookup, enrich
 from smelthouse.plans.layers import Layers
-from smelthouse.storage.scratch import pin, pin_counting
+from smelthouse.storage.scratch import pin, pin_with
 
 NAMES = ("first_name", "last_name")
 IDENTIFYING_FIELDS = (*NAMES, "birthdate")
@@ -79,7 +79,7 @@ def scored_pairs(layers: Layers) -> DataFrame:
     customers = comparable_customers(layers)
     known_fields = sum((F.isnotnull(field).cast("int") for field in FIELDS), F.lit(0))
     fullest = customers.groupBy("customer_id").agg(F.max(F.struct(known_fields, *FIELDS)).alias("record"))
-    records, n_ids = pin_counting(fullest)
+    records, n_ids = pin_with(fullest, F.count("*"))
 
     sides = [
         Lookup(records, F.col(f"id_{side}"), F.col("customer_id"), [F.col("record").alias(side)], unique=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.operators.joins import Lookup, enrich, matching
-from smelthouse.storage.scratch import pin_counting
+from smelthouse.storage.scratch import pin_with
 from smelthouse.storage.sizes import measured
 
 
@@ -29,9 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars are left (after Liu and Tarjan, "Simple Concurrent Connected Components Algorithms", 2022). The
     number of links never grows, no node's neighbours are gathered anywhere, and each pass is written out.
     """
-    links, moved = pin_counting(links.select("high", "low"))
+    links, moved = pin_with(links.select("high", "low"), F.count("*"))
     while moved:
-        links, moved = pin_counting(_shortened(links.select("high", "low")), F.col("moved"))
+        links, moved = pin_with(_shortened(links.select("high", "low")), F.count_if("moved"))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

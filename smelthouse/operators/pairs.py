@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smelthouse.frames import count_by
 from smelthouse.operators.joins import Lookup, enrich
 from smelthouse.operators.skew import spread
-from smelthouse.storage.scratch import pin, pin_counting
+from smelthouse.storage.scratch import pin, pin_with
 
 CHUNK_SIZE = 256
 
@@ -19,7 +19,7 @@ def pairs_within(members: DataFrame, group: str, member: str, chunk_size: int =
     A group above ``chunk_size`` is cut into chunks of about that size, and the pairs between two chunks are
     one row's work, so that no task ever holds a large group or produces all its pairs.
     """
-    crowded, n_crowded = pin_counting(count_by(members, group).where(F.col("n_rows") > chunk_size))
+    crowded, n_crowded = pin_with(count_by(members, group).where(F.col("n_rows") > chunk_size), F.count("*"))
     if not n_crowded:
         return pairs_within_small_groups(members, group, member)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smelthouse.operators.joins import Lookup, enrich
 from smelthouse.operators.skew import salt
-from smelthouse.storage.sizes import measured
+from smelthouse.storage.scratch import pin_with
 
 
 def newest_first(day: str) -> Column:
@@ -84,21 +84,16 @@ def enrich_as_of(rows: DataFrame, lookup: Lookup, day: str, start: str) -> DataF
     daily = dated.groupBy(lookup.table_key.alias("_key"), F.col(start).alias("start")).agg(
         F.max(F.struct(*lookup.columns)).alias("version")
     )
-    timelines = daily.groupBy("_key").agg(
-        F.sort_array(F.collect_list(F.struct("start", "version"))).alias("_timeline")
+    timelines, longest = pin_with(
+        daily.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("start", "version"))).alias("_timeline")),
+        F.max(F.size("_timeline")),
     )
-    found = enrich(rows, Lookup(measured(timelines), lookup.key, F.col("_key"), ["_timeline"], unique=True))
-    timeline = F.col("_timeline")
-    valid = F.get(timeline, _started_by(timeline, F.col(day)) - 1)["version"]
-    return found.withColumn("_valid", valid).select(*rows.columns, "_valid.*")
-
-
-def _started_by(timeline: Column, day: Column) -> Column:
-    """How many entries of a sorted timeline start on or before ``day``, settled one binary digit at a time."""
-
-    def advance(count: Column, digit: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), digit)
-        return F.when(F.get(timeline, further - 1)["start"] <= day, further).otherwise(count)
-
-    digits = F.sequence(F.ceil(F.log2(F.array_size(timeline))).cast("int"), F.lit(0))
-    return F.aggregate(digits, F.lit(0), advance)
+    found = enrich(rows, Lookup(timelines, lookup.key, F.col("_key"), ["_timeline"], unique=True))
+
+    # The place of the last version that has started, settled one binary digit at a time.
+    found = found.withColumn("_place", F.lit(-1))
+    for digit in reversed(range((longest or 0).bit_length())):
+        further = F.col("_place") + 2**digit
+        started = F.get("_timeline", further)["start"] <= F.col(day)
+        found = found.withColumn("_place", F.when(started, further).otherwise(F.col("_place")))
+    return found.withColumn("_valid", F.get("_timeline", "_place")).select(*rows.columns, "_valid.version.*")

@@ -27,10 +27,14 @@ SAMPLE_SIZE = 20
 
 
 def inconsistent_orders(layers: Layers) -> DataFrame:
-    """Orders with more than one customer or order date, or with a product on more than one line."""
+    """Orders with more than one customer or order date, or with a product on more than one line.
+
+    Three exact distinct counts would shuffle every line three times, so a cheap pass clears most orders first.
+    """
+    lines = layers.silver.sales.where(F.isnotnull("sls_ord_num")).withColumn("order_number", match_key("sls_ord_num"))
     return (
-        layers.silver.sales.where(F.isnotnull("sls_ord_num"))
-        .groupBy(match_key("sls_ord_num").alias("order_number"))
+        matching(lines, Lookup.by("order_number", measured(_suspect_orders(lines))))
+        .groupBy("order_number")
         .agg(
             F.count("*").alias("n_lines"),
             F.count_distinct("sls_cust_id").alias("n_customers"),
@@ -41,6 +45,15 @@ def inconsistent_orders(layers: Layers) -> DataFrame:
     )
 
 
+def _suspect_orders(lines: DataFrame) -> DataFrame:
+    """All inconsistent orders and a few sound ones, from aggregates of fixed size."""
+    # Each product sets one of 64 bits. If as many bits are set as there are products, no two are the same.
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(match_key("sls_prd_key")), F.lit(64)))
+    shared_bit = F.bit_count(F.bit_or(F.when(F.isnotnull("sls_prd_key"), bit))) < F.count("sls_prd_key")
+    mixed = [F.min(name) < F.max(name) for name in ("sls_cust_id", "sls_order_dt")]
+    return lines.groupBy("order_number").agg(any_of(shared_bit, *mixed).alias("suspect")).where("suspect")
+
+
 def price_outliers(layers: Layers, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """Lines priced ``factor`` times above or below their product's median, which arithmetic cannot reveal."""
     priced = layers.silver.sales.where(F.isnotnull("sls_prd_key") & (F.col("sls_price") > 0))

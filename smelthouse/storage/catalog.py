@@ -70,9 +70,11 @@ class Namespace:
     def _register_files(self, table: str, stored: StoredTable) -> None:
         spark, root = self.store.spark, self.store.root
         columns = [f"{_identifier(field.name)} {field.dataType.simpleString()}" for field in stored.schema]
+        home = root / "_catalog" / table
+        home.make_folder()
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._files(table)} ({', '.join(columns)}, {_FOLDER} string) "
-            f"USING parquet PARTITIONED BY ({_FOLDER}) LOCATION {_text((root / '_catalog' / table).path)}"
+            f"USING parquet PARTITIONED BY ({_FOLDER}) LOCATION {_text(home.path)}"
         )
         partitions = [
             f"PARTITION ({_FOLDER} = {_text(folder)}) LOCATION {_text((root / folder).path)}"

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 from functools import cache
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smelthouse.frames import observed
 from smelthouse.storage.locations import Location
@@ -31,10 +31,10 @@ def pin(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def pin_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Pin ``rows`` and count on the way those that meet ``condition``, or all."""
-    counted, seen = observed(rows, n=F.count("*") if condition is None else F.count_if(condition))
-    return pin(counted), seen.get["n"]
+def pin_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Pin ``rows``, and take one aggregate over them on the way."""
+    watched, seen = observed(rows, value=aggregate)
+    return pin(watched), seen.get["value"]
 
 
 def _shared_root(spark: SparkSession) -> str:

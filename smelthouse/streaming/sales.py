@@ -25,6 +25,13 @@ from smelthouse.streaming.sinks import FileSink, into_store, running_sums
 DAILY_SALES = "daily_sales"
 VIOLATION_COUNTS = "violation_counts"
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def append_facts(raw_lines: DataFrame, customers: DataFrame, products: DataFrame, store: Store) -> DataStreamWriter:
     """Clean arriving lines, key them with two published dimensions and append them to ``fact_sales``.
@@ -41,9 +48,12 @@ def append_facts(raw_lines: DataFrame, customers: DataFrame, products: DataFrame
 def append_first_occurrences(raw_lines: DataFrame, sink: FileSink) -> DataStreamWriter:
     """Clean and append every raw line that has not been seen before, however long ago that was.
 
-    The state holds each distinct line for good. Run it on the RocksDB state store, as the library's own
-    session does, so that it lives on disk.
+    The state holds each distinct line for good, which no heap could. So unless the session has chosen a state
+    store, this selects the one that works from disk.
     """
+    conf = raw_lines.sparkSession.conf
+    for name, value in STATE_ON_DISK.items():
+        conf.set(name, conf.get(name, value))
     return sink.writer(clean_sales(raw_lines.dropDuplicates()))
 
 
