@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.analyses import ANALYSES
+from smelthouse.incremental.deliveries import merge_delivery
 from smelthouse.jobs.bronze import MAX_REJECTS_PER_FILE, REJECTED_LINES
 from smelthouse.jobs.gold import data_catalog
 from smelthouse.jobs.refresh import LAYERS, refresh
@@ -22,10 +23,11 @@ from smelthouse.quality.scorecards import run_checks
 from smelthouse.reports import mart
 from smelthouse.session import build_session
 from smelthouse.sources.deliveries import Delivery
-from smelthouse.sources.tables import Tables
 from smelthouse.storage.locations import Location
 from smelthouse.storage.scratch import pin
 from smelthouse.storage.snapshots import NotPublished
+from smelthouse.streaming.arrivals import catch_up
+from smelthouse.streaming.ingest import StreamedBronze
 
 Command = Callable[[Warehouse, argparse.Namespace], int | None]
 
@@ -60,14 +62,27 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _preview(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Compare a delivery with the raw layer, without loading it."""
-    current = Tables(warehouse.bronze.current().read)
-    delivered = Delivery(Location(warehouse.spark, options.source)).tables()
+    current, delivered = warehouse.bronze.tables(), _delivery(warehouse, options).tables()
     _show(deliveries.refresh_impact(current, delivered), options)
     drifted = pin(deliveries.drift(current, delivered).where("drifted"))
     _show(drifted, options)
     return 0 if drifted.isEmpty() else 1
 
 
+def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Merge a partial delivery into cleaned CRM tables that are kept beside the three layers."""
+    store = warehouse.store("merged")
+    merge_delivery(store, warehouse.bronze.tables(), _delivery(warehouse, options).tables(), options.delivery_id)
+    print(f"The merged tables are in {store.root.path}")
+
+
+def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Append the CSV files that have landed since the last call to raw tables kept beside the three layers."""
+    tables = StreamedBronze(warehouse.root / "ingested")
+    catch_up(*tables.ingest(_delivery(warehouse, options)))
+    _show(tables.lines_per_file().orderBy("feed", "source_file"), options)
+
+
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Run all pass-or-fail checks and keep their findings."""
     findings = warehouse.store("findings")
@@ -114,6 +129,10 @@ def _log(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _show(entries.select(*columns), options)
 
 
+def _delivery(warehouse: Warehouse, options: argparse.Namespace) -> Delivery:
+    return Delivery(Location(warehouse.spark, options.source))
+
+
 def _show(rows: DataFrame, options: argparse.Namespace) -> None:
     rows.show(options.rows, truncate=False)
 
@@ -122,22 +141,25 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="smelthouse", description="Load, check and query a sales warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command) -> argparse.ArgumentParser:
+    def add(name: str, command: Command, reads_delivery: bool = False) -> argparse.ArgumentParser:
         arguments = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         arguments.set_defaults(command=command)
         arguments.add_argument("warehouse", help="the warehouse's folder, on a file system that Spark can reach")
+        if reads_delivery:
+            arguments.add_argument("source", help="a folder with one subfolder of CSV files per feed")
         arguments.add_argument("--prefix", default="", help="put before the SQL namespaces bronze, silver and gold")
         arguments.add_argument("--rows", type=int, default=40, help="how many rows of a result to print")
         return arguments
 
     add("setup", _setup).add_argument("--reset", action="store_true", help="drop and recreate all tables")
-    load = add("refresh", _refresh)
-    load.add_argument("source", help="a folder with one subfolder of CSV files per feed")
+    load = add("refresh", _refresh, reads_delivery=True)
     load.add_argument("--run-time", type=datetime.fromisoformat, help="the load time to stamp; now by default")
     load.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="the layers to load; all by default")
     load.add_argument("--max-rejects", type=int, default=MAX_REJECTS_PER_FILE, help="rejected lines allowed per file")
     load.add_argument("--strict-dates", action="store_true", help="fail on an impossible sales date")
-    add("preview", _preview).add_argument("source", help="the delivery's folder")
+    add("preview", _preview, reads_delivery=True)
+    add("merge", _merge, reads_delivery=True).add_argument("delivery_id", help="a name that only this delivery has")
+    add("ingest", _ingest, reads_delivery=True)
     add("check", _check)
     add("analyse", _analyse).add_argument("name", choices=ANALYSES, metavar="name", help="one of: %(choices)s")
     add("export", _export)

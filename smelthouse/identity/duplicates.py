@@ -41,11 +41,11 @@ def comparable_customers(layers: Layers) -> DataFrame:
 
 
 def link_groups(customers: DataFrame) -> DataFrame:
-    """Distinct rows of ``group`` and ``customer_id``. Two ids are linked exactly if they share a group."""
+    """Rows of ``group`` and ``customer_id``. Two ids are linked exactly if they share a group."""
     numbers = customers.select("customer_id", F.concat(F.lit(_NUMBER_GROUP), "customer_number").alias("group"))
     full_name = F.concat("first_name", F.lit(" "), "last_name").alias("name")
     names = one_edit_groups(customers.select("customer_id", "birthdate", full_name).dropna(), "birthdate", "name")
-    return numbers.dropna().unionByName(names.select("customer_id", "group")).distinct()
+    return numbers.dropna().unionByName(names.select("customer_id", "group"))
 
 
 def duplicate_pairs(layers: Layers) -> DataFrame:

@@ -14,7 +14,8 @@ from smelthouse.operators.joins import Lookup, enrich
 from smelthouse.operators.numbering import number_rows
 from smelthouse.plans.gold import FACT_COLUMNS, build_fact
 from smelthouse.plans.layers import Layers
-from smelthouse.storage.snapshots import Draft, Store, partition_folders
+from smelthouse.storage.snapshots import Draft, Store
+from smelthouse.storage.splits import Split
 
 KEY_MAP = "customer_keys"
 FACT_TABLE = "fact"
@@ -73,9 +74,5 @@ def backfill_customer_keys(store: Store) -> DataFrame:
 
 def _file_rows(draft: Draft, rows: DataFrame) -> set[str]:
     """Add the keyed rows as a new part and make the others the waiting part; return the parts written."""
-    folder = draft.store.new_folder(FACT_TABLE)
     part = F.when(F.isnull("customer_key"), _WAITING).otherwise(f"keyed-{draft.version}")
-    rows.withColumn("part", part).write.partitionBy("part").parquet(folder.path)
-    written = partition_folders(folder, "part")
-    draft.attach(FACT_TABLE, written, dropping=[_WAITING])
-    return set(written)
+    return draft.replace_parts(FACT_TABLE, rows, Split("part", part, coarse=True), [_WAITING])

@@ -14,7 +14,7 @@ from smelthouse.sources.csv_feeds import ACCEPTED, REJECTED
 from smelthouse.sources.deliveries import Delivery
 from smelthouse.sources.tables import Tables
 from smelthouse.storage.locations import Location
-from smelthouse.storage.snapshots import WHOLE, Draft, Store, partition_folders
+from smelthouse.storage.snapshots import WHOLE, Draft, Store
 
 MAX_REJECTS_PER_FILE = 10
 
@@ -27,7 +27,7 @@ class FeedLoad(TableLoad):
     """The load of a CSV feed, whose one pass writes accepted and rejected lines side by side."""
 
     def attach(self, draft: Draft, folder: Location) -> None:
-        outcomes = partition_folders(folder, "outcome")
+        outcomes = folder.partitions("outcome")
         if ACCEPTED in outcomes:
             draft.attach(self.table, {WHOLE: outcomes[ACCEPTED]})
         _quarantine(draft, self.table, folder)
@@ -77,7 +77,7 @@ def fill_bronze(run: Run, extracts: Tables, feeds: Sequence[str] = FEEDS) -> Non
 
 def _quarantine(draft: Draft, feed: str, folder: Location) -> None:
     draft.ensure(REJECTED_LINES, REJECTED_LINES_SCHEMA)
-    outcomes = partition_folders(folder, "outcome")
+    outcomes = folder.partitions("outcome")
     draft.attach(REJECTED_LINES, {feed: outcomes[REJECTED]} if REJECTED in outcomes else {}, dropping=[feed])
 
 

@@ -33,6 +33,10 @@ class Layer(Store):
         super().commit(snapshot)
         self.namespace.show(snapshot, self.declared)
 
+    def tables(self) -> Tables:
+        """The six source tables of bronze or silver, all from the snapshot that is current now."""
+        return Tables(self.current().read)
+
     def run_time(self) -> datetime:
         """The run time of the load that readers see."""
         return datetime.fromisoformat(self.current().properties["run_time"])
@@ -90,5 +94,4 @@ class Warehouse:
 
     def layers(self) -> Layers:
         """Everything that is published, for checks, reports and models."""
-        bronze, silver = Tables(self.bronze.current().read), Tables(self.silver.current().read)
-        return Layers(bronze, silver, self.star(), self.silver.run_time())
+        return Layers(self.bronze.tables(), self.silver.tables(), self.star(), self.silver.run_time())

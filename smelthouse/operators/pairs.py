@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.frames import count_by
-from smelthouse.operators.joins import Lookup, enrich
+from smelthouse.operators.joins import Lookup, matching
 from smelthouse.operators.skew import spread
 from smelthouse.storage.scratch import pin, pin_with
 
@@ -14,38 +14,38 @@ CHUNK_SIZE = 256
 
 
 def pairs_within(members: DataFrame, group: str, member: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """``group``, ``a`` and ``b``, with a < b. The input must be free of repeats and nulls, and is read twice.
+    """``group``, ``a`` and ``b``, with a < b. Repeats and nulls do not count. The input is read twice.
 
     A group above ``chunk_size`` is cut into chunks of about that size, and the pairs between two chunks are
     one row's work, so that no task ever holds a large group or produces all its pairs.
     """
-    crowded, n_crowded = pin_with(count_by(members, group).where(F.col("n_rows") > chunk_size), F.count("*"))
-    if not n_crowded:
-        return pairs_within_small_groups(members, group, member)
-
-    n_chunks = F.coalesce(F.ceil(F.col("n_rows") / chunk_size), F.lit(1))
-    chunks = pin(
-        enrich(members, Lookup.by(group, crowded))
-        .groupBy(group, F.pmod(F.xxhash64(member), n_chunks).alias("chunk"))
-        .agg(F.collect_list(member).alias("members"))
-    )
-    later = chunks.where(F.col("chunk") > 0).toDF(group, "later_chunk", "partners")
-    meetings = later.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("later_chunk") - 1)))
-    meetings = spread(meetings.join(chunks, [group, "chunk"]), group, "chunk", "later_chunk")
-    between = meetings.select(group, "partners", F.explode("members").alias("member"))
-    return _inside(chunks, group).unionByName(_with_each_partner(between, group))
+    sizes, largest = pin_with(count_by(members, group).where(F.col("n_rows") > 1), F.max("n_rows"))
+    accompanied = matching(members, Lookup.by(group, sizes))
+    if (largest or 0) <= chunk_size:
+        return pairs_within_small_groups(accompanied, group, member)
+
+    chunk = F.pmod(F.xxhash64(member), F.ceil(F.col("n_rows") / chunk_size)).alias("chunk")
+    chunks = pin(accompanied.groupBy(group, chunk).agg(F.collect_set(member).alias("members")))
+    return _inside_chunks(chunks, group).unionByName(_between_chunks(chunks, group))
 
 
 def pairs_within_small_groups(members: DataFrame, group: str, member: str) -> DataFrame:
     """The same for groups that the caller has counted and found no larger than a chunk."""
-    return _inside(members.groupBy(group).agg(F.collect_list(member).alias("members")), group)
+    return _inside_chunks(members.groupBy(group).agg(F.collect_set(member).alias("members")), group)
 
 
-def _inside(chunks: DataFrame, group: str) -> DataFrame:
+def _inside_chunks(chunks: DataFrame, group: str) -> DataFrame:
     placed = chunks.select(group, "members", F.posexplode("members").alias("place", "member"))
     return _with_each_partner(placed.withColumn("partners", F.slice("members", 1, F.col("place"))), group)
 
 
+def _between_chunks(chunks: DataFrame, group: str) -> DataFrame:
+    later = chunks.where(F.col("chunk") > 0).toDF(group, "later_chunk", "partners")
+    invited = later.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("later_chunk") - 1)))
+    meetings = spread(invited.join(chunks, [group, "chunk"]), group, "chunk", "later_chunk")
+    return _with_each_partner(meetings.select(group, "partners", F.explode("members").alias("member")), group)
+
+
 def _with_each_partner(rows: DataFrame, group: str) -> DataFrame:
     paired = rows.select(group, "member", F.explode("partners").alias("partner"))
     return paired.select(group, F.least("member", "partner").alias("a"), F.greatest("member", "partner").alias("b"))

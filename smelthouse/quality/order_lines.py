@@ -17,7 +17,8 @@ from smelthouse.plans.silver import repaired_measures
 from smelthouse.quality import rules
 from smelthouse.schemas import LOAD_TIME
 from smelthouse.storage.sizes import measured
-from smelthouse.storage.snapshots import WHOLE, Store, partition_folders
+from smelthouse.storage.snapshots import WHOLE, Store
+from smelthouse.storage.splits import Split
 
 TRUSTED = "trusted_sales"
 QUARANTINED = "quarantined_sales"
@@ -84,13 +85,11 @@ def with_faults(layers: Layers) -> DataFrame:
 def quarantine(layers: Layers, store: Store) -> None:
     """Replace the trusted and the quarantined order lines. One pass writes both, so each line is in just one."""
     judged = with_faults(layers)
-    folder = store.new_folder("screened_sales")
-    destination = F.when(F.col("faults") == "", TRUSTED).otherwise(QUARANTINED)
-    judged.withColumn("table", destination).write.partitionBy("table").parquet(folder.path)
+    by_verdict = Split("table", F.when(F.col("faults") == "", TRUSTED).otherwise(QUARANTINED), coarse=True)
     draft = store.begin()
     draft.define(TRUSTED, judged.drop("faults").schema)
     draft.define(QUARANTINED, judged.schema)
-    for table, written in partition_folders(folder, "table").items():
+    for table, written in by_verdict.write(judged, store.new_folder("screened_sales")).items():
         draft.attach(table, {WHOLE: written})
     draft.publish()
 

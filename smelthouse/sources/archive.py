@@ -11,7 +11,6 @@ from smelthouse.sources.deliveries import Delivery
 from smelthouse.sources.tables import Tables
 from smelthouse.storage.locations import Location
 from smelthouse.storage.sizes import measured
-from smelthouse.storage.snapshots import partition_folders
 
 ARCHIVE = "extract_lines"
 ARCHIVE_SCHEMA = table_schema(feed=TEXT, file_no=BIGINT, line_no=BIGINT, line_text=TEXT)
@@ -59,7 +58,7 @@ def unpack(archive: DataFrame, folder: Location, lines_per_part: int = LINES_PER
         .option("maxRecordsPerFile", 0)
         .text(folder.path, lineSep="\r\n")
     )
-    for feed, written in partition_folders(folder, "feed").items():
+    for feed, written in folder.partitions("feed").items():
         written.move_to(folder / feed)
     return Delivery(folder)
 

@@ -52,8 +52,8 @@ class Delivery:
         return parse_lines(data_lines(text, self._source_file()), BRONZE[feed])
 
     def tables(self) -> Tables:
-        """The accepted lines of all six feeds as typed tables, without loading them anywhere."""
-        return Tables.opened_together(self.spark, lambda feed: accepted_rows(self.read(feed), BRONZE[feed]))
+        """The accepted lines of the feeds as typed tables, without loading them anywhere."""
+        return Tables(lambda feed: accepted_rows(self.read(feed), BRONZE[feed]))
 
     def watch(self, feed: str, files_per_batch: int) -> DataFrame:
         """The same as :meth:`read`, as a stream of the files that land in the feed's folder."""

@@ -50,6 +50,10 @@ class Location:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def partitions(self, label: str) -> dict[str, Location]:
+        """The subfolders that a write partitioned by ``label`` left here, by value."""
+        return {name.removeprefix(f"{label}="): self / name for name in self.names(f"{label}=*")}
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:

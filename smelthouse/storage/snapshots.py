@@ -155,13 +155,11 @@ class Draft(Snapshot):
         self._conformed(table, rows).write.parquet(folder.path)
         self.attach(table, {part: folder})
 
-    def replace_parts(self, table: str, rows: DataFrame, split: Split, parts: Collection[str]) -> None:
-        """Put ``rows`` in place of the named ``parts``; the files of all other parts stay as they are."""
-        folder = self.store.new_folder(table)
-        labelled = self._conformed(table, rows).withColumn(split.label, split.part)
-        # Rebalancing gathers a small part into one file and spreads a huge one over many tasks.
-        labelled.hint("rebalance", split.label).write.partitionBy(split.label).parquet(folder.path)
-        self.attach(table, partition_folders(folder, split.label), dropping=parts)
+    def replace_parts(self, table: str, rows: DataFrame, split: Split, parts: Collection[str]) -> set[str]:
+        """Put ``rows`` in place of the named ``parts`` and return the parts written. All others stay untouched."""
+        written = split.write(self._conformed(table, rows), self.store.new_folder(table))
+        self.attach(table, written, dropping=parts)
+        return set(written)
 
     def publish(self, **properties: Any) -> Snapshot:
         """Show all changes at once. Raises ``FileExistsError`` if another writer published meanwhile."""
@@ -174,8 +172,3 @@ class Draft(Snapshot):
         if {field.name: field.dataType.simpleString() for field in schema} != dict(rows.dtypes):
             raise ValueError(f"{table} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         return rows.select(*schema.names)
-
-
-def partition_folders(folder: Location, label: str) -> dict[str, Location]:
-    """The subfolders that a write partitioned by ``label`` left in ``folder``, by value."""
-    return {name.removeprefix(f"{label}="): folder / name for name in folder.names(f"{label}=*")}

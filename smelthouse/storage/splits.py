@@ -7,21 +7,35 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.storage.locations import Location
 from smelthouse.storage.sizes import estimated_bytes
 
 UNDATED = "undated"
 
-MIN_BUCKETS = 4
+MIN_BUCKETS = 8
 MAX_BUCKETS = 16_384
 BYTES_PER_BUCKET = 256 * 1024**2
 
 
 @dataclass(frozen=True)
 class Split:
-    """Rows go to the folder ``<label>=<part>``. ``part`` must never be null and must have few, plain values."""
+    """Rows go to the folder ``<label>=<part>``. ``part`` must never be null and must have few, plain values.
+
+    A ``coarse`` split has so few parts that every task may write to all of them, which saves a shuffle.
+    """
 
     label: str
     part: Column
+    coarse: bool = False
+
+    def write(self, rows: DataFrame, folder: Location) -> dict[str, Location]:
+        """Write ``rows`` into a fresh folder, and return the subfolder of each part that got any."""
+        labelled = rows.withColumn(self.label, self.part)
+        if not self.coarse:
+            # Rebalancing gathers a small part into one file and spreads a huge one over many tasks.
+            labelled = labelled.hint("rebalance", self.label)
+        labelled.write.partitionBy(self.label).parquet(folder.path)
+        return folder.partitions(self.label)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The names of the parts that ``rows`` fall into."""
@@ -29,7 +43,7 @@ class Split:
 
 
 def by_year(day: str) -> Split:
-    return Split("year", F.coalesce(F.year(day).cast("string"), F.lit(UNDATED)))
+    return Split("year", F.coalesce(F.year(day).cast("string"), F.lit(UNDATED)), coarse=True)
 
 
 def by_month(day: str) -> Split:

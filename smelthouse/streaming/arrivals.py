@@ -14,7 +14,7 @@ from smelthouse.sources.archive import unpack
 from smelthouse.sources.deliveries import Delivery, file_stream
 from smelthouse.storage.locations import Location
 from smelthouse.storage.scratch import scratch_folder
-from smelthouse.storage.snapshots import partition_folders
+from smelthouse.storage.splits import Split
 
 FILES_PER_BATCH = 10_000
 TABLE_WAVES = 3
@@ -45,10 +45,10 @@ def replay_table(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter],
     Neighbouring rows go to different waves, so the job meets late lines and repeats across restarts.
     """
     folder = scratch_folder(rows.sparkSession, "replay")
-    waiting, landed = folder / "waiting", folder / "landed"
-    rows.withColumn("wave", F.monotonically_increasing_id() % waves).write.partitionBy("wave").parquet(waiting.path)
+    in_turn = Split("wave", F.monotonically_increasing_id() % waves, coarse=True)
+    waiting, landed = in_turn.write(rows, folder / "waiting"), folder / "landed"
     writer = job(watch_parquet(landed, rows.schema))
-    for wave, files in partition_folders(waiting, "wave").items():
+    for wave, files in waiting.items():
         files.move_to(landed / wave)
         catch_up(writer)
 

@@ -6,6 +6,7 @@ import pytest
 
 from smelthouse.analyses import ANALYSES
 from smelthouse.cli import main
+from smelthouse.incremental.sales import SALES_TABLE
 from smelthouse.jobs.bronze import fill_bronze
 from smelthouse.jobs.gold import publish_gold
 from smelthouse.jobs.runs import start_run
@@ -13,8 +14,9 @@ from smelthouse.jobs.silver import load_silver
 from smelthouse.jobs.warehouse import Warehouse
 from smelthouse.plain_sql import statement_names
 from smelthouse.plans.layers import QUERY_TIME
+from smelthouse.schemas import SALES
 from smelthouse.sources.tables import read_raw_tables
-from tests.datasets import write_delivery
+from tests.datasets import CLEAN_FEEDS, write_delivery
 from tests.support import assert_matches_sql
 
 
@@ -28,8 +30,7 @@ def published(spark, awkward_dir) -> Warehouse:
     return warehouse
 
 
-@pytest.mark.usefixtures("spark")
-def test_a_day_in_the_life_of_a_warehouse(tmp_path, capsys):
+def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     def run(command: str, *arguments: str, status: int = 0) -> str:
         assert main([command, str(tmp_path / "warehouse"), *arguments, "--prefix", "cli_"]) == status
         return "".join(capsys.readouterr())
@@ -48,6 +49,12 @@ def test_a_day_in_the_life_of_a_warehouse(tmp_path, capsys):
     assert "line_text" in run("rejects")
     assert "FEED_MISSING" in run("log")
 
+    changes = write_delivery(tmp_path / "changes", **{SALES: [("ON4", *CLEAN_FEEDS[SALES][0][1:])]})
+    assert "export.csv" in run("ingest", changes)
+    run("merge", changes, "tuesday")
+    merged = Warehouse(spark, str(tmp_path / "warehouse")).store("merged").read(SALES_TABLE)
+    assert sorted(row.sls_ord_num for row in merged.collect()) == ["ON1", "ON2", "ON3", "ON4"]
+
 
 def test_findings_give_a_failing_exit_status(published):
     assert main(["check", published.root.path]) == 1
