@@ -143,11 +143,11 @@ class Run:
         """Write a table unless the previous attempt already has, noting in ``entry`` how it went."""
         with _timed(entry):
             earlier = self._resumable.get((entry["layer"], load.table, load.inputs))
-            if earlier and (folder := Location(draft.store.spark, earlier["folder"])).exists():
+            if earlier and (folder := draft.store.root / earlier["folder"]).exists():
                 entry.update(earlier, status=RESUMED, load_order=entry["load_order"])
             else:
                 folder = draft.store.new_folder(load.table)
-                entry.update(load.write(draft, folder), inputs=load.inputs, folder=folder.path)
+                entry.update(load.write(draft, folder), inputs=load.inputs, folder=draft.store.relative(folder))
         return folder
 
     def _record(self, entry: Entry) -> None:

@@ -18,6 +18,7 @@ from smelthouse.operators.skew import Keys, hot_keys, salt, salt_count
 from smelthouse.storage.sizes import fits_broadcast
 
 _KEY = "_join_key"
+_DRAWN_SALT = "_drawn_salt"
 _ROW_SALT = "_row_salt"
 _TABLE_SALT = "_table_salt"
 _CELL = "_cell"
@@ -82,36 +83,38 @@ def not_in(rows: DataFrame, parent: DataFrame, key: Column, parent_key: Column)
 
 
 def _join_all(rows: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame:
-    joined, sampled_key, hot_in_rows = rows, None, []
-    for lookup in lookups:
-        left = joined.withColumn(_KEY, lookup.key)
-        right = lookup.table.select(lookup.table_key.alias(_KEY), *lookup.columns)
-        if fits_broadcast(right):
-            joined = left.join(right, _KEY, how).drop(_KEY)
+    tables = [lookup.table.select(lookup.table_key.alias(_KEY), *lookup.columns) for lookup in lookups]
+    small = [fits_broadcast(table) for table in tables]
+    # No filter can be pushed below a salt. Drawn once, here, it still lets them pass every shuffle.
+    joined = rows if all(small) else rows.withColumn(_DRAWN_SALT, salt(rows.sparkSession))
+    sampled_key, hot_in_rows = None, []
+    for lookup, table, is_small in zip(lookups, tables, small, strict=True):
+        keyed = joined.withColumn(_KEY, lookup.key)
+        if is_small:
+            joined = keyed.join(table, _KEY, how).drop(_KEY)
             continue
         # Hot keys are sought in the original rows, so that the sample does not run the earlier joins.
         if lookup.key is not sampled_key:
             sampled_key, hot_in_rows = lookup.key, hot_keys(rows, lookup.key)
-        hot_in_table = [] if lookup.unique else hot_keys(right, F.col(_KEY))
-        joined = _salted_join(left, right, how, hot_in_rows, hot_in_table)
-    return joined
-
-
-def _salted_join(left: DataFrame, right: DataFrame, how: str, hot_in_rows: Keys, hot_in_table: Keys) -> DataFrame:
-    left = _in_cells(_repeated(_salted(left, _ROW_SALT, hot_in_rows), _TABLE_SALT, hot_in_table))
-    right = _in_cells(_repeated(_salted(right, _TABLE_SALT, hot_in_table), _ROW_SALT, hot_in_rows))
-    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [_KEY, _CELL], how)
+        hot_in_table = [] if lookup.unique else hot_keys(table, F.col(_KEY))
+        joined = _salted_join(keyed, table, how, hot_in_rows, hot_in_table)
+    return joined.drop(_DRAWN_SALT)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, how: str, hot_in_rows: Keys, hot_in_table: Keys) -> DataFrame:
+    """Join on the key and a cell in a grid of salts. A hot side picks its own salt; the other side takes all."""
+    key = F.col(_KEY)
+    rows = rows.withColumn(_ROW_SALT, F.when(key.isNull() | key.isin(hot_in_rows), F.col(_DRAWN_SALT)).otherwise(0))
+    table = table.withColumn(_TABLE_SALT, F.when(key.isin(hot_in_table), salt(table.sparkSession)).otherwise(0))
+    rows = _in_cells(_repeated(rows, _TABLE_SALT, hot_in_table))
+    table = _in_cells(_repeated(table, _ROW_SALT, hot_in_rows))
+    joined = rows.join(table.withColumn(_MATCHED, F.lit(True)), [_KEY, _CELL], how)
     if how == "left" and hot_in_table:
         # These keys are in the table, so a repeat that finds no partner has only met an unused salt.
-        joined = joined.where(F.col(_MATCHED) | F.isnull(_KEY) | ~F.col(_KEY).isin(hot_in_table))
+        joined = joined.where(F.col(_MATCHED) | key.isNull() | ~key.isin(hot_in_table))
     return joined.drop(_KEY, _CELL, _MATCHED)
 
 
-def _salted(side: DataFrame, name: str, hot: Keys) -> DataFrame:
-    spread = F.isnull(_KEY) | F.col(_KEY).isin(hot)
-    return side.withColumn(name, F.when(spread, salt(side.sparkSession)).otherwise(0))
-
-
 def _repeated(side: DataFrame, name: str, hot: Keys) -> DataFrame:
     if not hot:
         return side.withColumn(name, F.lit(0))

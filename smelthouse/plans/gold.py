@@ -81,7 +81,7 @@ class Dimension:
         integrate: Joins the silver tables that feed it.
         key_order: What the surrogate key counts by. The remaining attributes break ties.
         natural_key: The attribute by which order lines refer to a row.
-        line_key: The column of a silver order line that holds that reference.
+        line_key: The column of a silver order line that holds that key.
         comparable: Brings both of those into the form in which they are compared.
     """
 

@@ -1,4 +1,4 @@
-"""Closer looks at the order lines: whole orders, unusual prices, lasting faults, and a sample for review."""
+"""Closer looks at the order lines: whole orders, unusual prices, lasting faults, and an audit sample."""
 
 from __future__ import annotations
 

@@ -80,6 +80,10 @@ class Store:
         """A fresh folder for rows of ``table``, unseen until a published snapshot names it."""
         return (self.root / table).fresh("load")
 
+    def relative(self, folder: Location) -> str:
+        """How a folder inside the store is recorded, so that the store can be moved."""
+        return folder.path.removeprefix((self.root / "").path)
+
     def superseded_folders(self) -> list[str]:
         """Data folders that the current snapshot does not use: the input to a retention policy."""
         parts = [folder for table in self.current().tables.values() for folder in table.parts.values()]
@@ -136,9 +140,9 @@ class Draft(Snapshot):
 
     def attach(self, table: str, folders: Mapping[str, Location], dropping: Collection[str] = ()) -> None:
         """Make written folders parts of ``table``, in place of equally named parts and those dropped."""
-        stored, prefix = self.tables[table], (self.store.root / "").path
+        stored = self.tables[table]
         kept = {part: folder for part, folder in stored.parts.items() if part not in dropping}
-        added = {part: folder.path.removeprefix(prefix) for part, folder in folders.items()}
+        added = {part: self.store.relative(folder) for part, folder in folders.items()}
         self.tables[table] = StoredTable(stored.schema, kept | added)
 
     def replace(self, table: str, rows: DataFrame, split: Split | None = None) -> None:

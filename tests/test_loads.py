@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import uuid
 from datetime import date, datetime
 from pathlib import Path
@@ -28,9 +29,18 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), f"t{uuid.uuid4().hex}_")
 
 
+@pytest.fixture(scope="module")
+def after_monday(spark, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("original")
+    refresh(write_delivery(folder / "monday"), Warehouse(spark, str(folder / "warehouse"), "original_"), MONDAY)
+    return folder
+
+
 @pytest.fixture
-def loaded(warehouse, tmp_path) -> Warehouse:
-    refresh(write_delivery(tmp_path / "monday"), warehouse, MONDAY)
+def loaded(after_monday, warehouse, tmp_path) -> Warehouse:
+    """A refreshed warehouse. It is a copy, which also shows that a warehouse's folder can be moved."""
+    shutil.copytree(after_monday, tmp_path, dirs_exist_ok=True)
+    warehouse.register()
     return warehouse
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 
 import pytest
@@ -41,6 +42,15 @@ def test_large_dimensions_are_not_broadcast(layers):
     assert not re.search("Broadcast|SinglePartition", plan(layers.star.fact))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_salted_fact_is_filtered_and_pruned_before_its_first_shuffle(layers):
+    explained = plan(layers.star.fact.where("quantity = 77").select("customer_key"))
+    steps = re.split(r"\n\(\d+\) ", explained)[1:]
+    before_shuffle = "".join(itertools.takewhile(lambda step: not step.startswith("Exchange"), steps))
+    assert "= 77" in before_shuffle
+    assert "ReadSchema: struct<sls_prd_key:string,sls_cust_id:bigint,sls_quantity:int>" in before_shuffle
+
+
 def test_checks_push_their_filters_down_and_read_few_columns(layers):
     explained = plan(checks.product_costs(layers))
     assert "PushedFilters: [Or(IsNull(prd_cost),LessThan(prd_cost,0))]" in explained
