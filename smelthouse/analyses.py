@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from smelthouse.estimates import sketches
+from smelthouse.estimates import buyers, sketches
 from smelthouse.identity import duplicates, match_model
-from smelthouse.models import product_lines, recommendations, segments
+from smelthouse.models import demand, product_lines, recommendations, repeat_purchase, segments
 from smelthouse.plans.layers import Layers
 from smelthouse.quality import checks, order_lines, reconciliation, scorecards, star
 from smelthouse.quality.profile import profile_columns
 from smelthouse.reports import customers, fulfilment, products, revenue
 
+
+def _scores_for_the_next_half_year(layers: Layers) -> DataFrame:
+    return repeat_purchase.repeat_purchase_scores(layers, layers.today, layers.today + timedelta(weeks=26))
+
+
+def _forecast_from_today(layers: Layers) -> DataFrame:
+    return demand.demand_forecast(layers, layers.today - timedelta(days=5 * demand.YEAR_DAYS), layers.today)
+
+
 ANALYSES: dict[str, Callable[[Layers], DataFrame]] = {
     **scorecards.PASS_OR_FAIL_CHECKS,
     "check_code_domains": checks.code_domains,
@@ -46,12 +56,15 @@ ANALYSES: dict[str, Callable[[Layers], DataFrame]] = {
     "shipping_lead_times": fulfilment.lead_times,
     "daily_order_backlog": fulfilment.daily_backlog,
     "approx_column_cardinality": lambda layers: sketches.column_cardinalities(layers.bronze),
+    "approx_distinct_buyers": lambda layers: buyers.buyers_per_period(buyers.daily_sketches(layers.silver.sales)),
     "approx_order_value_quantiles": sketches.order_value_percentiles,
     "approx_hot_keys": sketches.dominant_sales_keys,
     "customer_duplicate_pairs": duplicates.duplicate_pairs,
     "customer_identity_clusters": duplicates.identity_clusters,
     "customer_match_model": match_model.scored_pairs,
     "customer_segments": segments.customer_segments,
+    "repeat_purchase_scores": _scores_for_the_next_half_year,
+    "category_demand_forecast": _forecast_from_today,
     "product_line_imputation": product_lines.suggest_product_lines,
     "product_recommendations": lambda layers: recommendations.recommend(layers, layers.today),
 }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from smelthouse.analyses import ANALYSES
 from smelthouse.incremental.deliveries import merge_delivery
-from smelthouse.jobs.bronze import MAX_REJECTS_PER_FILE, REJECTED_LINES
+from smelthouse.jobs.bronze import MAX_REJECTS_PER_FILE
 from smelthouse.jobs.gold import data_catalog
 from smelthouse.jobs.refresh import LAYERS, refresh
 from smelthouse.jobs.runs import LoadFailed
@@ -22,7 +22,7 @@ from smelthouse.quality import deliveries
 from smelthouse.quality.scorecards import run_checks
 from smelthouse.reports import mart
 from smelthouse.session import build_session
-from smelthouse.sources.deliveries import Delivery
+from smelthouse.sources.deliveries import REJECTED_LINES, Delivery
 from smelthouse.storage.locations import Location
 from smelthouse.storage.scratch import pin
 from smelthouse.storage.snapshots import NotPublished
@@ -72,7 +72,7 @@ def _preview(warehouse: Warehouse, options: argparse.Namespace) -> int:
 def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge a partial delivery into cleaned CRM tables that are kept beside the three layers."""
     store = warehouse.store("merged")
-    merge_delivery(store, warehouse.bronze.tables(), _delivery(warehouse, options).tables(), options.delivery_id)
+    merge_delivery(store, warehouse.bronze.tables(), _delivery(warehouse, options), options.delivery_id)
     print(f"The merged tables are in {store.root.path}")
 
 

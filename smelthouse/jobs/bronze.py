@@ -9,19 +9,15 @@ from pyspark.sql import functions as F
 
 from smelthouse.frames import count_by, observed
 from smelthouse.jobs.runs import LoadFailed, Run, TableLoad, fingerprint, write_counting
-from smelthouse.schemas import FEEDS, TEXT, table_schema
+from smelthouse.schemas import FEEDS
 from smelthouse.sources.csv_feeds import ACCEPTED, REJECTED
-from smelthouse.sources.deliveries import Delivery
+from smelthouse.sources.deliveries import REJECTED_LINES, REJECTED_LINES_SCHEMA, Delivery
 from smelthouse.sources.tables import Tables
 from smelthouse.storage.locations import Location
 from smelthouse.storage.snapshots import WHOLE, Draft, Store
 
 MAX_REJECTS_PER_FILE = 10
 
-# The quarantine: what the latest load of each feed refused, whether or not that load succeeded.
-REJECTED_LINES = "rejected_lines"
-REJECTED_LINES_SCHEMA = table_schema(feed=TEXT, source_file=TEXT, line_text=TEXT, reason=TEXT)
-
 
 class FeedLoad(TableLoad):
     """The load of a CSV feed, whose one pass writes accepted and rejected lines side by side."""
@@ -44,6 +40,7 @@ def load_bronze(
 
     A feed fails if one of its files has more than ``max_rejects`` rejected lines, which means that the export
     is broken rather than dirty. It also fails if it has no file, unless ``allow_missing`` makes it empty.
+    The table ``rejected_lines`` shows what each feed's latest load refused, even if the limit failed that load.
     """
     inventory = delivery.inventory()
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.frames import as_rows, stack
+from smelthouse.frames import as_rows, observed, stack
 from smelthouse.jobs.runs import Run, TableLoad, fingerprint, write_counting
 from smelthouse.jobs.warehouse import Layer
 from smelthouse.plans.gold import DIMENSIONS, Dimension, build_fact
@@ -16,6 +16,14 @@ from smelthouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from smelthouse.sources.tables import Tables
 from smelthouse.storage.locations import Location
 from smelthouse.storage.snapshots import Draft
+from smelthouse.storage.splits import by_year
+
+
+class FactLoad(TableLoad):
+    """The load of the fact, which is filed by order year so that a filter on the date skips whole files."""
+
+    def attach(self, draft: Draft, folder: Location) -> None:
+        draft.attach(self.table, folder.partitions(by_year("order_date").label))
 
 
 def publish_gold(run: Run) -> None:
@@ -32,10 +40,12 @@ def publish_gold(run: Run) -> None:
 
     def write_fact(gold: Draft, folder: Location) -> Mapping[str, int]:
         fact = build_fact(silver.sales, gold.read(DIM_CUSTOMERS), gold.read(DIM_PRODUCTS))
-        return write_counting(fact, folder)
+        fact, counts = observed(fact, rows_written=F.count("*"))
+        by_year("order_date").write(fact, folder)
+        return counts.get
 
     loads = [TableLoad(dimension.table, inputs, partial(write_dimension, dimension)) for dimension in DIMENSIONS]
-    run.load_layer(run.warehouse.gold, loads, [TableLoad(FACT_SALES, inputs, write_fact)])
+    run.load_layer(run.warehouse.gold, loads, [FactLoad(FACT_SALES, inputs, write_fact)])
 
 
 def data_catalog(layer: Layer) -> DataFrame:

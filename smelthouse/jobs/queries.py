@@ -24,7 +24,7 @@ from smelthouse.plans.layers import QUERY_TIME
 from smelthouse.schemas import BRONZE, CUSTOMERS, FACT_SALES, FEEDS, GOLD, LOAD_TIME, PRODUCTS, SALES
 from smelthouse.sources.archive import archived_data_lines, archived_rows, read_archive, unpack
 from smelthouse.sources.csv_feeds import parse_lines
-from smelthouse.sources.deliveries import Delivery
+from smelthouse.sources.deliveries import REJECTED_LINES, Delivery
 from smelthouse.sources.tables import read_raw_tables
 from smelthouse.storage.scratch import scratch_folder
 from smelthouse.storage.snapshots import Store
@@ -77,8 +77,8 @@ def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = archived_data_lines(read_archive(spark, data_dir))
     parsed = [parse_lines(lines.where(F.col("feed") == feed), BRONZE[feed]) for feed in FEEDS]
     rejected = stack(feed.select("feed", "file_no", "line_text", "reason") for feed in parsed)
-    quarantine = Store.temporary(spark).replace(bronze.REJECTED_LINES, rejected.where(F.isnotnull("reason")))
-    return quarantine.read(bronze.REJECTED_LINES)
+    quarantine = Store.temporary(spark).replace(REJECTED_LINES, rejected.where(F.isnotnull("reason")))
+    return quarantine.read(REJECTED_LINES)
 
 
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:

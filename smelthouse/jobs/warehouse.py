@@ -55,7 +55,7 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse with namespaces of its own, which lasts until the application ends."""
+        """An empty warehouse whose files last until the application ends, with namespaces named ``tmp_...``."""
         return cls(spark, scratch_folder(spark, "warehouse").path, f"tmp_{uuid.uuid4().hex[:12]}_")
 
     def setup(self, reset: bool = False) -> None:

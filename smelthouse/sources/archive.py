@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smelthouse.schemas import BIGINT, BRONZE, FEEDS, TEXT, table_schema
-from smelthouse.sources.csv_feeds import accepted_rows, parse_lines
+from smelthouse.sources.csv_feeds import parse_lines, separate
 from smelthouse.sources.deliveries import Delivery
 from smelthouse.sources.tables import Tables
 from smelthouse.storage.locations import Location
@@ -33,7 +33,7 @@ def archived_data_lines(archive: DataFrame) -> DataFrame:
 def archived_rows(archive: DataFrame, feed: str) -> DataFrame:
     """The accepted lines of one feed as typed rows, without unpacking any file."""
     lines = archived_data_lines(archive.where(F.col("feed") == feed)).select("line_text")
-    return accepted_rows(parse_lines(lines, BRONZE[feed]), BRONZE[feed])
+    return separate(parse_lines(lines, BRONZE[feed]), BRONZE[feed]).accepted
 
 
 def archived_tables(archive: DataFrame) -> Tables:

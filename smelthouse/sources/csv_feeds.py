@@ -8,6 +8,7 @@ each line is validated and typed by column expressions.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,13 @@ _SAFE_SPELLINGS = {
 }
 
 
+class SeparatedLines(NamedTuple):
+    """A feed's typed rows, and the lines that it refused with their reasons."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
 def data_lines(text: DataFrame, source_file: Column) -> DataFrame:
     """``source_file`` and ``line_text`` of every line that is neither a file's first nor empty.
 
@@ -100,9 +108,13 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def accepted_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
-    """The typed rows among parsed lines. The lines are pinned first, so that no later step parses them again."""
-    return pin(parsed).where(F.col("outcome") == ACCEPTED).select(*schema.names)
+def separate(parsed: DataFrame, schema: StructType) -> SeparatedLines:
+    """Part parsed lines by their outcome. They are pinned first, so that no later step parses them again."""
+    lines = pin(parsed)
+    return SeparatedLines(
+        lines.where(F.col("outcome") == ACCEPTED).select(*schema.names),
+        lines.where(F.col("outcome") == REJECTED).drop(*schema.names, "outcome"),
+    )
 
 
 def _reason(schema: StructType, fields: Mapping[str, Column]) -> Column:

@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from smelthouse.frames import stack
-from smelthouse.schemas import BRONZE, FEEDS
-from smelthouse.sources.csv_feeds import accepted_rows, data_lines, parse_lines
+from smelthouse.schemas import BRONZE, FEEDS, TEXT, table_schema
+from smelthouse.sources.csv_feeds import SeparatedLines, data_lines, parse_lines, separate
 from smelthouse.sources.tables import Tables
 from smelthouse.storage.locations import Location
 
+# The table in which a load or a merge keeps the lines that it refused.
+REJECTED_LINES = "rejected_lines"
+REJECTED_LINES_SCHEMA = table_schema(feed=TEXT, source_file=TEXT, line_text=TEXT, reason=TEXT)
+
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader for landing files. By default Spark would ignore one that is a week older than the newest."""
@@ -51,9 +55,13 @@ class Delivery:
         text = self.spark.read.text(self._location(feed).path, recursiveFileLookup=True)
         return parse_lines(data_lines(text, self._source_file()), BRONZE[feed])
 
+    def separated(self, feed: str) -> SeparatedLines:
+        """The feed's typed rows and its rejected lines."""
+        return separate(self.read(feed), BRONZE[feed])
+
     def tables(self) -> Tables:
         """The accepted lines of the feeds as typed tables, without loading them anywhere."""
-        return Tables(lambda feed: accepted_rows(self.read(feed), BRONZE[feed]))
+        return Tables(lambda feed: self.separated(feed).accepted)
 
     def watch(self, feed: str, files_per_batch: int) -> DataFrame:
         """The same as :meth:`read`, as a stream of the files that land in the feed's folder."""

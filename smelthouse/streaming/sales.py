@@ -36,7 +36,8 @@ STATE_ON_DISK = {
 def append_facts(raw_lines: DataFrame, customers: DataFrame, products: DataFrame, store: Store) -> DataStreamWriter:
     """Clean arriving lines, key them with two published dimensions and append them to ``fact_sales``.
 
-    Each batch is joined as a table, since only then can its hot keys be found and salted.
+    Each batch is joined as a table, since only then can its hot keys be found and salted. It adds one part to
+    the fact; replacing the table with itself while the stream is stopped joins the parts again.
     """
 
     def append(draft: Draft, batch: DataFrame) -> None:

@@ -13,7 +13,7 @@ from tests.support import plans_for_huge_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--exhaustive", action="store_true", help="also run every query on three more kinds of input")
+    parser.addoption("--exhaustive", action="store_true", help="also run the slow sweeps over all queries")
 
 
 def pytest_collection_modifyitems(config, items):
@@ -34,6 +34,7 @@ def spark(tmp_path_factory):
             # Checksum and marker files would take a quarter of the time of the many tiny writes.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),

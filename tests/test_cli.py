@@ -15,6 +15,7 @@ from smelthouse.jobs.warehouse import Warehouse
 from smelthouse.plain_sql import statement_names
 from smelthouse.plans.layers import QUERY_TIME
 from smelthouse.schemas import SALES
+from smelthouse.sources.deliveries import REJECTED_LINES
 from smelthouse.sources.tables import read_raw_tables
 from tests.datasets import CLEAN_FEEDS, write_delivery
 from tests.support import assert_matches_sql
@@ -49,11 +50,12 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert "line_text" in run("rejects")
     assert "FEED_MISSING" in run("log")
 
-    changes = write_delivery(tmp_path / "changes", **{SALES: [("ON4", *CLEAN_FEEDS[SALES][0][1:])]})
+    changes = write_delivery(tmp_path / "changes", **{SALES: [("ON4", *CLEAN_FEEDS[SALES][0][1:]), ("ON5",)]})
     assert "export.csv" in run("ingest", changes)
     run("merge", changes, "tuesday")
-    merged = Warehouse(spark, str(tmp_path / "warehouse")).store("merged").read(SALES_TABLE)
-    assert sorted(row.sls_ord_num for row in merged.collect()) == ["ON1", "ON2", "ON3", "ON4"]
+    merged = Warehouse(spark, str(tmp_path / "warehouse")).store("merged")
+    assert sorted(row.sls_ord_num for row in merged.read(SALES_TABLE).collect()) == ["ON1", "ON2", "ON3", "ON4"]
+    assert merged.read(REJECTED_LINES).collect() == [(SALES, "export.csv", "ON5", "field_count")]
 
 
 def test_findings_give_a_failing_exit_status(published):

@@ -10,12 +10,12 @@ from pathlib import Path
 import pytest
 
 from smelthouse.jobs import queries
-from smelthouse.jobs.bronze import REJECTED_LINES
 from smelthouse.jobs.refresh import refresh
 from smelthouse.jobs.runs import LoadFailed, RunStopped
 from smelthouse.jobs.silver import append_sales
 from smelthouse.jobs.warehouse import Warehouse
 from smelthouse.schemas import BRONZE, CUSTOMERS, FEEDS, GOLD, LOCATIONS, PRODUCTS, SALES, SILVER
+from smelthouse.sources.deliveries import REJECTED_LINES
 from tests.datasets import CLEAN_FEEDS, csv_line, write_csv, write_delivery, write_tables
 from tests.support import bag, database
 
@@ -69,6 +69,7 @@ def test_a_refresh_publishes_the_star_and_a_second_one_changes_nothing(loaded, t
     assert bag(loaded.star().sales("order_number", "product_id", "country", "sales_amount")) == bag(
         [("ON1", 11, "Germany", 100), ("ON2", 11, "Norway", 240), ("ON3", 11, "Norway", 120)]
     )
+    assert set(loaded.gold.current().folders("fact_sales")) == {"2022", "2023"}
     log = loaded.log.read().collect()
     assert len(log) == 6 + 6 + 3 + 3 + 1
     assert all(entry.status == "loaded" and entry.seconds > 0 and entry.run_time == MONDAY for entry in log)
