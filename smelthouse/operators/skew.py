@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,19 @@ def salt(spark: SparkSession) -> Column:
     return F.spark_partition_id() % salt_count(spark)
 
 
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that arrive in the same few thousand rows, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no map-side step, so all copies of a row would otherwise meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def hot_keys(rows: DataFrame, key: Column) -> Keys:
     """The heaviest non-null keys, judged from a sample.
 

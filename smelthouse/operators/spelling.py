@@ -32,8 +32,7 @@ def one_edit_groups(rows: DataFrame, block: str, text: str) -> DataFrame:
     place, covered = F.col("_place"), F.col("_covered")
     around_wildcard = F.concat(F.left(text, place), F.substr(text, place + covered + 1))
     near = (
-        spread(suspects.select(*rows.columns), *rows.columns)
-        .distinct()
+        spread(suspects.select(*rows.columns).distinct(), *rows.columns)
         .withColumn("_covered", F.explode(F.lit([0, 1])))
         .withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(text))))
         .where(place + covered <= F.length(text))

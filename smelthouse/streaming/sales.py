@@ -13,6 +13,7 @@ from smelthouse.functions.money import total
 from smelthouse.functions.text import is_padded
 from smelthouse.operators.checks import count_violations
 from smelthouse.operators.joins import enrich
+from smelthouse.operators.skew import without_nearby_copies
 from smelthouse.plans.gold import build_fact
 from smelthouse.plans.silver import clean_sales
 from smelthouse.quality import rules
@@ -55,7 +56,7 @@ def append_first_occurrences(raw_lines: DataFrame, sink: FileSink) -> DataStream
     conf = raw_lines.sparkSession.conf
     for name, value in STATE_ON_DISK.items():
         conf.set(name, conf.get(name, value))
-    return sink.writer(clean_sales(raw_lines.dropDuplicates()))
+    return sink.writer(clean_sales(without_nearby_copies(raw_lines).dropDuplicates()))
 
 
 def read_first_occurrences(sink: FileSink) -> DataFrame:

@@ -9,6 +9,7 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from smelthouse.operators.skew import without_nearby_copies
 from smelthouse.schemas import BRONZE, LOCATIONS, SALES
 from smelthouse.sources.deliveries import Delivery
 from smelthouse.storage.snapshots import Store
@@ -40,6 +41,13 @@ def test_a_batch_counts_once_if_the_job_dies(spark, folder, store, published):
     assert bag(store.read(sales.DAILY_SALES)) == bag([(date(2022, 3, 1), 2, 2, 200)])
 
 
+def test_a_flood_of_copies_is_thinned_before_the_state_store_and_no_row_is_lost(spark):
+    lines = spark.range(60_000, numPartitions=3).selectExpr("if(id % 3 = 0, id, NULL) AS id", "'same' AS text")
+    thinned = bag(without_nearby_copies(lines))
+    assert set(thinned) == set(bag(lines))
+    assert thinned[None, "same"] < 10
+
+
 def test_each_file_is_ingested_once_however_old_it_claims_to_be(tmp_path, folder):
     def run():
         catch_up(*StreamedBronze(folder / "bronze").ingest(Delivery(folder / "landing")))
