@@ -14,11 +14,20 @@ from smelthouse.sources.csv_feeds import ACCEPTED, REJECTED
 from smelthouse.sources.deliveries import REJECTED_LINES, REJECTED_LINES_SCHEMA, Delivery
 from smelthouse.sources.tables import Tables
 from smelthouse.storage.locations import Location
-from smelthouse.storage.snapshots import WHOLE, Draft, Store
+from smelthouse.storage.snapshots import WHOLE, Draft
 
 MAX_REJECTS_PER_FILE = 10
 
 
+class TooManyRejects(LoadFailed):
+    """A file of ``feed`` is over the limit. The feed's lines were written to ``folder``."""
+
+    def __init__(self, message: str, feed: str, folder: Location) -> None:
+        super().__init__(message, "TOO_MANY_REJECTS", "22000")
+        self.feed = feed
+        self.folder = folder
+
+
 class FeedLoad(TableLoad):
     """The load of a CSV feed, whose one pass writes accepted and rejected lines side by side."""
 
@@ -44,11 +53,10 @@ def load_bronze(
     """
     inventory = delivery.inventory()
 
-    def write(feed: str, draft: Draft, folder: Location) -> Mapping[str, int]:
-        if feed not in inventory:
-            if not allow_missing:
-                raise LoadFailed(f"no file in {(delivery.folder / feed).path}", "FEED_MISSING", "42K03")
-            return {"n_files": 0, "rows_written": 0, "rows_rejected": 0}
+    def write(feed: str, _: Draft, folder: Location) -> Mapping[str, int]:
+        n_files = inventory[feed].count if feed in inventory else 0
+        if not n_files and not allow_missing:
+            raise LoadFailed(f"no file in {(delivery.folder / feed).path}", "FEED_MISSING", "42K03")
         lines, counts = observed(
             delivery.read(feed).withColumn("feed", F.lit(feed)),
             rows_written=F.count_if(F.isnull("reason")),
@@ -56,11 +64,17 @@ def load_bronze(
         )
         lines.write.partitionBy("outcome").parquet(folder.path)
         if max_rejects is not None and counts.get["rows_rejected"] > max_rejects:
-            _enforce_reject_limit(draft.store, feed, folder, max_rejects)
-        return {"n_files": inventory[feed].count, **counts.get}
+            _enforce_reject_limit(feed, folder, max_rejects)
+        return {"n_files": n_files, **counts.get}
 
     loads = [FeedLoad(feed, fingerprint(inventory.get(feed), max_rejects), partial(write, feed)) for feed in feeds]
-    run.load_layer(run.warehouse.bronze, loads)
+    try:
+        run.load_layer(run.warehouse.bronze, loads)
+    except TooManyRejects as failure:
+        evidence = run.warehouse.bronze.begin()
+        _quarantine(evidence, failure.feed, failure.folder)
+        evidence.publish()
+        raise
 
 
 def fill_bronze(run: Run, extracts: Tables, feeds: Sequence[str] = FEEDS) -> None:
@@ -78,13 +92,8 @@ def _quarantine(draft: Draft, feed: str, folder: Location) -> None:
     draft.attach(REJECTED_LINES, {feed: outcomes[REJECTED]} if REJECTED in outcomes else {}, dropping=[feed])
 
 
-def _enforce_reject_limit(bronze: Store, feed: str, folder: Location, limit: int) -> None:
-    """Fail if a file is over the limit, after publishing the rejected lines, and only them, as evidence."""
-    evidence = bronze.begin()
-    _quarantine(evidence, feed, folder)
-    per_file = count_by(evidence.read(REJECTED_LINES, [feed]), "source_file")
-    worst_file, rejects = per_file.orderBy(F.desc("n_rows"), "source_file").first()
+def _enforce_reject_limit(feed: str, folder: Location, limit: int) -> None:
+    rejected = folder.spark.read.schema(REJECTED_LINES_SCHEMA).parquet(folder.partitions("outcome")[REJECTED].path)
+    worst_file, rejects = count_by(rejected, "source_file").orderBy(F.desc("n_rows"), "source_file").first()
     if rejects > limit:
-        evidence.publish()
-        message = f"{feed}/{worst_file} has {rejects} rejected lines, and the limit is {limit}"
-        raise LoadFailed(message, "TOO_MANY_REJECTS", "22000")
+        raise TooManyRejects(f"{feed}/{worst_file} has {rejects} rejected lines; the limit is {limit}", feed, folder)

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import wait
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -38,7 +39,7 @@ class LoadFailed(RuntimeError):
     def describing(cls, error: Exception) -> LoadFailed:
         """Any error with its message, and with Spark's error condition and SQL state where it has them."""
         if isinstance(error, cls):
-            return cls(str(error), error.code, error.sql_state)
+            return error
         if isinstance(error, PySparkException):
             return cls(str(error), error.getCondition() or type(error).__name__, error.getSqlState())
         return cls(str(error), type(error).__name__)
@@ -130,18 +131,17 @@ class Run:
         entries = {load.table: dict(pending[load.table]) for load in stage}
         with started_jobs(layer.spark, lambda load: self._write(load, draft, entries[load.table]), stage) as running:
             for load, written in zip(stage, running, strict=True):
-                error = written.exception()
+                wait([written])
                 self._record(pending.pop(load.table) | entries[load.table])
-                if isinstance(error, Exception):
-                    raise LoadFailed.describing(error) from error
+                folder = written.result()
                 draft.define(load.table, layer.declared[load.table])
-                load.attach(draft, written.result())
+                load.attach(draft, folder)
                 if self._stop_after and self._stop_after(layer.name, load.table):
                     raise RunStopped(f"stopped after {layer.name}.{load.table}")
 
     def _write(self, load: TableLoad, draft: Draft, entry: Entry) -> Location:
         """Write a table unless the previous attempt already has, noting in ``entry`` how it went."""
-        with _timed(entry):
+        with _timed(entry), _failing_as_a_load():
             earlier = self._resumable.get((entry["layer"], load.table, load.inputs))
             if earlier and (folder := draft.store.root / earlier["folder"]).exists():
                 entry.update(earlier, status=RESUMED, load_order=entry["load_order"])
@@ -170,6 +170,16 @@ def start_run(warehouse: Warehouse, run_time: datetime, stop_after: StopConditio
         yield run
 
 
+@contextmanager
+def _failing_as_a_load() -> Iterator[None]:
+    try:
+        yield
+    except LoadFailed:
+        raise
+    except Exception as error:
+        raise LoadFailed.describing(error) from error
+
+
 @contextmanager
 def _timed(entry: Entry) -> Iterator[None]:
     """Note in ``entry`` when a block ran and how it ended."""

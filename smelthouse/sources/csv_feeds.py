@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from smelthouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP
+from smelthouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, table_schema
 from smelthouse.storage.scratch import pin
 
 MAX_TEXT_LENGTH = 50
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
+LINES_SCHEMA = table_schema(source_file=TEXT, line_text=TEXT)
 
 _INTEGER = "-?[0-9]+"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -78,7 +79,7 @@ def data_lines(text: DataFrame, source_file: Column) -> DataFrame:
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_block_start").alias("offset"),
     )
-    return located.mapInArrow(skip_headers, "source_file string, line_text string").where("line_text != ''")
+    return located.mapInArrow(skip_headers, LINES_SCHEMA).where("line_text != ''")
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from smelthouse.frames import stack
+from smelthouse.frames import empty_table, stack
 from smelthouse.schemas import BRONZE, FEEDS, TEXT, table_schema
-from smelthouse.sources.csv_feeds import SeparatedLines, data_lines, parse_lines, separate
+from smelthouse.sources.csv_feeds import LINES_SCHEMA, SeparatedLines, data_lines, parse_lines, separate
 from smelthouse.sources.tables import Tables
 from smelthouse.storage.locations import Location
 
@@ -51,8 +51,11 @@ class Delivery:
         self.spark = folder.spark
 
     def read(self, feed: str) -> DataFrame:
-        """The feed's lines, parsed as :func:`parse_lines` describes, each with its ``source_file``."""
-        text = self.spark.read.text(self._location(feed).path, recursiveFileLookup=True)
+        """The feed's lines, parsed as :func:`parse_lines` describes, each with its ``source_file``; maybe none."""
+        location = self._location(feed)
+        if not location.exists():
+            return parse_lines(empty_table(self.spark, LINES_SCHEMA), BRONZE[feed])
+        text = self.spark.read.text(location.path, recursiveFileLookup=True)
         return parse_lines(data_lines(text, self._source_file()), BRONZE[feed])
 
     def separated(self, feed: str) -> SeparatedLines:

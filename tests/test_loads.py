@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from smelthouse.jobs import queries
+from smelthouse.jobs.bronze import TooManyRejects
 from smelthouse.jobs.refresh import refresh
 from smelthouse.jobs.runs import LoadFailed, RunStopped
 from smelthouse.jobs.silver import append_sales
@@ -107,6 +108,14 @@ def test_the_reject_limit_applies_to_each_file_alone(warehouse, tmp_path):
     assert (warehouse.bronze.read(SALES).count(), warehouse.bronze.read(REJECTED_LINES).count()) == (3, 20)
 
 
+def test_of_several_broken_feeds_the_first_in_load_order_is_reported(warehouse, tmp_path):
+    source = write_delivery(tmp_path / "delivery", **dict.fromkeys(FEEDS[2:], [("made-up damage",)] * 11))
+    with pytest.raises(TooManyRejects, match=SALES):
+        refresh(source, warehouse, MONDAY)
+    assert statuses(warehouse, "bronze") == ["loaded", "loaded", "failed", *["skipped"] * 3, "failed"]
+    assert bag(warehouse.bronze.read(REJECTED_LINES).select("feed")) == {(SALES,): 11}
+
+
 def test_a_missing_feed_fails(warehouse, tmp_path):
     write_csv(tmp_path / "delivery" / CUSTOMERS / "export.csv", [])
     with pytest.raises(LoadFailed, match=f"no file in .*{PRODUCTS}") as failure:
