@@ -23,6 +23,7 @@ from smelthouse.quality.scorecards import run_checks
 from smelthouse.reports import mart
 from smelthouse.session import build_session
 from smelthouse.sources.deliveries import REJECTED_LINES, Delivery
+from smelthouse.storage.catalog import Namespace
 from smelthouse.storage.locations import Location
 from smelthouse.storage.scratch import pin
 from smelthouse.storage.snapshots import NotPublished
@@ -99,10 +100,12 @@ def _analyse(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print("All rows are in", *[folder.path for folder in stored.folders(options.name).values()])
 
 
-def _export(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """Write the flat sales table, one folder per order year."""
-    for year, folder in mart.export(warehouse.layers(), warehouse.store("exports")).items():
+def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Write the flat sales table, one folder per order year, and name it exports.sales_mart."""
+    store = warehouse.store("exports")
+    for year, folder in mart.export(warehouse.layers(), store).items():
         print(year, folder)
+    Namespace(f"{options.prefix}exports", store).show(store.current(), [mart.SALES_MART])
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:

@@ -140,8 +140,8 @@ def build_fact(
 
     A line takes the current version of its product, whatever its order date. No line is lost.
     """
-    # Merging no partitions still ends the generated method here. Fused with the loops of two joins, date
-    # cleaning keeps the JIT compiler busy for twenty seconds, during which the stage runs at a quarter speed.
+    # This merges no partitions; it only ends the generated method. Fused with the loops of two joins, date
+    # cleaning can keep the JIT compiler busy for twenty seconds, during which the stage runs at a quarter speed.
     lines = lines.coalesce(_UNLIMITED)
     keyed = enrich(lines, PRODUCT.lookup(products, columns), CUSTOMER.lookup(customers, columns))
     return keyed.withColumnsRenamed(BUSINESS_NAMES).select(*columns)

@@ -31,9 +31,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            # Checksum and marker files would take a quarter of the time of the many tiny writes.
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "checkpoints"),

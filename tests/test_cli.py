@@ -46,6 +46,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert "false" not in run("check")
     assert "SHELTER" in run("analyse", "category_sales_rollup")
     assert "year=2023" in run("export")
+    assert spark.table("cli_exports.sales_mart").count() == 3
     assert "Last day for payment" in run("catalog")
     assert "line_text" in run("rejects")
     assert "FEED_MISSING" in run("log")

@@ -72,7 +72,6 @@ def test_on_awkward_rows(on_awkward_rows, name):
     assert on_awkward_rows[name].result() > 0
 
 
-@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATED)
 def test_on_delivered_tables(on_delivered_tables, name):
     assert on_delivered_tables[name].result() > 0
