@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.operators.joins import Lookup, enrich, matching
-from smelthouse.storage.scratch import pin_with
+from smelthouse.storage.scratch import pin_with, unpin
 from smelthouse.storage.sizes import measured
 
 
@@ -27,16 +27,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     In every pass each node takes its smallest lower neighbour as its parent. Its link to the parent moves on to
     the grandparent, and its other links move to the parents of both ends. Paths thus halve per pass, until only
     stars are left (after Liu and Tarjan, "Simple Concurrent Connected Components Algorithms", 2022). The
-    number of links never grows, no node's neighbours are gathered anywhere, and each pass is written out.
+    number of links never grows, no node's neighbours are gathered anywhere, and each pass is written out and
+    frees the one before it.
     """
     links, moved = pin_with(links.select("high", "low"), F.count("*"))
     while moved:
-        links, moved = pin_with(_shortened(links.select("high", "low")), F.count_if("moved"))
+        parents = measured(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
+        shorter, moved = pin_with(_shortened(links.select("high", "low"), parents), F.count_if("moved"))
+        unpin(links, parents)
+        links = shorter
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _shortened(links: DataFrame) -> DataFrame:
-    parents = measured(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
+def _shortened(links: DataFrame, parents: DataFrame) -> DataFrame:
     lookups = [
         Lookup(parents, F.col(end), F.col("node"), [F.col("parent").alias(f"above_{end}")], unique=True)
         for end in ("high", "low")

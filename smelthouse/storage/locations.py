@@ -78,6 +78,10 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete a folder that the caller made itself during this run."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def _matches(self, pattern: str) -> JavaObject | tuple[()]:
         return self._file_system.globStatus((self / pattern)._hadoop_path) or ()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from smelthouse.storage.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_pinned_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A fresh place under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -26,9 +29,11 @@ def pin(rows: DataFrame) -> DataFrame:
     the true size. Unlike a checkpoint, the copy is columnar, so later steps read only what they need.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "pinned").path
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark, "pinned")
+    rows.write.parquet(folder.path)
+    pinned = spark.read.schema(rows.schema).parquet(folder.path)
+    _pinned_folders[pinned] = folder
+    return pinned
 
 
 def pin_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
@@ -37,6 +42,13 @@ def pin_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     return pin(watched), seen.get["value"]
 
 
+def unpin(*frames: DataFrame) -> None:
+    """Free the copies behind results of :func:`pin` that nothing will read again. Other frames are left alone."""
+    for rows in frames:
+        if folder := _pinned_folders.pop(rows, None):
+            folder.remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
