@@ -6,7 +6,7 @@ The height of the stack is a running total, so all ranges sweep at once. It also
 that want the same gap, the one first in rank gets it and each next one gets the gap a level deeper. The gaps are
 then updated, and the step repeats for the pieces that found none.
 
-New sequences are opened only for the longest waiting pieces, so the outcome is close to best-fit decreasing. The
+Only sequences that are sure to be needed are opened, so the outcome is close to best-fit decreasing. The
 number of steps depends on the capacity and on the mix of lengths, not on the number of pieces.
 """
 
@@ -96,13 +96,21 @@ class _Step:
 
 
 def _sequences_needed(n_pieces: np.ndarray, n_gaps: np.ndarray, longest: int) -> int:
-    """A lower bound on the new sequences that the pieces nearly as long as the longest will need."""
+    """A lower bound on the new sequences that are still needed.
+
+    Long pieces are counted, and only those nearly as long as the longest, so that they are paired before
+    shorter ones fill up. Once all pieces are short, the volume that no gap can take counts too.
+    """
     capacity, sizes = len(n_pieces) - 1, np.arange(len(n_pieces))
     per_sequence = capacity // longest + capacity // longest // 3
     shortest = capacity // (per_sequence + 1) + 1
-    wanting = np.where(sizes >= shortest, n_pieces, 0) - n_gaps * (sizes // shortest)
-    unseated = np.diff(np.maximum.accumulate(np.cumsum(wanting[::-1]).clip(0)), prepend=0)[::-1]
-    return int(max(-(-unseated.sum() // per_sequence), -(-(unseated @ sizes) // capacity)))
+
+    def excess(by_size: np.ndarray) -> int:
+        return max(int(np.cumsum(by_size[::-1]).max()), 0)
+
+    by_count = -(-excess(n_pieces * (sizes >= shortest) - n_gaps * (sizes // shortest)) // per_sequence)
+    by_volume = -(-excess((n_pieces - n_gaps) * sizes) // capacity)
+    return max(by_count, by_volume) if per_sequence >= 3 else by_count
 
 
 def _contenders(state: DataFrame, step: _Step, n_sequences: int) -> DataFrame:
@@ -123,7 +131,8 @@ def _matched(contenders: DataFrame) -> DataFrame:
     # The sweep passes a level at most twice per size, so levels stay small however many pieces are alike.
     level = Window.partitionBy(F.col("running_total") - F.col("is_gap").cast("int")).orderBy("position")
     piece = F.when(~F.col("is_gap"), F.struct("id", "size"))
-    neighbours = swept.withColumns({"after": F.lead(piece).over(level), "seated": F.lag("is_gap", 1, False).over(level)})
+    seated = F.lag("is_gap", 1, False).over(level)
+    neighbours = swept.withColumns({"after": F.lead(piece).over(level), "seated": seated})
     return neighbours.where(F.col("is_gap") | ~F.col("seated")).select(
         *contenders.columns, F.col("after.id").alias("taker"), F.coalesce("after.size", F.lit(0)).alias("taken")
     )
@@ -134,4 +143,4 @@ def _updated(matched: DataFrame, capacity: int) -> DataFrame:
     seats = Window.partitionBy("is_gap", "id").orderBy(F.desc("seat"))
     so_far = F.sum("taken").over(seats.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     offset = capacity - F.col("size") + so_far - F.col("taken")
-    return matched.select("is_gap", "id", "seat", "taker", offset.alias("offset"), (F.col("size") - so_far).alias("size"))
+    return matched.withColumns({"offset": offset, "size": F.col("size") - so_far}).drop("taken")
