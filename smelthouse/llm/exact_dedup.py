@@ -10,10 +10,10 @@ Texts are equal if their SHA-256 digests are, with null as the empty text. Of eq
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smelthouse.llm.texts import spare_name, whole_text
+from smelthouse.llm.texts import spare_name, text_digest
 from smelthouse.storage.scratch import pin, pin_with
 
 COUNTERS = 1024
@@ -38,7 +38,7 @@ def drop_copies(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
     _, winners = _digests_and_heavy_winners(documents, counters)
     digest, keep_id, place = (spare_name(documents, name) for name in ("digest", "keep_id", "place"))
     heavy = F.broadcast(winners.select(F.col("digest").alias(digest), F.col("keep_id").alias(keep_id)))
-    marked = documents.withColumn(digest, _digest()).join(heavy, digest, "left")
+    marked = documents.withColumn(digest, text_digest()).join(heavy, digest, "left")
     contenders = marked.where(F.isnull(keep_id) | (F.col("doc_id") == F.col(keep_id)))
     ranked = contenders.withColumn(place, F.row_number().over(Window.partitionBy(digest).orderBy(F.desc("doc_id"))))
     return ranked.where(F.col(place) == 1).drop(digest, keep_id, place)
@@ -66,7 +66,7 @@ def _decremented(counts: DataFrame, counters: int) -> DataFrame:
 
 
 def _digests_and_heavy_winners(documents: DataFrame, counters: int) -> tuple[DataFrame, DataFrame]:
-    hashed = documents.select("doc_id", _digest().alias("digest"), F.spark_partition_id().alias("block"))
+    hashed = documents.select("doc_id", text_digest().alias("digest"), F.spark_partition_id().alias("block"))
     digests, last_block = pin_with(hashed, F.max("block"))
     candidates = misra_gries(digests, (last_block or 0) + 1, counters)
     verified = _winners(digests.join(F.broadcast(candidates), "digest", "left_semi")).where(F.col("group_size") > 1)
@@ -75,7 +75,3 @@ def _digests_and_heavy_winners(documents: DataFrame, counters: int) -> tuple[Dat
 
 def _winners(digests: DataFrame) -> DataFrame:
     return digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-
-
-def _digest() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256))

@@ -25,6 +25,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
 
 
+def text_digest() -> Column:
+    """The 32 bytes of the text's SHA-256, which stand for the text in comparisons."""
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
 def spare_name(rows: DataFrame, wanted: str) -> str:
     """A name for a working column that clashes with none of the table's own."""
     taken = {name.lower() for name in rows.columns}
