@@ -8,15 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smelthouse.llm.credentials import scan_secrets
+from smelthouse.llm.domains import learn_domains
 from smelthouse.llm.exact_dedup import label_copies
 from smelthouse.llm.languages import identify_languages, learn_languages
 from smelthouse.llm.licenses import find_notices
+from smelthouse.llm.minhash import MinHash
+from smelthouse.llm.mixing import plan_mixture
+from smelthouse.llm.near_dedup import label_near_duplicates
 from smelthouse.llm.packing import pack_pieces
 from smelthouse.llm.suffixes.dedup import remove_repeated_passages
 from smelthouse.llm.tokens import token_pieces
 
 SEQUENCE_LENGTH = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
+TARGET_WEIGHTS = {"clean": 0.90, "junk": 0.06, "toxic": 0.04}
 LICENSE_NAMES = ("mit license", "apache license", "general public license")
 GENERIC_SECRETS = ("assign", "access", "hex")
 
@@ -25,6 +30,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's posteriors, and the rate and copies that bring the corpus to the target weights."""
+    plan = quality_mixture(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
+    posteriors = [F.col("posteriors")[place].alias(f"p_{domain}") for place, domain in enumerate(TARGET_WEIGHTS)]
+    return plan.select("doc_id", "n_tokens", *posteriors, "rate", "copies")
+
+
+def quality_mixture(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Plan a mixture as large as the corpus. A label is toxic if it says so, and else clean or junk by its quality."""
+    by_quality = F.when(F.col("quality") == 0, "junk").when((F.col("quality") == 1) & (F.col("toxic") == 0), "clean")
+    labelled = labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").otherwise(by_quality).alias("domain"))
+    return plan_mixture(documents, learn_domains(documents, labelled, list(TARGET_WEIGHTS)), TARGET_WEIGHTS)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many bytes lie in 50-byte strings of earlier documents, and a digest of the rest."""
     n_removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
@@ -37,6 +56,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of texts linked by 85% of their three-word shingles. The smallest id stays."""
+    return label_near_duplicates(read_table(spark, data_dir), MinHash(shingle_words=3, threshold=0.85))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its group of identical texts, and the largest id there, which stays."""
     return label_copies(read_table(spark, data_dir))
