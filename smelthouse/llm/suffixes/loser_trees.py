@@ -62,7 +62,7 @@ def merge_order(keys: np.ndarray, shared: np.ndarray, run_lengths: np.ndarray) -
 
     seams = places[(sizes > 0) & (places > 0)]
     merged_shared[seams] = common_prefixes(keys[order[np.column_stack([seams - 1, seams]).ravel()]])[1::2]
-    return order, np.minimum(merged_shared, keys.shape[1])
+    return order, merged_shared
 
 
 def _stretches(keys: np.ndarray, run_bounds: np.ndarray) -> np.ndarray:
@@ -125,7 +125,7 @@ class _Forest:
         differs = self._tails[here].view(np.uint8) != self._tails[there].view(np.uint8)
         further = differs.reshape(-1, self._width).argmax(axis=1)
         one_wins[tied] = self._bytes[here + further] < self._bytes[there + further]
-        common[tied] = known + further
+        common[tied] = np.minimum(known + further, self._width - 4)
         swap = (one.rows - other.rows) * one_wins
         winners = _Contestants(other.rows + swap, np.maximum(one.shared, other.shared))
         return winners, _Contestants(one.rows - swap, common)
