@@ -22,7 +22,7 @@ from smelthouse.llm.arrays import as_lists, as_matrix, changes, softmax
 from smelthouse.llm.texts import Words, describe_texts, utf8_bytes, whole_text
 from smelthouse.storage.scratch import pin, unpin
 
-RIDGE = 30.0
+RIDGE = 3.0
 FITTING_STEPS = 150
 _BARE_WORD = r"[^\s\p{Punct}](?:\S*[^\s\p{Punct}])?"
 

@@ -1,9 +1,10 @@
 """Mixing a corpus to target weights when its documents belong to the domains only in part.
 
 A document with t tokens, posteriors p and a sampling rate r adds r t p to the expected token totals of the
-domains. The rates are fitted by accelerated projected-gradient least squares, starting from 1: move every rate
-along the gradient of the squared distance between totals and targets, and clip it to its range. The distance is
-whitened by the overlap of the domains, so that a few steps suffice.
+domains. The rates are fitted by projected-gradient least squares, starting from 1: move every rate along the
+gradient of the squared distance between totals and targets, and clip it to its range. The gradient is scaled by
+the overlap of the domains among the documents that are still free to move (two-metric projection, Bertsekas,
+1982), so a few steps suffice. A step that does not shorten the distance is taken back and tried more cautiously.
 
 Each step is one pass over the table, from which only the totals return. A step moves a document's rate by the
 product of its posteriors with one short vector, so tasks replay those vectors and no rate has to be stored.
@@ -12,7 +13,7 @@ product of its posteriors with one short vector, so tasks replay those vectors a
 from __future__ import annotations
 
 import warnings
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,8 +28,9 @@ from smelthouse.operators.joins import Lookup, enrich
 from smelthouse.storage.scratch import pin
 
 TOLERANCE = 1e-5
-MAX_STEPS = 60
+MAX_STEPS = 30
 _DAMPING = 1e-4
+_MIN_PROGRESS = 1e-4
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,9 @@ class Rates:
     steps: tuple[np.ndarray, ...] = ()
 
     def of(self, posteriors: np.ndarray) -> np.ndarray:
-        rates = previous = np.full(len(posteriors), min(1.0, self.max_rate))
-        for number, step in enumerate(self.steps):
-            previous, rates = rates, (_ahead(rates, previous, number) + posteriors @ step).clip(0, self.max_rate)
+        rates = np.full(len(posteriors), min(1.0, self.max_rate))
+        for step in self.steps:
+            rates = (rates + posteriors @ step).clip(0, self.max_rate)
         return rates
 
 
@@ -85,51 +87,53 @@ def fit_rates(memberships: DataFrame, weights: Sequence[float], epochs: float =
     A domain that has no tokens leaves its weight to the others. If the targets are out of reach, the result is
     the closest fit that was found, and a warning says how far off it is.
     """
-    if min(weights) < 0 or not sum(weights) > 0:
-        raise ValueError("weights must not be negative, and one must be positive")
-    n_domains, rates = len(weights), Rates(max_rate)
-    overlap = _summed(memberships, lambda tokens, shares: (tokens * shares.T) @ shares, n_domains**2)
-    overlap = overlap.reshape(n_domains, n_domains)
-    reachable = np.where(overlap.diagonal() > 0, weights, 0.0)
+    if min(weights) < 0 or min(sum(weights), epochs, max_rate) <= 0:
+        raise ValueError("weights must not be negative; their sum, the epochs and the greatest rate must be positive")
+    rates = Rates(max_rate)
+    totals, overlap = _moments(memberships, rates, len(weights))
+    reachable = np.where(totals > 0, weights, 0.0)
     if not reachable.any():
         return rates
     targets = reachable / reachable.sum() * epochs * overlap.sum()
-    whitening = np.linalg.pinv(overlap + _DAMPING * np.diag(overlap.diagonal()), hermitian=True)
-
-    totals = previous = overlap.sum(axis=1) * min(1.0, max_rate)
-    for number in range(MAX_STEPS):
-        rates = replace(rates, steps=(*rates.steps, whitening @ (targets - _ahead(totals, previous, number))))
-        previous, totals = totals, expected_tokens(memberships, rates, n_domains)
-        error, progress = (np.abs(totals - other).max() / targets.sum() for other in (targets, previous))
-        if error <= TOLERANCE:
-            return rates
-        if progress <= TOLERANCE**2:
+    free_overlap, overlap = overlap, overlap + _DAMPING * np.diag(overlap.diagonal())
+
+    def distance(reached: np.ndarray) -> float:
+        return (targets - reached) @ np.linalg.pinv(overlap) @ (targets - reached)
+
+    caution = 1.0
+    for _ in range(MAX_STEPS):
+        step = np.linalg.pinv((1 - caution) * free_overlap + caution * overlap) @ (targets - totals)
+        trial = replace(rates, steps=(*rates.steps, step))
+        trial_totals, trial_overlap = _moments(memberships, trial, len(weights))
+        if distance(trial_totals) < (1 - _MIN_PROGRESS) * distance(totals):
+            rates, totals, free_overlap, caution = trial, trial_totals, trial_overlap, caution / 16
+        elif caution < 1:
+            caution = min(caution * 64, 1.0)
+        else:
             break
-    warnings.warn(f"the mixture misses a target by {error:.3%} of its tokens", stacklevel=2)
+        if np.abs(targets - totals).max() <= TOLERANCE * targets.sum():
+            break
+    if (error := np.abs(targets - totals).max() / targets.sum()) > TOLERANCE:
+        warnings.warn(f"the mixture misses a target by {error:.3%} of its tokens", stacklevel=2)
     return rates
 
 
-def expected_tokens(memberships: DataFrame, rates: Rates, n_domains: int) -> np.ndarray:
-    """The tokens that each domain is expected to have under these rates."""
-    return _summed(memberships, lambda tokens, shares: (tokens * rates.of(shares)) @ shares, n_domains)
-
-
-def _summed(memberships: DataFrame, statistic: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Add up a statistic of tokens and posteriors over all batches."""
+def _moments(memberships: DataFrame, rates: Rates, n_domains: int) -> tuple[np.ndarray, np.ndarray]:
+    """The expected tokens of each domain, and the overlap of the domains among the rows that were not clipped."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = statistic(batch["n_tokens"].to_numpy(), as_matrix(batch["posteriors"]))
-            yield pa.record_batch({"place": np.arange(size), "value": values.ravel()})
+            posteriors = as_matrix(batch["posteriors"])
+            tokens, own = batch["n_tokens"].to_numpy() * posteriors.T, rates.of(posteriors)
+            free = (0 < own) & (own < rates.max_rate) | (not rates.steps)
+            values = np.append(tokens @ own, (tokens * free) @ posteriors)
+            yield pa.record_batch({"place": np.arange(len(values)), "value": values})
 
     cells = memberships.select("n_tokens", "posteriors").dropna().mapInArrow(parts, "place bigint, value double")
-    sums = dict(cells.groupBy("place").sum("value").collect())
-    return np.array([sums.get(place, 0.0) for place in range(size)])
-
-
-def _ahead(now: np.ndarray, before: np.ndarray, number: int) -> np.ndarray:
-    """Nesterov's extrapolation. It is linear, so the totals follow it just as the rates do."""
-    return now + max(number - 1, 0) / (number + 2) * (now - before)
+    sums = np.zeros(n_domains + n_domains**2)
+    for place, value in cells.groupBy("place").sum("value").collect():
+        sums[place] = value
+    return sums[:n_domains], sums[n_domains:].reshape(n_domains, n_domains)
 
 
 def _draw() -> Column:
