@@ -25,6 +25,16 @@ TARGET_WEIGHTS = {"clean": 0.90, "junk": 0.06, "toxic": 0.04}
 LICENSE_NAMES = ("mit license", "apache license", "general public license")
 GENERIC_SECRETS = ("assign", "access", "hex")
 
+# What exact_copies returns, stated a second time in plain SQL (DuckDB's dialect).
+EXACT_COPIES_SQL = """
+SELECT doc_id, keep_id, group_size, doc_id IS NOT DISTINCT FROM keep_id AS kept, sha256(whole) AS text_sha256
+FROM (
+    SELECT doc_id, whole, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size
+    FROM (SELECT doc_id, coalesce(text, '') AS whole FROM documents)
+    WINDOW copies AS (PARTITION BY whole)
+)
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
