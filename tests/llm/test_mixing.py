@@ -39,7 +39,7 @@ def test_odd_rows_are_rated_and_repeated_as_the_plan_says(spark):
     labels = [(n, "early" if n % 4 else "late") for n in range(80)] + [(None, "late"), (1, None), (2, "other"), (777, "unseen")]
     table, weights = documents(spark, rows), {"early": 1, "late": 1, "unseen": 5}
     classifier = learn_domains(table, spark.createDataFrame(labels, "doc_id bigint, domain string"), list(weights))
-    plan = plan_mixture(table, classifier, weights)
+    plan = plan_mixture(table, classifier, weights, max_rate=40)
     found = plan.toArrow()
     posteriors = as_matrix(found["posteriors"].combine_chunks())
     totals = (found["n_tokens"].to_numpy() * found["rate"].to_numpy()) @ posteriors
