@@ -8,21 +8,21 @@ split the right side of an outer join, nor a join whose partitioning a later ste
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.operators.skew import Keys, hot_keys, salt, salt_count
+from smelthouse.operators.skew import Salts, hot_keys, salt, salt_count
+from smelthouse.storage.scratch import pin
 from smelthouse.storage.sizes import fits_broadcast
 
-_KEY = "_join_key"
-_DRAWN_SALT = "_drawn_salt"
-_ROW_SALT = "_row_salt"
-_TABLE_SALT = "_table_salt"
-_CELL = "_cell"
-_MATCHED = "_matched"
+# Working columns. The random ending keeps them from clashing with any column of the tables.
+_KEY, _DRAWN_SALT, _ROW_SALT, _TABLE_SALT, _CELL, _MATCHED = (
+    f"_{name}_{uuid.uuid4().hex[:8]}" for name in ("key", "drawn_salt", "row_salt", "table_salt", "cell", "matched")
+)
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,7 @@ class Lookup:
         table_key: The key, computed from the table.
         columns: What a match contributes.
         unique: True if the table is known to hold each key once, so that it cannot have a hot one.
+        hot: The table's hot keys, if they have been looked for already.
     """
 
     table: DataFrame
@@ -42,6 +43,7 @@ class Lookup:
     table_key: Column
     columns: Sequence[Column | str] = ()
     unique: bool = False
+    hot: Salts | None = None
 
     @classmethod
     def by(cls, column: str, table: DataFrame, unique: bool = True) -> Lookup:
@@ -55,6 +57,22 @@ class Lookup:
         keys = table.select(table_key.alias("key")).distinct()
         return cls(keys, key, F.col("key"), [F.lit(True).alias(flag)], unique=True)
 
+    @property
+    def entries(self) -> DataFrame:
+        """The part of the table that a join needs."""
+        return self.table.select(self.table_key.alias(_KEY), *self.columns)
+
+    def table_salts(self) -> Salts:
+        if self.hot is not None:
+            return self.hot
+        return {} if self.unique else hot_keys(self.entries, F.col(_KEY))
+
+    def prepared(self) -> Lookup:
+        """The same lookup for repeated use: its entries are written, and its hot keys found, once."""
+        entries = pin(self.entries)
+        written = replace(self, table=entries, table_key=F.col(_KEY), columns=entries.columns[1:])
+        return replace(written, hot={} if fits_broadcast(entries) else written.table_salts())
+
 
 def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join every lookup. Unmatched rows stay, with nulls; a repeated table key multiplies its rows."""
@@ -83,11 +101,11 @@ def not_in(rows: DataFrame, parent: DataFrame, key: Column, parent_key: Column)
 
 
 def _join_all(rows: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame:
-    tables = [lookup.table.select(lookup.table_key.alias(_KEY), *lookup.columns) for lookup in lookups]
+    tables = [lookup.entries for lookup in lookups]
     small = [fits_broadcast(table) for table in tables]
     # No filter can be pushed below a salt. Drawn once, here, it still lets them pass every shuffle.
     joined = rows if all(small) else rows.withColumn(_DRAWN_SALT, salt(rows.sparkSession))
-    sampled_key, hot_in_rows = None, []
+    sampled_key, hot_in_rows = None, {}
     for lookup, table, is_small in zip(lookups, tables, small, strict=True):
         keyed = joined.withColumn(_KEY, lookup.key)
         if is_small:
@@ -96,33 +114,42 @@ def _join_all(rows: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame
         # Hot keys are sought in the original rows, so that the sample does not run the earlier joins.
         if lookup.key is not sampled_key:
             sampled_key, hot_in_rows = lookup.key, hot_keys(rows, lookup.key)
-        hot_in_table = [] if lookup.unique else hot_keys(table, F.col(_KEY))
+        hot_in_table = lookup.table_salts()
         joined = _salted_join(keyed, table, how, hot_in_rows, hot_in_table)
+        # The table has multiplied the rows of its hot keys, which makes them hot in a further join on this key.
+        hot_in_rows = hot_in_rows | {key: max(n, hot_in_rows.get(key, 1)) for key, n in hot_in_table.items()}
     return joined.drop(_DRAWN_SALT)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, how: str, hot_in_rows: Keys, hot_in_table: Keys) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, how: str, hot_in_rows: Salts, hot_in_table: Salts) -> DataFrame:
     """Join on the key and a cell in a grid of salts. A hot side picks its own salt; the other side takes all."""
-    key = F.col(_KEY)
-    rows = rows.withColumn(_ROW_SALT, F.when(key.isNull() | key.isin(hot_in_rows), F.col(_DRAWN_SALT)).otherwise(0))
-    table = table.withColumn(_TABLE_SALT, F.when(key.isin(hot_in_table), salt(table.sparkSession)).otherwise(0))
+    key, drawn, spark = F.col(_KEY), F.col(_DRAWN_SALT), rows.sparkSession
+    rows = rows.withColumn(_ROW_SALT, F.when(key.isNull(), drawn).otherwise(drawn % _salts_of_key(hot_in_rows)))
+    table = table.withColumn(_TABLE_SALT, salt(spark) % _salts_of_key(hot_in_table) if hot_in_table else F.lit(0))
     rows = _in_cells(_repeated(rows, _TABLE_SALT, hot_in_table))
-    table = _in_cells(_repeated(table, _ROW_SALT, hot_in_rows))
-    joined = rows.join(table.withColumn(_MATCHED, F.lit(True)), [_KEY, _CELL], how)
+    table = _in_cells(_repeated(table, _ROW_SALT, hot_in_rows)).drop(_TABLE_SALT)
+    if hot_in_table:
+        # The copies of a row keep apart from here on.
+        rows = rows.withColumn(_DRAWN_SALT, (drawn + F.col(_TABLE_SALT)) % salt_count(spark))
+    joined = rows.drop(_TABLE_SALT).join(table.withColumn(_MATCHED, F.lit(True)), [_KEY, _CELL], how)
     if how == "left" and hot_in_table:
         # These keys are in the table, so a repeat that finds no partner has only met an unused salt.
-        joined = joined.where(F.col(_MATCHED) | key.isNull() | ~key.isin(hot_in_table))
+        joined = joined.where(F.col(_MATCHED) | key.isNull() | ~key.isin(*hot_in_table))
     return joined.drop(_KEY, _CELL, _MATCHED)
 
 
-def _repeated(side: DataFrame, name: str, hot: Keys) -> DataFrame:
+def _salts_of_key(hot: Salts) -> Column:
     if not hot:
-        return side.withColumn(name, F.lit(0))
-    last_salt = F.when(F.col(_KEY).isin(hot), salt_count(side.sparkSession) - 1).otherwise(0)
-    return side.withColumn(name, F.explode(F.sequence(F.lit(0), last_salt)))
+        return F.lit(1)
+    salts = F.create_map(*[F.lit(part) for entry in hot.items() for part in entry])
+    return F.when(F.col(_KEY).isin(*hot), salts[F.col(_KEY)]).otherwise(1)
+
+
+def _repeated(side: DataFrame, name: str, hot: Salts) -> DataFrame:
+    return side.withColumn(name, F.explode(F.sequence(F.lit(0), _salts_of_key(hot) - 1)) if hot else F.lit(0))
 
 
 def _in_cells(side: DataFrame) -> DataFrame:
     """Combine both salts. The key's hash is added so that the optimizer cannot fold a side's cell to a constant."""
     salts = F.col(_ROW_SALT).cast("bigint") * salt_count(side.sparkSession) + F.col(_TABLE_SALT)
-    return side.withColumn(_CELL, salts + F.hash(_KEY)).drop(_ROW_SALT, _TABLE_SALT)
+    return side.withColumn(_CELL, salts + F.hash(_KEY)).drop(_ROW_SALT)

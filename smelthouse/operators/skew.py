@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import Any
 
@@ -10,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SALTS = 64
+# A key is hot from this many rows on, if it also fills this much of an average shuffle partition.
 HOT_KEY_ROWS = 10_000
+HOT_KEY_LOAD = 0.25
 MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.01
 
-Keys = list[Any]
+# Hot keys, each with the number of pieces into which its rows are cut.
+Salts = dict[Any, int]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -53,12 +57,18 @@ def without_nearby_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def hot_keys(rows: DataFrame, key: Column) -> Keys:
-    """The heaviest non-null keys, judged from a sample.
+def hot_keys(rows: DataFrame, key: Column) -> Salts:
+    """The heaviest non-null keys, judged from a sample, with salts in proportion to their share of the rows.
 
     The answer only steers how work is spread. A key that is missed or wrongly named costs time, never rows.
     """
+    spark = rows.sparkSession
     sample = rows.select(key.alias("key")).sample(fraction=SAMPLE_FRACTION, seed=0).dropna()
-    heavy = sample.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    heaviest = heavy.orderBy(F.desc("count")).limit(min(MAX_HOT_KEYS, salt_count(rows.sparkSession)))
-    return [row.key for row in heaviest.collect()]
+    heavy = sample.rollup("key").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+    counts = dict(heavy.orderBy(F.desc("count"), "key").limit(min(MAX_HOT_KEYS, salt_count(spark)) + 1).collect())
+    n_sampled = counts.pop(None, 0)
+    return {
+        value: min(math.ceil(4 * salt_count(spark) * count / n_sampled), salt_count(spark))
+        for value, count in counts.items()
+        if count >= HOT_KEY_LOAD * n_sampled / shuffle_partitions(spark)
+    }

@@ -20,7 +20,7 @@ from smelthouse.operators.numbering import number_rows
 from smelthouse.operators.versions import current_rows
 from smelthouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD
 from smelthouse.sources.tables import Tables
-from smelthouse.storage.sizes import measured
+from smelthouse.storage.sizes import cheap_to_reread, fits_broadcast, measured
 
 FACT_COLUMNS = tuple(GOLD[FACT_SALES].names)
 
@@ -58,11 +58,13 @@ BUSINESS_NAMES = {
 def integrate_customers(silver: Tables) -> DataFrame:
     """CRM customers beside their ERP rows, under silver's column names, with the settled ``gender``."""
     number, erp_number = match_key("cst_key"), match_key("cid")
-    joined = enrich(
-        silver.customers,
+    lookups = [
         Lookup(silver.demographics, number, erp_number, ["bdate", "gen"]),
         Lookup(silver.locations, number, erp_number, ["cntry"]),
-    )
+    ]
+    # A shuffled join first samples the customers for hot keys, and so reads them twice.
+    shuffled = not all(fits_broadcast(lookup.entries) for lookup in lookups)
+    joined = enrich(cheap_to_reread(silver.customers) if shuffled else silver.customers, *lookups)
     return joined.withColumn("gender", prefer(F.col("cst_gndr"), F.col("gen")))
 
 
@@ -140,10 +142,14 @@ def build_fact(
 
     A line takes the current version of its product, whatever its order date. No line is lost.
     """
+    return look_up_lines(lines, [PRODUCT.lookup(products, columns), CUSTOMER.lookup(customers, columns)], columns)
+
+
+def look_up_lines(lines: DataFrame, lookups: Sequence[Lookup], columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """The same as :func:`build_fact`, with lookups that the caller has made from the dimensions."""
     # This merges no partitions; it only ends the generated method. Fused with the loops of two joins, date
     # cleaning can keep the JIT compiler busy for twenty seconds, during which the stage runs at a quarter speed.
-    lines = lines.coalesce(_UNLIMITED)
-    keyed = enrich(lines, PRODUCT.lookup(products, columns), CUSTOMER.lookup(customers, columns))
+    keyed = enrich(lines.coalesce(_UNLIMITED), *lookups)
     return keyed.withColumnsRenamed(BUSINESS_NAMES).select(*columns)
 
 

@@ -25,3 +25,8 @@ def measured(rows: DataFrame) -> DataFrame:
     join a shuffle.
     """
     return rows if fits_broadcast(rows) else pin(rows)
+
+
+def cheap_to_reread(rows: DataFrame) -> DataFrame:
+    """Pin a table if reading it a second time would repeat a shuffle."""
+    return pin(rows) if "Exchange" in rows._jdf.queryExecution().executedPlan().toString() else rows

@@ -68,7 +68,8 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
 def plans_for_huge_tables(spark: SparkSession) -> Iterator[None]:
     """Make tiny tables take the paths of huge ones: no broadcasts, many partitions, and hot keys everywhere."""
     unmerged = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with mock.patch.multiple(skew, SAMPLE_FRACTION=1.0, HOT_KEY_ROWS=3, MIN_SALTS=16), settings(spark, unmerged):
+    hot = mock.patch.multiple(skew, SAMPLE_FRACTION=1.0, HOT_KEY_ROWS=3, HOT_KEY_LOAD=0, MIN_SALTS=16)
+    with hot, settings(spark, unmerged):
         yield
 
 

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from smelthouse.operators.joins import Lookup, enrich, matching, missing_from, not_in
 from smelthouse.operators.skew import hot_keys
+from smelthouse.plans.gold import integrate_customers
+from smelthouse.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SILVER
+from smelthouse.sources.tables import Tables
 from tests.support import bag, largest_partition_share, plan
 
 KEY = "key"
@@ -49,9 +52,28 @@ def test_a_small_table_is_joined_without_moving_the_rows(spark):
     assert "hashpartitioning" not in explained
 
 
-def test_hot_keys_are_found_from_a_sample(spark):
-    rows = spark.range(300_000).select(F.expr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END").alias(KEY))
-    assert hot_keys(rows, F.col(KEY)) == [-1]
+@pytest.mark.usefixtures("as_if_huge")
+def test_rows_that_one_lookup_multiplies_stay_spread_in_the_next(spark):
+    def table(feed: str, key: str, value: str):
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in SILVER[feed]}
+        return spark.range(6_000, numPartitions=16).withColumns(nulls | {key: F.expr(f"string({value})")}).drop("id")
+
+    silver = {
+        CUSTOMERS: table(CUSTOMERS, "cst_key", "id").where("cst_key % 10 = 7"),
+        DEMOGRAPHICS: table(DEMOGRAPHICS, "cid", "if(id % 3 = 0, 7, id)"),
+        LOCATIONS: table(LOCATIONS, "cid", "if(id = 0, 7, id)"),
+    }
+    joined = integrate_customers(Tables(silver.get))
+    plain = silver[CUSTOMERS].withColumn("cid", F.col("cst_key"))
+    plain = plain.join(silver[DEMOGRAPHICS], "cid", "left").join(silver[LOCATIONS], "cid", "left")
+    assert bag(joined.select("cst_key")) == bag(plain.select("cst_key"))
+    assert largest_partition_share(joined) < 0.35
+
+
+def test_hot_keys_are_found_from_a_sample_and_salted_by_their_share(spark):
+    keys = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 = 1 THEN -2 WHEN id % 50 = 2 THEN -3 WHEN id % 9 > 1 THEN id END"
+    hot = hot_keys(spark.range(3_000_000).select(F.expr(keys).alias(KEY)), F.col(KEY))
+    assert hot == {-1: 64, -2: pytest.approx(19, abs=2)}
 
 
 @pytest.mark.parametrize(
