@@ -94,7 +94,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its possible secrets. ``spans`` has each match by kind, and each value again by its verdict.
+    """Per document, its possible secrets. ``spans`` lists each under its kind, and again under its verdict.
 
     The corpus names no repositories, so a source stands for an owner and each of its distinct texts for one.
     """
@@ -103,20 +103,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(field: str, value: str) -> Column:
         return F.size(F.filter("secrets", lambda secret: secret[field] == value)).cast("bigint").alias(f"n_{value}")
 
-    def by_start(kind: str, start: str, rank: int) -> Column:
-        return F.transform(
-            "secrets",
-            lambda secret, place: F.struct(
-                secret[start].alias("start"),
-                F.lit(rank).alias("rank"),
-                place.alias("place"),
-                secret[kind].alias("kind"),
-                secret["end"].alias("end"),
-            ),
-        )
+    def named_by(field: str, rank: int) -> Column:
+        def span(secret: Column, place: Column) -> Column:
+            order = F.array(secret["start"], F.lit(rank), place).alias("order")
+            return F.struct(order, secret[field].alias("kind"), *[secret[end].alias(end) for end in ("start", "end")])
+
+        return F.transform("secrets", span)
 
     generic = F.filter("secrets", lambda secret: secret["kind"].isin(*GENERIC_SECRETS))
-    everything = F.array_sort(F.concat(by_start("kind", "start", 0), by_start("verdict", "value_start", 1)))
+    everything = F.array_sort(F.concat(named_by("kind", 0), named_by("verdict", 1)))
     return found.select(
         "doc_id",
         *[count("kind", kind) for kind in GENERIC_SECRETS],

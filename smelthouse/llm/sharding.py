@@ -72,7 +72,7 @@ class Shards:
         return [(total + shard) // n_shards for shard in range(n_shards)]
 
     def read(self) -> DataFrame:
-        """All rows with their ``shard`` and their ``slot`` in it, gapless from 0, in place of columns of those names."""
+        """All rows with their ``shard`` and ``slot``, gapless from 0, in place of columns of those names."""
         filled, facts = Counter(), {}
         for file in self.files:
             facts[file] = {"shard": file.shard, "first_slot": filled[file.shard]}

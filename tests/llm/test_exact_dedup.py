@@ -36,7 +36,8 @@ def test_the_largest_id_of_each_text_stays_however_many_counters_there_are(spark
     assert bag(label_copies(documents(spark, rows), counters)) == bag(labels)
 
     kept = drop_copies(documents(spark, rows), counters)
-    assert bag((text or "", doc_id) for doc_id, text in passed_rows(kept)) == bag((text, own[0]) for text, own in groups.items())
+    winners = [(keep_id, text) for text, (keep_id, _) in groups.items()]
+    assert bag((doc_id, text or "") for doc_id, text in passed_rows(kept)) == bag(winners)
     assert not re.search("Python|Arrow|Pandas", plan(kept))
 
 

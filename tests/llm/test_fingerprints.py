@@ -11,8 +11,9 @@ from tests.support import plan
 
 
 def pairs_of(spark, *texts: tuple[str | None, str | None]):
-    rows = spark.createDataFrame([(n, -n, *two) for n, two in enumerate(texts)], "doc_id int, other_id int, a string, b string")
-    return rows.withColumns({"anchors": Syncmers().anchors(F.col("a")), "other_anchors": Syncmers().anchors(F.col("b"))})
+    rows = [(n, -n, *two) for n, two in enumerate(texts)]
+    anchors = {"anchors": Syncmers().anchors(F.col("a")), "other_anchors": Syncmers().anchors(F.col("b"))}
+    return spark.createDataFrame(rows, "doc_id int, other_id int, a string, b string").withColumns(anchors)
 
 
 @pytest.mark.parametrize("scheme", [Syncmers(), Syncmers(4, 1), Syncmers(11, 3, CHARACTERS)])
@@ -47,7 +48,8 @@ def test_odd_rows_have_fingerprints_that_depend_on_the_text_alone(spark):
 
 def test_likeness_follows_the_share_of_common_text(spark):
     first, second, third = (prose(seed, 1_000) for seed in (1, 2, 3))
-    pairs = pairs_of(spark, (first, first), (f"{first} {second}", f"{third} {first}"), (first, second), (None, ""), ("a", "b"))
+    half_alike = (f"{first} {second}", f"{third} {first}")
+    pairs = pairs_of(spark, (first, first), half_alike, (first, second), (None, ""), ("a", "b"))
     found = [row[0] for row in pairs.select(likeness(F.col("anchors"), F.col("other_anchors"))).collect()]
     assert found == [1.0, pytest.approx(1 / 3, abs=0.03), 0.0, 1.0, 0.0]
 

@@ -47,7 +47,8 @@ def plain_score(text: str) -> tuple[str, float]:
 
 
 def test_known_words_come_first_and_others_back_off_to_ever_shorter_grams(model):
-    texts = [prose(1, 3, "abcdeno"), prose(7, 4, "cdeno").upper(), "xtx, qqq", "xabx", "xxa1twox", prose(2, 1, "cdenotw")]
+    known = [prose(1, 3, "abcdeno"), prose(2, 1, "cdenotw")]
+    texts = [*known, prose(7, 4, "cdeno").upper(), "xtx, qqq", "xabx", "xxa1twox"]
     for text, language, score in zip(texts, *model.predict(pa.array(texts)), strict=True):
         assert (language, score) == pytest.approx(plain_score(text), abs=1e-5)
 

@@ -36,7 +36,8 @@ def test_a_target_out_of_reach_is_reported_and_approached(memberships):
 
 def test_odd_rows_are_rated_and_repeated_as_the_plan_says(spark):
     rows = [(n, prose(n, 50, "abcd" if n % 4 else "wxyz")) for n in range(200)] + odd_rows()
-    labels = [(n, "early" if n % 4 else "late") for n in range(80)] + [(None, "late"), (1, None), (2, "other"), (777, "unseen")]
+    labels = [(n, "early" if n % 4 else "late") for n in range(80)]
+    labels += [(None, "late"), (1, None), (2, "other"), (777, "unseen")]
     table, weights = documents(spark, rows), {"early": 1, "late": 1, "unseen": 5}
     classifier = learn_domains(table, spark.createDataFrame(labels, "doc_id bigint, domain string"), list(weights))
     plan = plan_mixture(table, classifier, weights, max_rate=40)

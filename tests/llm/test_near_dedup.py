@@ -31,7 +31,8 @@ def by_brute_force(rows: list[Row], scheme: MinHash) -> list[tuple]:
         if (shared := len(sets[a] & sets[b])) and shared >= least * (len(sets[a]) + len(sets[b]) - shared):
             groups = [groups[a] if group == groups[b] else group for group in groups]
     ids = [doc_id for doc_id, _ in rows]
-    smallest = [min((n for n, other in zip(ids, groups) if other == own and n is not None), default=None) for own in groups]
+    named = [(doc_id, group) for doc_id, group in zip(ids, groups, strict=True) if doc_id is not None]
+    smallest = [min((doc_id for doc_id, group in named if group == own), default=None) for own in groups]
     return [(doc_id, len(own), first, doc_id == first) for doc_id, own, first in zip(ids, sets, smallest, strict=True)]
 
 
@@ -42,7 +43,8 @@ def planted_rows() -> list[Row]:
         chain.append(with_changed_words(chain[-1], seed, 3))
     cloud = [with_changed_words(prose(2, 150), seed, 2 + seed % 3) for seed in range(70)]
     cut = [" ".join(prose(seed, 102).split()[:n_words]) for seed, n_words in ((3, 102), (3, 87), (4, 102), (4, 86))]
-    texts = [*chain[::2], *chain[1::2], *cloud, *cut, chain[0].upper(), "ONE", "one two", with_changed_words(prose(904, 60_000), 1, 99)]
+    like_odd_rows = ["ONE", "one two", with_changed_words(prose(904, 60_000), 1, 99)]
+    texts = [*chain[::2], *chain[1::2], *cloud, *cut, chain[0].upper(), *like_odd_rows]
     return [*enumerate(texts), *odd_rows()]
 
 

@@ -23,7 +23,8 @@ def write_corpus(folder, small_dir: str, rows: list[dict]) -> str:
 def test_every_stage_works_on_what_the_one_before_it_kept(spark, small_dir, tmp_path):
     given = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
     longest = max(given, key=lambda row: row["n_chars"])
-    planted = [(5001, longest["text"]), (5002, with_changed_words(longest["text"], 0, 5)), (5003, "12345"), (5004, "чужие слова")]
+    planted = [(5001, longest["text"]), (5002, with_changed_words(longest["text"], 0, 5))]
+    planted += [(5003, "12345"), (5004, "чужие слова")]
     rows = given + [{"doc_id": doc_id, "text": text} for doc_id, text in planted + odd_rows()]
     inputs = {}
 

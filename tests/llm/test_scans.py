@@ -35,14 +35,15 @@ def stored(spark, folder, rows: list[Row]) -> str:
 
 def named_licenses(doc_id: int | None, text: str | None) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-    found = {at: label for at in range(len(words)) for name, label in NAMES.items() if tuple(words[at : at + len(name)]) == name}
+    phrases = ((at, tuple(words[at : at + length])) for at in range(len(words)) for length in (2, 3))
+    found = {at: NAMES[phrase] for at, phrase in phrases if phrase in NAMES}
     labels = ",".join(sorted(set(found.values())))
     return doc_id, len(words), len(found), min(found, default=None), max(found, default=None), labels
 
 
 def plain_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, (pattern, group, length) in PLAIN_PATTERNS.items()
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= length
@@ -51,7 +52,8 @@ def plain_secrets(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def test_exact_notices_are_those_of_a_plain_search_for_the_words(spark, folder, medium_dir):
-    parts = ["MIT ", "mit", "License ", "license", "licenses ", "Apache-", "General\nPublic ", "s", "é", " ", ". ", "a "]
+    parts = ["MIT ", "mit", "License ", "license", "licenses ", "Apache-", "General\nPublic "]
+    parts += ["s", "é", " ", ". ", "a "]
     rows = given_rows(medium_dir) + odd_rows() + jumbled(parts, 1_500)
     found = queries.license_notices(spark, stored(spark, folder, rows)).collect()
     assert bag(row[:6] for row in found) == bag(named_licenses(*row) for row in rows)
@@ -81,7 +83,8 @@ def test_short_names_must_be_spelt_exactly(spark):
 
 
 def test_generic_secrets_are_those_of_a_plain_search(spark, folder, medium_dir):
-    parts = ["Token", "API_KEY", "apikey", "paſſword", "secret", '"', " = ", ":", " ", "AKIA", "Q7Z2M4", "0a1b2c3d4e5f6789", "🙂", "AKIAZ9Y8X7", "passwd='"]
+    parts = ["Token", "API_KEY", "apikey", "paſſword", "secret", '"', " = ", ":", " "]
+    parts += ["AKIA", "Q7Z2M4", "0a1b2c3d4e5f6789", "🙂", "AKIAZ9Y8X7", "passwd='"]
     rows = given_rows(medium_dir) + odd_rows() + jumbled(parts, 1_500)
     found, expected = queries.secret_spans(spark, stored(spark, folder, rows)).collect(), []
     for doc_id, text in rows:
@@ -108,7 +111,7 @@ def test_values_are_judged_by_their_distinct_owners_and_repositories(spark):
     secrets = [secret for row in scan_secrets(table, "account", "project").collect() for secret in row.secrets]
     judged = {(secret.verdict, secret.n_owners, secret.n_repositories) for secret in secrets}
     assert judged == {("example", 3, 5), ("live", 1, 9), ("shared", 2, 3), ("weak", 1, 1)}
-    assert [(secret.kind, secret.value_start, secret.end) for secret in secrets] == [("url", 13, 25)] * len(rows)
+    assert [(secret.kind, secret.start, secret.end) for secret in secrets] == [("url", 13, 25)] * len(rows)
 
 
 @pytest.mark.parametrize("report", [queries.license_notices, queries.secret_spans])
