@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import warnings
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -19,19 +20,26 @@ from pyspark.sql import functions as F
 
 from smelthouse.frames import count_by
 from smelthouse.identity.duplicates import comparable_customers, link_groups
-from smelthouse.operators.components import spanning_links
 from smelthouse.operators.joins import Lookup, enrich
+from smelthouse.operators.pairs import pairs_within
 from smelthouse.plans.layers import Layers
 from smelthouse.storage.scratch import pin, pin_with
 
 NAMES = ("first_name", "last_name")
-IDENTIFYING_FIELDS = (*NAMES, "birthdate")
-SUPPORTING_FIELDS = ("gender", "country")
-FIELDS = (*IDENTIFYING_FIELDS, *SUPPORTING_FIELDS)
+FIELDS = (*NAMES, "birthdate", "gender", "country")
 
 EQUAL, CLOSE, DIFFERENT, MISSING = "equal", "close", "different", "missing"
 CLOSE_EDITS = 2
 
+# Ids are compared if they agree in all parts of one of these keys. Each allows for one wrong or missing field.
+BLOCKING_KEYS = (
+    ("first_name", "birthdate"),
+    ("last_name", "birthdate"),
+    ("first_name", "last_name", "gender", "country"),
+    ("first_name", "last_name", "year(birthdate)"),
+    ("first_name", "last_name", "month(birthdate)", "day(birthdate)"),
+)
+
 STRANGERS_PER_CUSTOMER = 4
 CUSTOMERS_PER_SHUFFLED_DECK = 10_000
 MAX_ITERATIONS = 200
@@ -59,8 +67,9 @@ class MatchModel:
                 {level: math.log2(rate / by_chance[level]) for level, rate in _level_rates(matches).items()},
             )
             matches = {pattern: n * model.probability(pattern) for pattern, n in candidates.items()}
-            if math.isclose(sum(matches.values()), n_matches, rel_tol=1e-6):
-                break
+            if math.isclose(sum(matches.values()), n_matches, rel_tol=1e-6, abs_tol=1e-6):
+                return model
+        warnings.warn(f"the match model has not converged in {MAX_ITERATIONS} iterations", stacklevel=2)
         return model
 
     def probability(self, pattern: Pattern) -> float:
@@ -91,22 +100,16 @@ def scored_pairs(layers: Layers) -> DataFrame:
 
 
 def _candidates(customers: DataFrame) -> DataFrame:
-    """Pair every id with the first id of each block that it is in, so that pairs grow in step with ids.
-
-    A block is a rule-based link group, or the ids that share two identifying fields. The latter come with and
-    without the supporting fields, so that a crowded block is also looked at in finer parts.
-    """
+    """Every pair of ids that share a blocking key or that a fixed rule links. No block is too large to count."""
 
-    def block(*fields: str) -> Column:
-        complete = F.least(*map(F.isnotnull, fields))
-        return F.when(complete, F.xxhash64(F.lit(" ".join(fields)), *fields))
+    def block(key: tuple[str, ...]) -> Column:
+        parts = [F.expr(part) for part in key]
+        return F.when(F.least(*map(F.isnotnull, parts)), F.xxhash64(F.lit(" ".join(key)), *parts))
 
-    twos = list(itertools.combinations(IDENTIFYING_FIELDS, 2))
-    blocks = [block(*two) for two in twos] + [block(*two, *SUPPORTING_FIELDS) for two in twos]
-    by_fields = customers.select("customer_id", F.explode(F.array(*blocks)).alias("group")).dropna()
+    by_keys = customers.select("customer_id", F.explode(F.array(*map(block, BLOCKING_KEYS))).alias("group")).dropna()
     by_rules = link_groups(customers).withColumn("group", F.xxhash64("group"))
-    links = spanning_links(pin(by_fields.unionByName(by_rules)), "group", "customer_id")
-    return links.withColumnsRenamed({"low": "id_a", "high": "id_b"})
+    pairs = pairs_within(pin(by_keys.unionByName(by_rules).distinct()), "group", "customer_id")
+    return pairs.select(F.col("a").alias("id_a"), F.col("b").alias("id_b")).distinct()
 
 
 def _random_pairs(records: DataFrame, n_ids: int) -> DataFrame:
