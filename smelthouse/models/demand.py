@@ -1,15 +1,17 @@
 """A forecast of daily order lines per product category.
 
 A category's recent level is multiplied by two patterns that all categories share: how the weekdays differ,
-and how demand moved between the same two stretches in earlier years. Both are pulled toward "no effect"
-as far as they rest on few lines. Only the first aggregate sees the fact; the rest works on daily counts.
+and how demand moved between the same two stretches in earlier years. Both are medians of ratios, so that a bulk
+order or a file sent many times bends neither, and both are pulled toward "no effect" as far as they rest on few
+lines. Only the first aggregate sees the fact; the rest works on daily counts.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.frames import count_by
@@ -26,9 +28,6 @@ LEVEL_DAYS = 56
 YEAR_DAYS = 364
 # The number of lines, on each side of a ratio, at which a pattern is believed halfway.
 PRIOR_LINES = 200
-# A bulk order or a file sent many times is no pattern: a day teaches no more than twice a busy day would.
-BUSY_DAY_QUANTILE = 0.95
-SPIKE_FACTOR = 2
 
 
 def demand_forecast(layers: Layers, first_day: date, cutoff: date) -> DataFrame:
@@ -39,20 +38,14 @@ def demand_forecast(layers: Layers, first_day: date, cutoff: date) -> DataFrame:
     first_forecast, last_forecast = cutoff + timedelta(days=1), cutoff + timedelta(days=HORIZON_DAYS)
     sales = layers.star.sales("order_date", "category").where(within(F.col("order_date"), first_day, last_forecast))
     daily = pin(count_by(sales, report_label("category").alias("category"), "order_date", name="lines"))
-    busy_day = F.percentile_approx("lines", BUSY_DAY_QUANTILE).over(Window.partitionBy("category"))
-    training = (
-        daily.withColumn("days_ago", F.datediff(day_literal(cutoff), "order_date"))
-        .where("days_ago >= 0")
-        .withColumn("usual_lines", F.least("lines", busy_day * SPIKE_FACTOR))
-    )
+    training = daily.withColumn("days_ago", F.datediff(day_literal(cutoff), "order_date")).where("days_ago >= 0")
 
     levels = training.groupBy("category").agg(
-        _recent_mean("lines", BASELINE_DAYS).alias("baseline_lines"),
-        _recent_mean("usual_lines", LEVEL_DAYS).alias("level"),
+        _recent_mean(BASELINE_DAYS).alias("baseline_lines"), _recent_mean(LEVEL_DAYS).alias("level")
     )
     horizon = F.explode(F.sequence(day_literal(first_forecast), day_literal(last_forecast)))
     actual = daily.toDF("category", "forecast_date", "actual_lines")
-    factor = F.get(F.lit(_factors_by_weekday(training)), F.weekday("forecast_date"))
+    factor = F.get(F.lit(_factors(training)), F.pmod(F.datediff(day_literal(cutoff), "forecast_date"), F.lit(7)))
     return (
         levels.withColumn("forecast_date", horizon)
         .join(actual, ["category", "forecast_date"], "left")
@@ -61,32 +54,36 @@ def demand_forecast(layers: Layers, first_day: date, cutoff: date) -> DataFrame:
     )
 
 
-def _lines_where(condition: Column) -> Column:
-    return total(F.when(condition, F.col("usual_lines")))
+def _recent_mean(days: int) -> Column:
+    return total(F.when(F.col("days_ago") < days, F.col("lines"))) / days
 
 
-def _recent_mean(lines: str, days: int) -> Column:
-    return total(F.when(F.col("days_ago") < days, F.col(lines))) / days
+def _factors(training: DataFrame) -> list[float]:
+    """What to multiply a level by on the cutoff's weekday and on the six before it, the seasonal move included."""
+    totals = dict(training.groupBy("days_ago").sum("lines").collect())
+    n_weeks = (max(totals, default=0) + 1) // 7
+    weeks = np.array([totals.get(days_ago, 0) for days_ago in range(7 * n_weeks)]).reshape(n_weeks, 7)
+    return (_seasonal_move(weeks.sum(axis=1)) * _weekday_pattern(weeks)).tolist()
 
 
-def _factors_by_weekday(training: DataFrame) -> list[float]:
-    """What to multiply a level by on each day of the week, Monday first, the seasonal move included."""
-    oldest, *weekdays = training.agg(
-        F.max("days_ago"), *[_lines_where(F.weekday("order_date") == day) for day in range(7)]
-    ).first()
-    season = _seasonal_move(training, max(0, (oldest or 0) + 1 - LEVEL_DAYS) // YEAR_DAYS)
-    return [season * _damped_ratio(lines, sum(weekdays) / 7) for lines in weekdays]
+def _weekday_pattern(weeks: np.ndarray) -> np.ndarray:
+    """Each weekday's lines over the mean of all seven, in the median stretch of eight weeks."""
+    stretches = [part.sum(axis=0) for part in np.array_split(weeks, max(len(weeks) // 8, 1)) if part.any()]
+    ratios = np.median([lines / lines.mean() for lines in stretches] or [np.ones(7)], axis=0)
+    pattern = _damped(ratios, weeks.sum() / 7)
+    return pattern / pattern.mean()
 
 
-def _seasonal_move(training: DataFrame, years: int) -> float:
-    """Daily lines in the horizon over daily lines in the level's stretch, in the ``years`` that hold both."""
-    shifted = F.col("days_ago") + HORIZON_DAYS
-    in_full_year, place = F.floor(shifted / YEAR_DAYS).between(1, years), shifted % YEAR_DAYS - HORIZON_DAYS
-    after, before = training.agg(
-        _lines_where(in_full_year & (place < 0)), _lines_where(in_full_year & place.between(0, LEVEL_DAYS - 1))
-    ).first()
-    return _damped_ratio(after, before * HORIZON_DAYS / LEVEL_DAYS)
+def _seasonal_move(weekly: np.ndarray) -> float:
+    """The median week of the horizon over that of the level's stretch, in the median year that holds both."""
+    year, horizon, level = YEAR_DAYS // 7, HORIZON_DAYS // 7, LEVEL_DAYS // 7
+    moves = [
+        (np.median(weekly[cutoff - horizon : cutoff]) / before, before * horizon)
+        for cutoff in range(year, len(weekly) - level + 1, year)
+        if (before := np.median(weekly[cutoff : cutoff + level]))
+    ]
+    return _damped(np.median([ratio for ratio, _ in moves] or 1), sum(lines for _, lines in moves))
 
 
-def _damped_ratio(seen: float, expected: float) -> float:
-    return (seen + PRIOR_LINES) / (expected + PRIOR_LINES)
+def _damped(ratio: float | np.ndarray, lines: float) -> float | np.ndarray:
+    return (ratio * lines + PRIOR_LINES) / (lines + PRIOR_LINES)

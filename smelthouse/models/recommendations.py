@@ -84,17 +84,16 @@ def _rankings(purchases: DataFrame) -> DataFrame:
 
 
 def _places_to_consider(customers: DataFrame, rankings: DataFrame, offers: int) -> DataFrame:
-    """The top of each customer's own ranking; and of everyone's, if their own might run out."""
+    """The top of each customer's own ranking, and of everyone's for the products that their taste has not bought."""
     tastes = rankings.groupBy("taste").agg(
         F.min("place").alias("first"),
         F.max("place").alias("last"),
         (F.sum("buyers") + PRIOR_PURCHASES).alias("taste_weight"),
     )
-    depth = F.col("owned") + offers
-    own_end = F.col("first") + depth - 1
+    depth, n_products = F.col("owned") + offers, rankings.where(F.isnull("taste")).count()
     stretches = F.array(
-        _stretch(F.col("first"), F.least(own_end, "last")),
-        F.when(own_end > F.col("last"), _stretch(F.lit(1).cast("bigint"), depth)),
+        _stretch(F.col("first"), F.least(F.col("first") + depth - 1, "last")),
+        _stretch(F.lit(1).cast("bigint"), F.least(depth, F.lit(n_products))),
     )
     # A catch-all account owns nearly everything, so long stretches are cut up and spread before they unfold.
     pieces = (

@@ -1,7 +1,8 @@
 """The chance that a customer orders again within a horizon.
 
-The model learns from the same question asked one year earlier, whose answers history already holds. Asking it
-for the same season keeps the probabilities calibrated, and no line after the cutoff can affect a score.
+Three models learn from the same question asked at earlier cutoffs, whose answers history already holds, and a
+customer's score is the median of the three. Their horizons do not overlap, so an extraordinary day, be it a sale
+or a date that a migration filled in, counts in full but sways only one. No line after the cutoff affects a score.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.frames import count_by
+from smelthouse.concurrency import map_jobs
 from smelthouse.functions.dates import day_literal, within
 from smelthouse.plans.layers import Layers
 from smelthouse.reports.customers import dated_lines, of_known_customers
@@ -25,56 +26,49 @@ DAY = timedelta(days=1)
 # Order days are counted over all history and over these last days of it.
 RECENT_SPANS = (91, 365)
 REGULARISATION = 0.001
-
-BUSY_DAY_QUANTILE = 0.95
-MASS_DAY_FACTOR = 10
+EARLIER_CUTOFFS = 3
 
 
 def repeat_purchase_scores(layers: Layers, cutoff: date, horizon_end: date) -> DataFrame:
     """A ``score`` for every customer who had ordered by ``cutoff``, and whether they ``bought_again`` in time."""
     if not cutoff < horizon_end <= cutoff + YEAR:
         raise ValueError("the horizon must end after the cutoff, and at most a year after it")
-    telling = ~F.unix_date("sls_order_dt").isin(_mass_days(layers, cutoff))
-    order_days = dated_lines(layers, horizon_end).select("customer_id", "sls_order_dt").distinct()
-    per_customer = order_days.groupBy("customer_id").agg(
-        _situation(cutoff, horizon_end, telling).alias("now"),
-        _situation(cutoff - YEAR, horizon_end - YEAR, telling).alias("then"),
-    )
-    customers = pin(of_known_customers(per_customer.where(F.isnotnull("now.recency_days")), layers))
-    examples = customers.where(F.isnotnull("then.recency_days")).select(
-        array_to_vector(F.col("then.features")).alias("features"), "then.label"
-    )
-    score = _learned_chance(examples, F.col("now.features"))
-    return customers.select("customer_id", "now.recency_days", "now.bought_again", score.alias("score"))
+    customers = pin(situations(layers, cutoff, horizon_end))
 
+    def chance(number: int) -> Column:
+        then = customers.select(F.col("earlier")[number].alias("then")).where(F.isnotnull("then.recency_days"))
+        label = F.col("then.bought_again").cast("int").alias("label")
+        examples = then.select(array_to_vector(F.col("then.features")).alias("features"), label)
+        return _learned_chance(examples, F.col("now.features"))
+
+    chances = F.array(*map_jobs(customers.sparkSession, chance, range(EARLIER_CUTOFFS)))
+    score = F.sort_array(chances)[EARLIER_CUTOFFS // 2]
+    return customers.select("customer_id", "now.recency_days", "now.bought_again", score.alias("score"))
 
-def _mass_days(layers: Layers, cutoff: date) -> list[int]:
-    """The days, counted from 1970, with too many lines to be real, such as a date that a migration filled in."""
-    days = count_by(dated_lines(layers, cutoff), F.unix_date("sls_order_dt").alias("day"))
-    busy_day = F.percentile_approx("n_rows", BUSY_DAY_QUANTILE).over(Window.partitionBy())
-    crowded = days.withColumn("limit", busy_day * MASS_DAY_FACTOR).where(F.col("n_rows") > F.col("limit"))
-    return [row.day for row in crowded.collect()]
 
+def situations(layers: Layers, cutoff: date, horizon_end: date) -> DataFrame:
+    """Each customer's features and outcome: ``now`` at the cutoff, and ``earlier``, one horizon further back each."""
+    shifts = [(horizon_end - cutoff) * (number + 1) for number in range(EARLIER_CUTOFFS)]
+    order_days = dated_lines(layers, horizon_end).select("customer_id", "sls_order_dt").distinct()
+    per_customer = order_days.groupBy("customer_id").agg(
+        _situation(cutoff, horizon_end).alias("now"),
+        F.array(*[_situation(cutoff - shift, horizon_end - shift) for shift in shifts]).alias("earlier"),
+    )
+    return of_known_customers(per_customer.where(F.isnotnull("now.recency_days")), layers)
 
-def _situation(cutoff: date, horizon_end: date, telling: Column) -> Column:
-    """An aggregate over a customer's order days: what was known at ``cutoff``, and what happened next.
 
-    The model's ``features`` and ``label`` rest on the ``telling`` days, and the reported figures on all.
-    """
+def _situation(cutoff: date, horizon_end: date) -> Column:
+    """An aggregate over a customer's order days: what was known at ``cutoff``, and what happened next."""
     day = F.col("sls_order_dt")
-    in_horizon = within(day, cutoff + DAY, horizon_end)
-    days_ago = F.when(day <= day_literal(cutoff), F.datediff(day_literal(cutoff + DAY), day))
-    age = F.when(telling, days_ago)
-    recency, tenure = (F.log1p(F.coalesce(extreme(age), extreme(days_ago))) for extreme in (F.min, F.max))
-    frequency = F.log1p(F.count(age))
+    age = F.when(day <= day_literal(cutoff), F.datediff(day_literal(cutoff + DAY), day))
+    recency, tenure, frequency = (F.log1p(summary(age)) for summary in (F.min, F.max, F.count))
     recent = [F.log1p(F.count_if(age <= span)) for span in RECENT_SPANS]
     # A long silence says more about a frequent buyer than about a rare one, hence the products.
     features = F.array(recency, tenure, frequency, *recent, recency * recency, recency * frequency)
     return F.struct(
-        F.min(days_ago).alias("recency_days"),
-        F.bool_or(in_horizon).alias("bought_again"),
+        F.min(age).alias("recency_days"),
+        F.bool_or(within(day, cutoff + DAY, horizon_end)).alias("bought_again"),
         features.alias("features"),
-        F.bool_or(in_horizon & telling).cast("int").alias("label"),
     )
 
 

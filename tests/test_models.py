@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, datetime, timedelta
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -11,10 +12,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.identity.queries import customer_match_model
-from smelthouse.models import queries
+from smelthouse.identity import match_model
+from smelthouse.identity.queries import customer_duplicate_pairs, customer_match_model
+from smelthouse.models import queries, recommendations
 from smelthouse.models.demand import demand_forecast
-from smelthouse.models.repeat_purchase import repeat_purchase_scores
+from smelthouse.models.repeat_purchase import repeat_purchase_scores, situations
 from smelthouse.plans.layers import Layers, read_layers
 from smelthouse.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from smelthouse.sources.tables import Tables
@@ -128,6 +130,30 @@ def test_a_date_on_a_third_of_all_lines_misleads_neither_scores_nor_forecast(spa
     assert errors.forecast_lines < errors.baseline_lines
 
 
+def repeated(layers: Layers, times: str) -> Layers:
+    copies = layers.bronze.sales.withColumn("copy", F.expr(f"explode(sequence(1, {times}))"))
+    return with_sales(layers, copies.drop("copy"))
+
+
+def test_the_forecast_follows_a_tenfold_rise(spark, medium_dir):
+    layers = repeated(read_layers(spark, medium_dir), "if(sls_order_dt >= 20240405, 10, 1)")
+    days = demand_forecast(layers, queries.FIRST_DAY, date(2024, 6, 2)).toPandas()
+    errors = days[["forecast_lines", "baseline_lines"]].sub(days.actual_lines, axis=0).pow(2).sum()
+    assert errors.forecast_lines < errors.baseline_lines
+    assert days.forecast_lines.sum() == pytest.approx(days.actual_lines.sum(), rel=0.15)
+
+
+def test_a_very_busy_day_counts_in_features_and_labels(spark, medium_dir):
+    layers = read_layers(spark, medium_dir)
+    usual, busy = (
+        sorted(situations(own, queries.LAST_YEAR_END, queries.LAST_DAY).collect())
+        for own in (layers, repeated(layers, "if(sls_order_dt = 20230415, 300, 1)"))
+    )
+    last_seen_then = [row for row in busy if row.now.recency_days == (date(2024, 1, 1) - date(2023, 4, 15)).days]
+    assert busy == usual
+    assert last_seen_then and all(row.earlier[1].bought_again for row in last_seen_then)
+
+
 def test_suggested_product_lines_beat_the_commonest_line(spark, medium_dir):
     suggestions = queries.product_line_imputation(spark, medium_dir)
     products = database(medium_dir, "dim_products").table("dim_products")
@@ -180,6 +206,43 @@ def test_recommendations_are_new_complete_and_better_than_best_sellers(request,
         assert len(bought & set(zip(found.customer_id, found.product_number, strict=True))) > 1.5 * len(bought & plain)
 
 
+def test_recommendations_equal_a_ranking_of_all_products_under_the_same_score(spark, medium_dir):
+    layers = read_layers(spark, medium_dir)
+    purchases = recommendations._purchases(layers, queries.LAST_YEAR_END)
+    bought = purchases.join(recommendations._tastes(purchases, layers), "customer_id").toPandas()
+    counts = pd.crosstab(bought.taste, bought.product_number)
+    weights = counts + counts.sum() * recommendations.PRIOR_PURCHASES / len(bought)
+    rankings = {taste: list(own.sort_values(ascending=False, kind="stable").index) for taste, own in weights.iterrows()}
+    expected = [
+        (buyer, rank, product)
+        for (buyer, taste), owned in bought.groupby(["customer_id", "taste"]).product_number.agg(set).items()
+        for rank, product in enumerate([product for product in rankings[taste] if product not in owned][:5], 1)
+    ]
+    assert bag(queries.product_recommendations(spark, medium_dir).drop("score")) == bag(expected)
+
+
+def test_every_pair_that_a_rule_links_is_scored(spark, medium_dir):
+    linked = customer_duplicate_pairs(spark, medium_dir).select("id_a", "id_b")
+    assert bag(linked) <= bag(customer_match_model(spark, medium_dir).select("id_a", "id_b"))
+
+
+def test_three_ids_of_one_person_give_three_pairs(spark, tmp_path):
+    # A made-up person who changed their surname twice.
+    surnames = {1: "Aldervik", 2: "Brennhof", 3: "Castellane"}
+    tables = {
+        CUSTOMERS: [(n, f"KD{n}", "Imrie", surname, "S", None, None) for n, surname in surnames.items()],
+        DEMOGRAPHICS: [(f"KD{n}", date(1980, 2, 3), None) for n in surnames],
+    }
+    scored = customer_match_model(spark, write_tables(tmp_path, **tables))
+    assert bag(scored.select("id_a", "id_b")) == bag([(1, 2), (1, 3), (2, 3)])
+
+
+def test_a_fit_that_has_not_converged_is_reported():
+    alike, unlike = (match_model.EQUAL,) * 5, (match_model.DIFFERENT,) * 5
+    with mock.patch.object(match_model, "MAX_ITERATIONS", 1), pytest.warns(UserWarning, match="not converged"):
+        match_model.MatchModel.fit({alike: 10, unlike: 90}, {alike: 50, unlike: 50}, n_ids=100)
+
+
 def test_the_match_model_finds_planted_duplicates_and_few_others(spark, tmp_path):
     # Made-up people. The last 150 ids repeat the first 150, with a typing error, a new surname or a gap.
     draw = random.Random(8)
