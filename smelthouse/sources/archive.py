@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smelthouse.schemas import BIGINT, BRONZE, FEEDS, TEXT, table_schema
-from smelthouse.sources.csv_feeds import parse_lines, separate
+from smelthouse.sources.csv_feeds import SeparatedLines, parse_lines, separate
 from smelthouse.sources.deliveries import Delivery
 from smelthouse.sources.tables import Tables
 from smelthouse.storage.locations import Location
@@ -30,10 +30,14 @@ def archived_data_lines(archive: DataFrame) -> DataFrame:
     return filled.join(headers, ["feed", "file_no", "line_no"], "left_anti").drop("line_no")
 
 
-def archived_rows(archive: DataFrame, feed: str) -> DataFrame:
-    """The accepted lines of one feed as typed rows, without unpacking any file."""
+def archived_lines(archive: DataFrame, feed: str) -> SeparatedLines:
+    """The typed rows and the rejected lines of one feed, without unpacking any file."""
     lines = archived_data_lines(archive.where(F.col("feed") == feed)).select("line_text")
-    return separate(parse_lines(lines, BRONZE[feed]), BRONZE[feed]).accepted
+    return separate(parse_lines(lines, BRONZE[feed]), BRONZE[feed])
+
+
+def archived_rows(archive: DataFrame, feed: str) -> DataFrame:
+    return archived_lines(archive, feed).accepted
 
 
 def archived_tables(archive: DataFrame) -> Tables:

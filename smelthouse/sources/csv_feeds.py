@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -61,7 +62,8 @@ def data_lines(text: DataFrame, source_file: Column) -> DataFrame:
 
     ``text`` comes straight from the batch or the streaming text reader. Lines carry no number there, and
     numbering them in a window would shuffle all of them. But a task meets the lines of a file in order, so
-    the header is the line at which the first block of another file begins.
+    the header is the line at which the first block of another file begins. A carriage return that ends a line
+    is dropped; any other is part of its value.
     """
 
     def skip_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +73,9 @@ def data_lines(text: DataFrame, source_file: Column) -> DataFrame:
             begins_block = np.append(blocks[0] != last_block, blocks[1:] != blocks[:-1])
             is_header = begins_block & (batch["offset"].to_numpy() == 0)
             last_block = blocks[-1]
-            yield batch.select(["source_file", "line_text"]).filter(pa.array(~is_header))
+            lines = batch["line_text"]
+            bare = pc.if_else(pc.ends_with(lines, "\r"), pc.utf8_slice_codeunits(lines, 0, -1), lines)
+            yield pa.record_batch({"source_file": batch["source_file"], "line_text": bare}).filter(~is_header)
 
     located = text.select(
         source_file.alias("source_file"),

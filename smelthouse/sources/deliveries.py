@@ -9,16 +9,21 @@ own header, which is how a distributed export writes one large file.
 A feed that comes as a single file may lie in its source system's folder instead, in any letter case:
 
     <delivery>/source_<system>/<table>.csv      for the feed <system>_<table>
+
+A feed's files are those in both places. Lines end at a line feed. Reading never changes the folder.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from smelthouse.concurrency import map_jobs
 from smelthouse.frames import empty_table, stack
 from smelthouse.schemas import BRONZE, FEEDS, TEXT, table_schema
 from smelthouse.sources.csv_feeds import LINES_SCHEMA, SeparatedLines, data_lines, parse_lines, separate
@@ -35,6 +40,12 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
+def split_feeds(spark: SparkSession, lines_of: Callable[[str], SeparatedLines]) -> tuple[Tables, Tables]:
+    """Parse all six feeds side by side: their typed rows, and their rejected lines."""
+    lines = dict(zip(FEEDS, map_jobs(spark, lines_of, FEEDS), strict=True))
+    return Tables(lambda feed: lines[feed].accepted), Tables(lambda feed: lines[feed].rejected)
+
+
 @dataclass(frozen=True)
 class FeedFiles:
     """How many source files a feed has, and a number that changes when any of them does."""
@@ -44,18 +55,22 @@ class FeedFiles:
 
 
 class Delivery:
-    """The CSV files under one folder, read as a batch or watched as a stream."""
+    """The CSV files under one folder, read as a batch or watched as a stream.
+
+    With ``in_waves``, every subfolder is laid out as a delivery, so that many files can land by one rename.
+    """
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, in_waves: bool = False) -> None:
         self.folder = folder.absolute()
         self.spark = folder.spark
+        literal = Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder.path))
+        self._roots = literal / "*" if in_waves else literal
 
     def read(self, feed: str) -> DataFrame:
         """The feed's lines, parsed as :func:`parse_lines` describes, each with its ``source_file``; maybe none."""
-        location = self._location(feed)
-        if not location.exists():
+        if not self._is_present(feed):
             return parse_lines(empty_table(self.spark, LINES_SCHEMA), BRONZE[feed])
-        text = self.spark.read.text(location.path, recursiveFileLookup=True)
+        text = self.spark.read.text(self._glob(feed), lineSep="\n", recursiveFileLookup=True)
         return parse_lines(data_lines(text, self._source_file()), BRONZE[feed])
 
     def separated(self, feed: str) -> SeparatedLines:
@@ -67,37 +82,42 @@ class Delivery:
         return Tables(lambda feed: self.separated(feed).accepted)
 
     def watch(self, feed: str, files_per_batch: int) -> DataFrame:
-        """The same as :meth:`read`, as a stream of the files that land in the feed's folder."""
-        (self.folder / feed).make_folder()
-        text = file_stream(self.spark, files_per_batch).text((self.folder / feed).path)
+        """The same as :meth:`read`, as a stream of the feed's files as they land."""
+        text = file_stream(self.spark, files_per_batch).text(self._glob(feed), lineSep="\n")
         return parse_lines(data_lines(text, self._source_file()), BRONZE[feed])
 
     def inventory(self) -> dict[str, FeedFiles]:
         """The feeds that have a file with any content. Only names, sizes and times are read."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         listings = [
-            reader.load(location.path).select(
+            reader.load(self._glob(feed)).select(
                 F.lit(feed).alias("feed"),
                 self._source_file().alias("source_file"),
                 F.xxhash64("path", "length", "modificationTime").alias("stamp"),
             )
             for feed in FEEDS
-            if (location := self._location(feed)).exists()
+            if self._is_present(feed)
         ]
         if not listings:
             return {}
         per_feed = stack(listings).groupBy("feed").agg(F.count_distinct("source_file"), F.bit_xor("stamp"))
         return {feed: FeedFiles(count, fingerprint) for feed, count, fingerprint in per_feed.collect()}
 
-    def _location(self, feed: str) -> Location:
-        """The feed's own folder, or failing that its single file in the source system's folder."""
-        system, name = feed.split("_", 1)
-        shared = self.folder / f"source_{system}"
-        single = [file for file in shared.names("*") if file.lower() == f"{name}.csv"]
-        return shared / single[0] if single and not (self.folder / feed).exists() else self.folder / feed
+    def _is_present(self, feed: str) -> bool:
+        return bool(self._roots.last_name(_places(feed)))
+
+    def _glob(self, feed: str) -> str:
+        return (self._roots / _places(feed)).path
 
     def _source_file(self) -> Column:
         """The step of a file's path that follows the feed's folder."""
-        steps = (self.folder / "feed" / "file").path.count("/") + 1
+        steps = (self._roots / "feed" / "file").path.count("/") + 1
         encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", steps), "/", -1)
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def _places(feed: str) -> str:
+    """A glob for the feed's own folder and for its single file in the source system's folder."""
+    system, name = feed.split("_", 1)
+    any_case = re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", f"{name}.csv")
+    return f"{{{feed},source_{system}/{any_case}}}"

@@ -121,3 +121,17 @@ def test_a_feed_may_be_one_file_in_the_folder_of_its_source_system(tmp_path, fol
     assert {feed: bag(rows) for feed, rows in delivery.tables().items()} == {
         feed: bag(rows) for feed, rows in CLEAN_FEEDS.items()
     }
+
+
+def test_a_carriage_return_inside_a_line_stays_in_its_value(tmp_path, folder):
+    write_csv(tmp_path / LOCATIONS / "export.csv", ["KD-1,Nor\rway", "KD-2,Perú\r", ""])
+    (tmp_path / LOCATIONS / "unix.csv").write_bytes(b"header\nKD-3,Chile\n\nKD-4,Japan")
+    accepted, rejected = Delivery(folder).separated(LOCATIONS)
+    assert dict(accepted.collect()) == {"KD-1": "Nor\rway", "KD-2": "Perú\r", "KD-3": "Chile", "KD-4": "Japan"}
+    assert rejected.isEmpty()
+
+
+def test_an_empty_folder_does_not_hide_a_single_file(tmp_path, folder):
+    (tmp_path / LOCATIONS).mkdir()
+    write_csv(tmp_path / "source_erp" / "loc_a101.csv", ["KD-1,DE"])
+    assert Delivery(folder).tables().locations.collect() == [("KD-1", "DE")]
