@@ -24,6 +24,16 @@ def top_per_group(
     return numbered.where(F.col(rank) <= size).drop("_rank")
 
 
+def sample_from_files(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+    """As :func:`stratified_sample`, for rows that come straight from Parquet files, and without shuffling them.
+
+    A row's place in its file tells it from its copies, so each task can draw its own ``size`` rows per stratum.
+    """
+    origin = rows.metadataColumn("_metadata")
+    priority = F.xxhash64(F.lit(seed), origin["file_name"], origin["row_index"], *rows.columns)
+    return top_per_group(rows.withColumn("_priority", priority), strata, ["_priority"], size).drop("_priority")
+
+
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows of each stratum, or all that it has. Every row, and every copy, is equally likely.
 

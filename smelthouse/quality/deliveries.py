@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.frames import stack_labelled
+from smelthouse.frames import as_rows, stack, stack_labelled
 from smelthouse.functions.money import total
 from smelthouse.functions.text import is_padded
 from smelthouse.operators.checks import count_violations
@@ -15,13 +17,17 @@ from smelthouse.sources.tables import Tables
 
 # About fifty rates are compared at once; by chance, one would reach this z-score in 300 deliveries.
 DRIFT_Z_SCORE = 4.0
+# On billions of rows chance explains next to nothing, so a rate must also move by this much.
+MIN_RATE_CHANGE = 0.01
+MAX_REJECT_RATE = 0.05
 
 
-def drift(current: Tables, delivered: Tables, z_limit: float = DRIFT_Z_SCORE) -> DataFrame:
+def drift(current: Tables, delivered: Tables, rejected: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """How often each kind of dirt occurs so far and in the delivery, and whether chance explains the difference.
 
     The feeds are never clean, so the pass-or-fail checks always find something. A rate that jumps is the sign
-    that a source system has changed.
+    that a source system has changed. So is a feed that had rows and now has no accepted line, and one with many
+    ``rejected`` lines.
     """
 
     def counts(tables: Tables) -> DataFrame:
@@ -35,12 +41,32 @@ def drift(current: Tables, delivered: Tables, z_limit: float = DRIFT_Z_SCORE) ->
     pooled = F.try_divide(F.sum("n_violations"), F.sum("n_rows"))
     variance = sum(F.try_divide(pooled * (1 - pooled), of(side, "n_rows")) for side in sides)
     z_score = F.try_divide(rates["delivered"] - rates["current"], F.sqrt(variance))
-    return (
+    jumped = (F.abs("z_score") > DRIFT_Z_SCORE) & (F.expr("abs(delivered_rate - current_rate)") >= MIN_RATE_CHANGE)
+    compared = (
         stack_labelled("side", sides)
         .groupBy("table_name", "check_name")
         .agg(*[rate.alias(f"{side}_rate") for side, rate in rates.items()], z_score.alias("z_score"))
-        .withColumn("drifted", F.coalesce(F.abs("z_score") > z_limit, F.lit(False)))
+        .withColumn("drifted", jumped)
     )
+    volumes = {feed: _volume(current[feed], delivered[feed], (rejected or {}).get(feed)) for feed in FEEDS}
+    return stack([compared, stack_labelled("table_name", volumes)]).fillna(False, "drifted")
+
+
+def _volume(current: DataFrame, accepted: DataFrame, rejected: DataFrame | None) -> DataFrame:
+    sides = {"current": current, "accepted": accepted, "rejected": accepted.limit(0) if rejected is None else rejected}
+    lines = stack_labelled("side", {side: rows.select() for side, rows in sides.items()})
+    counts = lines.agg(*[F.count_if(F.col("side") == side).alias(side) for side in sides])
+    was_empty, is_empty, unknown = F.col("current") == 0, F.col("accepted") == 0, F.lit(None).cast("double")
+    reject_rate = F.try_divide("rejected", F.col("accepted") + F.col("rejected"))
+
+    def line(before: Column, now: Column, drifted: Column) -> dict[str, Column]:
+        return {"current_rate": before.cast("double"), "delivered_rate": now.cast("double"), "drifted": drifted}
+
+    checks = {
+        "empty feed": line(was_empty, is_empty, is_empty & ~was_empty),
+        "rejected lines": line(unknown, reject_rate, reject_rate > MAX_REJECT_RATE),
+    }
+    return counts.select(as_rows("check_name", checks))
 
 
 def refresh_impact(current: Tables, delivered: Tables) -> DataFrame:

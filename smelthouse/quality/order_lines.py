@@ -11,12 +11,12 @@ from smelthouse.functions.faults import any_of
 from smelthouse.functions.text import match_key
 from smelthouse.operators.joins import Lookup, enrich, matching
 from smelthouse.operators.percentiles import cumulative_histogram, percentile
-from smelthouse.operators.sampling import stratified_sample
+from smelthouse.operators.sampling import sample_from_files, stratified_sample
 from smelthouse.plans.layers import Layers
 from smelthouse.plans.silver import repaired_measures
 from smelthouse.quality import rules
 from smelthouse.schemas import LOAD_TIME
-from smelthouse.storage.sizes import measured
+from smelthouse.storage.sizes import is_file_scan, measured
 from smelthouse.storage.snapshots import WHOLE, Store
 from smelthouse.storage.splits import Split
 
@@ -101,5 +101,6 @@ def audit_sample(layers: Layers, size: int = SAMPLE_SIZE, seed: int = 0) -> Data
     lines = raw.withColumns({"order_month": F.trunc(int_to_date(F.col("sls_order_dt")), "month"), "repaired": changed})
     sizes = count_by(lines, *strata).toDF("month", "changed", "stratum_size")
     same_stratum = F.col("order_month").eqNullSafe(F.col("month")) & (F.col("repaired") == F.col("changed"))
-    drawn = stratified_sample(lines, strata, size, seed).join(sizes, same_stratum)
+    sample = sample_from_files if is_file_scan(raw) else stratified_sample
+    drawn = sample(lines, strata, size, seed).join(sizes, same_stratum)
     return drawn.select(*strata, "stratum_size", *raw.columns)

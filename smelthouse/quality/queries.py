@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse.plans.layers import read_layers
 from smelthouse.quality import checks, deliveries, order_lines, reconciliation, scorecards, star
 from smelthouse.quality.profile import profile_columns
-from smelthouse.sources.archive import archived_tables, read_archive
+from smelthouse.sources.archive import archived_lines, archived_tables, read_archive
+from smelthouse.sources.deliveries import split_feeds
 from smelthouse.sources.tables import read_raw_tables
 from smelthouse.storage.snapshots import Store
 
@@ -181,7 +184,8 @@ def double_counted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates of nulls, padding and broken sales rules in the archived delivery against those in the extracts."""
-    return deliveries.drift(read_raw_tables(spark, data_dir), archived_tables(read_archive(spark, data_dir)))
+    archive = read_archive(spark, data_dir)
+    return deliveries.drift(read_raw_tables(spark, data_dir), *split_feeds(spark, partial(archived_lines, archive)))
 
 
 def refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.frames import stack
+from smelthouse.concurrency import map_jobs
+from smelthouse.frames import count_by, stack
 from smelthouse.functions.dates import int_to_date
 from smelthouse.functions.faults import broken_measures
 from smelthouse.functions.money import total
 from smelthouse.functions.text import match_key
 from smelthouse.operators.checks import key_presence
-from smelthouse.operators.joins import Lookup, matching
+from smelthouse.operators.joins import Lookup, enrich, matching
+from smelthouse.plans.gold import CUSTOMER, DIMENSIONS, PRODUCT, DerivedStar, Dimension
 from smelthouse.operators.versions import mark_first
 from smelthouse.plans.layers import Layers
 from smelthouse.plans.silver import repaired_measures, with_derived_end
@@ -22,8 +24,36 @@ def monthly_totals(layers: Layers) -> DataFrame:
     """Lines and revenue per order month in bronze, silver and gold, and the fact rows that lack a key.
 
     Bronze and silver must agree on lines. Gold has more only where a dimension repeats a natural key.
+    Stored layers are each read for themselves. Derived ones all follow from one scan of the raw order lines.
     """
+    return _derived_totals(layers) if isinstance(layers.star, DerivedStar) else _stored_totals(layers)
+
+
+def _derived_totals(layers: Layers) -> DataFrame:
+    """A line becomes as many fact rows as its two keys have dimension rows, so no dimension has to be numbered."""
+
+    def row_counts(dimension: Dimension) -> Lookup:
+        rows = layers.star.dimension(dimension, dimension.natural_key)
+        counts = count_by(rows, dimension.comparable(dimension.natural_key).alias("key"), name=dimension.table)
+        return Lookup(counts, dimension.comparable(dimension.line_key), F.col("key"), [dimension.table], unique=True)
+
+    raw = layers.bronze.sales
+    lines = enrich(raw, *map_jobs(raw.sparkSession, row_counts, DIMENSIONS))
+    copies = F.coalesce(CUSTOMER.table, F.lit(1)) * F.coalesce(PRODUCT.table, F.lit(1))
+    amount = repaired_measures()["sls_sales"]
+    return lines.groupBy(F.trunc(int_to_date(F.col("sls_order_dt")), "month").alias("order_month")).agg(
+        F.count("*").alias("bronze_lines"),
+        total("sls_sales").alias("bronze_amount"),
+        F.count("*").alias("silver_lines"),
+        total(amount).alias("silver_amount"),
+        total(copies).alias("gold_lines"),
+        total(copies * amount).alias("gold_amount"),
+        total(F.when(F.isnull(PRODUCT.table), copies)).alias("without_product"),
+        total(F.when(F.isnull(CUSTOMER.table), copies)).alias("without_customer"),
+    )
+
 
+def _stored_totals(layers: Layers) -> DataFrame:
     def monthly(layer: str, rows: DataFrame, day: Column | str, amount: str, *further: Column) -> DataFrame:
         return rows.groupBy(F.trunc(day, "month").alias("order_month")).agg(
             F.count("*").alias(f"{layer}_lines"), F.sum(amount).alias(f"{layer}_amount"), *further

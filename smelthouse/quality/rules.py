@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smelthouse.functions.dates import day_literal, within
 from smelthouse.functions.faults import broken_measures, int_date_fault, out_of_order
-from smelthouse.functions.text import match_key
+from smelthouse.functions.text import is_padded, match_key
 from smelthouse.operators.joins import Lookup, missing_from
 from smelthouse.plans.silver import SALES_DATES, SALES_MEASURES
 from smelthouse.sources.tables import Tables
@@ -40,6 +40,18 @@ def has_broken_measures() -> Column:
     return broken_measures(*map(F.col, SALES_MEASURES))
 
 
+def order_line_faults() -> dict[str, Column]:
+    """The test of each check on a raw order line that has the flags of :func:`parents_of_sale`."""
+    return {
+        "check_padded_text": is_padded(F.col("sls_ord_num")),
+        "check_order_dates": order_date_fault().isNotNull(),
+        "check_sales_date_order": has_misordered_dates(),
+        "check_sales_measures": has_broken_measures(),
+        "check_sales_customers": F.isnotnull("sls_cust_id") & F.isnull("customer"),
+        "check_sales_products": F.isnotnull("sls_prd_key") & F.isnull("product"),
+    }
+
+
 def birthdate_fault(today: date) -> Column:
     """``too_old``, ``future`` or null for the birthdate of an ERP row."""
     born = F.col("bdate")
@@ -72,5 +84,10 @@ def product_of_sale(silver: Tables) -> ForeignKey:
     return ForeignKey(silver.products, match_key("sls_prd_key"), match_key("prd_key"))
 
 
+def parents_of_sale(silver: Tables) -> list[Lookup]:
+    """Lookups that flag the order lines with a known ``customer`` and a known ``product``."""
+    return [customer_of_sale(silver).presence("customer"), product_of_sale(silver).presence("product")]
+
+
 def customer_of_erp_row(silver: Tables, cleaned_id: Column) -> ForeignKey:
     return ForeignKey(silver.customers, match_key(cleaned_id), match_key("cst_key"))

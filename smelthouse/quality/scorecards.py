@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +14,12 @@ from smelthouse.functions.faults import any_of, negative_or_null, out_of_order
 from smelthouse.functions.money import total
 from smelthouse.functions.text import is_padded
 from smelthouse.operators.checks import count_violations, key_counts
+from smelthouse.operators.joins import enrich
 from smelthouse.plans.layers import Layers
 from smelthouse.quality import checks, rules
+from smelthouse.schemas import SALES
+from smelthouse.sources.tables import Tables
+from smelthouse.storage.scratch import pin
 from smelthouse.storage.snapshots import Store
 
 # The checks that expect no rows. The others in that module list what they find, for a person to judge.
@@ -37,19 +44,32 @@ PASS_OR_FAIL_CHECKS = {
 def run_checks(layers: Layers, findings: Store) -> DataFrame:
     """Run all pass-or-fail checks side by side and count their findings.
 
-    Each check's offending rows are published in ``findings`` as a table of the check's name.
+    Each check's offending rows are published in ``findings`` as a table of the check's name. The order lines are
+    scanned once, for all their rules together, and their checks then see only the lines that broke any.
     """
-    draft = findings.begin()
+    draft, spark, on_order_lines = findings.begin(), findings.spark, rules.order_line_faults()
 
-    def run(name: str) -> int:
-        rows, counted = observed(PASS_OR_FAIL_CHECKS[name](layers), n=F.count("*"))
+    def run(name: str, checked: Layers) -> tuple[str, int]:
+        rows, counted = observed(PASS_OR_FAIL_CHECKS[name](checked), n=F.count("*"))
         draft.replace(name, rows)
-        return counted.get["n"]
+        return name, counted.get["n"]
+
+    def run_group(of_order_lines: bool) -> list[tuple[str, int]]:
+        checked = _with_faulty_lines_only(layers) if of_order_lines else layers
+        names = [name for name in PASS_OR_FAIL_CHECKS if (name in on_order_lines) == of_order_lines]
+        return map_jobs(spark, lambda name: run(name, checked), names)
 
-    counts = zip(PASS_OR_FAIL_CHECKS, map_jobs(findings.spark, run, PASS_OR_FAIL_CHECKS), strict=True)
+    found = dict(chain(*map_jobs(spark, run_group, (True, False))))
+    counts = [(name, found[name]) for name in PASS_OR_FAIL_CHECKS]
     draft.publish(run_time=layers.run_time.isoformat())
     lines = {name: {"n_findings": F.lit(n).cast("bigint"), "passed": F.lit(n == 0)} for name, n in counts}
-    return findings.spark.range(1, numPartitions=1).select(as_rows("check_name", lines))
+    return spark.range(1, numPartitions=1).select(as_rows("check_name", lines))
+
+
+def _with_faulty_lines_only(layers: Layers) -> Layers:
+    flagged = enrich(layers.bronze.sales, *rules.parents_of_sale(layers.silver))
+    faulty = pin(flagged.where(any_of(*rules.order_line_faults().values())).select(*layers.bronze.sales.columns))
+    return replace(layers, bronze=Tables(lambda feed: faulty if feed == SALES else layers.bronze[feed]))
 
 
 def recheck_silver(layers: Layers) -> DataFrame:

@@ -1,17 +1,18 @@
 -- uses: silver_sales dim_customers dim_products
-WITH repeats(table_name, key_value, n_rows) AS (
-    SELECT 'dim_customers', customer_id::TEXT, count(*) FROM dim_customers GROUP BY ALL
-    UNION ALL SELECT 'dim_products', upper(rtrim(product_number, ' ')), count(*) FROM dim_products GROUP BY ALL
+WITH customers AS (SELECT customer_id, count(*) AS c FROM dim_customers GROUP BY ALL),
+products AS (SELECT upper(rtrim(product_number, ' ')) AS number, count(*) AS p FROM dim_products GROUP BY ALL),
+lines AS (
+    FROM silver_sales
+    LEFT JOIN customers ON customer_id = sls_cust_id
+    LEFT JOIN products ON number = upper(rtrim(sls_prd_key, ' '))
 ),
-lines(table_name, key_value, amount) AS (
-    SELECT 'dim_customers', sls_cust_id::TEXT, sls_sales FROM silver_sales
-    UNION ALL SELECT 'dim_products', upper(rtrim(sls_prd_key, ' ')), sls_sales FROM silver_sales
+shares(table_name, key_value, n_rows, extra, amount) AS (
+    SELECT 'dim_products', number, p, p - 1, sls_sales FROM lines WHERE p > 1
+    UNION ALL SELECT 'dim_customers', customer_id::TEXT, c, (c - 1) * coalesce(p, 1), sls_sales FROM lines WHERE c > 1
 )
 SELECT
     table_name, key_value, n_rows,
-    sum(n_rows - 1)::BIGINT AS extra_lines,
-    coalesce(sum((n_rows - 1) * amount), 0)::BIGINT AS extra_amount
-FROM repeats
-JOIN lines USING (table_name, key_value)
-WHERE n_rows > 1
+    sum(extra)::BIGINT AS extra_lines,
+    coalesce(sum(extra * amount), 0)::BIGINT AS extra_amount
+FROM shares
 GROUP BY ALL

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.frames import count_by, stack_labelled
+from smelthouse.frames import as_rows, count_by, stack_labelled
 from smelthouse.functions.money import total
 from smelthouse.operators.checks import key_presence
-from smelthouse.plans.gold import DIMENSIONS, Dimension
+from smelthouse.operators.joins import Lookup, enrich
+from smelthouse.plans.gold import CUSTOMER, DIMENSIONS, PRODUCT, Dimension
 from smelthouse.plans.layers import Layers
+from smelthouse.storage.sizes import measured
 
 
 def integrity(layers: Layers) -> DataFrame:
@@ -40,19 +42,28 @@ def integrity(layers: Layers) -> DataFrame:
 def double_counted_sales(layers: Layers) -> DataFrame:
     """The natural keys whose repeats in a dimension inflate the fact, with the lines and revenue they add.
 
-    This says which of the fan-out checks' findings to fix first. Each dimension is judged by itself.
+    This says which of the fan-out checks' findings to fix first. A product adds copies of the silver lines, and a
+    customer adds copies of what the product has made of them, so the rows add up to gold less silver.
     """
 
-    def examine(dimension: Dimension) -> DataFrame:
+    def repeats(dimension: Dimension) -> Lookup:
         rows = layers.star.dimension(dimension, dimension.natural_key)
-        repeated = count_by(rows, dimension.comparable(dimension.natural_key).alias("key")).where("n_rows > 1")
-        sold = layers.silver.sales.groupBy(dimension.comparable(dimension.line_key).alias("key")).agg(
-            F.count("*").alias("lines"), total("sls_sales").alias("amount")
-        )
-        return repeated.join(sold, "key").select(
-            F.col("key").cast("string").alias("key_value"),
-            "n_rows",
-            *[((F.col("n_rows") - 1) * F.col(name)).alias(f"extra_{name}") for name in ("lines", "amount")],
-        )
+        counts = count_by(rows, dimension.comparable(dimension.natural_key).alias("key")).where("n_rows > 1")
+        columns = [F.col("n_rows").alias(dimension.table)]
+        return Lookup(measured(counts), dimension.comparable(dimension.line_key), F.col("key"), columns, unique=True)
+
+    def share(dimension: Dimension, copies: Column) -> dict[str, Column]:
+        key, n_rows = dimension.comparable(dimension.line_key), F.col(dimension.table)
+        return {"key_value": key.cast("string"), "n_rows": n_rows, "extra": (n_rows - 1) * copies}
 
-    return stack_labelled("table_name", {dimension.table: examine(dimension) for dimension in DIMENSIONS})
+    shares = {
+        CUSTOMER.table: share(CUSTOMER, F.coalesce(PRODUCT.table, F.lit(1))),
+        PRODUCT.table: share(PRODUCT, F.lit(1)),
+    }
+    return (
+        enrich(layers.silver.sales, *map(repeats, DIMENSIONS))
+        .select("sls_sales", as_rows("table_name", shares))
+        .dropna(subset="n_rows")
+        .groupBy("table_name", "key_value", "n_rows")
+        .agg(total("extra").alias("extra_lines"), total(F.col("extra") * F.col("sls_sales")).alias("extra_amount"))
+    )

@@ -30,3 +30,8 @@ def measured(rows: DataFrame) -> DataFrame:
 def cheap_to_reread(rows: DataFrame) -> DataFrame:
     """Pin a table if reading it a second time would repeat a shuffle."""
     return pin(rows) if "Exchange" in rows._jdf.queryExecution().executedPlan().toString() else rows
+
+
+def is_file_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` is read from files as it is."""
+    return rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation" and bool(rows.inputFiles())

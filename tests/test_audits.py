@@ -7,11 +7,13 @@ import math
 import pytest
 
 from smelthouse.plans.gold import StoredStar
-from smelthouse.plans.layers import QUERY_TIME, Layers
+from smelthouse.plans.layers import QUERY_TIME, Layers, read_layers
 from smelthouse.quality import deliveries, queries, star
-from smelthouse.schemas import FEEDS, SALES
-from smelthouse.sources.tables import read_raw_tables
-from tests.datasets import CLEAN_FEEDS, write_tables
+from smelthouse.schemas import CATEGORIES, FEEDS, LOCATIONS, PRODUCTS, SALES
+from smelthouse.sources.deliveries import Delivery, split_feeds
+from smelthouse.sources.tables import Tables, read_raw_tables
+from smelthouse.storage.locations import Location
+from tests.datasets import CLEAN_FEEDS, write_delivery, write_tables
 from tests.support import bag, database
 
 SUBJECTS = ("customers", "products", "sales", "demographics", "locations", "categories")
@@ -62,3 +64,26 @@ def test_the_impact_of_a_refresh_counts_copies(spark, medium_dir):
         return feed, (before & after).total(), (before - after).total(), (after - before).total()
 
     assert bag(queries.refresh_impact(spark, medium_dir)) == bag(map(impact, FEEDS))
+
+
+def test_empty_and_rejected_feeds_count_as_drift_and_tiny_changes_do_not(spark, tmp_path):
+    def with_locations(tables: Tables, one_null_in: int) -> Tables:
+        many = spark.range(1_000_000).selectExpr("'KD1' AS cid", f"if(id % {one_null_in} = 0, NULL, 'DE') AS cntry")
+        return Tables(lambda feed: many if feed == LOCATIONS else tables[feed])
+
+    # The sales file is made up to be wholly unreadable.
+    source = write_delivery(tmp_path / "delivery", **{PRODUCTS: [], SALES: [("cut short",)] * 3})
+    delivered, rejected = split_feeds(spark, Delivery(Location(spark, source)).separated)
+    current = read_raw_tables(spark, write_tables(tmp_path / "current", **CLEAN_FEEDS))
+    rates = deliveries.drift(with_locations(current, 100), with_locations(delivered, 80), rejected).collect()
+    drifted = {row[:2] for row in rates if row.drifted}
+    assert drifted == {(PRODUCTS, "empty feed"), (SALES, "empty feed"), (SALES, "rejected lines")}
+    assert max(row.z_score or 0 for row in rates) > 10
+
+
+def test_double_counted_sales_add_up_to_what_the_fact_gains(spark, tmp_path):
+    repeats = {feed: CLEAN_FEEDS[feed] + CLEAN_FEEDS[feed][:1] for feed in (LOCATIONS, CATEGORIES)}
+    layers = read_layers(spark, write_tables(tmp_path, **CLEAN_FEEDS | repeats))
+    found = star.double_counted_sales(layers)
+    assert bag(found) == bag([("dim_products", "TENT-1", 2, 3, 460), ("dim_customers", "1", 2, 2, 200)])
+    assert layers.star.fact.selectExpr("count(*)", "sum(sales_amount)").first() == (3 + 3 + 2, 460 + 460 + 200)

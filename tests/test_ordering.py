@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from smelthouse.operators.joins import Lookup
 from smelthouse.operators.numbering import number_rows, running_totals
 from smelthouse.operators.percentiles import cumulative_histogram, percentile
-from smelthouse.operators.sampling import stratified_sample, top_per_group
+from smelthouse.operators.sampling import sample_from_files, stratified_sample, top_per_group
 from smelthouse.operators.versions import close_intervals, enrich_as_of, latest_per_key, mark_first
 from tests.support import bag, largest_partition_share, plan
 
@@ -114,10 +114,12 @@ def test_a_sample_has_exact_sizes_and_depends_only_on_rows_and_seed(versions):
     assert sample != bag(stratified_sample(versions, ["key"], 10, seed=2))
 
 
-def test_every_copy_of_a_row_is_as_likely_as_a_single_row(spark):
+@pytest.mark.parametrize("sample", [stratified_sample, sample_from_files])
+def test_every_copy_of_a_row_is_as_likely_as_a_single_row(spark, tmp_path, sample):
     # Each of 3,000 strata has six copies of row 0 and one each of the rows 6 to 9; three are drawn.
     rows = spark.range(30_000).selectExpr("id div 10 AS stratum", "if(id % 10 < 6, 0, id % 10) AS row")
-    drawn = bag(stratified_sample(rows, ["stratum"], 3, seed=0))
+    rows.toPandas().to_parquet(tmp_path / "rows.parquet")
+    drawn = bag(sample(spark.read.parquet(str(tmp_path)), ["stratum"], 3, seed=0))
     per_row = Counter(row for _, row in drawn.elements())
 
     assert per_row == pytest.approx({0: 5_400, 6: 900, 7: 900, 8: 900, 9: 900}, abs=130)

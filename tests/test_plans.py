@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import itertools
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from smelthouse.plans.layers import read_layers
-from smelthouse.quality import checks
+from smelthouse.quality import checks, order_lines, reconciliation
+from smelthouse.quality.scorecards import run_checks
 from smelthouse.reports import customers
-from smelthouse.schemas import FEEDS, GOLD, SILVER
+from smelthouse.schemas import FEEDS, GOLD, SALES, SILVER
 from tests.support import plan
 
 
@@ -66,3 +69,29 @@ def test_order_lines_are_reduced_before_they_meet_their_customers(layers):
     tree = plan(customers.cohort_retention(layers)).split("\n\n")[0]
     from_join_to_sales = tree[tree.index("Join") : tree.index("Scan parquet")]
     assert "HashAggregate" in from_join_to_sales
+
+
+def sales_scans(explained: str) -> int:
+    return len(re.findall(rf"Location: .*{SALES}", explained))
+
+
+def test_all_checks_together_scan_the_order_lines_once(layers, store):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(plan(writer._df))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        run_checks(layers, store)
+    assert len(plans) > 14 and sales_scans("".join(plans)) == 1
+
+
+def test_the_reconciliation_scans_the_order_lines_once(layers):
+    assert sales_scans(plan(reconciliation.monthly_totals(layers))) == 1
+
+
+def test_the_audit_sample_is_trimmed_before_any_row_is_shuffled(layers):
+    explained = plan(order_lines.audit_sample(layers))
+    assert not re.search(r"hashpartitioning\([^)]*sls_", explained)
+    assert re.search(r"row_number\(\), 20, Partial", explained)
