@@ -44,6 +44,7 @@ ANALYSES: dict[str, Callable[[Layers], DataFrame]] = {
     "sales_price_outliers": order_lines.price_outliers,
     "sales_audit_sample": order_lines.audit_sample,
     "monthly_sales_trend": revenue.monthly_trend,
+    "revenue_bridge": revenue.bridge,
     "category_sales_rollup": revenue.category_rollup,
     "demographic_sales_cube": revenue.demographic_cube,
     "top_products_by_country": products.top_by_country,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from smelthouse.jobs.load_log import LoadLog
 from smelthouse.plans.gold import StoredStar
 from smelthouse.plans.layers import Layers
-from smelthouse.schemas import BRONZE, GOLD, SILVER
+from smelthouse.schemas import BRONZE, FACT_SALES, GOLD, SILVER
 from smelthouse.sources.tables import Tables
 from smelthouse.storage.catalog import Namespace
 from smelthouse.storage.locations import Location
@@ -87,10 +87,13 @@ class Warehouse:
         """A further store in the warehouse's folder, for findings, exports and the like."""
         return Store(self.root / name)
 
-    def star(self) -> StoredStar:
-        """The published star schema. Its three tables are of one load, whatever is published later."""
-        snapshot = self.gold.current()
-        return StoredStar({table: snapshot.read(table) for table in GOLD})
+    def star(self, years: Iterable[int] | None = None) -> StoredStar:
+        """The published star schema. Its three tables are of one load, whatever is published later.
+
+        With ``years``, the fact holds only those order years, and the folders of the others are not even listed.
+        """
+        snapshot, parts = self.gold.current(), {} if years is None else {FACT_SALES: set(map(str, years))}
+        return StoredStar({table: snapshot.read(table, parts.get(table)) for table in GOLD})
 
     def layers(self) -> Layers:
         """Everything that is published, for checks, reports and models."""

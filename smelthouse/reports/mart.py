@@ -10,6 +10,7 @@ from smelthouse.storage.snapshots import Store
 from smelthouse.storage.splits import by_year
 
 SALES_MART = "sales_mart"
+_ARCHIVE = "sales_mart_archive"
 
 _FACT = ("order_number", "order_date", "sales_amount", "quantity", "price")
 _PRODUCT = ("product_number", "product_name", "category", "subcategory", "product_line")
@@ -22,9 +23,17 @@ def flat_sales(layers: Layers) -> DataFrame:
 
 
 def export(layers: Layers, store: Store) -> dict[str, str]:
-    """Replace the previous export, and return the folder of each order year.
+    """Replace the export at ``<store>/sales_mart``, and return the folder of each order year in it.
 
-    Every folder is a complete Parquet table, the year column included. Undated rows have a folder too.
+    Every folder is a complete Parquet table, the year column included. Undated rows have a folder too. The new
+    export takes the path only once it is complete, and the one before it goes to the store's archive.
     """
-    published = store.replace(SALES_MART, flat_sales(layers), by_year("order_date"))
-    return {year: folder.path for year, folder in published.folders(SALES_MART).items()}
+    rows, split, draft = flat_sales(layers), by_year("order_date"), store.begin()
+    written, stable = store.new_folder(_ARCHIVE), store.root / SALES_MART
+    split.write(rows, written)
+    if stable.exists():
+        stable.move_to(store.new_folder(_ARCHIVE))
+    written.move_to(stable)
+    draft.define(SALES_MART, rows.schema)
+    draft.attach(SALES_MART, stable.partitions(split.label))
+    return {year: folder.path for year, folder in draft.publish().folders(SALES_MART).items()}

@@ -21,6 +21,11 @@ def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_trend(read_layers(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in monthly revenue against a year before, by volume, price, new and lost products."""
+    return revenue.bridge(read_layers(spark, data_dir))
+
+
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and cost per subcategory, per category and overall."""
     return revenue.category_rollup(read_layers(spark, data_dir))

@@ -10,6 +10,7 @@ from smelthouse.functions.dates import month_number
 from smelthouse.functions.money import total
 from smelthouse.functions.text import match_key, report_label
 from smelthouse.plans.layers import Layers
+from smelthouse.storage.scratch import pin
 
 
 def monthly_trend(layers: Layers) -> DataFrame:
@@ -34,6 +35,49 @@ def monthly_trend(layers: Layers) -> DataFrame:
     )
 
 
+def bridge(layers: Layers) -> DataFrame:
+    """Each category's change in monthly revenue against a year before, split into its causes.
+
+    A product's change is a volume and a price effect if it sold a positive quantity in both months, or else that
+    of a new or a lost product. Only months that have sales, and had some a year earlier, are compared.
+    """
+    sales = layers.star.sales("order_date", "category", "product_key", "quantity", "sales_amount")
+    keys = [F.trunc("order_date", "month").alias("order_month"), report_label("category").alias("category")]
+    monthly = pin(
+        sales.dropna(subset="order_date")
+        .groupBy(*keys, "product_key")
+        .agg(total("quantity").alias("units"), total("sales_amount").alias("amount"))
+    )
+    earlier = monthly.withColumn("order_month", F.add_months("order_month", 12)).withColumnsRenamed(
+        {"units": "prior_units", "amount": "prior_amount"}
+    )
+    measures = ["units", "amount", "prior_units", "prior_amount"]
+    products = stack([monthly, earlier]).groupBy("order_month", "category", "product_key")
+    units, amount, prior_units, prior_amount = map(F.col, measures)
+    known, change = F.isnotnull("product_key"), F.coalesce(amount, F.lit(0)) - F.coalesce(prior_amount, F.lit(0))
+    moved = (units - prior_units).cast("decimal(19)") * prior_amount
+    steady = known & (units > 0) & (prior_units > 0)
+    volume = F.call_function("div", moved, F.when(steady, prior_units))
+    causes = {
+        "volume_effect": total(volume),
+        "price_effect": total(change - volume),
+        "new_products": total(F.when(known & prior_amount.isNull(), change)),
+        "lost_products": total(F.when(known & amount.isNull(), change)),
+    }
+    categories = (
+        products.agg(*[F.sum(name).alias(name) for name in measures])
+        .groupBy("order_month", "category")
+        .agg(
+            total(amount).alias("sales_amount"),
+            total(prior_amount).alias("prior_year_sales"),
+            *[effect.alias(name) for name, effect in causes.items()],
+            (total(change) - sum(causes.values())).alias("unexplained"),
+        )
+    )
+    comparable = monthly.select("order_month").distinct().intersect(earlier.select("order_month").distinct())
+    return categories.join(comparable, "order_month", "left_semi")
+
+
 def category_rollup(layers: Layers) -> DataFrame:
     """Lines, units, revenue and current cost per subcategory (``depth`` 2), category (1) and in all (0)."""
     levels, measures = ["category", "subcategory"], ["n_lines", "quantity", "sales_amount", "cost_amount"]

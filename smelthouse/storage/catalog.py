@@ -3,6 +3,9 @@
 A catalog changes one name at a time, yet a fact must never be seen with the dimensions of another load. So
 each name is a view over an external table that has one partition per data folder, and all views of a
 namespace filter on one shared list of published folders. Replacing that list switches them together.
+
+A table that is filed by year is also shown as ``<table>_by_year``, with a further column ``year``. A filter on
+that column opens only the folders of those years.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql.types import StructField
 
 from smelthouse.concurrency import map_jobs
 from smelthouse.storage.snapshots import Snapshot, Store, StoredTable
+from smelthouse.storage.splits import YEAR
 
 _FOLDER = "dwh_folder"
 _PUBLISHED = "dwh_published"
@@ -43,7 +47,8 @@ class Namespace:
         """Remove the definitions of ``tables``. Whatever else the namespace holds stays."""
 
         def drop_one(table: str) -> None:
-            self.store.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(table)}")
+            for view in (table, f"{table}_by_year"):
+                self.store.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(view)}")
             self.store.spark.sql(f"DROP TABLE IF EXISTS {self._files(table)}")
 
         self.claim()
@@ -84,11 +89,17 @@ class Namespace:
             spark.sql(f"ALTER TABLE {self._files(table)} ADD IF NOT EXISTS {' '.join(partitions)}")
 
     def _define_view(self, table: str, stored: StoredTable) -> None:
-        self.store.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(table)} ({', '.join(map(_view_column, stored.schema))}) "
-            f"AS SELECT {', '.join(map(_identifier, stored.schema.names))} FROM {self._files(table)} "
-            f"WHERE array_contains((SELECT folders FROM {self.qualified(_PUBLISHED)}), {_FOLDER})"
-        )
+        declared = ", ".join(map(_view_column, stored.schema))
+        selected = ", ".join(map(_identifier, stored.schema.names))
+        views = {table: f"({declared}) AS SELECT {selected}"}
+        if any(f"/{YEAR}=" in folder for folder in stored.parts.values()):
+            year = f"try_cast(substring_index({_FOLDER}, '=', -1) AS int)"
+            views[f"{table}_by_year"] = f"({declared}, {YEAR}) AS SELECT {selected}, {year} AS {YEAR}"
+        for view, definition in views.items():
+            self.store.spark.sql(
+                f"CREATE OR REPLACE VIEW {self.qualified(view)} {definition} FROM {self._files(table)} "
+                f"WHERE array_contains((SELECT folders FROM {self.qualified(_PUBLISHED)}), {_FOLDER})"
+            )
 
 
 def _view_column(field: StructField) -> str:

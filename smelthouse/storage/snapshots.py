@@ -44,6 +44,7 @@ class Store:
         self.root = root
         self.spark = root.spark
         self._manifests = root / "_manifests"
+        self._version_seen = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
@@ -52,10 +53,10 @@ class Store:
 
     def current(self) -> Snapshot:
         """What is published now. Tables read from one snapshot always belong together."""
-        newest = self._manifests.last_name("*.json")
-        if newest is None:
+        version = self._newest_version()
+        if not version:
             return Snapshot(self, 0, {}, {})
-        manifest = json.loads((self._manifests / newest).read_text())
+        manifest = json.loads(self._manifest(version).read_text())
         tables = {
             name: StoredTable(StructType.fromJson(table["schema"]), table["parts"])
             for name, table in manifest["tables"].items()
@@ -102,7 +103,18 @@ class Store:
             for name, table in snapshot.tables.items()
         }
         manifest = {"version": snapshot.version, "tables": tables, "properties": snapshot.properties}
-        (self._manifests / f"{snapshot.version:010d}.json").create_text(json.dumps(manifest))
+        self._manifest(snapshot.version).create_text(json.dumps(manifest))
+
+    def _manifest(self, version: int) -> Location:
+        return self._manifests / f"{version:010d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so the manifests are listed only once; after that, it is enough to look ahead."""
+        version = self._version_seen or int((self._manifests.last_name("*.json") or "0").removesuffix(".json"))
+        while self._manifest(version + 1).exists():
+            version += 1
+        self._version_seen = version
+        return version
 
 
 @dataclass

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from smelthouse.storage.locations import Location
 from smelthouse.storage.sizes import estimated_bytes
 
+YEAR = "year"
 UNDATED = "undated"
 
 MIN_BUCKETS = 8
@@ -43,7 +44,7 @@ class Split:
 
 
 def by_year(day: str) -> Split:
-    return Split("year", F.coalesce(F.year(day).cast("string"), F.lit(UNDATED)), coarse=True)
+    return Split(YEAR, F.coalesce(F.year(day).cast("string"), F.lit(UNDATED)), coarse=True)
 
 
 def by_month(day: str) -> Split:

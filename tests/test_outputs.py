@@ -38,3 +38,4 @@ def test_an_export_drops_stale_years_and_each_folder_stands_alone(spark, awkward
     alone = spark.read.parquet(folders["2023"])
     assert alone.columns == store.read(mart.SALES_MART).columns
     assert bag(alone.select("order_year", "order_number")) == bag([(2023, "ON2"), (2023, "ON3")])
+    assert bag(spark.read.parquet((store.root / mart.SALES_MART).path).select("year")) == {(2022,): 1, (2023,): 2}
