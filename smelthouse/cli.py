@@ -12,23 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.analyses import ANALYSES
-from smelthouse.incremental.deliveries import merge_delivery
+from smelthouse.incremental.deliveries import merge_delivery, require_files
 from smelthouse.jobs.bronze import MAX_REJECTS_PER_FILE
 from smelthouse.jobs.gold import data_catalog
 from smelthouse.jobs.refresh import LAYERS, refresh
-from smelthouse.jobs.runs import LoadFailed
+from smelthouse.jobs.runs import LoadFailed, next_run_time
 from smelthouse.jobs.warehouse import Warehouse
 from smelthouse.quality import deliveries
-from smelthouse.quality.scorecards import run_checks
+from smelthouse.quality.scorecards import PASS_OR_FAIL_CHECKS, run_checks
+from smelthouse.quality.star import integrity
 from smelthouse.reports import mart
 from smelthouse.session import build_session
-from smelthouse.sources.deliveries import REJECTED_LINES, Delivery
+from smelthouse.sources.deliveries import REJECTED_LINES, Delivery, split_feeds
 from smelthouse.storage.catalog import Namespace
 from smelthouse.storage.locations import Location
 from smelthouse.storage.scratch import pin
 from smelthouse.storage.snapshots import NotPublished
-from smelthouse.streaming.arrivals import catch_up
-from smelthouse.streaming.ingest import StreamedBronze
+from smelthouse.streaming.warehouse import ingest_landed
 
 Command = Callable[[Warehouse, argparse.Namespace], int | None]
 
@@ -49,39 +49,42 @@ def _setup(warehouse: Warehouse, options: argparse.Namespace) -> None:
     warehouse.setup(options.reset)
 
 
-def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Load a delivery of CSV feeds and publish its star schema."""
     refresh(
         options.source,
         warehouse,
-        options.run_time or datetime.now().replace(microsecond=0),
+        options.run_time or next_run_time(warehouse),
         layers=options.layers,
         max_rejects=options.max_rejects,
         strict_dates=options.strict_dates,
     )
+    return _verify_star(warehouse, options) if "gold" in options.layers else 0
 
 
 def _preview(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Compare a delivery with the raw layer, without loading it."""
-    current, delivered = warehouse.bronze.tables(), _delivery(warehouse, options).tables()
+    current, delivery = warehouse.bronze.tables(), Delivery(Location(warehouse.spark, options.source))
+    require_files(delivery)
+    delivered, rejected = split_feeds(warehouse.spark, delivery.separated)
     _show(deliveries.refresh_impact(current, delivered), options)
-    drifted = pin(deliveries.drift(current, delivered).where("drifted"))
+    drifted = pin(deliveries.drift(current, delivered, rejected).where("drifted"))
     _show(drifted, options)
     return 0 if drifted.isEmpty() else 1
 
 
-def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Merge a partial delivery into cleaned CRM tables that are kept beside the three layers."""
-    store = warehouse.store("merged")
-    merge_delivery(store, warehouse.bronze.tables(), _delivery(warehouse, options), options.delivery_id)
-    print(f"The merged tables are in {store.root.path}")
+def _merge(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Merge a partial delivery into all three layers."""
+    merge_delivery(options.source, warehouse, options.run_time or next_run_time(warehouse), options.max_rejects)
+    return _verify_star(warehouse, options)
 
 
-def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Append the CSV files that have landed since the last call to raw tables kept beside the three layers."""
-    tables = StreamedBronze(warehouse.root / "ingested")
-    catch_up(*tables.ingest(_delivery(warehouse, options)))
-    _show(tables.lines_per_file().orderBy("feed", "source_file"), options)
+def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Append the CSV files that have landed since the last call to the raw layer, and bring the others up to date."""
+    landing = Delivery(Location(warehouse.spark, options.source), options.in_waves)
+    require_files(landing)
+    ingest_landed(landing, warehouse, options.run_time or next_run_time(warehouse))
+    return _verify_star(warehouse, options)
 
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -90,14 +93,23 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> int:
     scorecard = run_checks(warehouse.layers(), findings)
     _show(scorecard, options)
     print(f"The offending rows are in {findings.root.path}")
-    return 0 if scorecard.where(~F.col("passed")).isEmpty() else 1
+    return max(_status(scorecard), _verify_star(warehouse, options))
 
 
-def _analyse(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _analyse(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Run one audit, report or model and store its result."""
     stored = warehouse.store("analyses").replace(options.name, ANALYSES[options.name](warehouse.layers()))
-    _show(stored.read(options.name), options)
+    result = stored.read(options.name)
+    _show(result, options)
     print("All rows are in", *[folder.path for folder in stored.folders(options.name).values()])
+    return int(not result.isEmpty()) if options.name in PASS_OR_FAIL_CHECKS else _status(result)
+
+
+def _superseded(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the data folders that no published table uses any more, one per line, for a retention job."""
+    for name in (*LAYERS, "findings", "analyses", "exports"):
+        for folder in warehouse.store(name).superseded_folders():
+            print(folder)
 
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -132,8 +144,15 @@ def _log(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _show(entries.select(*columns), options)
 
 
-def _delivery(warehouse: Warehouse, options: argparse.Namespace) -> Delivery:
-    return Delivery(Location(warehouse.spark, options.source))
+def _verify_star(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    report = pin(integrity(warehouse.layers()))
+    if status := _status(report):
+        _show(report, options)
+    return status
+
+
+def _status(result: DataFrame) -> int:
+    return int("passed" in result.columns and not result.where(~F.col("passed")).isEmpty())
 
 
 def _show(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -156,13 +175,16 @@ def _parser() -> argparse.ArgumentParser:
 
     add("setup", _setup).add_argument("--reset", action="store_true", help="drop and recreate all tables")
     load = add("refresh", _refresh, reads_delivery=True)
-    load.add_argument("--run-time", type=datetime.fromisoformat, help="the load time to stamp; now by default")
     load.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="the layers to load; all by default")
-    load.add_argument("--max-rejects", type=int, default=MAX_REJECTS_PER_FILE, help="rejected lines allowed per file")
     load.add_argument("--strict-dates", action="store_true", help="fail on an impossible sales date")
     add("preview", _preview, reads_delivery=True)
-    add("merge", _merge, reads_delivery=True).add_argument("delivery_id", help="a name that only this delivery has")
-    add("ingest", _ingest, reads_delivery=True)
+    merge, ingest = add("merge", _merge, reads_delivery=True), add("ingest", _ingest, reads_delivery=True)
+    ingest.add_argument("--in-waves", action="store_true", help="the source holds one subfolder per delivery")
+    for job in (load, merge, ingest):
+        job.add_argument("--run-time", type=datetime.fromisoformat, help="by default now, or that of a stopped run")
+    for job in (load, merge):
+        job.add_argument("--max-rejects", type=int, default=MAX_REJECTS_PER_FILE, help="rejected lines allowed a file")
+    add("superseded", _superseded)
     add("check", _check)
     add("analyse", _analyse).add_argument("name", choices=ANALYSES, metavar="name", help="one of: %(choices)s")
     add("export", _export)

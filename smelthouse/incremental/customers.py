@@ -36,7 +36,7 @@ def upsert_customers(store: Store, raw_records: DataFrame) -> None:
     draft = store.begin()
     split = by_hash(F.col("cst_id"), draft.properties["customer_buckets"])
     merge = draft.properties["merges"] + 1
-    changes = _changes(draft.read(CUSTOMERS_TABLE), clean_customers(raw_records))
+    changes = customer_changes(draft.read(CUSTOMERS_TABLE), clean_customers(raw_records))
     changes = pin(changes.withColumn("changed_by", F.lit(merge)))
     touched = split.parts_of(changes)
     kept = draft.read(CUSTOMERS_TABLE, touched).join(changes, "cst_id", "left_anti")
@@ -68,7 +68,7 @@ def customer_versions(raw_records: DataFrame) -> DataFrame:
     )
 
 
-def _changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def customer_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered rows that alter the table, each with its kind of ``change``."""
     before = stored.select("cst_id", F.struct(*_COLUMNS).alias("before"))
     stored_date = F.col("before.cst_create_date")

@@ -27,9 +27,17 @@ def replace_by_key(
     delivered = Lookup.presence(keyed, key, key, "_delivered")
     superseded = matching(draft.read(table), delivered).drop("_delivered")
     touched = split.parts_of(keyed.unionByName(superseded))
-    kept = enrich(draft.read(table, touched), delivered).where(F.isnull("_delivered")).drop("_delivered")
-    draft.replace_parts(table, kept.unionByName(keyed), split, touched)
-
-    draft.ensure(set_aside_table(table), delivery.schema)
-    draft.append(set_aside_table(table), delivery.where(key.isNull()), delivery_id)
+    draft.replace_parts(table, merged_by_key(draft.read(table, touched), delivery, key), split, touched)
+    set_aside(draft, table, delivery.where(key.isNull()), delivery_id)
     return touched
+
+
+def merged_by_key(stored: DataFrame, delivery: DataFrame, key: Column) -> DataFrame:
+    """The delivered rows that have a key, and the stored rows of all other keys."""
+    flagged = enrich(stored, Lookup.presence(delivery, key, key, "_delivered"))
+    return flagged.where(F.isnull("_delivered")).drop("_delivered").unionByName(delivery.where(key.isNotNull()))
+
+
+def set_aside(draft: Draft, table: str, keyless: DataFrame, delivery_id: str) -> None:
+    draft.ensure(set_aside_table(table), keyless.schema)
+    draft.append(set_aside_table(table), keyless, delivery_id)

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
-from smelthouse.incremental import customers, keys, products, sales
-from smelthouse.plans.layers import read_layers
-from smelthouse.schemas import CUSTOMERS, PRODUCTS, SALES
-from smelthouse.sources.archive import ARCHIVE, archived_rows, read_archive
-from smelthouse.sources.tables import read_raw_tables
+from smelthouse.frames import stack_labelled
+from smelthouse.incremental import customers, erp, keys, products, sales
+from smelthouse.incremental.deliveries import merge_delivery
+from smelthouse.jobs.bronze import fill_bronze
+from smelthouse.jobs.gold import publish_gold
+from smelthouse.jobs.runs import LoadFailed, start_run
+from smelthouse.jobs.silver import load_silver
+from smelthouse.jobs.warehouse import Warehouse
+from smelthouse.plans.gold import DESCRIBED_FACT
+from smelthouse.plans.layers import QUERY_TIME, read_layers
+from smelthouse.plans.silver import clean_layer
+from smelthouse.schemas import CUSTOMERS, LOAD_TIME, PRODUCTS, SALES
+from smelthouse.sources.archive import ARCHIVE, archived_rows, read_archive, unpack
+from smelthouse.sources.tables import Tables, read_raw_tables
+from smelthouse.storage.scratch import scratch_folder
 from smelthouse.storage.snapshots import Store
 
 
@@ -36,6 +48,31 @@ def sales_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(sales.SALES_TABLE)
 
 
+def erp_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three cleaned ERP tables, one below the other, after the delivered ids have replaced their old rows."""
+    store, archive = Store.temporary(spark), read_archive(spark, data_dir)
+    erp.store_erp(store, read_layers(spark, data_dir).silver)
+    erp.upsert_erp(store, clean_layer(Tables(lambda feed: archived_rows(archive, feed)), QUERY_TIME), ARCHIVE)
+    tables = {feed: store.read(feed).withColumnRenamed(key, "id").drop(LOAD_TIME) for feed, key in erp.ERP_IDS.items()}
+    return stack_labelled("table_name", tables)
+
+
+def merge_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published fact, with eight dimension attributes, after all six feeds have been merged into a warehouse.
+
+    If the delivery is refused, the log says why and the result is the fact as it was.
+    """
+    warehouse = Warehouse.temporary(spark)
+    with start_run(warehouse, QUERY_TIME) as run:
+        fill_bronze(run, read_raw_tables(spark, data_dir))
+        load_silver(run)
+        publish_gold(run)
+    source = unpack(read_archive(spark, data_dir), scratch_folder(spark, "delivery")).folder.path
+    with suppress(LoadFailed):
+        merge_delivery(source, warehouse, QUERY_TIME)
+    return warehouse.star().sales(*DESCRIBED_FACT, "product_id", "marital_status", "birthdate")
+
+
 def stable_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer key map after the delivered newcomers have been numbered behind everyone else."""
     return keys.read_key_map(_extended_key_map(spark, data_dir, read_layers(spark, data_dir).star.customers))

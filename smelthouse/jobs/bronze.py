@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.frames import count_by, observed
-from smelthouse.jobs.runs import LoadFailed, Run, TableLoad, fingerprint, write_counting
+from smelthouse.jobs.runs import LoadFailed, Run, TableLoad, fingerprint
 from smelthouse.schemas import FEEDS
 from smelthouse.sources.csv_feeds import ACCEPTED, REJECTED
 from smelthouse.sources.deliveries import REJECTED_LINES, REJECTED_LINES_SCHEMA, Delivery
@@ -79,11 +80,12 @@ def load_bronze(
 
 def fill_bronze(run: Run, extracts: Tables, feeds: Sequence[str] = FEEDS) -> None:
     """Replace the bronze tables of ``feeds`` with extracts that are typed already."""
+    run.load_layer(run.warehouse.bronze, [TableLoad.of(feed, partial(extracts.get, feed)) for feed in feeds])
 
-    def write(feed: str, _: Draft, folder: Location) -> Mapping[str, int]:
-        return write_counting(extracts[feed], folder)
 
-    run.load_layer(run.warehouse.bronze, [TableLoad(feed, None, partial(write, feed)) for feed in feeds])
+def worst_file(rejected: DataFrame) -> tuple[str | None, int]:
+    """The source file with the most rejected lines, and their number."""
+    return count_by(rejected, "source_file").orderBy(F.desc("n_rows"), "source_file").first() or (None, 0)
 
 
 def _quarantine(draft: Draft, feed: str, folder: Location) -> None:
@@ -94,6 +96,6 @@ def _quarantine(draft: Draft, feed: str, folder: Location) -> None:
 
 def _enforce_reject_limit(feed: str, folder: Location, limit: int) -> None:
     rejected = folder.spark.read.schema(REJECTED_LINES_SCHEMA).parquet(folder.partitions("outcome")[REJECTED].path)
-    worst_file, rejects = count_by(rejected, "source_file").orderBy(F.desc("n_rows"), "source_file").first()
+    file, rejects = worst_file(rejected)
     if rejects > limit:
-        raise TooManyRejects(f"{feed}/{worst_file} has {rejects} rejected lines; the limit is {limit}", feed, folder)
+        raise TooManyRejects(f"{feed}/{file} has {rejects} rejected lines; the limit is {limit}", feed, folder)

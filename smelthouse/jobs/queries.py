@@ -19,7 +19,7 @@ from smelthouse.jobs import bronze, gold, silver
 from smelthouse.jobs.refresh import refresh
 from smelthouse.jobs.runs import LoadFailed, RunStopped, start_run
 from smelthouse.jobs.warehouse import Layer, Warehouse
-from smelthouse.plans.gold import FACT_COLUMNS
+from smelthouse.plans.gold import DESCRIBED_FACT
 from smelthouse.plans.layers import QUERY_TIME
 from smelthouse.schemas import BRONZE, CUSTOMERS, FACT_SALES, FEEDS, GOLD, LOAD_TIME, PRODUCTS, SALES
 from smelthouse.sources.archive import archived_data_lines, archived_rows, read_archive, unpack
@@ -37,14 +37,13 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     If a load fails, the log says why, nothing is published and the result is empty.
     """
-    columns = (*FACT_COLUMNS, "product_number", "category", "customer_id", "country", "gender")
     warehouse = Warehouse.temporary(spark)
     try:
         refresh(_unpacked(read_archive(spark, data_dir)).folder.path, warehouse, QUERY_TIME)
     except LoadFailed:
         fields = {field.name: field for schema in GOLD.values() for field in schema}
-        return empty_table(spark, StructType([fields[name] for name in columns]))
-    return warehouse.star().sales(*columns)
+        return empty_table(spark, StructType([fields[name] for name in DESCRIBED_FACT]))
+    return warehouse.star().sales(*DESCRIBED_FACT)
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:

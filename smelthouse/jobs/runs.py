@@ -64,6 +64,11 @@ class TableLoad:
     inputs: str | None
     write: Callable[[Draft, Location], Mapping[str, int]]
 
+    @classmethod
+    def of(cls, table: str, rows: Callable[[], DataFrame]) -> TableLoad:
+        """A plain write of rows whose inputs are not known, and which is therefore never taken over."""
+        return cls(table, None, lambda _, folder: write_counting(rows(), folder))
+
     def attach(self, draft: Draft, folder: Location) -> None:
         """Fill the emptied table from the folder that ``write`` made."""
         draft.attach(self.table, {WHOLE: folder})
@@ -170,6 +175,13 @@ def start_run(warehouse: Warehouse, run_time: datetime, stop_after: StopConditio
         yield run
 
 
+def next_run_time(warehouse: Warehouse) -> datetime:
+    """The run time of an attempt that can be resumed, so that its cleaned tables still fit; otherwise now."""
+    unfinished = _resumable_tables(warehouse.log.entries(warehouse.log.last_attempt()))
+    times = [entry["run_time"] for (layer, _, _), entry in unfinished.items() if layer != warehouse.bronze.name]
+    return datetime.fromisoformat(times[0]) if times else datetime.now().replace(microsecond=0)
+
+
 @contextmanager
 def _failing_as_a_load() -> Iterator[None]:
     try:

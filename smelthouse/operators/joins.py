@@ -73,6 +73,15 @@ class Lookup:
         written = replace(self, table=entries, table_key=F.col(_KEY), columns=entries.columns[1:])
         return replace(written, hot={} if fits_broadcast(entries) else written.table_salts())
 
+    def narrowed(self, rows: DataFrame) -> Lookup:
+        """The same lookup for ``rows`` alone. If their keys can be broadcast, a large table is not shuffled."""
+        if fits_broadcast(self.entries):
+            return self
+        keys = pin(rows.select(self.key.alias(_MATCHED)).distinct())
+        if not fits_broadcast(keys):
+            return self
+        return replace(self, table=self.table.join(keys, self.table_key == F.col(_MATCHED), "left_semi"))
+
 
 def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join every lookup. Unmatched rows stay, with nulls; a repeated table key multiplies its rows."""

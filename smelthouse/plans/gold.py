@@ -23,6 +23,7 @@ from smelthouse.sources.tables import Tables
 from smelthouse.storage.sizes import cheap_to_reread, fits_broadcast, measured
 
 FACT_COLUMNS = tuple(GOLD[FACT_SALES].names)
+DESCRIBED_FACT = (*FACT_COLUMNS, "product_number", "category", "customer_id", "country", "gender")
 
 _UNLIMITED = 2**30
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from smelthouse.schemas import FEEDS
 from smelthouse.sources.archive import unpack
 from smelthouse.sources.deliveries import Delivery, file_stream
 from smelthouse.storage.locations import Location
@@ -18,7 +17,6 @@ from smelthouse.storage.splits import Split
 
 FILES_PER_BATCH = 10_000
 TABLE_WAVES = 3
-FILE_WAVES = 2
 
 
 def watch_parquet(folder: Location, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -53,15 +51,14 @@ def replay_table(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter],
         catch_up(writer)
 
 
-def replay_archive(
-    archive: DataFrame, job: Callable[[Delivery], Sequence[DataStreamWriter]], waves: int = FILE_WAVES
-) -> None:
-    """Let every archived CSV file land in a watched delivery, stopping and restarting the job between waves."""
+def replay_archive(archive: DataFrame, wave: Column, job: Callable[[Delivery], None]) -> None:
+    """Let the archived CSV files land wave by wave, each wave by one rename, and run ``job`` after each.
+
+    ``wave`` numbers the lines with a few small values, and must be the same for all lines of a file.
+    """
     folder = scratch_folder(archive.sparkSession, "replay")
-    waiting, landed = unpack(archive, folder / "waiting").folder, folder / "landed"
-    files = [f"{feed}/{name}" for feed in FEEDS for name in (waiting / feed).names("*")]
-    writers = job(Delivery(landed))
-    for wave in range(waves):
-        for file in files[wave::waves]:
-            (waiting / file).move_to(landed / file)
-        catch_up(*writers)
+    landed = folder / "landed"
+    landed.make_folder()
+    for (number,) in sorted(archive.select(wave).distinct().collect()) or [(0,)]:
+        unpack(archive.where(wave == number), folder / "waiting").folder.move_to(landed / f"wave-{number}")
+        job(Delivery(landed, in_waves=True))

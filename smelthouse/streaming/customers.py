@@ -3,42 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from smelthouse.frames import empty_table
-from smelthouse.plans.silver import newest_customer_records, tidy_customers
+from smelthouse.plans.silver import clean_customers, newest_customer_records
 from smelthouse.storage.snapshots import Draft, Store
-from smelthouse.storage.splits import by_hash
-from smelthouse.streaming.sinks import into_store
+from smelthouse.streaming.sinks import append_in_tiers, into_store
 
-_TABLE = "latest_customers"
+LATEST_CUSTOMERS = "latest_customers"
 
 
-def keep_latest_customers(raw_records: DataFrame, store: Store, buckets: int) -> DataStreamWriter:
-    """Upsert every batch into a table of ``buckets`` hash buckets; the first run fixes their number.
+def keep_latest_customers(raw_records: DataFrame, store: Store) -> DataStreamWriter:
+    """Upsert every batch by appending its newest record of each customer, at a cost that follows the batch.
 
-    The table is the job's only state. Each row carries the raw record that it came from, because a later
-    record of the same date competes with it on raw values.
+    Records that have been beaten are ignored on reading, and fall away when parts are combined. They are stored
+    raw, because a later record of the same date competes on raw values.
     """
 
-    def start(draft: Draft) -> None:
-        draft.define(_TABLE, _winners(empty_table(store.spark, raw_records.schema)).schema)
-        draft.properties["buckets"] = buckets
-
     def upsert(draft: Draft, batch: DataFrame) -> None:
-        split = by_hash(F.col("cst_id"), draft.properties["buckets"])
-        touched = split.parts_of(batch.dropna(subset="cst_id"))
-        holders = draft.read(_TABLE, touched).select("raw_record.*")
-        draft.replace_parts(_TABLE, _winners(batch.unionByName(holders)), split, touched)
+        append_in_tiers(draft, LATEST_CUSTOMERS, newest_customer_records(batch), newest_customer_records)
 
-    return into_store(raw_records, store, start, upsert)
+    return into_store(raw_records, store, lambda draft: draft.define(LATEST_CUSTOMERS, raw_records.schema), upsert)
 
 
 def read_latest_customers(store: Store) -> DataFrame:
-    return store.read(_TABLE).drop("raw_record")
-
-
-def _winners(raw_records: DataFrame) -> DataFrame:
-    newest = newest_customer_records(raw_records)
-    return tidy_customers(newest.withColumn("raw_record", F.struct(*newest.columns)))
+    return clean_customers(store.read(LATEST_CUSTOMERS))

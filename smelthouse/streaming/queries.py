@@ -3,32 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from smelthouse.plans.layers import read_layers
-from smelthouse.schemas import FACT_SALES
+from smelthouse.jobs.warehouse import Warehouse
+from smelthouse.plans.gold import DESCRIBED_FACT
+from smelthouse.plans.layers import QUERY_TIME, read_layers
+from smelthouse.schemas import FACT_SALES, SALES
+from smelthouse.session import STATE_ON_DISK, changed_settings
 from smelthouse.sources.archive import file_number, read_archive
 from smelthouse.sources.tables import read_raw_tables
 from smelthouse.storage.scratch import scratch_folder
 from smelthouse.storage.snapshots import Store
-from smelthouse.storage.splits import bucket_count
 from smelthouse.streaming import customers, sales
-from smelthouse.streaming.arrivals import replay_archive, replay_table
+from smelthouse.streaming.arrivals import catch_up, replay_archive, replay_table
 from smelthouse.streaming.ingest import StreamedBronze
 from smelthouse.streaming.sinks import FileSink
+from smelthouse.streaming.warehouse import ingest_landed
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the archived CSV files as they land: the lines loaded and rejected from each."""
     bronze = StreamedBronze(scratch_folder(spark, "bronze"))
-    replay_archive(read_archive(spark, data_dir), bronze.ingest)
+    in_turn = F.pmod("file_no", F.lit(2))
+    replay_archive(read_archive(spark, data_dir), in_turn, lambda landed: catch_up(*bronze.ingest(landed)))
     file_no = file_number("source_file").alias("file_no")
     return bronze.lines_per_file().select("feed", file_no, "rows_loaded", "rows_rejected")
 
 
+def stream_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the archived sales files land in two waves and all others in a third: the fact that is published then."""
+    warehouse = Warehouse.temporary(spark)
+    wave = F.when(F.col("feed") == SALES, F.pmod("file_no", F.lit(2))).otherwise(2)
+    replay_archive(read_archive(spark, data_dir), wave, lambda landed: ingest_landed(landed, warehouse, QUERY_TIME))
+    return warehouse.star().sales(*DESCRIBED_FACT)
+
+
 def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the customer records into a table in which each customer's newest record wins."""
     raw, store = read_raw_tables(spark, data_dir).customers, Store.temporary(spark)
-    replay_table(raw, lambda records: customers.keep_latest_customers(records, store, bucket_count(raw)))
+    replay_table(raw, lambda records: customers.keep_latest_customers(records, store))
     return customers.read_latest_customers(store)
 
 
@@ -43,7 +56,8 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order lines into a cleaned table that takes each distinct raw line once."""
     raw, sink = read_raw_tables(spark, data_dir).sales, FileSink(scratch_folder(spark, "sales"))
-    replay_table(raw, lambda lines: sales.append_first_occurrences(lines, sink))
+    with changed_settings(spark, STATE_ON_DISK):
+        replay_table(raw, lambda lines: sales.append_first_occurrences(lines, sink))
     return sales.read_first_occurrences(sink)
 
 

@@ -2,47 +2,38 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from smelthouse.functions.money import total
-from smelthouse.functions.text import is_padded
 from smelthouse.operators.checks import count_violations
 from smelthouse.operators.joins import enrich
 from smelthouse.operators.skew import without_nearby_copies
-from smelthouse.plans.gold import build_fact
+from smelthouse.plans.gold import CUSTOMER, FACT_COLUMNS, PRODUCT, look_up_lines
 from smelthouse.plans.silver import clean_sales
 from smelthouse.quality import rules
 from smelthouse.schemas import FACT_SALES, GOLD, LOAD_TIME, SALES, SILVER
 from smelthouse.sources.tables import Tables
-from smelthouse.storage.scratch import pin
 from smelthouse.storage.snapshots import Draft, Store
-from smelthouse.streaming.sinks import FileSink, into_store, running_sums
+from smelthouse.streaming.sinks import FileSink, append_in_tiers, into_store, running_sums
 
 DAILY_SALES = "daily_sales"
 VIOLATION_COUNTS = "violation_counts"
 
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def append_facts(raw_lines: DataFrame, customers: DataFrame, products: DataFrame, store: Store) -> DataStreamWriter:
     """Clean arriving lines, key them with two published dimensions and append them to ``fact_sales``.
 
-    Each batch is joined as a table, since only then can its hot keys be found and salted. It adds one part to
-    the fact; replacing the table with itself while the stream is stopped joins the parts again.
+    Each batch is joined as a table, since only then can its hot keys be found and salted. The two key maps are
+    prepared once, and a small batch takes from them only the keys that it names.
     """
+    key_maps = [PRODUCT.lookup(products, FACT_COLUMNS).prepared(), CUSTOMER.lookup(customers, FACT_COLUMNS).prepared()]
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        draft.append(FACT_SALES, build_fact(clean_sales(batch), customers, products), f"batch-{draft.version}")
+        lines = clean_sales(batch)
+        append_in_tiers(draft, FACT_SALES, look_up_lines(lines, [key_map.narrowed(lines) for key_map in key_maps]))
 
     return into_store(raw_lines, store, lambda draft: draft.define(FACT_SALES, GOLD[FACT_SALES]), append)
 
@@ -50,12 +41,9 @@ def append_facts(raw_lines: DataFrame, customers: DataFrame, products: DataFrame
 def append_first_occurrences(raw_lines: DataFrame, sink: FileSink) -> DataStreamWriter:
     """Clean and append every raw line that has not been seen before, however long ago that was.
 
-    The state holds each distinct line for good, which no heap could. So unless the session has chosen a state
-    store, this selects the one that works from disk.
+    The state holds each distinct line for good, which no heap could, so start the job under ``STATE_ON_DISK``.
+    A session from ``build_session`` has those settings.
     """
-    conf = raw_lines.sparkSession.conf
-    for name, value in STATE_ON_DISK.items():
-        conf.set(name, conf.get(name, value))
     return sink.writer(clean_sales(without_nearby_copies(raw_lines).dropDuplicates()))
 
 
@@ -82,19 +70,11 @@ def keep_daily_totals(raw_lines: DataFrame, store: Store) -> DataStreamWriter:
 
 def monitor_quality(raw_lines: DataFrame, silver: Tables, store: Store) -> DataStreamWriter:
     """Count the lines that break each sales check, against the customers and products known at the start."""
-    known = [rules.customer_of_sale(silver).presence("customer"), rules.product_of_sale(silver).presence("product")]
-    known = [replace(lookup, table=pin(lookup.table)) for lookup in known]
-    faults = {
-        "check_padded_text": is_padded(F.col("sls_ord_num")),
-        "check_order_dates": rules.order_date_fault().isNotNull(),
-        "check_sales_date_order": rules.has_misordered_dates(),
-        "check_sales_measures": rules.has_broken_measures(),
-        "check_sales_customers": F.isnotnull("sls_cust_id") & F.isnull("customer"),
-        "check_sales_products": F.isnotnull("sls_prd_key") & F.isnull("product"),
-    }
+    known = [lookup.prepared() for lookup in rules.parents_of_sale(silver)]
 
     def count(lines: DataFrame) -> DataFrame:
-        return count_violations(enrich(lines, *known), faults).withColumnRenamed("n_rows", "n_lines")
+        flagged = enrich(lines, *[lookup.narrowed(lines) for lookup in known])
+        return count_violations(flagged, rules.order_line_faults()).withColumnRenamed("n_rows", "n_lines")
 
     return running_sums(raw_lines, store, VIOLATION_COUNTS, "check_name", count)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from smelthouse.frames import empty_table
 from smelthouse.storage.locations import Location
 from smelthouse.storage.snapshots import Draft, Store
 
+PARTS_PER_TIER = 8
+
 
 def into_store(
     stream: DataFrame, store: Store, start: Callable[[Draft], None], apply: Callable[[Draft, DataFrame], None]
@@ -36,6 +39,22 @@ def into_store(
     return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", (store.root / "_stream").path)
 
 
+def append_in_tiers(
+    draft: Draft, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Add a batch as a part of the lowest tier. A full tier is combined into one part of the next.
+
+    A row is thus rewritten once per tier, and the number of parts grows with the logarithm of the batches.
+    """
+    for tier in itertools.count():
+        draft.append(table, rows, f"tier{tier}-{draft.version}")
+        peers = [part for part in draft.tables[table].parts if part.startswith(f"tier{tier}-")]
+        if len(peers) < PARTS_PER_TIER:
+            return
+        rows = combine(draft.read(table, peers))
+        draft.attach(table, {}, dropping=peers)
+
+
 def running_sums(
     stream: DataFrame, store: Store, table: str, key: str, summarise: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from smelthouse.analyses import ANALYSES
 from smelthouse.cli import main
-from smelthouse.incremental.sales import SALES_TABLE
+from smelthouse.incremental.merge import set_aside_table
 from smelthouse.jobs.bronze import fill_bronze
 from smelthouse.jobs.gold import publish_gold
-from smelthouse.jobs.runs import start_run
+from smelthouse.jobs.refresh import refresh
+from smelthouse.jobs.runs import RunStopped, start_run
 from smelthouse.jobs.silver import load_silver
 from smelthouse.jobs.warehouse import Warehouse
 from smelthouse.plain_sql import statement_names
 from smelthouse.plans.layers import QUERY_TIME
-from smelthouse.schemas import SALES
+from smelthouse.schemas import LOCATIONS, SALES
 from smelthouse.sources.deliveries import REJECTED_LINES
 from smelthouse.sources.tables import read_raw_tables
-from tests.datasets import CLEAN_FEEDS, write_delivery
-from tests.support import assert_matches_sql
+from tests.datasets import CLEAN_FEEDS, csv_line, write_csv, write_delivery
+from tests.support import assert_matches_sql, bag, plan
 
 
 @pytest.fixture(scope="module")
@@ -51,12 +54,57 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert "line_text" in run("rejects")
     assert "FEED_MISSING" in run("log")
 
-    changes = write_delivery(tmp_path / "changes", **{SALES: [("ON4", *CLEAN_FEEDS[SALES][0][1:]), ("ON5",)]})
-    assert "export.csv" in run("ingest", changes)
-    run("merge", changes, "tuesday")
-    merged = Warehouse(spark, str(tmp_path / "warehouse")).store("merged")
-    assert sorted(row.sls_ord_num for row in merged.read(SALES_TABLE).collect()) == ["ON1", "ON2", "ON3", "ON4"]
-    assert merged.read(REJECTED_LINES).collect() == [(SALES, "export.csv", "ON5", "field_count")]
+    for command in ("preview", "merge", "ingest"):
+        assert "no feed has a file" in run(command, str(tmp_path / "mistyped"), status=1)
+
+    changes = tmp_path / "changes"
+    write_csv(changes / SALES / "tuesday.csv", [csv_line(("ON4", *CLEAN_FEEDS[SALES][0][1:])), "ON5"])
+    write_csv(changes / LOCATIONS / "tuesday.csv", ["kd1,Chile", ",Nowhere"])
+    assert "the limit is 0" in run("merge", str(changes), "--max-rejects", "0", status=1)
+    assert spark.table("cli_gold.fact_sales").count() == 3
+    run("merge", str(changes))
+    star = spark.table("cli_gold.fact_sales").join(spark.table("cli_gold.dim_customers"), "customer_key")
+    countries = sorted(star.select("order_number", "country").collect())
+    assert countries == [("ON1", "Chile"), ("ON2", "Norway"), ("ON3", "Norway"), ("ON4", "Chile")]
+    bronze = Warehouse(spark, str(tmp_path / "warehouse")).bronze
+    assert bronze.read(REJECTED_LINES).collect() == [(SALES, "tuesday.csv", "ON5", "field_count")]
+    assert bronze.read(set_aside_table(LOCATIONS)).collect() == [(None, "Nowhere")]
+    assert run("superseded").count("/gold/") == 3
+
+
+def test_a_restart_without_a_run_time_resumes_all_three_layers(spark, tmp_path):
+    source, warehouse = write_delivery(tmp_path / "delivery"), Warehouse(spark, str(tmp_path / "warehouse"), "again_")
+    with pytest.raises(RunStopped):
+        refresh(source, warehouse, QUERY_TIME, stop_after=lambda layer, _: layer == "gold")
+    assert main(["refresh", warehouse.root.path, source, "--prefix", "again_"]) == 0
+    tables = [entry for entry in warehouse.log.entries(2) if "table_name" in entry]
+    assert [entry["table_name"] for entry in tables if entry["status"] != "resumed"] == ["dim_products", "fact_sales"]
+
+
+def test_ingest_reads_single_files_without_touching_them_and_a_damaged_star_fails(spark, tmp_path):
+    for feed, rows in (CLEAN_FEEDS | {LOCATIONS: [("KD-1", "Nor\rway")]}).items():
+        system, table = feed.split("_", 1)
+        write_csv(tmp_path / "in [1]" / f"source_{system}" / f"{table.upper()}.csv", map(csv_line, rows))
+    before, warehouse = sorted((tmp_path / "in [1]").rglob("*")), Warehouse(spark, str(tmp_path / "warehouse"), "live_")
+
+    def run(command: str, *arguments: str) -> int:
+        return main([command, warehouse.root.path, *arguments, "--prefix", "live_"])
+
+    assert [run("ingest", str(tmp_path / "in [1]")) for _ in range(2)] == [0, 0]
+    assert sorted((tmp_path / "in [1]").rglob("*")) == before
+    countries = sorted(warehouse.star().sales("order_number", "country").collect())
+    assert countries == [("ON1", "Nor\rway"), ("ON2", None), ("ON3", None)]
+
+    warehouse.gold.replace("dim_customers", warehouse.star().customers.where("customer_key = 1"))
+    assert run("analyse", "check_star_integrity") == 1
+
+
+def test_a_read_of_one_year_opens_only_its_folder(published):
+    one_year = published.star(years=[2021]).fact
+    assert {path.split("/")[-2] for path in one_year.inputFiles()} == {"year=2021"}
+    in_sql = published.spark.table(published.gold.namespace.qualified("fact_sales_by_year")).where("year = 2021")
+    assert bag(one_year) == bag(in_sql.drop("year")) == bag(published.star().fact.where("year(order_date) = 2021"))
+    assert re.search(r"PartitionFilters: .*= 2021", plan(in_sql))
 
 
 def test_findings_give_a_failing_exit_status(published):

@@ -8,7 +8,7 @@ from smelthouse.operators.skew import hot_keys
 from smelthouse.plans.gold import integrate_customers
 from smelthouse.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SILVER
 from smelthouse.sources.tables import Tables
-from tests.support import bag, largest_partition_share, plan
+from tests.support import bag, largest_partition_share, plan, settings
 
 KEY = "key"
 
@@ -82,3 +82,12 @@ def test_hot_keys_are_found_from_a_sample_and_salted_by_their_share(spark):
 def test_not_in_follows_three_valued_logic(spark, parent_keys, expected):
     found = not_in(keyed(spark, ["a", "b", None], "a"), keyed(spark, parent_keys, "b"), F.col(KEY), F.col(KEY))
     assert bag(found.select(KEY)) == bag((key,) for key in expected)
+
+
+def test_a_large_table_is_not_shuffled_for_a_few_rows(spark):
+    table = spark.range(300_000).select(F.col("id").alias(KEY), F.xxhash64("id").alias("value"))
+    rows, lookup = spark.createDataFrame([(7,), (7,), (-1,), (None,)], "key bigint"), Lookup.by(KEY, table)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        narrowed = lookup.prepared().narrowed(rows)
+        assert narrowed.table.count() == 1 and "hashpartitioning" not in plan(narrowed.table)
+        assert bag(enrich(rows, narrowed)) == bag(rows.join(table, KEY, "left"))

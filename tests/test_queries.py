@@ -12,11 +12,13 @@ import pytest
 
 import smelthouse
 from smelthouse.plain_sql import statement_names
+from smelthouse.schemas import GOLD
 from tests.support import assert_matches_sql, plans_for_huge_tables
 
 MODULES = [
     importlib.import_module(f"smelthouse.{path.parent.name}.queries")
     for path in sorted(Path(smelthouse.__file__).parent.glob("*/queries.py"))
+    if path.parent.name != "llm"
 ]
 QUERIES = {
     name: query
@@ -77,8 +79,9 @@ def test_on_delivered_tables(on_delivered_tables, name):
     assert on_delivered_tables[name].result() > 0
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize(
+    "name", [name if name in GOLD else pytest.param(name, marks=pytest.mark.exhaustive) for name in STATED]
+)
 def test_with_the_plans_for_huge_tables(with_huge_plans, name):
     assert with_huge_plans[name].result() > 0
 
@@ -87,3 +90,10 @@ def test_with_the_plans_for_huge_tables(with_huge_plans, name):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_on_empty_tables(on_empty_tables, name):
     on_empty_tables[name].result()
+
+
+@pytest.mark.parametrize(("name", "n_keys"), [("check_sales_measures", 3), ("check_gender_sources", 2)])
+def test_findings_for_people_come_sorted_with_nulls_first(spark, awkward_dir, name, n_keys):
+    rows = QUERIES[name](spark, awkward_dir).collect()
+    keys = [[(value is not None, value) for value in row[:n_keys]] for row in rows]
+    assert len(keys) > 5 and keys == sorted(keys)

@@ -9,15 +9,17 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from smelthouse.operators import joins
 from smelthouse.operators.skew import without_nearby_copies
-from smelthouse.schemas import BRONZE, LOCATIONS, SALES
+from smelthouse.schemas import BRONZE, CUSTOMERS, LOCATIONS, SALES
+from smelthouse.session import STATE_ON_DISK
 from smelthouse.sources.deliveries import Delivery
 from smelthouse.storage.snapshots import Store
-from smelthouse.streaming import sales
+from smelthouse.streaming import customers, queries, sales, sinks
 from smelthouse.streaming.arrivals import catch_up, watch_parquet
 from smelthouse.streaming.ingest import StreamedBronze
 from tests.datasets import CLEAN_FEEDS, write_csv
-from tests.support import bag
+from tests.support import assert_matches_sql, bag
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
@@ -63,3 +65,33 @@ def test_each_file_is_ingested_once_however_old_it_claims_to_be(tmp_path, folder
     assert bag(bronze.table(LOCATIONS)) == bag([("KD-1", "DE", "today.csv"), ("KD-1", "DE", "restored.csv")])
     assert bag(bronze.rejects(LOCATIONS)) == bag([("today.csv", "made-up damage", "field_count")])
     assert bronze.table(SALES).isEmpty()
+
+
+def test_a_small_batch_leaves_the_customer_table_alone_until_a_tier_is_full(spark, folder, store):
+    job, parts = customers.keep_latest_customers(watch_parquet(folder / "landing", BRONZE[CUSTOMERS]), store), []
+    for day, ids in ((5, range(100)), (6, [1]), (4, [1, 2]), (7, [3])):
+        records = [(n, f"KD{n}", f"as of {day}", None, None, None, date(2023, 1, day)) for n in ids]
+        spark.createDataFrame(records, BRONZE[CUSTOMERS]).write.parquet((folder / f"landing/{day}").path)
+        with mock.patch.object(sinks, "PARTS_PER_TIER", 3):
+            catch_up(job)
+        parts.append(set(store.current().tables[customers.LATEST_CUSTOMERS].parts.values()))
+
+    assert list(map(len, parts)) == [1, 2, 1, 2] and parts[0] < parts[1] and parts[2] < parts[3]
+    names = dict(customers.read_latest_customers(store).select("cst_id", "cst_firstname").collect())
+    assert names == dict.fromkeys(range(100), "as of 5") | {1: "as of 6", 3: "as of 7"}
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_dimensions_of_the_streamed_fact_are_sampled_once(spark, awkward_dir):
+    with mock.patch.object(joins, "hot_keys", wraps=joins.hot_keys) as sampled:
+        assert_matches_sql(queries.stream_fact_sales(spark, awkward_dir), awkward_dir, "stream_fact_sales")
+    assert sum("customer_key" in call.args[0].columns for call in sampled.call_args_list) == 1
+
+
+def test_a_stream_leaves_the_settings_of_the_session_as_they_were(spark, awkward_dir):
+    session = spark.newSession()
+    for name in STATE_ON_DISK:
+        session.conf.unset(name)
+    before = session.conf.getAll
+    assert not queries.stream_distinct_sales(session, awkward_dir).isEmpty()
+    assert session.conf.getAll == before
