@@ -8,7 +8,6 @@ hundred agreement patterns occurred.
 
 from __future__ import annotations
 
-import itertools
 import math
 import warnings
 from collections import Counter
