@@ -28,8 +28,7 @@ from smelthouse.llm.suffixes.repeats import repeated_windows, united, without_co
 from smelthouse.llm.suffixes.runs import FrontCoder, Run
 from smelthouse.llm.texts import slices, utf8_bytes, whole_text
 from smelthouse.operators.joins import Lookup, enrich
-from smelthouse.storage.scratch import pin
-from smelthouse.storage.sizes import measured
+from smelthouse.storage.scratch import pin, pin_with
 
 MAX_HOT_SEEDS = 100_000
 # A seed with a quarter of a run's suffixes is expected so many times in the sample that looks for hot ones.
@@ -52,9 +51,9 @@ def remove_repeated_passages(
     The other parameters never change the result. A longer ``seed`` spreads the suffixes more evenly but sorts
     more of them; ``run_size`` is about the number that a task holds; ``fan_out`` limits the pieces of a run.
     """
-    texts = _with_variants(documents)
+    texts, distinct = _with_variants(documents)
     with freeing_shuffles(documents.sparkSession):
-        spans = pin(_removed_spans(texts.dropna(subset="doc_id"), Anchoring(window, seed), run_size, fan_out))
+        spans = pin(_removed_spans(distinct.dropna(subset="doc_id"), Anchoring(window, seed), run_size, fan_out))
     text_key = F.concat_ws(":", "doc_id", "variant")
     marked = enrich(texts, Lookup(spans, text_key, text_key, ["spans"], unique=True)).select(
         "doc_id", F.col("text").cast("binary").alias("data"), F.coalesce("spans", F.array()).alias("spans")
@@ -63,12 +62,17 @@ def remove_repeated_passages(
     return marked.select("doc_id", F.length("data").cast("bigint").alias("n_bytes"), "spans", kept)
 
 
-def _with_variants(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and a ``variant`` that tells the texts of one id apart. It is 0 where there is no need."""
-    reused = measured(count_by(documents, "doc_id").where(F.col("n_rows") > 1))
+def _with_variants(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``text`` and a ``variant`` that tells the texts of one id apart: all rows, and the distinct ones.
+
+    The variant is 0 for an id that is used once, and then costs next to nothing in the exchange.
+    """
+    ids = count_by(documents, "doc_id").dropna()
+    reused, n_reused = pin_with(ids.where(F.col("n_rows") > 1), F.count("*"))
     texts = enrich(documents.select(F.col("doc_id").cast("bigint"), whole_text()), Lookup.by("doc_id", reused))
     ambiguous = F.isnotnull("n_rows") | F.isnull("doc_id")
-    return texts.select("doc_id", F.when(ambiguous, F.xxhash64("text")).otherwise(0).alias("variant"), "text")
+    texts = texts.select("doc_id", F.when(ambiguous, F.xxhash64("text")).otherwise(0).alias("variant"), "text")
+    return texts, texts.where("variant = 0").union(texts.where("variant != 0").distinct()) if n_reused else texts
 
 
 def _removed_spans(texts: DataFrame, anchoring: Anchoring, run_size: int, fan_out: int) -> DataFrame:
@@ -78,7 +82,8 @@ def _removed_spans(texts: DataFrame, anchoring: Anchoring, run_size: int, fan_ou
     anchoring = replace(anchoring, hot_seeds=_hot_seeds(texts, anchoring, run_size))
     sort = _MergeSort(anchoring, run_size, levels, fan_out=math.ceil(n_runs ** (1 / levels)))
 
-    pieces = texts.mapInArrow(sort.first_pieces, _PIECES)
+    # A task that is run again must send the very same pieces, so every task first puts its input in order.
+    pieces = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(sort.first_pieces, _PIECES)
     for level in range(1, levels):
         merge = replace(sort, level=level).next_pieces
         pieces = pieces.groupBy("bucket", "lane").applyInArrow(lambda received: merge(received), _PIECES)
@@ -113,7 +118,7 @@ class _MergeSort:
         return pa.table({"doc_id": doc_id, "variant": variant, "start": np.int32(start), "end": np.int32(end)})
 
     def _merged(self, pieces: pa.Table) -> tuple[Run, np.ndarray]:
-        return FrontCoder(self.anchoring).merge(piece.as_py() for piece in pieces["suffixes"])
+        return FrontCoder(self.anchoring).merge(sorted(pieces["suffixes"].to_pylist()))
 
     def _pieces(self, run: Run, settled: list[np.ndarray]) -> pa.RecordBatch:
         """Cut a run by bucket. The spans that are known already travel on with one of its pieces."""
@@ -138,26 +143,25 @@ def _sorted_runs(
     batches: Iterable[pa.RecordBatch], anchoring: Anchoring, run_size: int
 ) -> Iterator[tuple[Run, np.ndarray]]:
     """Sorted runs of about ``run_size`` suffixes without copies, each with the spans of those copies."""
-
-    def drained(parts: list[tuple[np.ndarray, ...]]) -> Run:
-        keys, doc_ids, variants, positions = map(np.concatenate, zip(*parts, strict=True))
-        parts.clear()
-        order = np.argsort(as_strings(keys), kind="stable")
-        return Run(keys, doc_ids, variants, np.arange(len(keys) + 1), positions).take(order)
-
     scanned = _scanned(batches, anchoring)
-    while True:
-        parts, size = [], 0
-        while size < run_size and (part := next(scanned, None)):
-            parts.append(part)
-            size += len(part[0])
-        if not size:
-            return
-        run = drained(parts)
+    while run := _next_run(scanned, run_size):
         run, settled = without_copies(run, common_prefixes(run.keys), anchoring)
         yield run, settled
 
 
+def _next_run(scanned: Iterator[tuple[np.ndarray, ...]], run_size: int) -> Run | None:
+    parts, size = [], 0
+    while size < run_size and (part := next(scanned, None)):
+        parts.append(part)
+        size += len(part[0])
+    if not size:
+        return None
+    keys, doc_ids, variants, positions = map(np.concatenate, zip(*parts, strict=True))
+    del parts
+    order = np.argsort(as_strings(keys), kind="stable")
+    return Run(keys, doc_ids, variants, np.arange(size + 1), positions).take(order)
+
+
 def _scanned(batches: Iterable[pa.RecordBatch], anchoring: Anchoring) -> Iterator[tuple[np.ndarray, ...]]:
     """Keys, ids, variants and positions, for a stretch of text at a time, be it a part of one document."""
     for batch in slices(batches):
