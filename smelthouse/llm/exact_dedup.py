@@ -23,7 +23,8 @@ MERGE_FAN_IN = 256
 def label_copies(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Repeated rows all count in the size, and are all marked as kept if theirs is the winning id.
+    Repeated rows all count in the size, and are all marked as kept if theirs is the winning id. Long texts
+    are hashed whole, other columns are ignored, and an empty table gives an empty result.
     """
     digests, winners = _digests_and_heavy_winners(documents, counters)
     heavy = digests.join(F.broadcast(winners), "digest")

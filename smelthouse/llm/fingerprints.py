@@ -93,7 +93,11 @@ def likeness(anchors: Column, others: Column) -> Column:
 
 
 def fingerprint_documents(documents: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:
-    """``doc_id``, ``anchors`` and ``fingerprint`` of every row, repeated or without an id. Nothing is shuffled."""
+    """``doc_id``, ``anchors`` and ``fingerprint`` of every row, repeated or without an id. Nothing is shuffled.
+
+    A null or empty text has the empty fingerprint, and that of a long text grows with it. Other columns are
+    ignored, and an empty table gives an empty result.
+    """
     anchored = documents.select("doc_id", scheme.anchors(F.col("text")).alias("anchors"))
     return anchored.withColumn("fingerprint", fingerprint(F.col("anchors")))
 

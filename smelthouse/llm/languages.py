@@ -106,13 +106,19 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every row, from its text alone. Nothing is shuffled.
 
     A null text, one without a letter, and any text under a model without languages get ``und`` and score 0. Ties
-    go to the language with more training words; that includes a text in an unknown script, with score 0.
+    go to the language with more training words; that includes a text in an unknown script, with score 0. Every
+    word of a long text counts, other columns are ignored, and an empty table gives an empty result.
     """
     return describe_texts(documents.select("doc_id", "text"), model.predict, "lang_pred string, score double")
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, that get a language with a score of ``min_score`` or more."""
+    """The rows, with all their columns, that get a language with a score of ``min_score`` or more.
+
+    A model without languages can rule none out, and drops only the texts that have no letter.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\pL"))
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

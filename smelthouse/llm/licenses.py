@@ -79,7 +79,8 @@ def find_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES) -> D
     A notice begins and ends with a word. It has its ``label`` and ``phrase``, the number of its first ``word``
     from 0, its ``start`` and exclusive ``end`` in the code points of the original text, its ``edits``, and a
     ``score``: one less the edits per character. Of overlapping readings of one phrase the one with the fewest
-    edits counts, then the first. A null or empty text has no words and no notices.
+    edits counts, then the first. A null or empty text has no words and no notices. Long texts are searched
+    whole, other columns are ignored, and an empty table gives an empty result.
     """
     finder = _Finder(notices)
 

@@ -58,7 +58,8 @@ def plan_mixture(
 
     The mixture is to hold ``epochs`` times the tokens of the corpus. The copies are the rate, rounded up or down
     by the draw, a hash of id and text. Repeated rows thus all count and get the same answer, and so do rows
-    without an id. A null or empty text has no tokens, and is rated by its posteriors like any other.
+    without an id. A null or empty text has no tokens, and is rated by its posteriors like any other. Long texts
+    count whole, other columns are ignored, and an empty table gives an empty plan.
     """
     texts = documents.select("doc_id", _draw().alias("draw"), "text")
     memberships = pin(describe_texts(texts, classifier.predict, "n_tokens bigint, posteriors array<double>"))

@@ -33,7 +33,8 @@ def label_near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) ->
 
     The component is the smallest id that a chain of links reaches, and a row is kept if that is its own. A null
     text, or one without words, is linked with nothing. Rows are linked by their texts alone: repeated rows get the
-    same answer, and a null id names a component only if that has no other.
+    same answer, and a null id names a component only if that has no other. A pair right at the threshold is
+    linked. Long texts count whole, other columns are ignored, and an empty table gives an empty result.
     """
     rows, groups = _sketches_and_groups(documents, scheme)
     labelled = enrich(rows.select("doc_id", "n_shingles", "digest"), Lookup.by("digest", groups))

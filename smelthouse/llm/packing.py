@@ -31,7 +31,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Adds ``sequence_id`` and ``offset``, which is gapless from 0, in place of any columns of those names. Repeated
     rows are placed one by one, and equal lengths in the order of the input. A row whose length is null, below 1
-    or above the capacity cannot be placed, and gets nulls.
+    or above the capacity cannot be placed, and gets nulls. An empty table needs no sequence.
     """
     pieces = pieces.drop("sequence_id", "offset")
     item = spare_name(pieces, "item")

@@ -6,7 +6,8 @@ taken from the end of the giving shard, in whole files and, where a file must be
 Only those files are rewritten. The new manifest lists the others where they are, and the old one stays valid.
 
 The size of a row is the UTF-8 length of its text, null counting as empty, plus 1 for a separator. Ids play no
-part, so rows that are repeated or have no id are placed like any other.
+part, so rows that are repeated or have no id are placed like any other. A very long text is never cut, even if
+it overfills its shard. All columns are stored, whatever their names, and an empty table gives empty shards.
 """
 
 from __future__ import annotations

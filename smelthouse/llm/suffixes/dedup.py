@@ -47,6 +47,7 @@ def remove_repeated_passages(
     exclusive ``end`` in the UTF-8 bytes) and ``kept``, the remaining bytes, which may end inside a character.
     Strings are judged on the input and never cross documents. Repeats inside a document stay. Rows with the same
     id take nothing from each other. A row without an id loses nothing and causes no loss. A null text is empty.
+    Long texts are matched whole, other columns are ignored, and an empty table gives an empty result.
 
     The other parameters never change the result. A longer ``seed`` spreads the suffixes more evenly but sorts
     more of them; ``run_size`` is about the number that a task holds; ``fan_out`` limits the pieces of a run.

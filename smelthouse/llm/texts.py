@@ -58,6 +58,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         starts = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for first, end in pairwise([*np.flatnonzero(changes(starts // size)), len(batch)]):
             yield batch.slice(first, end - first)
+        # A worker is reused by later tasks, which may need this memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

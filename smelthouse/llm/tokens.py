@@ -37,7 +37,8 @@ def token_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, ``ids_crc32``
     (of the ids as little-endian 32-bit numbers) and, if asked for, the ``ids``. A null or empty text is one piece
-    that holds ``end_id``. Every row is encoded, whether it is repeated or has no id.
+    that holds ``end_id``. Every row is encoded, whether it is repeated or has no id. Other columns are ignored,
+    and an empty table gives no pieces.
 
     Set ``word_by_word`` for a BPE with word ends that lower-cases, drops white space and parts letters from
     punctuation. A task then encodes each distinct word once, which gives the same ids several times faster.

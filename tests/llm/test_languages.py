@@ -69,6 +69,7 @@ def test_without_labels_nothing_is_identified(spark):
     empty = learn_languages(spark.createDataFrame([], "lang string, text string"))
     assert identify_languages(documents(spark, [(1, "words")]), empty).collect() == [(1, "und", 0)]
     assert identify_languages(documents(spark, []), empty).collect() == []
+    assert passed_rows(keep_identified(documents(spark, [(1, "words"), (2, "12"), (3, None)]), empty)) == [(1, "words")]
 
 
 def test_the_model_keeps_to_its_size(spark):
