@@ -22,7 +22,7 @@ from smelthouse.storage.scratch import pin, unpin
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that name one, and drop the texts that are not clearly in any of them.
 
-    That includes null and empty texts and those without a letter, and all texts if no row names a language. A
+    That includes null and empty texts and those without a letter; if no row names a language, only they go. A
     null ``lang`` or id is no reason to go, and repeated rows share one fate.
     """
     return keep_identified(docs, learn_languages(docs), min_score=0.5)
