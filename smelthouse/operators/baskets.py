@@ -25,15 +25,17 @@ def frequent_pairs(rows: DataFrame, min_baskets: int, large_basket: int = CHUNK_
     ``n_both``, ``n_a`` and ``n_b`` count baskets, and ``lift`` compares ``n_both`` with independence.
     Repeated rows and rows with a null do not count.
     """
-    items = pin(rows.select("basket", "item").dropna().distinct())
+    every_item = pin(rows.select("basket", "item").dropna().distinct())
+    n_baskets = every_item.select("basket").distinct().count()
+    # An item that is in too few baskets cannot be part of any frequent pair.
+    per_item = measured(count_by(every_item, "item", name="n").where(F.col("n") >= min_baskets))
+    items = pin(matching(every_item, Lookup.by("item", per_item)).drop("n"))
     sizes = count_by(items, "basket", name="size")
-    n_baskets, n_large = sizes.agg(F.count("*"), F.count_if(F.col("size") > large_basket)).first()
-    if n_large:
+    if not sizes.where(F.col("size") > large_basket).isEmpty():
         shared = _count_around_large_baskets(items, sizes, min_baskets, large_basket)
     else:
         shared = count_by(pairs_within_small_groups(items, "basket", "item"), "a", "b", name="n_both")
 
-    per_item = measured(count_by(items, "item", name="n"))
     frequent = enrich(measured(shared.where(F.col("n_both") >= min_baskets)), *_for_both_items(per_item, "n"))
     lift = F.col("n_both") * float(n_baskets) / (F.col("n_a").cast("double") * F.col("n_b"))
     return frequent.select("a", "b", "n_both", "n_a", "n_b", lift.alias("lift"))
