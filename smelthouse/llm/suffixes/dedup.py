@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.frames import count_by
+from smelthouse.frames import count_by, stack
 from smelthouse.llm.arrays import changes
 from smelthouse.llm.staging import freeing_shuffles
 from smelthouse.llm.suffixes.anchoring import Anchoring
@@ -28,12 +28,14 @@ from smelthouse.llm.suffixes.repeats import repeated_windows, united, without_co
 from smelthouse.llm.suffixes.runs import FrontCoder, Run
 from smelthouse.llm.texts import slices, utf8_bytes, whole_text
 from smelthouse.operators.joins import Lookup, enrich
-from smelthouse.storage.scratch import pin, pin_with
+from smelthouse.storage.scratch import pin, pin_with, scratch_folder
+from smelthouse.storage.splits import Split
 
 MAX_HOT_SEEDS = 100_000
 # A seed with a quarter of a run's suffixes is expected so many times in the sample that looks for hot ones.
 _HOT_SAMPLE_COUNT = 64
 _SCAN_BYTES = 2**16
+_WAVES = 32
 _PIECES = "bucket bigint, lane bigint, suffixes binary, settled binary"
 _SPANS = "doc_id bigint, variant bigint, start int, end int"
 
@@ -85,16 +87,23 @@ def _removed_spans(texts: DataFrame, anchoring: Anchoring, run_size: int, fan_ou
 
     # A task that is run again must send the very same pieces, so every task first puts its input in order.
     pieces = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(sort.first_pieces, _PIECES)
-    for level in range(1, levels):
-        merge = replace(sort, level=level).next_pieces
-        pieces = pieces.groupBy("bucket", "lane").applyInArrow(lambda received: merge(received), _PIECES)
-    spans = pieces.groupBy("bucket", "lane").applyInArrow(lambda received: sort.spans(received), _SPANS)
+    spans = sort.finish(pieces) if levels == 1 else _finished_in_waves(sort, pieces)
     listed = spans.repartition("doc_id", "variant").groupBy("doc_id", "variant")
     return listed.agg(F.collect_list(F.struct("start", "end")).alias("spans")).mapInArrow(
         _united_per_text, "doc_id bigint, variant bigint, spans array<struct<start: int, end: int>>"
     )
 
 
+def _finished_in_waves(sort: _MergeSort, pieces: DataFrame) -> DataFrame:
+    """Take a few buckets at a time through the exchanges, so that the disks hold all suffixes only once."""
+    spark, found = pieces.sparkSession, []
+    waves = Split("wave", F.col("bucket") % _WAVES, coarse=True)
+    for folder in waves.write(pieces, scratch_folder(spark, "suffixes")).values():
+        found.append(pin(sort.finish(spark.read.schema(_PIECES).parquet(folder.path))))
+        folder.remove()
+    return stack(found or [spark.createDataFrame([], _SPANS)])
+
+
 @dataclass(frozen=True)
 class _MergeSort:
     """The tasks of the sort. Before the last exchange, the pieces of a bucket are merged in several lanes."""
@@ -109,6 +118,13 @@ class _MergeSort:
         for run, settled in _sorted_runs(batches, self.anchoring, self.run_size):
             yield self._pieces(run, [settled])
 
+    def finish(self, pieces: DataFrame) -> DataFrame:
+        """Exchange and merge the pieces of this level, and so on to the last, which gives the spans."""
+        receivers, next_level = pieces.groupBy("bucket", "lane"), replace(self, level=self.level + 1)
+        if next_level.level == self.levels:
+            return receivers.applyInArrow(lambda received: self.spans(received), _SPANS)
+        return next_level.finish(receivers.applyInArrow(lambda received: next_level.next_pieces(received), _PIECES))
+
     def next_pieces(self, pieces: pa.Table) -> pa.Table:
         run, settled = without_copies(*self._merged(pieces), self.anchoring)
         return pa.table(self._pieces(run, [settled, _settled(pieces)]))
