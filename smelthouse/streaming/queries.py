@@ -31,9 +31,9 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the archived sales files land in two waves and all others in a third: the fact that is published then."""
+    """Let the archived sales land first, then the other CRM files, then the ERP's: the fact published at the end."""
     warehouse = Warehouse.temporary(spark)
-    wave = F.when(F.col("feed") == SALES, F.pmod("file_no", F.lit(2))).otherwise(2)
+    wave = F.when(F.col("feed") == SALES, 0).when(F.col("feed").startswith("crm_"), 1).otherwise(2)
     replay_archive(read_archive(spark, data_dir), wave, lambda landed: ingest_landed(landed, warehouse, QUERY_TIME))
     return warehouse.star().sales(*DESCRIBED_FACT)
 
