@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.operators.skew import Salts, hot_keys, salt, salt_count
+from smelthouse.operators.skew import Salts, commonest_keys, hot_keys, salt, salt_count
 from smelthouse.storage.scratch import pin
 from smelthouse.storage.sizes import fits_broadcast
 
@@ -114,7 +114,7 @@ def _join_all(rows: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame
     small = [fits_broadcast(table) for table in tables]
     # No filter can be pushed below a salt. Drawn once, here, it still lets them pass every shuffle.
     joined = rows if all(small) else rows.withColumn(_DRAWN_SALT, salt(rows.sparkSession))
-    sampled_key, hot_in_rows = None, {}
+    sampled_key, hot_in_rows, multiplied = None, {}, []
     for lookup, table, is_small in zip(lookups, tables, small, strict=True):
         keyed = joined.withColumn(_KEY, lookup.key)
         if is_small:
@@ -123,10 +123,14 @@ def _join_all(rows: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame
         # Hot keys are sought in the original rows, so that the sample does not run the earlier joins.
         if lookup.key is not sampled_key:
             sampled_key, hot_in_rows = lookup.key, hot_keys(rows, lookup.key)
+        for copied_rows, n_salts in multiplied:
+            for key in commonest_keys(copied_rows, lookup.key):
+                hot_in_rows[key] = max(n_salts, hot_in_rows.get(key, 1))
         hot_in_table = lookup.table_salts()
         joined = _salted_join(keyed, table, how, hot_in_rows, hot_in_table)
-        # The table has multiplied the rows of its hot keys, which makes them hot in a further join on this key.
-        hot_in_rows = hot_in_rows | {key: max(n, hot_in_rows.get(key, 1)) for key, n in hot_in_table.items()}
+        if hot_in_table:
+            # The table has multiplied the rows of its hot keys, which makes their keys in any further join hot too.
+            multiplied.append((rows.where(lookup.key.isin(*hot_in_table)), max(hot_in_table.values())))
     return joined.drop(_DRAWN_SALT)
 
 

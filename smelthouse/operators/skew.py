@@ -72,3 +72,9 @@ def hot_keys(rows: DataFrame, key: Column) -> Salts:
         for value, count in counts.items()
         if count >= HOT_KEY_LOAD * n_sampled / shuffle_partitions(spark)
     }
+
+
+def commonest_keys(rows: DataFrame, key: Column) -> list[Any]:
+    """The non-null keys with the most rows, as many as may be hot. If there are more, they spread by themselves."""
+    counts = rows.groupBy(key.alias("key")).count().dropna().orderBy(F.desc("count"), "key")
+    return [row.key for row in counts.limit(min(MAX_HOT_KEYS, salt_count(rows.sparkSession))).collect()]

@@ -70,6 +70,15 @@ def test_rows_that_one_lookup_multiplies_stay_spread_in_the_next(spark):
     assert largest_partition_share(joined) < 0.35
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_multiplied_rows_stay_spread_in_a_join_on_another_key_too(spark):
+    table = spark.range(4_000, numPartitions=16).select(F.expr("if(id % 10 > 0, 7, id)").alias(KEY), "id")
+    rows, others = spark.range(100).selectExpr("id AS key", "-id AS other"), spark.range(-50, 0).toDF("other")
+    joined = enrich(rows, Lookup.by(KEY, table, unique=False), Lookup.by("other", others.withColumn("n", F.lit(1))))
+    assert largest_partition_share(joined) < 0.35
+    assert bag(joined) == bag(rows.join(table, KEY, "left").selectExpr("*", "if(key BETWEEN 1 AND 50, 1, NULL)"))
+
+
 def test_hot_keys_are_found_from_a_sample_and_salted_by_their_share(spark):
     keys = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 = 1 THEN -2 WHEN id % 50 = 2 THEN -3 WHEN id % 9 > 1 THEN id END"
     hot = hot_keys(spark.range(3_000_000).select(F.expr(keys).alias(KEY)), F.col(KEY))
