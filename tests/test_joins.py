@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from smelthouse.operators import skew
 from smelthouse.operators.joins import Lookup, enrich, matching, missing_from, not_in
-from smelthouse.operators.skew import hot_keys
+from smelthouse.operators.skew import MIN_SALTS, hot_keys
 from smelthouse.plans.gold import integrate_customers
 from smelthouse.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SILVER
 from smelthouse.sources.tables import Tables
@@ -72,9 +75,11 @@ def test_rows_that_one_lookup_multiplies_stay_spread_in_the_next(spark):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_multiplied_rows_stay_spread_in_a_join_on_another_key_too(spark):
-    table = spark.range(4_000, numPartitions=16).select(F.expr("if(id % 10 > 0, 7, id)").alias(KEY), "id")
+    table = spark.range(4_000, numPartitions=MIN_SALTS).select(F.expr("if(id % 10 > 0, 7, id)").alias(KEY), "id")
     rows, others = spark.range(100).selectExpr("id AS key", "-id AS other"), spark.range(-50, 0).toDF("other")
-    joined = enrich(rows, Lookup.by(KEY, table, unique=False), Lookup.by("other", others.withColumn("n", F.lit(1))))
+    # The usual number of salts: of only sixteen, seven happen to hash to one of the eight partitions.
+    with mock.patch.object(skew, "MIN_SALTS", MIN_SALTS):
+        joined = enrich(rows, Lookup.by(KEY, table, unique=False), Lookup.by("other", others.withColumn("n", F.lit(1))))
     assert largest_partition_share(joined) < 0.35
     assert bag(joined) == bag(rows.join(table, KEY, "left").selectExpr("*", "if(key BETWEEN 1 AND 50, 1, NULL)"))
 
