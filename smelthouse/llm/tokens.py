@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from smelthouse.llm.arrays import bounds_of, owners, ranges
 from smelthouse.llm.texts import Words, slices, whole_text
@@ -40,8 +41,8 @@ def token_pieces(
     that holds ``end_id``. Every row is encoded, whether it is repeated or has no id. Other columns are ignored,
     and an empty table gives no pieces.
 
-    Set ``word_by_word`` for a BPE with word ends that lower-cases, drops white space and parts letters from
-    punctuation. A task then encodes each distinct word once, which gives the same ids several times faster.
+    Set ``word_by_word`` for a byte-level BPE with word ends that lower-cases, drops white space and parts letters
+    from punctuation. A task then encodes each distinct word once, which gives the same ids several times faster.
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -116,9 +117,11 @@ class _Encoder:
         return places
 
     def _plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each of these words has one word end, so they can be encoded as running text and cut apart there."""
+        """These words need no normalising and have one word end each, so they go to the model as running text."""
+        model_only = Tokenizer(self._tokenizer.model)
+        model_only.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         lines = ([" ".join(some)] for some in _calls(words))
-        encodings = (self._tokenizer.encode_batch_fast(line, add_special_tokens=False)[0] for line in lines)
+        encodings = (model_only.encode_batch_fast(line, add_special_tokens=False)[0] for line in lines)
         ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in encodings])
         return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
 
