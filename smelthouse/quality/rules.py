@@ -41,12 +41,18 @@ def has_broken_measures() -> Column:
 
 
 def order_line_faults() -> dict[str, Column]:
-    """The test of each check on a raw order line that has the flags of :func:`parents_of_sale`."""
+    """The test of each check that needs nothing but the raw order line."""
     return {
         "check_padded_text": is_padded(F.col("sls_ord_num")),
         "check_order_dates": order_date_fault().isNotNull(),
         "check_sales_date_order": has_misordered_dates(),
         "check_sales_measures": has_broken_measures(),
+    }
+
+
+def orphan_faults() -> dict[str, Column]:
+    """The test of each orphan check, on an order line that has the flags of :func:`parents_of_sale`."""
+    return {
         "check_sales_customers": F.isnotnull("sls_cust_id") & F.isnull("customer"),
         "check_sales_products": F.isnotnull("sls_prd_key") & F.isnull("product"),
     }

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.concurrency import map_jobs
-from smelthouse.frames import as_rows, observed, stack
+from smelthouse.frames import as_rows, empty_table, observed, stack
 from smelthouse.functions.faults import any_of, negative_or_null, out_of_order
 from smelthouse.functions.money import total
 from smelthouse.functions.text import is_padded
@@ -17,7 +18,7 @@ from smelthouse.operators.checks import count_violations, key_counts
 from smelthouse.operators.joins import enrich
 from smelthouse.plans.layers import Layers
 from smelthouse.quality import checks, rules
-from smelthouse.schemas import SALES
+from smelthouse.schemas import SALES, SILVER
 from smelthouse.sources.tables import Tables
 from smelthouse.storage.scratch import pin
 from smelthouse.storage.snapshots import Store
@@ -45,31 +46,38 @@ def run_checks(layers: Layers, findings: Store) -> DataFrame:
     """Run all pass-or-fail checks side by side and count their findings.
 
     Each check's offending rows are published in ``findings`` as a table of the check's name. The order lines are
-    scanned once, for all their rules together, and their checks then see only the lines that broke any.
+    scanned twice: for all row rules together, and by their keys alone for both kinds of orphan. Each of their
+    checks then sees only its own offenders.
     """
-    draft, spark, on_order_lines = findings.begin(), findings.spark, rules.order_line_faults()
+    draft, spark, sales = findings.begin(), findings.spark, layers.bronze.sales
+    row_faults, orphan_faults = rules.order_line_faults(), rules.orphan_faults()
 
-    def run(name: str, checked: Layers) -> tuple[str, int]:
+    def run(name: str, checked: Layers = layers) -> tuple[str, int]:
         rows, counted = observed(PASS_OR_FAIL_CHECKS[name](checked), n=F.count("*"))
         draft.replace(name, rows)
         return name, counted.get["n"]
 
-    def run_group(of_order_lines: bool) -> list[tuple[str, int]]:
-        checked = _with_faulty_lines_only(layers) if of_order_lines else layers
-        names = [name for name in PASS_OR_FAIL_CHECKS if (name in on_order_lines) == of_order_lines]
-        return map_jobs(spark, lambda name: run(name, checked), names)
+    def share_scan(lines: DataFrame, faults: Mapping[str, Column]) -> list[tuple[str, int]]:
+        faulty = pin(lines.where(any_of(*faults.values())))
+        return map_jobs(spark, lambda name: run(name, _with_offenders(layers, faulty.where(faults[name]))), faults)
 
-    found = dict(chain(*map_jobs(spark, run_group, (True, False))))
+    keys = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id")
+    groups = [
+        lambda: share_scan(sales, row_faults),
+        lambda: share_scan(enrich(keys, *rules.parents_of_sale(layers.silver)), orphan_faults),
+        lambda: map_jobs(spark, run, [name for name in PASS_OR_FAIL_CHECKS if name not in row_faults | orphan_faults]),
+    ]
+    found = dict(chain(*map_jobs(spark, lambda group: group(), groups)))
     counts = [(name, found[name]) for name in PASS_OR_FAIL_CHECKS]
     draft.publish(run_time=layers.run_time.isoformat())
     lines = {name: {"n_findings": F.lit(n).cast("bigint"), "passed": F.lit(n == 0)} for name, n in counts}
     return spark.range(1, numPartitions=1).select(as_rows("check_name", lines))
 
 
-def _with_faulty_lines_only(layers: Layers) -> Layers:
-    flagged = enrich(layers.bronze.sales, *rules.parents_of_sale(layers.silver))
-    faulty = pin(flagged.where(any_of(*rules.order_line_faults().values())).select(*layers.bronze.sales.columns))
-    return replace(layers, bronze=Tables(lambda feed: faulty if feed == SALES else layers.bronze[feed]))
+def _with_offenders(layers: Layers, lines: DataFrame) -> Layers:
+    """Layers with only these order lines. Orphans among them are known already, so silver need offer no parents."""
+    bronze = Tables(lambda feed: lines if feed == SALES else layers.bronze[feed])
+    return replace(layers, bronze=bronze, silver=Tables(lambda feed: empty_table(lines.sparkSession, SILVER[feed])))
 
 
 def recheck_silver(layers: Layers) -> DataFrame:

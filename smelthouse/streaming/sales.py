@@ -71,10 +71,11 @@ def keep_daily_totals(raw_lines: DataFrame, store: Store) -> DataStreamWriter:
 def monitor_quality(raw_lines: DataFrame, silver: Tables, store: Store) -> DataStreamWriter:
     """Count the lines that break each sales check, against the customers and products known at the start."""
     known = [lookup.prepared() for lookup in rules.parents_of_sale(silver)]
+    faults = rules.order_line_faults() | rules.orphan_faults()
 
     def count(lines: DataFrame) -> DataFrame:
         flagged = enrich(lines, *[lookup.narrowed(lines) for lookup in known])
-        return count_violations(flagged, rules.order_line_faults()).withColumnRenamed("n_rows", "n_lines")
+        return count_violations(flagged, faults).withColumnRenamed("n_rows", "n_lines")
 
     return running_sums(raw_lines, store, VIOLATION_COUNTS, "check_name", count)
 

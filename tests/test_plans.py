@@ -75,7 +75,7 @@ def sales_scans(explained: str) -> int:
     return len(re.findall(rf"Location: .*{SALES}", explained))
 
 
-def test_all_checks_together_scan_the_order_lines_once(layers, store):
+def test_all_checks_together_scan_the_order_lines_once_whole_and_once_by_their_keys(layers, store):
     plans, write = [], DataFrameWriter.parquet
 
     def recording(writer, path):
@@ -84,7 +84,8 @@ def test_all_checks_together_scan_the_order_lines_once(layers, store):
 
     with mock.patch.object(DataFrameWriter, "parquet", recording):
         run_checks(layers, store)
-    assert len(plans) > 14 and sales_scans("".join(plans)) == 1
+    assert len(plans) > 14 and sales_scans("".join(plans)) == 2
+    assert not any("Join" in explained and "sls_price" in explained for explained in plans)
 
 
 def test_the_reconciliation_scans_the_order_lines_once(layers):
