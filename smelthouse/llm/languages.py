@@ -1,197 +1,156 @@
 """Language identification by words, backing off to character n-grams (Jauhiainen, Lindén and Jauhiainen, 2016).
 
-A word that the model knows scores its log frequency in each language. Any other word scores the mean of its
-known n-grams of the greatest length at which it has one. A text goes to the language with the best sum over its
-words. Words are runs of letters and marks in lower case, and their n-grams include a space at either end.
+A word that the lexicon has scores its log frequency in each language, however rare it is. Any other word scores
+the mean of its known n-grams of the greatest length at which it has one. A text goes to the language with the
+best sum over its words.
+
+Tasks add up the common words where they read the texts. Only the rare ones are shuffled, to be looked up in the
+whole lexicon, and each distinct word that is not there backs off once for the whole corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.llm.arrays import bounds_of, owners, scramble, softmax
+from smelthouse.llm.arrays import softmax
+from smelthouse.llm.lexicon import TALLY, WORD_LEVEL, CommonFeatures, Lexicon, features_of, words_of
 from smelthouse.llm.staging import freeing_shuffles
-from smelthouse.llm.texts import Words, describe_texts, slices, string_hashes, whole_text
+from smelthouse.llm.texts import describe_texts, slices
+from smelthouse.operators.joins import Lookup, matching
 from smelthouse.storage.scratch import pin, unpin
 
 UNDETERMINED = "und"
-# A feature that a language lacks counts as this many times rarer than the rarest that the model holds.
-UNSEEN_FACTOR = 10
-
-_WORD_LEVEL = 0
-_COUNTING_BYTES = 8 * 1024**2
-
-
-@dataclass(frozen=True)
-class Frequencies:
-    """The features of one level, as hashes, with a row of log frequencies per language."""
-
-    features: pd.Index
-    log_frequencies: np.ndarray
-
-    def sums(self, features: np.ndarray, words: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the summed log frequencies of those of its ``features`` that are known, and their number."""
-        places = self.features.get_indexer(features)
-        places, words = places[places >= 0], words[places >= 0]
-        sums = np.array([np.bincount(words, language[places], n_words) for language in self.log_frequencies])
-        return sums, np.bincount(words, minlength=n_words)
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """The learned languages, the one with the most words first. Level 0 holds words, and level n the n-grams."""
-
-    languages: tuple[str, ...]
-    levels: dict[int, Frequencies]
-
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The language of each text, and a score: its probability times the share of words that can be read."""
-        if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        words = _words(texts)
-        scores, readable = self._word_scores(words.vocabulary)
-        rows = words.text_numbers
-        sums = np.column_stack([np.bincount(rows, language[words.codes], len(texts)) for language in scores])
-        n_readable = np.bincount(rows, readable[words.codes], len(texts))
-        # The words of a text are not independent, so the evidence grows only with the root of their number.
-        probabilities = softmax(sums / np.sqrt(n_readable.clip(1))[:, None])
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        best = np.where(has_letter, np.array(self.languages)[sums.argmax(axis=1)], UNDETERMINED)
-        return best, has_letter * probabilities.max(axis=1) * (n_readable / words.counts.clip(1))
-
-    def _word_scores(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        scores, readable = np.zeros((len(self.languages), len(vocabulary))), np.zeros(len(vocabulary), bool)
-        for level in sorted(self.levels, key=lambda level: (level != _WORD_LEVEL, -level)):
-            unseen = np.flatnonzero(~readable)
-            sums, n_known = self.levels[level].sums(*_features(vocabulary.take(unseen), level), len(unseen))
-            scores[:, unseen], readable[unseen] = sums / n_known.clip(1), n_known > 0
-        return scores, readable
-
-
-def learn_languages(documents: DataFrame, longest_gram: int = 4, model_size: int = 200_000) -> LanguageModel:
-    """Count the words and n-grams of all rows that have a ``lang``, repeated ones as often as they come.
-
-    The model is sent to every task, so it keeps at most ``model_size`` features per level: the most frequent,
-    in equal numbers for each language. Features that tie at the limit are left out together. Rarer words are
-    what the backoff is for. Without a labelled word, the model has no languages.
-    """
-    labelled = documents.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), whole_text())
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in _by_language(slices(batches)):
-            for level in range(longest_gram + 1):
-                hashes, rows = _features(words["text"], level)
-                codes, distinct = pd.factorize(hashes)
-                counts = np.bincount(codes, words["n"].to_numpy()[rows]).astype(np.int64)
-                columns = {"level": np.full(len(counts), level, np.int32), "feature": distinct, "n": counts}
-                yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), **columns})
-
-    with freeing_shuffles(documents.sparkSession):
-        words = _summed(labelled.mapInArrow(_word_counts, "lang string, text string, n bigint"))
-        counts = pin(_summed(words.mapInArrow(features, "lang string, level int, feature bigint, n bigint")))
-    model = _model(_most_frequent(counts, model_size).toArrow().to_pandas())
-    unpin(counts)
-    return model
-
-
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for every row, from its text alone. Nothing is shuffled.
-
-    A null text, one without a letter, and any text under a model without languages get ``und`` and score 0. Ties
-    go to the language with more training words; that includes a text in an unknown script, with score 0. Every
-    word of a long text counts, other columns are ignored, and an empty table gives an empty result.
-    """
-    return describe_texts(documents.select("doc_id", "text"), model.predict, "lang_pred string, score double")
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, that get a language with a score of ``min_score`` or more.
+def identify_languages(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` for every row, repeated or without an id, from its text alone.
 
-    A model without languages can rule none out, and drops only the texts that have no letter.
+    The score is the language's probability times the share of the words that can be read. A null text, one
+    without a letter, and any text under a lexicon without languages get ``und`` and score 0. Ties go to the
+    language with more training words; that includes a text in an unknown script, with score 0. Every word of a
+    long text counts, other columns are ignored, and an empty table gives an empty result.
     """
-    if not model.languages:
-        return documents.where(F.col("text").rlike(r"\pL"))
-
-    def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            languages, scores = model.predict(part["text"].fill_null(""))
-            yield part.filter((languages != UNDETERMINED) & (scores >= min_score))
-
-    return documents.mapInArrow(identified, documents.schema)
-
+    if not lexicon.languages:
+        return documents.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    return _identified(documents.select("doc_id", "text"), lexicon)
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\s]+", " "))
-
-
-def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all features of that level, and the word that each comes from."""
-    if level == _WORD_LEVEL:
-        return string_hashes(words).view(np.int64), np.arange(len(words))
-    lengths = pc.utf8_length(words).to_numpy() + 2
-    padded = "".join([" ", "  ".join(words.to_numpy(zero_copy_only=False)), " " * level])
-    points, rows = np.frombuffer(padded.encode("utf-32-le"), "<u4"), owners(lengths)
-    starts = np.flatnonzero(np.arange(len(rows)) + level <= bounds_of(lengths)[1:][rows])
-    if level == 1:
-        starts = starts[points[starts] != ord(" ")]
-    hashes = np.zeros(len(starts), np.uint64)
-    for offset in range(level):
-        hashes = scramble(hashes + points[starts + offset])
-    return hashes.view(np.int64), rows[starts]
 
+def keep_identified(documents: DataFrame, lexicon: Lexicon, min_score: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, that get a language with a score of ``min_score`` or more.
 
-def _by_language(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
-    for part in parts:
-        for lang in part["lang"].unique():
-            yield lang, part.filter(pc.equal(part["lang"], lang))
+    A text that passes whatever its rare words are stays where it is read, and only the others are looked into.
+    A lexicon without languages can rule none out, and drops only the texts that have no letter.
+    """
+    if not lexicon.languages:
+        return documents.where(F.col("text").rlike(r"\pL"))
+    common, ceiling = lexicon.words.common, lexicon.ceiling
+
+    def sifted(clear: bool) -> DataFrame:
+        def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in slices(batches):
+                texts = part["text"].fill_null("")
+                passes = _has_letter(texts) & (_least_scores(texts, common, ceiling) >= min_score)
+                yield part.filter(passes == clear)
+
+        return documents.mapInArrow(sift, documents.schema)
+
+    doubtful = _identified(sifted(clear=False).select(F.struct("*").alias("document"), "text"), lexicon)
+    cleared = doubtful.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    return sifted(clear=True).union(cleared.select("document.*"))
+
+
+def _identified(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Replace the column ``text`` by ``lang_pred`` and ``score``."""
+    common = lexicon.words.common
+
+    def read(part: pa.Array) -> list:
+        words = words_of(part)
+        hashes, _ = features_of(words.vocabulary, WORD_LEVEL)
+        (n_known, sums, rare), codes = common.tally(hashes, words.codes, words.text_numbers, len(part))
+        spellings = pa.ListArray.from_arrays(rare.offsets, words.vocabulary.take(codes))
+        return [n_known, sums, rare, spellings, words.counts, _has_letter(part)]
+
+    with freeing_shuffles(texts.sparkSession):
+        columns = f"{TALLY}, spellings array<string>, n_words bigint, has_letter boolean"
+        tallies = _numbered(describe_texts(texts, read, columns))
+        rare_words = tallies.select(F.inline(F.arrays_zip("rare.feature", "spellings"))).toDF("feature", "text")
+        guesses = _backed_off(rare_words.distinct().join(lexicon.words.table, "feature", "left_anti"), lexicon)
+        whole = _completed(tallies, lexicon.words.table.unionByName(guesses), len(lexicon.languages))
+        verdicts = pin(_decided(whole, lexicon.languages).select(*texts.drop("text").columns, "lang_pred", "score"))
+    unpin(tallies, guesses)
+    return verdicts
+
+
+def _backed_off(unseen: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``feature`` and ``logs`` of each word that has a known n-gram. Takes its ``feature`` and ``text``."""
+    common, levels = lexicon.grams.common, range(lexicon.longest_gram, 0, -1)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in slices(batches):
+            for level in levels:
+                grams, rows = features_of(words["text"], level)
+                (n_known, sums, rare), _ = common.tally(grams, np.arange(len(grams)), rows, len(words))
+                keys = {"word": words["feature"], "level": np.full(len(words), level)}
+                yield pa.record_batch({**keys, "n_known": n_known, "sums": sums, "rare": rare})
+                # Once a word has a common n-gram, its shorter ones cannot count.
+                words = words.filter(n_known == 0)
+
+    tallies = _numbered(unseen.mapInArrow(read, f"word bigint, level bigint, {TALLY}"))
+    readings = _completed(tallies, lexicon.grams.table, len(lexicon.languages)).where(F.col("n_known") > 0)
+    means = F.transform("sums", lambda total: (total / F.col("n_known")).cast("float"))
+    guesses = pin(readings.groupBy(F.col("word").alias("feature")).agg(F.max_by(means, "level").alias("logs")))
+    unpin(tallies)
+    return guesses
+
+
+def _numbered(tallies: DataFrame) -> DataFrame:
+    return pin(tallies.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _completed(tallies: DataFrame, table: DataFrame, n_languages: int) -> DataFrame:
+    """Add to ``n_known`` and ``sums`` of each row what the table has on its rare features."""
+    found = matching(tallies.select("row", F.inline("rare")), Lookup.by("feature", table))
+    sums = F.array(*[F.sum(F.col("n") * F.col("logs")[place].cast("double")) for place in range(n_languages)])
+    more = found.groupBy("row").agg(F.sum("n").alias("n_more"), sums.alias("more"))
+    return tallies.join(more, "row", "left").withColumns(
+        {
+            "n_known": F.col("n_known") + F.coalesce("n_more", F.lit(0)),
+            "sums": F.coalesce(F.zip_with("sums", "more", lambda common, rare: common + rare), "sums"),
+        }
+    )
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, part in _by_language(slices(batches, _COUNTING_BYTES)):
-        words = _words(part["text"])
-        counts = np.bincount(words.codes, minlength=len(words.vocabulary))
-        counted = pa.record_batch({"lang": pa.repeat(lang, len(counts)), "text": words.vocabulary, "n": counts})
-        yield counted.filter(counts > 0)
+def _decided(tallies: DataFrame, languages: tuple[str, ...]) -> DataFrame:
+    best, has_letter = F.col("best"), F.col("has_letter")
+    # The words of a text are not independent, so the evidence grows only with the root of their number.
+    damping = F.sqrt(F.greatest("n_known", F.lit(1)))
+    odds = F.aggregate("sums", F.lit(0.0), lambda so_far, total: so_far + F.exp((total - best) / damping))
+    readable = F.col("n_known") / F.greatest("n_words", F.lit(1))
+    language = F.lit(list(languages))[F.array_position("sums", best) - 1]
+    return tallies.withColumn("best", F.array_max("sums")).withColumns(
+        {
+            "lang_pred": F.when(has_letter, language).otherwise(UNDETERMINED),
+            "score": F.when(has_letter, readable / odds).otherwise(0.0),
+        }
+    )
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*counts.drop("n").columns).agg(F.sum("n").alias("n"))
+def _least_scores(texts: pa.Array, common: CommonFeatures, ceiling: float) -> np.ndarray:
+    """A bound below each text's score: every rare word counts as unreadable, and yet fully for all rivals."""
+    words = words_of(texts)
+    hashes, _ = features_of(words.vocabulary, WORD_LEVEL)
+    n_known, sums, _ = common.sums(hashes, words.codes, words.text_numbers, len(texts))
+    n_words, leads = words.counts.clip(1), np.eye(sums.shape[1], dtype=bool)[sums.argmax(axis=1)]
+    worst = sums + ~leads * ((words.counts - n_known) * ceiling)[:, None]
+    probabilities = softmax(worst / np.sqrt(n_words)[:, None])[leads]
+    return np.where(worst[leads] == worst.max(axis=1), probabilities * n_known / n_words, 0.0)
 
 
-def _most_frequent(counts: DataFrame, model_size: int) -> DataFrame:
-    """The features to keep, with their language's ``total``. A histogram of the counts spares sorting them."""
-    histogram = counts.groupBy("lang", "level", "n").count()
-    quota = model_size // max(counts.select("lang").distinct().count(), 1)
-    table = Window.partitionBy("lang", "level")
-    reached = histogram.select(
-        "lang",
-        "level",
-        "n",
-        F.sum("count").over(table.orderBy(F.desc("n"))).alias("n_features"),
-        F.sum(F.col("n") * F.col("count")).over(table).alias("total"),
-    )
-    # One row per level and language that keeps a feature, so no more than the model holds.
-    within = reached.where(F.col("n_features") <= quota)
-    limits = within.groupBy("lang", "level", "total").agg(F.min("n").alias("least"))
-    return counts.join(F.broadcast(limits), ["lang", "level"]).where(F.col("n") >= F.col("least")).drop("least")
-
-
-def _model(kept: pd.DataFrame) -> LanguageModel:
-    sizes = kept.sort_values("level").groupby("lang")["total"].first()
-    languages = sizes.sort_values(ascending=False, kind="stable").index
-    levels = {}
-    for level, rows in kept.groupby("level"):
-        columns, features = pd.factorize(rows["feature"])
-        logs = np.log(rows["n"] / rows["total"]).to_numpy()
-        table = np.full((len(languages), len(features)), logs.min() - np.log(UNSEEN_FACTOR), np.float32)
-        table[languages.get_indexer(rows["lang"]), columns] = logs
-        levels[int(level)] = Frequencies(features, table)
-    return LanguageModel(tuple(languages), levels)
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)

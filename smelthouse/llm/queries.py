@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from smelthouse.llm.credentials import scan_secrets
 from smelthouse.llm.domains import learn_domains
 from smelthouse.llm.exact_dedup import label_copies
-from smelthouse.llm.languages import identify_languages, learn_languages
+from smelthouse.llm.languages import identify_languages
+from smelthouse.llm.lexicon import learn_lexicon
 from smelthouse.llm.licenses import find_notices
 from smelthouse.llm.minhash import MinHash
 from smelthouse.llm.mixing import plan_mixture
@@ -126,7 +127,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them. The other quarter is ``held_out``."""
     documents = read_table(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    predicted = identify_languages(documents, learn_languages(documents.where(~held_out)))
+    predicted = identify_languages(documents, learn_lexicon(documents.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

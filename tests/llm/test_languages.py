@@ -5,13 +5,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import regex
 
 from smelthouse.llm import queries
-from smelthouse.llm.languages import UNSEEN_FACTOR, identify_languages, keep_identified, learn_languages
+from smelthouse.llm.languages import identify_languages, keep_identified
+from smelthouse.llm.lexicon import UNSEEN_FACTOR, learn_lexicon
+from smelthouse.session import changed_settings
 from tests.llm.corpora import documents, odd_rows, passed_rows, prose
 from tests.support import bag
 
@@ -21,7 +22,7 @@ LESSONS = [("north", prose(1, 900, "abcdeno")), ("south", prose(2, 700, "cdenotw
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return learn_languages(spark.createDataFrame(LESSONS, "lang string, text string"), longest_gram=3)
+    return learn_lexicon(spark.createDataFrame(LESSONS, "lang string, text string"), longest_gram=3)
 
 
 def features(word: str, level: int) -> list[str]:
@@ -46,11 +47,17 @@ def plain_score(text: str) -> tuple[str, float]:
     return languages[odds.argmax()], odds.max() / odds.sum() * len(scores) / len(words)
 
 
-def test_known_words_come_first_and_others_back_off_to_ever_shorter_grams(model):
-    known = [prose(1, 3, "abcdeno"), prose(2, 1, "cdenotw")]
-    texts = [*known, prose(7, 4, "cdeno").upper(), "xtx, qqq", "xabx", "xxa1twox"]
-    for text, language, score in zip(texts, *model.predict(pa.array(texts)), strict=True):
+def assert_plain_scores(spark, lexicon) -> list:
+    known = [prose(1, 3, "abcdeno"), prose(2, 1, "cdenotw"), prose(1, 2, "abcdeno") + f" {prose(2, 1, 'cdenotw')}" * 3]
+    texts = [*known, prose(7, 4, "cdeno").upper(), "xtx, qqq", "xabx", "xxa1twox", "dededede", prose(8, 40, "cdenotw")]
+    found = sorted(identify_languages(documents(spark, enumerate(texts)), lexicon).collect())
+    for text, (_, language, score) in zip(texts, found, strict=True):
         assert (language, score) == pytest.approx(plain_score(text), abs=1e-5)
+    return found
+
+
+def test_known_words_come_first_and_others_back_off_to_ever_shorter_grams(spark, model):
+    assert_plain_scores(spark, model)
 
 
 def test_odd_rows_get_a_defined_answer_and_only_identified_ones_stay(spark, model):
@@ -66,16 +73,35 @@ def test_odd_rows_get_a_defined_answer_and_only_identified_ones_stay(spark, mode
 
 
 def test_without_labels_nothing_is_identified(spark):
-    empty = learn_languages(spark.createDataFrame([], "lang string, text string"))
+    empty = learn_lexicon(spark.createDataFrame([], "lang string, text string"))
     assert identify_languages(documents(spark, [(1, "words")]), empty).collect() == [(1, "und", 0)]
     assert identify_languages(documents(spark, []), empty).collect() == []
     assert passed_rows(keep_identified(documents(spark, [(1, "words"), (2, "12"), (3, None)]), empty)) == [(1, "words")]
 
 
-def test_the_model_keeps_to_its_size(spark):
-    small = learn_languages(spark.createDataFrame(LESSONS, "lang string, text string"), model_size=40)
-    assert 0 < max(len(level.features) for level in small.levels.values()) <= 40
-    assert list(small.predict(pa.array([prose(8, 40, "cdenotw")]))[0]) == ["south"]
+@pytest.mark.parametrize("cache_size", [0, 400])
+def test_tasks_hold_a_bounded_part_of_the_lexicon_and_no_score_depends_on_it(spark, cache_size):
+    lessons = spark.createDataFrame(LESSONS, "lang string, text string")
+    small = learn_lexicon(lessons, longest_gram=3, cache_size=cache_size)
+    assert small.words.table.count() == len({word for _, lesson in LESSONS[:2] for word in lesson.split()})
+    assert all(cache_size / 4 <= part.common.logs.size <= cache_size for part in (small.words, small.grams))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert assert_plain_scores(spark, small)[-1].lang_pred == "south"
+
+
+def test_rare_words_can_overturn_what_the_common_ones_say(spark):
+    lessons = [("north", "aa " * 20 + "ab ba"), ("south", "aa " * 5 + "oo " * 15 + "aab baa")]
+    small = learn_lexicon(spark.createDataFrame(lessons, "lang string, text string"), cache_size=4)
+    rows = list(enumerate(["aa aa", "aa aa aab", "aa aab baa aab baa", "ab ba", "oo " * 50 + "ab", "aa жж жж"]))
+    found = sorted(identify_languages(documents(spark, rows), small).collect())
+    assert [row.lang_pred for row in found] == ["north", "north", "south", "north", "south", "north"]
+    kept = sorted(passed_rows(keep_identified(documents(spark, rows), small, min_score=0.8)))
+    assert [doc_id for doc_id, _ in kept] == [row.doc_id for row in found if row.score >= 0.8] == [0, 2, 3, 4]
+
+
+def test_an_empty_table_stays_empty(spark, model):
+    assert identify_languages(documents(spark, []), model).collect() == []
+    assert passed_rows(keep_identified(documents(spark, []), model)) == []
 
 
 def test_held_out_documents_are_predicted_well_and_teach_nothing(spark, medium_dir, tmp_path):
