@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse.llm.exact_dedup import drop_copies
-from smelthouse.llm.languages import keep_identified, learn_languages
+from smelthouse.llm.languages import keep_identified
+from smelthouse.llm.lexicon import learn_lexicon
 from smelthouse.llm.minhash import MinHash
 from smelthouse.llm.mixing import apply_mixture
 from smelthouse.llm.near_dedup import drop_near_duplicates
@@ -25,7 +26,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     That includes null and empty texts and those without a letter; if no row names a language, only they go. A
     null ``lang`` or id is no reason to go, and repeated rows share one fate.
     """
-    return keep_identified(docs, learn_languages(docs), min_score=0.5)
+    return keep_identified(docs, learn_lexicon(docs), min_score=0.5)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
