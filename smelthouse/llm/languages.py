@@ -60,8 +60,11 @@ def keep_identified(documents: DataFrame, lexicon: Lexicon, min_score: float = 0
 
         return documents.mapInArrow(sift, documents.schema)
 
-    doubtful = _identified(sifted(clear=False).select(F.struct("*").alias("document"), "text"), lexicon)
-    cleared = doubtful.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    # Written in between, so that no task runs two Python steps and needs the memory of two workers.
+    doubtful = pin(sifted(clear=False).select(F.struct("*").alias("document")))
+    judged = _identified(doubtful.select("document", "document.text"), lexicon)
+    unpin(doubtful)
+    cleared = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
     return sifted(clear=True).union(cleared.select("document.*"))
 
 
