@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,7 +29,7 @@ def map_jobs(spark: SparkSession, job: Callable[[Item], Result], items: Iterable
 def started_jobs(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> Iterator[list[Future[Result]]]:
-    """Start ``job`` on every item, in the caller's job group. Leaving the block cancels what still runs."""
+    """Start ``job`` on every item, in the caller's job group and context. Leaving the block cancels what still runs."""
     tag = f"smelthouse-{uuid.uuid4().hex}"
 
     def tagged(item: Item) -> Result:
@@ -36,7 +37,7 @@ def started_jobs(
         return job(item)
 
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(tagged), item) for item in items]
         try:
             yield running
         finally:

@@ -12,6 +12,7 @@ from smelthouse.jobs.silver import load_silver
 from smelthouse.jobs.warehouse import Warehouse
 from smelthouse.sources.deliveries import Delivery
 from smelthouse.storage.locations import Location
+from smelthouse.storage.scratch import freeing_pins
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -36,7 +37,7 @@ def refresh(
         LoadFailed: A table could not be loaded. Analysts still see the previous star schema.
         RunStopped: ``stop_after(layer, table)`` returned true.
     """
-    with start_run(warehouse, run_time, stop_after) as run:
+    with start_run(warehouse, run_time, stop_after) as run, freeing_pins():
         if "bronze" in layers:
             load_bronze(run, Delivery(Location(warehouse.spark, source)), max_rejects=max_rejects)
         if "silver" in layers:

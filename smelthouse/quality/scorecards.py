@@ -20,7 +20,7 @@ from smelthouse.plans.layers import Layers
 from smelthouse.quality import checks, rules
 from smelthouse.schemas import SALES, SILVER
 from smelthouse.sources.tables import Tables
-from smelthouse.storage.scratch import pin
+from smelthouse.storage.scratch import pin, unpin
 from smelthouse.storage.snapshots import Store
 
 # The checks that expect no rows. The others in that module list what they find, for a person to judge.
@@ -59,7 +59,9 @@ def run_checks(layers: Layers, findings: Store) -> DataFrame:
 
     def share_scan(lines: DataFrame, faults: Mapping[str, Column]) -> list[tuple[str, int]]:
         faulty = pin(lines.where(any_of(*faults.values())))
-        return map_jobs(spark, lambda name: run(name, _with_offenders(layers, faulty.where(faults[name]))), faults)
+        counted = map_jobs(spark, lambda name: run(name, _with_offenders(layers, faulty.where(faults[name]))), faults)
+        unpin(faulty)
+        return counted
 
     keys = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id")
     groups = [

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -15,6 +18,7 @@ from smelthouse.storage.locations import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _pinned_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
@@ -30,6 +34,8 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "pinned")
+    if removals := _removals.get():
+        removals.callback(folder.remove)
     rows.write.parquet(folder.path)
     pinned = spark.read.schema(rows.schema).parquet(folder.path)
     _pinned_folders[pinned] = folder
@@ -49,6 +55,24 @@ def unpin(*frames: DataFrame) -> None:
             folder.remove()
 
 
+@contextmanager
+def freeing_pins() -> Iterator[None]:
+    """Free every table that is pinned in the block when the block ends, whether or not it fails.
+
+    It suits a step that writes its result. Nothing that is built on those tables may be read afterwards.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
+def pin_outcome(step: Callable[[], DataFrame]) -> DataFrame:
+    """Pin what ``step`` returns, and free the tables that it pinned on the way."""
+    outside = copy_context()
+    with freeing_pins():
+        return outside.run(pin, step())
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from smelthouse.frames import empty_table
 from smelthouse.storage.locations import Location
+from smelthouse.storage.scratch import freeing_pins
 from smelthouse.storage.snapshots import Draft, Store
 
 PARTS_PER_TIER = 8
@@ -23,7 +24,8 @@ def into_store(
     """Apply every batch to a store of this stream's own, once. ``start`` defines its tables on the first run.
 
     The batch's number is published in the same manifest as its effects. If the job dies between publishing
-    and checkpointing, Spark sends the batch again, and the number shows that it is already in.
+    and checkpointing, Spark sends the batch again, and the number shows that it is already in. A batch's
+    working tables end with it, so a stream can run for months without filling the checkpoint folder.
     """
     if not store.current().tables:
         draft = store.begin()
@@ -33,7 +35,8 @@ def into_store(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         draft = store.begin()
         if batch_id > draft.properties["last_batch"]:
-            apply(draft, batch)
+            with freeing_pins():
+                apply(draft, batch)
             draft.publish(last_batch=batch_id)
 
     return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", (store.root / "_stream").path)

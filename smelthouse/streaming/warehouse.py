@@ -17,6 +17,7 @@ from smelthouse.jobs.warehouse import Warehouse
 from smelthouse.schemas import BRONZE, FEEDS
 from smelthouse.sources.csv_feeds import ACCEPTED, REJECTED
 from smelthouse.sources.deliveries import REJECTED_LINES, REJECTED_LINES_SCHEMA, Delivery
+from smelthouse.storage.scratch import freeing_pins
 from smelthouse.streaming.arrivals import FILES_PER_BATCH, catch_up
 
 
@@ -47,7 +48,7 @@ def ingest_landed(landing: Delivery, warehouse: Warehouse, run_time: datetime) -
 
     if not BRONZE.keys() <= bronze.current().tables.keys():
         warehouse.setup()
-    with start_run(warehouse, run_time) as run:
+    with start_run(warehouse, run_time) as run, freeing_pins():
         with run.logged(layer=bronze.name):
             catch_up(*map(writer, FEEDS))
         version = bronze.current().version

@@ -16,6 +16,8 @@ from smelthouse.operators import skew
 from smelthouse.plain_sql import plain_sql
 from smelthouse.schemas import FEEDS
 from smelthouse.sources.archive import ARCHIVE
+from smelthouse.storage.locations import Location
+from smelthouse.storage.scratch import CHECKPOINT_SETTING
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -73,6 +75,11 @@ def plans_for_huge_tables(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def pinned_tables(spark: SparkSession) -> set[str]:
+    """The names of the pinned tables that lie in the checkpoint folder now."""
+    return set(Location(spark, spark.conf.get(CHECKPOINT_SETTING)).names("*/pinned-*"))
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     """The share of all rows that the busiest task of the last stage produces."""
     sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())

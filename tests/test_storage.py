@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from smelthouse.concurrency import map_jobs
 from smelthouse.storage.catalog import Namespace
-from smelthouse.storage.scratch import pin, scratch_folder
+from smelthouse.storage.scratch import freeing_pins, pin, pin_outcome, scratch_folder, unpin
 from smelthouse.storage.snapshots import NotPublished, Store
 from smelthouse.storage.splits import Split
-from tests.support import bag
+from tests.support import bag, pinned_tables
 
 
 def ids(rows) -> list[int]:
@@ -115,6 +116,24 @@ def test_pinned_tables_lie_in_the_checkpoint_folder(spark):
     assert all(file.startswith(shared) for file in pin(spark.range(3)).inputFiles())
 
 
+def test_a_block_frees_its_own_pins_from_all_its_jobs_even_if_it_fails(spark):
+    earlier = pin(spark.range(3))
+    before = pinned_tables(spark)
+    with pytest.raises(PySparkException, match="broken"), freeing_pins():
+        unpin(map_jobs(spark, pin, [earlier] * 3)[0])
+        assert len(pinned_tables(spark) - before) == 2
+        pin(earlier.select(F.raise_error("broken").cast("int").alias("id")))
+    assert pinned_tables(spark) == before and earlier.count() == 3
+
+
+def test_the_outcome_of_a_step_outlives_its_working_tables_but_not_an_outer_block(spark):
+    before = pinned_tables(spark)
+    with freeing_pins():
+        outcome = pin_outcome(lambda: pin(spark.range(5)).where("id > 2"))
+        assert len(pinned_tables(spark) - before) == 1 and bag(outcome) == bag([(3,), (4,)])
+    assert pinned_tables(spark) == before
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     session = mock.Mock()
     session.conf.get.return_value = None

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from smelthouse.operators import joins
 from smelthouse.operators.skew import without_nearby_copies
+from smelthouse.plans.layers import read_layers
 from smelthouse.schemas import BRONZE, CUSTOMERS, LOCATIONS, SALES
 from smelthouse.session import STATE_ON_DISK
 from smelthouse.sources.deliveries import Delivery
@@ -19,7 +20,7 @@ from smelthouse.streaming import customers, queries, sales, sinks
 from smelthouse.streaming.arrivals import catch_up, watch_parquet
 from smelthouse.streaming.ingest import StreamedBronze
 from tests.datasets import CLEAN_FEEDS, write_csv
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, pinned_tables
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
@@ -43,6 +44,18 @@ def test_a_batch_counts_once_if_the_job_dies(spark, folder, store, published):
     assert bag(store.read(sales.DAILY_SALES)) == bag([(date(2022, 3, 1), 2, 2, 200)])
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_batch_frees_its_working_tables_and_keeps_the_prepared_lookups(spark, small_dir, folder, store):
+    arriving = watch_parquet(folder / "landing", BRONZE[SALES])
+    job = sales.monitor_quality(arriving, read_layers(spark, small_dir).silver, store)
+    prepared = pinned_tables(spark)
+    for wave in ("first", "second"):
+        spark.createDataFrame(CLEAN_FEEDS[SALES][:1], BRONZE[SALES]).write.parquet((folder / "landing" / wave).path)
+        catch_up(job)
+    assert pinned_tables(spark) == prepared
+    assert {row.n_lines for row in store.read(sales.VIOLATION_COUNTS).collect()} == {2}
+
+
 def test_a_flood_of_copies_is_thinned_before_the_state_store_and_no_row_is_lost(spark):
     lines = spark.range(60_000, numPartitions=3).selectExpr("if(id % 3 = 0, id, NULL) AS id", "'same' AS text")
     thinned = bag(without_nearby_copies(lines))
