@@ -7,6 +7,8 @@ them all, and texts are always read whole.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse.llm.exact_dedup import drop_copies
@@ -17,7 +19,7 @@ from smelthouse.llm.mixing import apply_mixture
 from smelthouse.llm.near_dedup import drop_near_duplicates
 from smelthouse.llm.queries import packing_plan, quality_mixture, read_table
 from smelthouse.llm.staging import freeing_shuffles
-from smelthouse.storage.scratch import pin, unpin
+from smelthouse.storage.scratch import pin_outcome, unpin
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,12 +68,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next.
+
+    A stage's input and working tables are freed once its result is written, so only the last result stays there.
+    """
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
         with freeing_shuffles(spark):
-            written = pin(result)
+            written = pin_outcome(partial(stage, spark, docs, sf_dir))
         unpin(docs)
         docs = written
     return docs
