@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from tests.llm.corpora import CLASHING_NAMES, odd_rows, with_changed_words
 from tests.llm.test_packing import count_valid_sequences
-from tests.support import bag
+from tests.support import bag, pinned_tables
 
 
 def write_corpus(folder, small_dir: str, rows: list[dict]) -> str:
@@ -26,11 +26,12 @@ def test_every_stage_works_on_what_the_one_before_it_kept(spark, small_dir, tmp_
     planted = [(5001, longest["text"]), (5002, with_changed_words(longest["text"], 0, 5))]
     planted += [(5003, "12345"), (5004, "чужие слова")]
     rows = given + [{"doc_id": doc_id, "text": text} for doc_id, text in planted + odd_rows()]
-    inputs = {}
+    inputs, before = {}, pinned_tables(spark)
 
     def watched(name, stage):
         def apply(spark, docs, sf_dir):
             assert docs.columns == [*given[0], *CLASHING_NAMES]
+            assert len(pinned_tables(spark) - before) == min(len(inputs), 1)
             inputs[name] = docs.select("doc_id", "text").collect()
             return stage(spark, docs, sf_dir)
 
@@ -39,6 +40,7 @@ def test_every_stage_works_on_what_the_one_before_it_kept(spark, small_dir, tmp_
     with mock.patch.object(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES]):
         packed = corpus_pipeline.run(spark, write_corpus(tmp_path, small_dir, rows)).collect()
 
+    assert len(pinned_tables(spark) - before) == 1
     raw, identified, distinct, unlike, mixed = ({doc_id for doc_id, _ in own} for own in inputs.values())
     assert {5003, 5004, 9001, 9002, 9003} <= raw - identified and {row["doc_id"] for row in given} <= identified
     assert sorted(text for _, text in inputs["near_dedup"]) == sorted({text for _, text in inputs["exact_dedup"]})
