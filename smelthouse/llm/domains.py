@@ -1,49 +1,65 @@
 """A classifier that gives each text its probability of belonging to each domain of a labelled table.
 
-It is a multinomial logistic regression on the shares of the most telling words and of all bytes, the length,
-and the share of distinct words.
+It is a multinomial logistic regression on the shares of all bytes, the length, the share of distinct words, and
+every term of the examples. The terms of a text are its distinct words and the character n-grams of each, through
+which a new word counts like known ones of its stem. The more a term depends on the domain, the lighter its
+ridge penalty, so that the many which say little do not drown the few which say much.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+import warnings
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.frames import count_by
-from smelthouse.llm.arrays import as_lists, as_matrix, changes, softmax
+from smelthouse.llm.arrays import as_lists, as_matrix, bounds_of, changes, owners, softmax
+from smelthouse.llm.lexicon import WORD_LEVEL, features_of
 from smelthouse.llm.texts import Words, describe_texts, utf8_bytes, whole_text
 from smelthouse.storage.scratch import pin, unpin
 
 RIDGE = 3.0
-FITTING_STEPS = 150
-_BARE_WORD = r"[^\s\p{Punct}](?:\S*[^\s\p{Punct}])?"
+GRAM_LENGTH = 6
+TOLERANCE = 1e-5
+MAX_STEPS = 500
+# Roughly the mean of p (1 - p) over fitted examples. It affects only the speed of the fit.
+_CURVATURE = 0.005
+_REMEMBERED_STEPS = 5
+_CHUNK = 2**16
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """``weights`` has a column per domain, and a row per feature that :func:`_features` makes from ``words``."""
+    """Weights have a column per domain, and a row per hash in ``terms`` or per column of :func:`_features`."""
 
     domains: tuple[str, ...]
-    words: tuple[str, ...]
+    terms: pd.Index
+    term_weights: np.ndarray
     weights: np.ndarray
     intercepts: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
         """The number of tokens of each text, counted between white space, and its posteriors."""
-        n_tokens, features = _features(texts, self.words)
-        return n_tokens, as_lists(softmax(features @ self.weights + self.intercepts))
+        words = Words.of(texts)
+        vocabulary, rows, codes = _present_words(words)
+        hashes, holders = _terms(vocabulary)
+        places = self.terms.get_indexer(hashes)
+        by_word = _summed(self.term_weights, places[places >= 0], holders[places >= 0], len(vocabulary))
+        said = _summed(by_word, codes, rows, len(texts))
+        return words.counts, as_lists(softmax(said + _features(texts, words) @ self.weights + self.intercepts))
 
 
 def learn_domains(
-    documents: DataFrame, labelled: DataFrame, domains: Sequence[str], max_examples: int = 5_000, n_words: int = 64
+    documents: DataFrame, labelled: DataFrame, domains: Sequence[str], max_examples: int = 5_000
 ) -> DomainClassifier:
     """Fit on at most ``max_examples`` documents, drawn by a hash of the id from ``labelled``: ``doc_id``, ``domain``.
 
@@ -57,58 +73,145 @@ def learn_domains(
     texts = documents.select("doc_id", whole_text()).join(drawn, "doc_id")
     examples = pin(texts.groupBy("doc_id", "domain").agg(F.max("text").alias("text")))
 
-    words = _telling_words(examples, n_words)
-    described = describe_texts(examples, lambda part: [as_lists(_features(part, words)[1])], "features array<double>")
+    described = describe_texts(examples, _described, "words array<string>, features array<double>")
     table = described.toArrow().sort_by("doc_id")
     unpin(examples)
     if not len(table):
-        n_features = _features(pa.array([""]), words)[1].shape[1]
-        return DomainClassifier(tuple(domains), words, np.zeros((n_features, len(domains))), np.zeros(len(domains)))
-    truth = table["domain"].to_numpy()[:, None] == np.array(domains)
-    return DomainClassifier(tuple(domains), words, *_fitted(as_matrix(table["features"].combine_chunks()), truth))
-
-
-def _telling_words(examples: DataFrame, n_words: int) -> tuple[str, ...]:
-    """The words whose presence depends most on the domain, by the chi-squared statistic."""
-    sizes = dict(count_by(examples, "domain").collect())
-    if not sizes:
-        return ()
-    shares = F.create_map(*[F.lit(part) for name, n in sizes.items() for part in (name, n / sum(sizes.values()))])
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_BARE_WORD), 0)
-    counts = count_by(examples.select("domain", F.explode(F.array_distinct(words)).alias("word")), "word", "domain")
-    chi_squared = F.sum(F.col("n_rows") ** 2 / shares[F.col("domain")]) / F.sum("n_rows") - F.sum("n_rows")
-    scored = counts.groupBy("word").agg(F.round(chi_squared, 6).alias("score"))
-    return tuple(row.word for row in scored.orderBy(F.desc("score"), "word").limit(n_words).collect())
-
-
-def _features(texts: pa.Array, telling: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of words of each text, and its row of features."""
-    words, width = Words.of(texts), len(telling) + 1
-    rows, n_words = words.text_numbers, words.counts.clip(1)[:, None]
-    bare = pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
-    columns = pc.index_in(bare, value_set=pa.array(telling, bare.type)).fill_null(len(telling)).to_numpy()
-    hits = np.bincount(rows * width + columns[words.codes], minlength=len(texts) * width).reshape(-1, width)[:, :-1]
-
-    uses = np.sort(rows << 32 | words.codes)
+        weights = np.zeros((as_matrix(_described(pa.array([""]))[1]).shape[1], len(domains)))
+        return DomainClassifier(tuple(domains), pd.Index([], np.int64), weights[:0], weights, np.zeros(len(domains)))
+    return _fitted(table, tuple(domains))
+
+
+def _described(texts: pa.Array) -> list[pa.ListArray]:
+    """Each text's distinct words, and its other features."""
+    words = Words.of(texts)
+    vocabulary, rows, codes = _present_words(words)
+    present = pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=len(texts))), vocabulary.take(codes))
+    return [present, as_lists(_features(texts, words))]
+
+
+def _present_words(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The vocabulary without case and outer punctuation, and each distinct pair of a text and a place in it."""
+    bare = pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation).dictionary_encode()
+    uses = np.sort(words.text_numbers << 32 | bare.indices.to_numpy()[words.codes])
+    uses = uses[changes(uses)]
+    return bare.dictionary, uses >> 32, uses & 0xFFFFFFFF
+
+
+def _terms(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words and of all their n-grams, and the word that each comes from."""
+    hashes, holders = [], []
+    for start, level in product(range(0, len(vocabulary) + 1, _CHUNK), (WORD_LEVEL, GRAM_LENGTH)):
+        found, words = features_of(vocabulary.slice(start, _CHUNK), level)
+        hashes.append(found)
+        holders.append((start + words).astype(np.int32))
+    return np.concatenate(hashes), np.concatenate(holders)
+
+
+def _features(texts: pa.Array, words: Words) -> np.ndarray:
+    """A row per text of the features that belong to no single word."""
+    n_words = words.counts.clip(1)[:, None]
+    uses = np.sort(words.text_numbers << 32 | words.codes)
     n_distinct = np.bincount(uses[changes(uses)] >> 32, minlength=len(texts))[:, None]
     data, bounds = utf8_bytes(texts)
     byte_counts = np.array([np.bincount(data[start:end], minlength=256) for start, end in pairwise(bounds)])
     byte_shares = byte_counts / np.diff(bounds).clip(1)[:, None]
-    features = [np.sqrt(hits / n_words), np.sqrt(byte_shares), n_distinct / n_words, np.log(n_words)]
-    return words.counts, np.hstack(features)
+    return np.hstack([np.sqrt(byte_shares), n_distinct / n_words, np.log(n_words)])
+
 
+def _summed(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:
+    """The product of a sparse matrix of ones with ``values``: each source row is added to its target row."""
+    sums = np.zeros((values.shape[1], n_targets))
+    for total, column in zip(sums, np.ascontiguousarray(values.T, np.float64), strict=True):
+        for start in range(0, len(sources), _CHUNK):
+            np.add.at(total, targets[start : start + _CHUNK], column.take(sources[start : start + _CHUNK]))
+    return sums.T
 
-def _fitted(features: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and intercepts, by accelerated Newton steps under Böhning's fixed bound on the Hessian."""
+
+def _term_scales(counts: np.ndarray) -> np.ndarray:
+    """A scale above 0 for every term, from its uses in each domain: the root of their chi-squared per use."""
+    totals, shares = counts.sum(axis=1, keepdims=True), counts.sum(axis=0).clip(1) / max(counts.sum(), 1)
+    # No use is paired with itself, or a term seen once would look telling for a small domain.
+    pairs = (counts * (counts - 1) / shares).sum(axis=1, keepdims=True)
+    chi_squared = (pairs / totals - (totals - 1)).clip(0) + 1e-2
+    return np.sqrt(chi_squared / totals)
+
+
+def _fitted(examples: pa.Table, domains: tuple[str, ...]) -> DomainClassifier:
+    """Fit to rows of ``domain``, ``words`` and ``features``."""
+    truth = examples["domain"].to_numpy()[:, None] == np.array(domains)
+    absent = np.where(truth.any(axis=0), 0, -np.inf)
+    rows = owners(pc.list_value_length(examples["words"]).to_numpy())
+    words = pc.list_flatten(examples["words"].combine_chunks()).dictionary_encode()
+    codes, n_words = words.indices.to_numpy(), len(words.dictionary)
+    hashes, holders = _terms(words.dictionary)
+    terms = pa.array(hashes).dictionary_encode()
+    places, hashes = terms.indices.to_numpy(), terms.dictionary.to_numpy()
+
+    def by_term(values: np.ndarray) -> np.ndarray:
+        return _summed(_summed(values, rows, codes, n_words), holders, places, len(hashes))
+
+    def by_example(values: np.ndarray) -> np.ndarray:
+        return _summed(_summed(values, places, holders, n_words), codes, rows, len(truth))
+
+    counts = by_term(truth)
+    scales = _term_scales(counts)
+
+    features = as_matrix(examples["features"].combine_chunks())
     mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-2
     design = np.column_stack([(features - mean) / spread, np.ones(len(features))])
-    ridge = np.append(np.full(len(mean), RIDGE), 1e-3)
-    absent = np.where(truth.any(axis=0), 0, -np.inf)
-    inverse = np.linalg.inv(design.T @ design / 2 + np.diag(ridge))
-    weights = previous = np.zeros((design.shape[1], truth.shape[1]))
-    for step in range(FITTING_STEPS):
-        ahead = weights + step / (step + 3) * (weights - previous)
-        gradient = design.T @ (truth - softmax(design @ ahead + absent)) - ridge[:, None] * ahead
-        previous, weights = weights, ahead + inverse @ gradient
-    slopes = weights[:-1] / spread[:, None]
-    return slopes, weights[-1] - mean @ slopes + absent
+    width = design.shape[1]
+    ridge = np.full((width + len(hashes), 1), RIDGE)
+    ridge[width - 1] = 1e-3
+    inverse = np.linalg.inv(design.T @ design * _CURVATURE + np.diag(ridge[:width, 0]))
+    diagonal = scales**2 * counts.sum(axis=1, keepdims=True) * _CURVATURE + RIDGE
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        scores = design @ weights[:width] + by_example(scales * weights[width:]) + absent
+        errors = softmax(scores) - truth
+        misfit = (np.logaddexp.reduce(scores, axis=1) - scores[truth]).sum()
+        gradient = ridge * weights
+        penalty = _dot(gradient, weights) / 2
+        gradient[:width] += design.T @ errors
+        gradient[width:] += scales * by_term(errors)
+        return misfit + penalty, gradient
+
+    def guide(gradient: np.ndarray) -> np.ndarray:
+        step = gradient.copy(order="F")
+        step[:width] = inverse @ gradient[:width]
+        step[width:] /= diagonal
+        return step
+
+    weights = _minimum(loss, guide, np.zeros((len(ridge), len(domains)), order="F"))
+    slopes = weights[: width - 1] / spread[:, None]
+    intercepts = weights[width - 1] - mean @ slopes + absent
+    return DomainClassifier(domains, pd.Index(hashes), scales * weights[width:], slopes, intercepts)
+
+
+def _minimum(loss: Callable, guide: Callable, point: np.ndarray) -> np.ndarray:
+    """L-BFGS. ``loss`` gives a strictly convex value and its gradient; ``guide`` applies a rough inverse Hessian."""
+    history, (value, gradient) = deque(maxlen=_REMEMBERED_STEPS), loss(point)
+    for _ in range(MAX_STEPS):
+        step, shares = -gradient, []
+        for moved, turned, curvature in reversed(history):
+            shares.append(_dot(moved, step) / curvature)
+            step -= shares[-1] * turned
+        step = guide(step)
+        if history:
+            _, turned, curvature = history[-1]
+            step *= curvature / _dot(turned, guide(turned))
+        for moved, turned, curvature in history:
+            step += (shares.pop() - _dot(turned, step) / curvature) * moved
+        if -_dot(gradient, step) <= TOLERANCE * max(value, 1):
+            return point
+        while (trial := loss(point + step))[0] > value + 1e-4 * _dot(gradient, step):
+            step /= 2
+        moved, turned = step.astype(np.float32), (trial[1] - gradient).astype(np.float32)
+        history.append((moved, turned, _dot(moved, turned)))
+        point, (value, gradient) = point + step, trial
+    warnings.warn(f"the domain classifier has not converged in {MAX_STEPS} steps", stacklevel=4)
+    return point
+
+
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    return np.einsum("ij,ij", one, other, dtype=np.float64)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -71,3 +72,37 @@ def test_the_mixture_of_the_given_documents_holds_on_labels_that_it_did_not_see(
     truth = np.where(unseen.toxic == 1, "p_toxic", np.where(unseen.quality == 1, "p_clean", "p_junk"))
     assert (unseen.best == truth).mean() > 0.88
     assert unseen.rate[truth == "p_clean"].mean() > 1.1 > 0.7 > unseen.rate[truth != "p_clean"].mean()
+
+
+@pytest.mark.parametrize(
+    "ending",
+    ["", pytest.param("s", marks=pytest.mark.xfail(strict=True, reason="a new form keeps half of a word's terms"))],
+    ids=["the same words", "new forms of them"],
+)
+def test_unlabelled_toxic_texts_are_found_in_every_language_however_small(spark, ending):
+    # The languages and their toxic words are made up for the test. The large one has the hundred most telling words.
+    draw, rows, labels, unseen = random.Random(0), [], [], {}
+    for seed, (language, n_texts, n_toxic) in enumerate([("large", 900, 100), ("medium", 120, 40), ("small", 90, 30)]):
+        words = [word for word in prose(seed, 2_000).split() if len(word) == 8]
+
+        def text(toxic: bool, ending: str = "") -> str:
+            plain = draw.sample(words[n_toxic:], 65)
+            marked = draw.sample(words[:n_toxic], 5) if toxic else plain[60:]
+            return " ".join(plain[:60] + [word + ending for word in marked])
+
+        for n in range(n_texts):
+            labels.append((len(rows), "clean" if n % 3 else "toxic"))
+            rows.append((len(rows), text(n % 3 == 0)))
+        unseen[language] = pa.array([text(n < 50, ending) for n in range(100)])
+
+    labelled = spark.createDataFrame(labels, "doc_id bigint, domain string")
+    classifier = learn_domains(documents(spark, rows), labelled, ["clean", "toxic"])
+    for language, texts in unseen.items():
+        toxic = as_matrix(classifier.predict(texts)[1])[:, 1] > 0.5
+        assert toxic[:50].mean() >= 0.9 and toxic[50:].mean() <= 0.1, language
+
+
+def test_examples_without_words_teach_only_the_shares_of_the_domains(spark):
+    labelled = spark.createDataFrame(list(enumerate("aaab")), "doc_id bigint, domain string")
+    classifier = learn_domains(documents(spark, enumerate([None, "", None, ""])), labelled, ["a", "b"])
+    assert classifier.predict(pa.array(["new words"]))[1].to_pylist() == [pytest.approx([0.75, 0.25], abs=0.01)]
