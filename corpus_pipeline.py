@@ -12,8 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse.llm.exact_dedup import drop_copies
-from smelthouse.llm.languages import keep_identified
-from smelthouse.llm.lexicon import learn_lexicon
+from smelthouse.llm.languages import keep_corroborated
 from smelthouse.llm.minhash import MinHash
 from smelthouse.llm.mixing import apply_mixture
 from smelthouse.llm.near_dedup import drop_near_duplicates
@@ -26,9 +25,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Learn the languages from the rows that name one, and drop the texts that are not clearly in any of them.
 
     That includes null and empty texts and those without a letter; if no row names a language, only they go. A
-    null ``lang`` or id is no reason to go, and repeated rows share one fate.
+    null ``lang`` or id is no reason to go, and repeated rows share one fate. No text is judged by what was learned
+    from itself, so its ``lang`` is no reason to stay either.
     """
-    return keep_identified(docs, learn_lexicon(docs), min_score=0.5)
+    return keep_corroborated(docs, min_score=0.5)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

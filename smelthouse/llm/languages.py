@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.llm.arrays import softmax
-from smelthouse.llm.lexicon import TALLY, WORD_LEVEL, CommonFeatures, Lexicon, features_of, words_of
+from smelthouse.llm.lexicon import TALLY, WORD_LEVEL, CommonFeatures, Lexicon, features_of, learn_lexicon, words_of
 from smelthouse.llm.staging import freeing_shuffles
-from smelthouse.llm.texts import describe_texts, slices
+from smelthouse.llm.texts import describe_texts, slices, whole_text
 from smelthouse.operators.joins import Lookup, matching
 from smelthouse.storage.scratch import pin, unpin
 
@@ -68,6 +68,20 @@ def keep_identified(documents: DataFrame, lexicon: Lexicon, min_score: float = 0
     return sifted(clear=True).union(cleared.select("document.*"))
 
 
+def keep_corroborated(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """The rows that :func:`keep_identified` keeps when the languages are learned from other texts of the same table.
+
+    A hash of the text deals the rows into two folds, and each is judged by the lexicon of the other. So neither a
+    row nor an exact copy of it vouches for its words, and a language needs labelled texts in both folds.
+    """
+    fold = F.pmod(F.xxhash64(whole_text()), F.lit(2))
+    one, other = (
+        keep_identified(documents.where(fold == own), learn_lexicon(documents.where(fold != own)), min_score)
+        for own in range(2)
+    )
+    return one.union(other)
+
+
 def _identified(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Replace the column ``text`` by ``lang_pred`` and ``score``."""
     common = lexicon.words.common

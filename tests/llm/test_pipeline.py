@@ -50,5 +50,15 @@ def test_every_stage_works_on_what_the_one_before_it_kept(spark, small_dir, tmp_
     assert count_valid_sequences(packed, 2048) <= sum(row.length for row in packed) / 2048 * 1.02 + 1
 
 
+def test_a_foreign_text_is_not_vouched_for_by_its_own_label_or_its_copies(spark, small_dir, tmp_path):
+    given = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
+    # Wrongly labelled texts, made up for the test.
+    foreign = ["чужие слова под ложной меткой", *["ξένες λέξεις με λάθος ετικέτα"] * 8]
+    rows = given + [{"doc_id": 5000 + n, "text": text, "lang": "en"} for n, text in enumerate(foreign)]
+    folder = write_corpus(tmp_path, small_dir, rows)
+    kept = corpus_pipeline.identify_languages(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert bag(kept.select("doc_id").collect()) == bag((row["doc_id"],) for row in given)
+
+
 def test_an_empty_corpus_passes_through(spark, small_dir, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, small_dir, [])).collect() == []
