@@ -8,7 +8,7 @@ can be aligned by the positions of the anchors that they share. No k - s k-mers
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 # Thai, Lao, kana and ideographs are written without spaces, so each of their characters counts as a word.
 _UNSPACED = r"\u0E00-\u0EFF\u2E80-\u9FFF"
-WORDS = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+_SPACED = rf"[^\s{_UNSPACED}]"
+# So does each character of a run that is too long for a word, such as base64 or minified data.
+_LONGEST_WORD = 48
+WORDS = rf"(?<!{_SPACED}){_SPACED}{{1,{_LONGEST_WORD}}}+(?!{_SPACED})|\S"
 CHARACTERS = r"(?s)."
 
 
@@ -40,8 +43,36 @@ class Syncmers:
 
         An edge that ties with an inner s-mer counts as the smallest. A null text, or one without letters, has no
         anchors. Any other that is too short to have one is its own anchor, so that unlike short texts stay unlike.
+
+        A few words make too few k-mers to outlast an edit. After their anchors therefore come the closed syncmers
+        of their characters, each at the position of the word in which it starts.
+        """
+        letters = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.alphabet), 0)
+        return _let(letters, self._anchors if self.alphabet == CHARACTERS else self._with_characters)
+
+    def _with_characters(self, letters: Column) -> Column:
+        """Add all character anchors up to the length that is sure of an anchor, and none from three times that.
+
+        In between they thin out by their hash. At a sharp limit, one more word would make a text unlike itself.
         """
-        return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.alphabet), 0), self._anchors)
+        sure = 2 * self.k - self.s - 1
+        room = 3 * sure - F.size(letters)
+        spaced = F.array_join(letters, " ")
+
+        def joined(own: Column, finer: Column) -> Column:
+            pairs = F.arrays_zip(finer["positions"].alias("at"), finer["hashes"].alias("hash"))
+            kept = F.filter(pairs, lambda anchor: F.pmod(anchor["hash"], F.lit(2 * sure)) < room)
+            positions = F.transform(kept["at"], lambda at: F.regexp_count(F.left(spaced, at + 1), F.lit(" ")))
+            return F.struct(
+                F.concat(own["positions"], positions).alias("positions"),
+                F.concat(own["hashes"], kept["hash"]).alias("hashes"),
+            )
+
+        def completed(own: Column) -> Column:
+            characters = replace(self, alphabet=CHARACTERS).anchors(spaced)
+            return F.when(room > 0, _let(characters, lambda finer: joined(own, finer))).otherwise(own)
+
+        return _let(self._anchors(letters), completed)
 
     def _anchors(self, letters: Column) -> Column:
         def listed(positions: Column, hash_at: Callable[[Column], Column]) -> Column:
@@ -80,7 +111,7 @@ class Syncmers:
 
 
 def fingerprint(anchors: Column) -> Column:
-    """The distinct anchor hashes in reading order, eight hexadecimal digits each. Equal texts give equal strings."""
+    """The distinct anchor hashes in their order, eight hexadecimal digits each. Equal texts give equal strings."""
     distinct = F.array_distinct(anchors["hashes"]).cast("array<bigint>")
     return F.array_join(F.transform(distinct, lambda value: F.lpad(F.hex(value + 2**31), 8, "0")), "")
 

@@ -54,6 +54,25 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert found == [1.0, pytest.approx(1 / 3, abs=0.03), 0.0, 1.0, 0.0]
 
 
+def likenesses(spark, texts: list[tuple[str, str]]) -> list[float]:
+    pairs = pairs_of(spark, *texts)
+    return [row[0] for row in pairs.select(likeness(F.col("anchors"), F.col("other_anchors"))).collect()]
+
+
+def test_texts_of_few_words_or_without_spaces_stay_alike_when_their_last_third_changes(spark):
+    unspaced = prose(1, 600).replace(" ", "+")
+    texts = [prose(n, 60)[:n] for n in range(14, 250, 3)] + [unspaced[:n] for n in (14, 48, 49, 3_000)]
+    texts.append(f"{unspaced} {prose(2, 40)}")
+    other = prose(3, 900).upper()
+    edited = [(text, text[: len(text) - len(text) // 3] + other[: len(text) // 3]) for text in texts]
+    found = likenesses(spark, edited + [(text, other[: len(text)]) for text in texts])
+    assert min(found[: len(texts)]) > 0.1 and max(found[len(texts) :]) == 0
+
+
+def test_one_more_word_leaves_a_text_of_any_length_alike(spark):
+    assert min(likenesses(spark, [(prose(n, n), prose(n, n + 1)) for n in range(5, 40)])) > 0.5
+
+
 def test_moved_passages_are_found_with_their_shifts(spark):
     first, second = prose(1, 100), prose(2, 60)
     pairs = pairs_of(spark, (f"{first} {second}", f"{second} {prose(3, 7)} {first}"), (first, second), (None, first))
