@@ -43,7 +43,7 @@ def named_licenses(doc_id: int | None, text: str | None) -> tuple:
 
 def plain_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, length) in PLAIN_PATTERNS.items()
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= length
@@ -97,6 +97,14 @@ def test_generic_secrets_are_those_of_a_plain_search(spark, folder, medium_dir):
     assert all(sum(row[column] for row in found) > 50 for column in (1, 2, 3))
 
 
+def test_an_assignment_spans_its_name_and_comes_before_a_key_in_its_value(spark, folder):
+    data_dir = stored(spark, folder, [(1, f'🙂 Token = "{"0a1b2c3d" * 4}" secret=short')])
+    (found,), listed = queries.secret_spans(spark, data_dir).collect(), "assign:2:43,hex:11:43"
+    assert found[:5] == (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest())
+    assignment, key = scan_secrets(queries.read_table(spark, data_dir), "source", "source").first().secrets
+    assert (assignment.value_start, assignment.digest) == (key.start, key.digest)
+
+
 def test_values_are_judged_by_their_distinct_owners_and_repositories(spark):
     def uses(value: str, places: list[tuple[str | None, str | None]]) -> list[tuple]:
         return [(1, f"https://user:{value}@host.invalid", *place) for place in places]
