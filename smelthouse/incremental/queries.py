@@ -67,7 +67,7 @@ def merge_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         fill_bronze(run, read_raw_tables(spark, data_dir))
         load_silver(run)
         publish_gold(run)
-    source = unpack(read_archive(spark, data_dir), scratch_folder(spark, "delivery")).folder.path
+    source = unpack(read_archive(spark, data_dir), scratch_folder(spark, "delivery"), compression="gzip").folder.path
     with suppress(LoadFailed):
         merge_delivery(source, warehouse, QUERY_TIME)
     return warehouse.star().sales(*DESCRIBED_FACT, "product_id", "marital_status", "birthdate")
