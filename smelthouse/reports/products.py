@@ -12,6 +12,8 @@ from smelthouse.operators.joins import Lookup
 from smelthouse.operators.sampling import top_per_group
 from smelthouse.operators.versions import enrich_as_of
 from smelthouse.plans.layers import Layers
+from smelthouse.storage.scratch import pin
+from smelthouse.storage.tasks import small_tasks
 
 TOP_PRODUCTS = 10
 MIN_SHARED_ORDERS = 3
@@ -39,7 +41,9 @@ def summary(layers: Layers) -> DataFrame:
         "quantity": F.sum("quantity"),
         "sales_amount": F.sum("sales_amount"),
     }
-    sold = layers.star.fact.groupBy("product_key").agg(*[value.alias(name) for name, value in figures.items()])
+    with small_tasks(layers.silver.sales):
+        by_product = layers.star.fact.groupBy("product_key")
+        sold = pin(by_product.agg(*[value.alias(name) for name, value in figures.items()]))
     return (
         layers.star.products.join(sold, "product_key", "left")
         .fillna(0, list(figures))
