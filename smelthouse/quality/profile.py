@@ -11,6 +11,8 @@ from pyspark.sql.types import StructField
 from smelthouse.frames import count_by, stack
 from smelthouse.functions.money import total
 from smelthouse.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP
+from smelthouse.storage.scratch import pin
+from smelthouse.storage.tasks import small_tasks
 
 # Values of all columns share one table. Each lies in the slot for its type, and so keeps its own order.
 _SLOTS = {"number": BIGINT, "text": TEXT, "day": DATE, "moment": TIMESTAMP}
@@ -31,7 +33,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     placeholders = cells.sparkSession.range(len(columns), numPartitions=1).select(F.col("id").cast("int"))
     values = stack([count_by(cells, "column", *_SLOTS), placeholders.toDF("column")])
     present = F.greatest(*map(F.isnotnull, _SLOTS))
-    return (
+    profile = (
         values.groupBy("column")
         .agg(
             F.get(F.lit([table for table, _ in columns]), "column").alias("table_name"),
@@ -45,6 +47,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         .drop("column")
     )
+    with small_tasks(*tables.values()):
+        return pin(profile)
 
 
 def _cell(column: int, field: StructField) -> Column:

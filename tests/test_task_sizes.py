@@ -9,6 +9,7 @@ from unittest import mock
 
 from pyspark.sql import DataFrameWriter
 
+from smelthouse.quality.queries import column_profile
 from smelthouse.reports.queries import product_report
 from smelthouse.sources.tables import read_raw_tables
 from smelthouse.storage import tasks
@@ -46,3 +47,9 @@ def test_the_product_report_takes_partitions_by_its_input(spark, awkward_dir):
     with needing_partitions(spark, awkward_dir, 20):
         report = product_report(spark, awkward_dir)
     assert bag(report) == bag(product_report(spark, awkward_dir))
+
+
+def test_the_column_profile_takes_partitions_by_its_input(spark, awkward_dir):
+    with needing_partitions(spark, awkward_dir, 20):
+        profile = column_profile(spark, awkward_dir)
+    assert bag(profile) == bag(column_profile(spark, awkward_dir))
