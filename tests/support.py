@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import contextlib
-import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from unittest import mock
@@ -49,9 +48,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
 
 
 def plan(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    # Not through ``explain``: standard output is shared by all threads, which would catch each other's plans.
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 @contextlib.contextmanager
