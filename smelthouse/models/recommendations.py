@@ -22,8 +22,9 @@ from smelthouse.operators.sampling import top_per_group
 from smelthouse.operators.skew import spread
 from smelthouse.plans.layers import Layers
 from smelthouse.reports.customers import dated_lines, of_known_customers
-from smelthouse.storage.scratch import pin
+from smelthouse.storage.scratch import pin, pin_outcome
 from smelthouse.storage.sizes import measured
+from smelthouse.storage.tasks import small_tasks
 
 OFFERS = 5
 
@@ -37,6 +38,11 @@ def recommend(layers: Layers, cutoff: date, offers: int = OFFERS) -> DataFrame:
 
     ``score`` estimates the share of that customer's purchases which go to the product.
     """
+    with small_tasks(layers.silver.sales):
+        return pin_outcome(lambda: _best_offers(layers, cutoff, offers))
+
+
+def _best_offers(layers: Layers, cutoff: date, offers: int) -> DataFrame:
     purchases = _purchases(layers, cutoff)
     customers = _tastes(purchases, layers)
     rankings = _rankings(matching(purchases, Lookup.by("customer_id", customers)))

@@ -9,6 +9,7 @@ from unittest import mock
 
 from pyspark.sql import DataFrameWriter
 
+from smelthouse.models.queries import product_recommendations
 from smelthouse.quality.queries import column_profile
 from smelthouse.reports.queries import product_report
 from smelthouse.sources.tables import read_raw_tables
@@ -43,6 +44,12 @@ def test_a_source_of_unknown_size_keeps_the_partitions_of_the_session(spark):
         assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(tasks.TASK_BYTES)
 
 
+def test_recommendations_take_partitions_by_their_input(spark, awkward_dir):
+    with needing_partitions(spark, awkward_dir, 20):
+        offers = product_recommendations(spark, awkward_dir)
+    assert bag(offers) == bag(product_recommendations(spark, awkward_dir))
+
+
 def test_the_product_report_takes_partitions_by_its_input(spark, awkward_dir):
     with needing_partitions(spark, awkward_dir, 20):
         report = product_report(spark, awkward_dir)
