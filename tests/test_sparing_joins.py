@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smelthouse.operators.joins import Lookup, enrich_sparingly
 from smelthouse.storage.scratch import pin
 from smelthouse.storage.sizes import estimated_bytes, fits_broadcast
-from smelthouse.storage.splits import OPEN_YEARS, by_year
+from smelthouse.storage.splits import by_year
 from tests.support import bag, plan, settings
 
 
@@ -35,9 +35,10 @@ def test_years_are_written_side_by_side_and_further_years_are_not_lost(spark, fo
         allowed.append(spark.conf.get(name))
         write(writer, path, **options)
 
-    year = (F.col("id") % (2 * OPEN_YEARS) + 1990).cast("int")
+    year = (F.col("id") % 32 + 1990).cast("int")
     rows = spark.range(200, numPartitions=1).withColumn("day", F.make_date(year, F.lit(1), F.lit(1)))
     with mock.patch.object(DataFrameWriter, "parquet", recording):
         years = by_year("day").write(rows, folder / "years")
-    assert (allowed, spark.conf.get(name), len(years)) == ([str(OPEN_YEARS)], "0", 2 * OPEN_YEARS)
+    # Changing this setting even briefly would break the partitioned writes of other threads.
+    assert (allowed, spark.conf.get(name), len(years)) == (["0"], "0", 32)
     assert bag(spark.read.parquet(*[part.path for part in years.values()])) == bag(rows)
