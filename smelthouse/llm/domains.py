@@ -35,6 +35,11 @@ MAX_STEPS = 500
 _CURVATURE = 0.005
 _REMEMBERED_STEPS = 5
 _CHUNK = 2**16
+# A fitted classifier as one row, with its matrices laid out column by column.
+_FIT = (
+    "terms array<bigint>, term_weights array<double>, weights array<double>, intercepts array<double>, "
+    "converged boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -66,7 +71,17 @@ def learn_domains(
     Labels with a null, an unlisted domain or no document are ignored. An id with several labels takes the first
     by name, and one with several texts the greatest. A domain without an example always gets probability 0, and
     without any example all domains are equally likely.
+
+    The fit needs many times the memory of its result, so it runs in a task, and only the weights come back.
     """
+    domains = tuple(domains)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        fitted = _fitted(sample.sort_by("doc_id"), domains, MAX_STEPS)
+        # A worker is reused by later tasks, which may need this memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
+        return fitted
+
     known = labelled.where(F.col("domain").isin(*domains)).groupBy("doc_id").agg(F.min("domain").alias("domain"))
     present = known.join(documents.select("doc_id").distinct(), "doc_id")
     drawn = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(max_examples))
@@ -74,12 +89,16 @@ def learn_domains(
     examples = pin(texts.groupBy("doc_id", "domain").agg(F.max("text").alias("text")))
 
     described = describe_texts(examples, _described, "words array<string>, features array<double>")
-    table = described.toArrow().sort_by("doc_id")
+    table = described.groupBy().applyInArrow(fit, _FIT).toArrow()
     unpin(examples)
     if not len(table):
         weights = np.zeros((as_matrix(_described(pa.array([""]))[1]).shape[1], len(domains)))
-        return DomainClassifier(tuple(domains), pd.Index([], np.int64), weights[:0], weights, np.zeros(len(domains)))
-    return _fitted(table, tuple(domains))
+        return DomainClassifier(domains, pd.Index([], np.int64), weights[:0], weights, np.zeros(len(domains)))
+    if not table["converged"][0].as_py():
+        warnings.warn(f"the domain classifier has not converged in {MAX_STEPS} steps", stacklevel=2)
+    terms, *matrices, intercepts = (column[0].values.to_numpy() for column in table.drop_columns("converged").columns)
+    term_weights, weights = (values.reshape(-1, len(domains), order="F") for values in matrices)
+    return DomainClassifier(domains, pd.Index(terms), term_weights, weights, intercepts)
 
 
 def _described(texts: pa.Array) -> list[pa.ListArray]:
@@ -137,8 +156,8 @@ def _term_scales(counts: np.ndarray) -> np.ndarray:
     return np.sqrt(chi_squared / totals)
 
 
-def _fitted(examples: pa.Table, domains: tuple[str, ...]) -> DomainClassifier:
-    """Fit to rows of ``domain``, ``words`` and ``features``."""
+def _fitted(examples: pa.Table, domains: tuple[str, ...], max_steps: int) -> pa.Table:
+    """Fit to rows of ``domain``, ``words`` and ``features``, which gives one row of :data:`_FIT`."""
     truth = examples["domain"].to_numpy()[:, None] == np.array(domains)
     absent = np.where(truth.any(axis=0), 0, -np.inf)
     rows = owners(pc.list_value_length(examples["words"]).to_numpy())
@@ -182,16 +201,21 @@ def _fitted(examples: pa.Table, domains: tuple[str, ...]) -> DomainClassifier:
         step[width:] /= diagonal
         return step
 
-    weights = _minimum(loss, guide, np.zeros((len(ridge), len(domains)), order="F"))
+    weights, converged = _minimum(loss, guide, np.zeros((len(ridge), len(domains)), order="F"), max_steps)
     slopes = weights[: width - 1] / spread[:, None]
     intercepts = weights[width - 1] - mean @ slopes + absent
-    return DomainClassifier(domains, pd.Index(hashes), scales * weights[width:], slopes, intercepts)
+    parts = {"terms": hashes, "term_weights": scales * weights[width:], "weights": slopes, "intercepts": intercepts}
+    columns = {name: as_lists(values.ravel(order="F")[None]) for name, values in parts.items()}
+    return pa.table({**columns, "converged": [converged]})
 
 
-def _minimum(loss: Callable, guide: Callable, point: np.ndarray) -> np.ndarray:
-    """L-BFGS. ``loss`` gives a strictly convex value and its gradient; ``guide`` applies a rough inverse Hessian."""
+def _minimum(loss: Callable, guide: Callable, point: np.ndarray, max_steps: int) -> tuple[np.ndarray, bool]:
+    """The point that L-BFGS reaches, and whether it has converged there.
+
+    ``loss`` gives a strictly convex value and its gradient; ``guide`` applies a rough inverse Hessian.
+    """
     history, (value, gradient) = deque(maxlen=_REMEMBERED_STEPS), loss(point)
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         step, shares = -gradient, []
         for moved, turned, curvature in reversed(history):
             shares.append(_dot(moved, step) / curvature)
@@ -203,14 +227,13 @@ def _minimum(loss: Callable, guide: Callable, point: np.ndarray) -> np.ndarray:
         for moved, turned, curvature in history:
             step += (shares.pop() - _dot(turned, step) / curvature) * moved
         if -_dot(gradient, step) <= TOLERANCE * max(value, 1):
-            return point
+            return point, True
         while (trial := loss(point + step))[0] > value + 1e-4 * _dot(gradient, step):
             step /= 2
         moved, turned = step.astype(np.float32), (trial[1] - gradient).astype(np.float32)
         history.append((moved, turned, _dot(moved, turned)))
         point, (value, gradient) = point + step, trial
-    warnings.warn(f"the domain classifier has not converged in {MAX_STEPS} steps", stacklevel=4)
-    return point
+    return point, False
 
 
 def _dot(one: np.ndarray, other: np.ndarray) -> float:

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -106,3 +108,28 @@ def test_examples_without_words_teach_only_the_shares_of_the_domains(spark):
     labelled = spark.createDataFrame(list(enumerate("aaab")), "doc_id bigint, domain string")
     classifier = learn_domains(documents(spark, enumerate([None, "", None, ""])), labelled, ["a", "b"])
     assert classifier.predict(pa.array(["new words"]))[1].to_pylist() == [pytest.approx([0.75, 0.25], abs=0.01)]
+
+
+def test_learning_many_terms_costs_the_calling_process_little_more_memory_than_their_weights(spark):
+    rows = [(n, prose(n, 500)) for n in range(200)]
+    labelled = spark.createDataFrame([(n, "ab"[n % 2]) for n, _ in rows], "doc_id bigint, domain string")
+    table = documents(spark, rows)
+    tracemalloc.start()
+    try:
+        classifier = learn_domains(table, labelled, ["a", "b"])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    words = {word for _, text in rows for word in text.split()}
+    grams = {f" {word} "[start : start + 6] for word in words for start in range(len(word) - 3)}
+    assert len(classifier.terms) == len(words) + len(grams)
+    posteriors = as_matrix(classifier.predict(pa.array([text for _, text in rows]))[1])
+    assert posteriors.argmax(axis=1).tolist() == [n % 2 for n, _ in rows]
+    assert peak < 3 * (classifier.terms.nbytes + classifier.term_weights.nbytes)
+
+
+def test_a_fit_that_runs_out_of_steps_warns_its_caller(spark):
+    labelled = spark.createDataFrame(list(enumerate("aaab")), "doc_id bigint, domain string")
+    with mock.patch("smelthouse.llm.domains.MAX_STEPS", 1), pytest.warns(UserWarning, match="not converged in 1 steps"):
+        learn_domains(documents(spark, [(n, prose(n, 20)) for n in range(4)]), labelled, ["a", "b"])
