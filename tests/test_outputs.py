@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
+import pytest
+
 from smelthouse.plans.layers import read_layers
 from smelthouse.quality import order_lines
 from smelthouse.quality.scorecards import run_checks
 from smelthouse.reports import mart
-from smelthouse.schemas import LOAD_TIME
+from smelthouse.schemas import LOAD_TIME, SALES
 from tests.datasets import CLEAN_FEEDS, write_tables
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, pinned_tables, settings
 
 
 def test_findings_can_be_inspected_and_clean_tables_pass_every_check(spark, awkward_dir, store, tmp_path):
@@ -30,6 +34,33 @@ def test_every_line_is_either_trusted_or_quarantined(spark, awkward_dir, store,
     assert (store.read(order_lines.TRUSTED).count(), store.read(order_lines.QUARANTINED).count()) == (3, 0)
 
 
+def test_only_lines_that_may_lack_a_parent_are_shuffled_for_the_quarantine(spark, store, tmp_path):
+    keys = [("TENT-1", 9), ("TARP-1", 1), ("TARP-1", 1), (None, None), ("tent-1 ", 2)]
+    lines = CLEAN_FEEDS[SALES] * 100 + [("ON4", *pair, *CLEAN_FEEDS[SALES][0][3:]) for pair in keys]
+    layers, before = read_layers(spark, write_tables(tmp_path, **CLEAN_FEEDS | {SALES: lines})), pinned_tables(spark)
+    watching = mock.patch.object(order_lines, "enrich", wraps=order_lines.enrich)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        order_lines.quarantine(layers, store)
+        assert pinned_tables(spark) == before
+        with watching as joined:
+            order_lines.with_faults(layers)
+    assert joined.call_args.args[0].count() == 3
+    assert store.read(order_lines.TRUSTED).count() == 301
+    faults = bag(store.read(order_lines.QUARANTINED).select("faults"))
+    assert faults == {("customer",): 1, ("product",): 2, ("customer,product",): 1}
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_odd_lines_get_the_same_verdicts_when_no_parent_table_can_be_broadcast(spark, store, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    layers = read_layers(spark, data_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        order_lines.quarantine(layers, store)
+    trusted, quarantined = store.read(order_lines.TRUSTED), store.read(order_lines.QUARANTINED)
+    assert_matches_sql(quarantined, data_dir, "sales_quarantine")
+    assert bag(trusted) + bag(quarantined.drop("faults")) == bag(layers.silver.sales.drop(LOAD_TIME))
+
+
 def test_an_export_drops_stale_years_and_each_folder_stands_alone(spark, awkward_dir, store, tmp_path):
     assert {"2021", "undated"} < set(mart.export(read_layers(spark, awkward_dir), store))
 
