stream_fact_sales: count a batch's keys in one scan

Symptom: With dimensions too large to broadcast, every arriving batch of order lines is read five times.
Evidence: Before the join, each of the two lookups scanned the batch for its distinct keys and again for its hot keys, which made 13.2 of the 28.3 million rows read.
Fix: One scan counts both keys. The counts narrow the lookups and name the hot keys, so only the join reads the batch again.
Effect: at 1 GB of input CPU 882 -> 875 s, shuffle 2.32 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.01 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4060 -> 3945 s, shuffle 25.44 -> 26.02 GB, spill 6.23 -> 6.07 GB, read 32.70 -> 18.52 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 671 -> 906 MB; with hot keys, at 1 GB of input CPU 843 -> 850 s, shuffle 2.25 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.88 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -15,9 +15,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.frames import count_by
-from smelthouse.operators.skew import Salts, commonest_keys, hot_keys, salt, salt_count, shuffle_partitions
-from smelthouse.storage.scratch import pin, pin_with, unpin
+from smelthouse.frames import count_by, empty_table, observed
+from smelthouse.operators.skew import (
+    Salts,
+    commonest_keys,
+    counted_hot_keys,
+    hot_keys,
+    salt,
+    salt_count,
+    shuffle_partitions,
+)
+from smelthouse.storage.scratch import pin, pin_parts, pin_with, unpin
 from smelthouse.storage.sizes import broadcast_limit, estimated_bytes, fits_broadcast
 
 # The most used entries of a large table may fill this much of a broadcast, and must serve this share of the rows.
@@ -42,6 +50,8 @@ class Lookup:
         unique: True if the table is known to hold each key once, so that it cannot have a hot one.
         hot: The table's hot keys, if they have been looked for already.
         hashed: True if a task can hold its share of the table, so that shuffled rows need not be sorted.
+        row_keys: A written table that starts with the distinct keys of the rows, if :func:`fitted_to` has made one.
+        hot_in_rows: The hot keys of the rows, if they have been looked for already.
     """
 
     table: DataFrame
@@ -51,6 +61,8 @@ class Lookup:
     unique: bool = False
     hot: Salts | None = None
     hashed: bool = False
+    row_keys: DataFrame | None = None
+    hot_in_rows: Salts | None = None
 
     @classmethod
     def by(cls, column: str, table: DataFrame, unique: bool = True) -> Lookup:
@@ -74,6 +86,9 @@ class Lookup:
             return self.hot
         return {} if self.unique else hot_keys(self.entries, F.col(_KEY))
 
+    def row_salts(self, rows: DataFrame) -> Salts:
+        return hot_keys(rows, self.key) if self.hot_in_rows is None else dict(self.hot_in_rows)
+
     def prepared(self) -> Lookup:
         """The same lookup for repeated use: its entries are written, and its hot keys found, once."""
         entries = pin(self.entries)
@@ -84,9 +99,10 @@ class Lookup:
         """The same lookup for ``rows`` alone. If their keys can be broadcast, a large table is not shuffled."""
         if fits_broadcast(self.entries):
             return self
-        keys = pin(rows.select(self.key.alias(_MATCHED)).distinct())
+        keys = pin(rows.select(self.key.alias(_MATCHED)).distinct()) if self.row_keys is None else self.row_keys
         if not fits_broadcast(keys):
             return self
+        keys = keys.select(keys[0].alias(_MATCHED))
         return replace(self, table=self.table.join(keys, self.table_key == F.col(_MATCHED), "left_semi"))
 
     def most_used(self, rows: DataFrame) -> Lookup | None:
@@ -107,6 +123,29 @@ class Lookup:
         return replace(self, table=part, table_key=F.col(_KEY), columns=part.columns[1:])
 
 
+def fitted_to(rows: DataFrame, *lookups: Lookup) -> list[Lookup]:
+    """The same lookups for ``rows`` alone: narrowed to their keys, and knowing which of those are hot.
+
+    One scan counts the keys for all large tables, which saves two scans for each. The counts are pinned.
+    """
+    named = {f"key{place}": lookup for place, lookup in enumerate(lookups)}
+    if large := [name for name, lookup in named.items() if not fits_broadcast(lookup.entries)]:
+        keys = rows.select(*[named[name].key.alias(name) for name in large])
+        counts = keys.groupingSets([[name] for name in large], *large).count().dropna("all", subset=large)
+        counts, totals = observed(counts, **{name: F.sum(F.when(F.isnotnull(name), F.col("count"))) for name in large})
+        owner = F.coalesce(*[F.when(F.isnotnull(name), name) for name in large])
+        parts = pin_parts(counts.withColumn("lookup", owner), "lookup")
+        for name in large:
+            if (uses := parts.get(name)) is None:
+                uses, hot = empty_table(rows.sparkSession, keys.select(name).schema), {}
+            else:
+                hot = counted_hot_keys(uses.select(F.col(name).alias("key"), "count"), totals.get[name])
+                # The other columns stay, since the optimizer would take the table for much smaller without them.
+                uses = uses.select(name, *uses.drop(name).columns)
+            named[name] = replace(named[name], row_keys=uses, hot_in_rows=hot)
+    return [lookup.narrowed(rows) for lookup in named.values()]
+
+
 def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join every lookup. Unmatched rows stay, with nulls; a repeated table key multiplies its rows."""
     return _join_all(rows, lookups, "left")
@@ -177,7 +216,7 @@ def _join_all(rows: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame
         shuffled_by_key = lookup.key is sampled_key and _CELL in joined.columns
         # Hot keys are sought in the original rows, so that the sample does not run the earlier joins.
         if lookup.key is not sampled_key:
-            sampled_key, hot_in_rows = lookup.key, hot_keys(rows, lookup.key)
+            sampled_key, hot_in_rows = lookup.key, lookup.row_salts(rows)
         for copied_rows, n_salts in multiplied:
             for key in commonest_keys(copied_rows, lookup.key):
                 hot_in_rows[key] = max(n_salts, hot_in_rows.get(key, 1))

@@ -67,10 +67,21 @@ def hot_keys(rows: DataFrame, key: Column) -> Salts:
     heavy = sample.rollup("key").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
     counts = dict(heavy.orderBy(F.desc("count"), "key").limit(min(MAX_HOT_KEYS, salt_count(spark)) + 1).collect())
     n_sampled = counts.pop(None, 0)
+    return _salts_by_share(spark, counts, n_sampled)
+
+
+def counted_hot_keys(uses: DataFrame, n_rows: int) -> Salts:
+    """The same as :func:`hot_keys`, from each non-null ``key`` with its ``count`` and the sum of those counts."""
+    spark = uses.sparkSession
+    heavy = uses.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"), "key")
+    return _salts_by_share(spark, dict(heavy.limit(min(MAX_HOT_KEYS, salt_count(spark))).collect()), n_rows)
+
+
+def _salts_by_share(spark: SparkSession, counts: dict[Any, int], n_rows: int) -> Salts:
     return {
-        value: min(math.ceil(4 * salt_count(spark) * count / n_sampled), salt_count(spark))
+        value: min(math.ceil(4 * salt_count(spark) * count / n_rows), salt_count(spark))
         for value, count in counts.items()
-        if count >= HOT_KEY_LOAD * n_sampled / shuffle_partitions(spark)
+        if count >= HOT_KEY_LOAD * n_rows / shuffle_partitions(spark)
     }
 
 

@@ -33,9 +33,7 @@ def pin(rows: DataFrame) -> DataFrame:
     the true size. Unlike a checkpoint, the copy is columnar, so later steps read only what they need.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "pinned")
-    if removals := _removals.get():
-        removals.callback(folder.remove)
+    folder = _pin_folder(spark)
     rows.write.parquet(folder.path)
     pinned = spark.read.schema(rows.schema).parquet(folder.path)
     _pinned_folders[pinned] = folder
@@ -48,6 +46,17 @@ def pin_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     return pin(watched), seen.get["value"]
 
 
+def pin_parts(rows: DataFrame, label: str) -> dict[str, DataFrame]:
+    """Pin ``rows`` in one pass as a table per value of ``label``, which must have few, plain values and no null.
+
+    The optimizer knows the true size of each. They are freed by :func:`freeing_pins`, not by :func:`unpin`.
+    """
+    spark, schema = rows.sparkSession, rows.drop(label).schema
+    folder = _pin_folder(spark)
+    rows.write.partitionBy(label).parquet(folder.path)
+    return {value: spark.read.schema(schema).parquet(part.path) for value, part in folder.partitions(label).items()}
+
+
 def unpin(*frames: DataFrame) -> None:
     """Free the copies behind results of :func:`pin` that nothing will read again. Other frames are left alone."""
     for rows in frames:
@@ -73,6 +82,13 @@ def pin_outcome(step: Callable[[], DataFrame]) -> DataFrame:
         return outside.run(pin, step())
 
 
+def _pin_folder(spark: SparkSession) -> Location:
+    folder = scratch_folder(spark, "pinned")
+    if removals := _removals.get():
+        removals.callback(folder.remove)
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

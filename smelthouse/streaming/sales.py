@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from smelthouse.functions.money import total
 from smelthouse.operators.checks import count_violations
-from smelthouse.operators.joins import enrich
+from smelthouse.operators.joins import enrich, fitted_to
 from smelthouse.operators.skew import without_nearby_copies
 from smelthouse.plans.gold import CUSTOMER, FACT_COLUMNS, PRODUCT, look_up_lines
 from smelthouse.plans.silver import clean_sales
@@ -27,13 +27,14 @@ def append_facts(raw_lines: DataFrame, customers: DataFrame, products: DataFrame
     """Clean arriving lines, key them with two published dimensions and append them to ``fact_sales``.
 
     Each batch is joined as a table, since only then can its hot keys be found and salted. The two key maps are
-    prepared once, and a small batch takes from them only the keys that it names.
+    prepared once, and a small batch takes from them only the keys that it names. A batch is read at most twice:
+    to count its keys, and to be joined.
     """
     key_maps = [PRODUCT.lookup(products, FACT_COLUMNS).prepared(), CUSTOMER.lookup(customers, FACT_COLUMNS).prepared()]
 
     def append(draft: Draft, batch: DataFrame) -> None:
         lines = clean_sales(batch)
-        append_in_tiers(draft, FACT_SALES, look_up_lines(lines, [key_map.narrowed(lines) for key_map in key_maps]))
+        append_in_tiers(draft, FACT_SALES, look_up_lines(lines, fitted_to(lines, *key_maps)))
 
     return into_store(raw_lines, store, lambda draft: draft.define(FACT_SALES, GOLD[FACT_SALES]), append)
 

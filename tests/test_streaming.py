@@ -8,19 +8,21 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from smelthouse.operators import joins
 from smelthouse.operators.skew import without_nearby_copies
 from smelthouse.plans.layers import read_layers
-from smelthouse.schemas import BRONZE, CUSTOMERS, LOCATIONS, SALES
+from smelthouse.schemas import BRONZE, CUSTOMERS, FACT_SALES, LOCATIONS, SALES
 from smelthouse.session import STATE_ON_DISK
 from smelthouse.sources.deliveries import Delivery
+from smelthouse.storage.scratch import pin
 from smelthouse.storage.snapshots import Store
 from smelthouse.streaming import customers, queries, sales, sinks
 from smelthouse.streaming.arrivals import catch_up, watch_parquet
 from smelthouse.streaming.ingest import StreamedBronze
 from tests.datasets import CLEAN_FEEDS, write_csv
-from tests.support import assert_matches_sql, bag, pinned_tables
+from tests.support import assert_matches_sql, bag, pinned_tables, settings
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
@@ -101,6 +103,41 @@ def test_the_dimensions_of_the_streamed_fact_are_sampled_once(spark, awkward_dir
     assert sum("customer_key" in call.args[0].columns for call in sampled.call_args_list) == 1
 
 
+def test_a_batch_of_facts_is_read_twice_and_keeps_its_keyless_and_repeated_lines(spark, folder, store):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    buyers = spark.createDataFrame([(7, 1), (8, 1), (9, None)], "customer_key bigint, customer_id bigint")
+    products = spark.createDataFrame([(5, "TENT-1"), (6, None)], "product_key bigint, product_number string")
+    arriving = watch_parquet(folder / "landing", BRONZE[SALES]).mapInArrow(counting, BRONZE[SALES])
+    waves = [[("tent-1 ", 1), ("TENT-1", 2), ("TENT-1", 2), (None, 1)], [(None, None)], []]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job = sales.append_facts(arriving, buyers, products, store)
+        prepared = pinned_tables(spark)
+        for wave, keys in enumerate(waves):
+            lines = [("ON1", *pair, *CLEAN_FEEDS[SALES][0][3:]) for pair in keys]
+            spark.createDataFrame(lines, BRONZE[SALES]).coalesce(1).write.parquet((folder / f"landing/{wave}").path)
+            catch_up(job)
+    keyed = bag(store.read(FACT_SALES).select("product_key", "customer_key"))
+    assert keyed == bag([(5, 7), (5, 8), (5, None), (5, None), (None, 7), (None, 8), (None, None)])
+    assert pinned_tables(spark) == prepared
+    assert n_read.value == 2 * sum(map(len, waves))
+
+
+def test_one_count_of_a_batch_finds_its_hot_keys_and_narrows_each_table_on_its_own(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 1, xxhash64(id)) AS many", "id % 10 AS few")
+    table = pin(spark.range(50_000).selectExpr("id", "md5(string(id)) AS name"))
+    lookups = [joins.Lookup(table, F.col(key), F.col("id"), ["name"]) for key in rows.columns]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        many, few = joins.fitted_to(rows, *lookups)
+    assert (set(many.hot_in_rows), few.hot_in_rows) == ({1}, {})
+    assert many.table is table and few.table.count() == 10
+
+
 def test_a_stream_leaves_the_settings_of_the_session_as_they_were(spark, awkward_dir):
     session = spark.newSession()
     for name in STATE_ON_DISK:
