@@ -97,7 +97,9 @@ def _identified(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
         columns = f"{TALLY}, spellings array<string>, n_words bigint, has_letter boolean"
         tallies = _numbered(describe_texts(texts, read, columns))
         rare_words = tallies.select(F.inline(F.arrays_zip("rare.feature", "spellings"))).toDF("feature", "text")
-        guesses = _backed_off(rare_words.distinct().join(lexicon.words.table, "feature", "left_anti"), lexicon)
+        # Made distinct by the key of the join, so that one shuffle serves both steps.
+        unseen = rare_words.dropDuplicates(["feature"]).join(lexicon.words.table, "feature", "left_anti")
+        guesses = _backed_off(unseen, lexicon)
         whole = _completed(tallies, lexicon.words.table.unionByName(guesses), len(lexicon.languages))
         verdicts = pin(_decided(whole, lexicon.languages).select(*texts.drop("text").columns, "lang_pred", "score"))
     unpin(tallies, guesses)
@@ -119,7 +121,9 @@ def _backed_off(unseen: DataFrame, lexicon: Lexicon) -> DataFrame:
                 words = words.filter(n_known == 0)
 
     tallies = _numbered(unseen.mapInArrow(read, f"word bigint, level bigint, {TALLY}"))
-    readings = _completed(tallies, lexicon.grams.table, len(lexicon.languages)).where(F.col("n_known") > 0)
+    has_rare = F.size("rare") > 0
+    completed = _completed(tallies.where(has_rare), lexicon.grams.table, len(lexicon.languages))
+    readings = tallies.where(~has_rare).union(completed.select(*tallies.columns)).where(F.col("n_known") > 0)
     means = F.transform("sums", lambda total: (total / F.col("n_known")).cast("float"))
     guesses = pin(readings.groupBy(F.col("word").alias("feature")).agg(F.max_by(means, "level").alias("logs")))
     unpin(tallies)

@@ -9,7 +9,7 @@ A log frequency is counted from that of a feature which the language lacks, so i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from smelthouse.llm.arrays import as_lists, bounds_of, owners, scramble
 from smelthouse.llm.staging import freeing_shuffles
 from smelthouse.llm.texts import Words, slices, string_hashes, whole_text
+from smelthouse.operators.skew import spread
 from smelthouse.storage.scratch import pin, unpin
 
 # A feature that a language lacks counts as this many times rarer than the rarest of its level.
@@ -88,21 +89,23 @@ def learn_lexicon(documents: DataFrame, longest_gram: int = 4, cache_size: int =
     nothing, long ones count whole, and without a labelled word the lexicon has no languages.
     """
     with freeing_shuffles(documents.sparkSession):
-        counts = pin(_feature_counts(documents, longest_gram))
+        vocabulary, gram_counts = _feature_counts(documents, longest_gram)
+        counts = gram_counts.drop("feature").unionByName(vocabulary.drop("text").withColumn("level", F.lit(WORD_LEVEL)))
         sizes = counts.groupBy("lang", "level").agg(F.sum("n").alias("total"), F.min("n").alias("least"))
         totals, floors = _totals_and_floors(sizes.toArrow().to_pandas(), range(longest_gram + 1))
 
         def log_frequency(language: str) -> Column:
-            n, level = F.max(F.when(F.col("lang") == language, F.col("n"))), F.col("level")
+            n, level = F.sum(F.when(F.col("lang") == language, F.col("n"))), F.col("level")
             total, floor = F.lit(totals.loc[language].tolist())[level], F.lit(floors.tolist())[level]
             return F.coalesce(F.log(n / total) - floor, F.lit(0.0))
 
         logs = F.array(*map(log_frequency, totals.index)).cast("array<float>").alias("logs")
         grade = F.floor(F.log2(F.sum("n")) * _GRADES_PER_DOUBLING).alias("grade")
-        table = pin(counts.groupBy("level", "feature").agg(logs, grade))
-    unpin(counts)
-    is_word = F.col("level") == WORD_LEVEL
-    words, grams = (_frequencies(table.where(kind), len(totals), cache_size) for kind in (is_word, ~is_word))
+        # A word has at most one row per language, so it is shuffled as it is, not with a column for every language.
+        word_counts = spread(_features(vocabulary, [WORD_LEVEL]), "feature")
+        tables = [pin(kind.groupBy("level", "feature").agg(logs, grade)) for kind in (word_counts, gram_counts)]
+    unpin(vocabulary, gram_counts)
+    words, grams = (_frequencies(table, len(totals), cache_size) for table in tables)
     return Lexicon(tuple(totals.index), words, grams, longest_gram, float(-floors.min()))
 
 
@@ -126,21 +129,29 @@ def features_of(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), rows[starts]
 
 
-def _feature_counts(documents: DataFrame, longest_gram: int) -> DataFrame:
-    """``n`` per ``lang``, ``level`` and ``feature``. N-grams are cut from the distinct words, not from the texts."""
+def _feature_counts(documents: DataFrame, longest_gram: int) -> tuple[DataFrame, DataFrame]:
+    """Pin ``n`` per ``lang`` and ``text`` of a word, and per ``lang``, ``level`` and ``feature`` of an n-gram.
+
+    N-grams are cut from the distinct words, not from the texts. Only they need to be summed a second time.
+    """
+    labelled = documents.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), whole_text())
+    words = pin(_summed(labelled.mapInArrow(_word_counts, "lang string, text string, n bigint")))
+    return words, pin(_summed(_features(words, range(1, longest_gram + 1))))
+
+
+def _features(vocabulary: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """``lang``, ``level``, ``feature`` and ``n`` for counted words, summed only within a slice of them."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _by_language(slices(batches)):
-            for level in range(longest_gram + 1):
+            for level in levels:
                 hashes, rows = features_of(words["text"], level)
                 codes, distinct = pd.factorize(hashes)
                 counts = np.bincount(codes, words["n"].to_numpy()[rows]).astype(np.int64)
                 columns = {"level": np.full(len(counts), level, np.int32), "feature": distinct, "n": counts}
                 yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), **columns})
 
-    labelled = documents.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), whole_text())
-    words = _summed(labelled.mapInArrow(_word_counts, "lang string, text string, n bigint"))
-    return _summed(words.mapInArrow(features, "lang string, level int, feature bigint, n bigint"))
+    return vocabulary.mapInArrow(features, "lang string, level int, feature bigint, n bigint")
 
 
 def _by_language(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,8 +14,9 @@ from smelthouse.llm import queries
 from smelthouse.llm.languages import identify_languages, keep_identified
 from smelthouse.llm.lexicon import UNSEEN_FACTOR, learn_lexicon
 from smelthouse.session import changed_settings
+from smelthouse.storage.scratch import pin
 from tests.llm.corpora import documents, odd_rows, passed_rows, prose
-from tests.support import bag
+from tests.support import bag, plan
 
 # Two made-up languages whose alphabets overlap.
 LESSONS = [("north", prose(1, 900, "abcdeno")), ("south", prose(2, 700, "cdenotw")), (None, "zzz"), ("north", None)]
@@ -89,6 +91,32 @@ def test_tasks_hold_a_bounded_part_of_the_lexicon_and_no_score_depends_on_it(spa
         assert assert_plain_scores(spark, small)[-1].lang_pred == "south"
 
 
+def test_only_grams_are_summed_a_second_time_and_repeated_lessons_count_as_often_as_they_come(spark):
+    levels = set()
+
+    def recording(rows):
+        pinned = pin(rows)
+        if {"lang", "level"} <= set(pinned.columns):
+            levels.update(row.level for row in pinned.collect())
+        return pinned
+
+    lessons = [("north", "ab"), ("north", "ab"), ("north", "ba"), ("north", None), ("south", ""), (None, "zz")]
+    with mock.patch("smelthouse.llm.lexicon.pin", recording):
+        learned = learn_lexicon(spark.createDataFrame(lessons, "lang string, text string"), longest_gram=2)
+    logs = sorted(log for row in learned.words.table.collect() for log in row.logs)
+    assert logs == pytest.approx([math.log(UNSEEN_FACTOR), math.log(2 * UNSEEN_FACTOR)])
+    assert levels == {1, 2}
+
+
+def test_the_spellings_of_rare_words_are_shuffled_once(spark, model):
+    watching = mock.patch("smelthouse.llm.languages.pin", wraps=pin)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), watching as pinned:
+        identify_languages(documents(spark, [(1, "xabx xabx"), (1, "xabx"), (None, None)]), model)
+        (unseen,) = (plan(call.args[0]) for call in pinned.call_args_list if "word" in call.args[0].columns)
+    # The other shuffle is that of the lexicon's keys.
+    assert unseen.count("hashpartitioning") == 2
+
+
 def test_rare_words_can_overturn_what_the_common_ones_say(spark):
     lessons = [("north", "aa " * 20 + "ab ba"), ("south", "aa " * 5 + "oo " * 15 + "aab baa")]
     small = learn_lexicon(spark.createDataFrame(lessons, "lang string, text string"), cache_size=4)
